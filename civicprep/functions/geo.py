@@ -37,7 +37,7 @@ def point_to_place(point: Value) -> Column:
     return to_place(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 1))
 
 
-def cell_of(place: Value, cells_per_degree: int | Column = CELLS_PER_DEGREE, index_type: str = "int") -> Column:
+def cell_of(place: Value, cells_per_degree: float = CELLS_PER_DEGREE, index_type: str = "int") -> Column:
     """The grid cell of a place, as a struct of ``cell_row`` and ``cell_col``."""
     place = as_column(place)
     return F.struct(

@@ -1 +1,9 @@
 """Operators from DataFrame to DataFrame that know nothing of any one data set."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# A few operators run a small NumPy step inside tasks. Sending that code along with the task means
+# executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,7 +18,7 @@ class CodeTable:
     """Codes by lower-case text, and the code for anything else, missing values included."""
 
     codes: Mapping[str, int]
-    default: int
+    default: int | None
     trimmed: bool = True
 
     def code(self, value: Value) -> Column:
@@ -37,7 +37,7 @@ class JoinedCodeTable:
     """A code table too long for a query plan: rows of unique lower-case text and code."""
 
     entries: DataFrame
-    default: int
+    default: int | None
 
     def encode(self, df: DataFrame, column: str, into: str | None = None) -> DataFrame:
         """Put the codes of ``column`` in the column ``into``, by default in its place."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicprep.functions.text import Value
@@ -26,10 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumn("_key", key).drop(*keys), key == F.col("_key"), how).drop("_key")
 
 
+def commonest(value: str, count: str) -> Column:
+    """Aggregate over counted values: the non-null one with the greatest count, the smallest on a tie."""
+    return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
+
+
 def most_frequent(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's most frequent non-null value, the smallest on a tie. Keys without one are left out."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    return counts.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("count"), value)).alias(value))
+    return counts.groupBy(*keys).agg(commonest(value, "count").alias(value))
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -44,9 +44,12 @@ class Profiler:
 
     def date_range(self, lines: DataFrame) -> DataFrame:
         """The rows ``FirstDate`` and ``LastDate``; both dates are null if no line has one."""
+        return date_report(self.days(lines).select("day", "day").toDF("first_date", "last_date"))
+
+    def days(self, lines: DataFrame) -> DataFrame:
+        """Each line's date as ``day``; null where it has none."""
         rows = self.cut(lines) if self.dates_in_headers else self._data_rows(lines)
-        day = to_date(self._field(self.date_column))
-        return date_report(rows.select(day.alias("first_date"), day.alias("last_date")))
+        return rows.select(to_date(self._field(self.date_column)).alias("day"))
 
     def status_values(self, lines: DataFrame) -> DataFrame:
         """The distinct statuses, in lower case but untrimmed, so that odd spellings show."""

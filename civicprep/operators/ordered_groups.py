@@ -1,4 +1,4 @@
-"""Previous row, next row and row number within groups of any size."""
+"""Previous row, next row, row number and running total within groups of any size."""
 
 from __future__ import annotations
 
@@ -66,10 +66,15 @@ class OrderedGroups:
 
     def with_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1, as bigint."""
-        rows = self._rows.withColumn(name, F.row_number().over(self._within_slice).cast("bigint"))
+        return self.with_running_total(name, F.lit(1))
+
+    def with_running_total(self, name: str, amount: Column) -> OrderedGroups:
+        """Add the sum of a non-null ``amount`` over a row and those before it."""
+        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self._rows.withColumn(name, F.sum(amount).over(so_far))
         if self._is_sliced:
-            rows_before = F.sum("_summary").over(self._across_slices) - F.col("_summary")
-            rows = self._carry(rows, F.count("*"), rows_before)
+            total_before = F.sum("_summary").over(self._across_slices) - F.col("_summary")
+            rows = self._carry(rows, F.sum(amount), total_before)
             rows = rows.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0))).drop("_carried")
         return replace(self, _rows=rows)
 

@@ -1,11 +1,9 @@
-"""Projections that parse text only once."""
-
-from collections.abc import Sequence
+"""Shaping a scan so that costly text work is done once, and on all cores."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.functions.text import Value, named
+from civicprep.functions.text import Value
 
 
 def select_once(df: DataFrame, *kept: Value, **computed: Column) -> DataFrame:
@@ -20,11 +18,7 @@ def select_once(df: DataFrame, *kept: Value, **computed: Column) -> DataFrame:
     return selected.select(F.inline(F.array(F.struct("*"))))
 
 
-def cells(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row per row and named column, holding ``column_name``, ``value`` and the ``kept`` columns."""
-    return df.unpivot(list(kept), [named(name) for name in columns], "column_name", "value")
-
-
-def text_columns(df: DataFrame) -> list[str]:
-    """The names of the string columns, in table order."""
-    return [name for name, data_type in df.dtypes if data_type == "string"]
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits to keep them busy. Large scans stay as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df

@@ -1,0 +1,33 @@
+"""Feeding a stored table to an incremental job as a series of deliveries, as in a backfill."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from civicprep.sources import folders
+
+DELIVERIES = 3
+
+
+def delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
+    """Cut the rows into deliveries of about equal size, numbered from 0 by the numeric ``arrival``."""
+    shares = [cut / deliveries for cut in range(1, deliveries)]
+    bounds = rows.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
+    return sum(((arrival > bound).cast("int") for bound in bounds or ()), F.lit(0))
+
+
+def replay(rows: DataFrame, delivery: Column, start: Callable[[str], StreamingQuery]) -> None:
+    """Start a stream on a new inbox, let it take in the rows one ``delivery`` after another, and stop it."""
+    spark = rows.sparkSession
+    held, inbox = folders.scratch_prefix(spark, "held"), folders.scratch_folder(spark, "inbox")
+    rows.withColumn("delivery", delivery).write.parquet(held, partitionBy="delivery")
+    names = folders.list_names(spark, held, "delivery=")
+    query = start(inbox)
+    try:
+        for name in sorted(names, key=lambda name: int(name.removeprefix("delivery="))):
+            folders.move(spark, f"{held}/{name}", f"{inbox}/{name.replace('=', '-')}")
+            query.processAllAvailable()
+    finally:
+        query.stop()

@@ -1,9 +1,13 @@
 """The Parquet tables that the jobs read, each stored as ``<name>.parquet`` in one folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from civicprep.session import run_together
 from civicprep.sources import folders
 from civicprep.sources.lines import DELIVERY_SCHEMA
 
@@ -66,8 +70,22 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables, name) for name in names]
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows that are at hand. Going through Arrow lets the optimizer see its size."""
+    columns = StructType.fromDDL(schema)
+    values = {name: [row[position] for row in rows] for position, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Publish the rows as a new Parquet table and return that table."""
     with folders.publishing(df.sparkSession, path) as draft:
         df.write.parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_tables(outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Publish several new tables side by side, by path, and return them. One taken path refuses them all."""
+    spark = next(iter(outputs.values())).sparkSession
+    folders.refuse_existing(spark, *outputs)
+    return run_together(spark, *(partial(write_table, df, path) for path, df in outputs.items()))
