@@ -1,7 +1,8 @@
 """Joins and per-key reductions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +55,21 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Value], co
     return ranked.where(F.col(rank) <= count)
 
 
+def thin_out_copies(df: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch of a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no partial step of its own, and would send every copy of a row
+    to the same task. Batch queries do not need this.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return df.mapInArrow(distinct_batches, df.schema)
+
+
 def with_run_start(days: DataFrame, keys: Sequence[str], day: str, max_gap: int) -> DataFrame:
     """Chain each key's days that lie at most ``max_gap`` apart, and add each chain's ``run_start``.
 

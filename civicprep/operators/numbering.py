@@ -48,3 +48,8 @@ def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
     numbered = with_row_index(lines.select("line_pos", "line"), "line_pos")
     row_index = F.col("row_index") + after
     return numbered.select(row_index.alias("row_index"), F.concat_ws(",", row_index, "line").alias("line"))
+
+
+def recover_numbers(lines: DataFrame) -> DataFrame:
+    """Turn numbered lines that were stored as text back into ``row_index`` and ``line``."""
+    return lines.select(F.substring_index("line", ",", 1).cast("bigint").alias("row_index"), "line")

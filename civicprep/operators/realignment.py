@@ -23,9 +23,9 @@ _FIGURE_PATTERNS = (
     r"\A\s*[0-9]+[/-][0-9]+[/-][0-9]",  # a date
     r"\A\s*[0-9]+\.[0-9]+\s*\z",  # a positive decimal
     r"\A\s*-[0-9.]+\s*\z",  # a negative number
+    r"\A\s*\p{L}\s*\z",  # one letter
 )
 _WORD_PATTERNS = (
-    r"\A\s*\p{L}\s*\z",  # one letter
     r"\A\s*\p{L}++\s*\z",  # one word
     r"\A\s*\S++\s*\z",  # a code
     r"\A[^0-9]*+\z",  # words without figures
@@ -34,6 +34,9 @@ _FIRST_WORD_KIND = 1 + _LONGEST_INTEGER + len(_FIGURE_PATTERNS)
 _OTHER_KIND = _FIRST_WORD_KIND + len(_WORD_PATTERNS)
 _KINDS = _OTHER_KIND + 1
 
+# The chance of each kind after a comma inside a field: mostly words, seldom figures, hardly ever nothing.
+_AFTER_STRAY_COMMA = [0.002] + [0.01] * (_FIRST_WORD_KIND - 1) + [0.2] * (_KINDS - _FIRST_WORD_KIND)
+
 # Added to every count, so that a kind never seen in a column is unlikely but not impossible.
 _PSEUDO_COUNT = 0.01
 
@@ -59,14 +62,14 @@ def _likeliest_bounds(kinds: Sequence[int], shares: np.ndarray) -> list[int]:
     """The piece at which each column starts, then the number of pieces, by the Viterbi algorithm."""
     width = len(shares)
     starting = np.log(shares)
-    continuing = np.log(shares[:, _FIRST_WORD_KIND:].sum(axis=1) / _KINDS)
-    continuing[-1] = -np.log(_KINDS)
+    holds_words = np.append(shares[:-1, _FIRST_WORD_KIND:].sum(axis=1), 1.0)
+    continuing = np.log(np.outer(holds_words, _AFTER_STRAY_COMMA))
     score = np.full(width, -np.inf)
     score[0] = 0.0
     starts_column = np.zeros((len(kinds), width), dtype=bool)
     for piece in range(1, len(kinds)):
         if_started = np.concatenate(([-np.inf], score[:-1])) + starting[:, kinds[piece]]
-        if_continued = score + continuing
+        if_continued = score + continuing[:, kinds[piece]]
         starts_column[piece] = if_started > if_continued
         score = np.maximum(if_started, if_continued)
     bounds = [len(kinds)]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators.numbering import with_row_index
+from civicprep.operators.numbering import recover_numbers, with_row_index
 from civicprep.operators.ragged import drop_header_lines, keep_quote_segments, quote_histogram
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.exports import (
@@ -18,7 +18,7 @@ from civicprep.plans.exports import (
 from civicprep.plans.prepare import cleaned, full_run, reports, staging
 from civicprep.session import run_together
 from civicprep.sources.folders import scratch_folder, scratch_prefix
-from civicprep.sources.lines import read_csv, read_delivery, read_lines, read_numbered_lines, read_report
+from civicprep.sources.lines import read_csv, read_delivery, read_lines, read_report
 from civicprep.sources.tables import read_table, table_path
 
 
@@ -31,13 +31,13 @@ def preprocess_housing(spark: SparkSession, tables: str) -> DataFrame:
 def index_housing(spark: SparkSession, tables: str) -> DataFrame:
     """The repaired housing lines with gapless row numbers in source order."""
     written = staging.run_index_housing(spark, table_path(tables, "housing_raw"), scratch_prefix(spark, "housing"))
-    return read_numbered_lines(spark, written)
+    return recover_numbers(read_lines(spark, written))
 
 
 def index_shooting(spark: SparkSession, tables: str) -> DataFrame:
     """The raw shooting lines with gapless row numbers in source order."""
     written = staging.run_index_shooting(spark, table_path(tables, "shooting_raw"), scratch_prefix(spark, "shooting"))
-    return read_numbered_lines(spark, written)
+    return recover_numbers(read_lines(spark, written))
 
 
 def profile_housing(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,11 +8,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
@@ -134,14 +137,31 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new folder under ``spark.checkpoint.dir`` that lasts as long as this application."""
+    """Create a new folder under ``spark.checkpoint.dir`` that lasts until its scope or the application ends."""
     folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so that long runs do not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def scratch_prefix(spark: SparkSession, name: str) -> str:
     """A free path in a new scratch folder, to use as an output or as the prefix of several."""
     return f"{scratch_folder(spark, name)}/{name}"

@@ -61,11 +61,6 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(broadcast_if_small(starts), "file_name").select(position.alias("line_pos"), "file_name", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read staged lines as ``row_index``, the number they start with, and the whole ``line``."""
-    return read_lines(spark, path).select(F.substring_index("line", ",", 1).cast("bigint").alias("row_index"), "line")
-
-
 def _pin_splits(spark: SparkSession) -> int:
     """Make all scans of a file split it alike, and return the least distance between two splits.
 

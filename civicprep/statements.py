@@ -16,6 +16,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of this query."""
+    return name in _files()
+
+
 def statement(name: str, *arguments: str) -> str:
     """The self-contained SQL of ``name``, over views named after the tables."""
     text = _files()[name].read_text(encoding="utf-8")
