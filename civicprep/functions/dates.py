@@ -16,10 +16,11 @@ _STRICT_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 def _written_parts(value: Value) -> tuple[Column, Column, Column]:
     """Month, day and year as written; all null if the text does not start with a date."""
-    written = F.regexp_substr(value, F.lit(_LENIENT_PATTERN))
-    month = F.substring_index(written, "/", 1)
-    day = F.substring_index(F.substring_index(written, "/", 2), "/", -1)
-    year = F.substring_index(written, "/", -1)
+    value = as_column(value)
+    written = F.when(value.rlike(_LENIENT_PATTERN), value)
+    month_and_day = F.substring_index(written, "/", 2)
+    month, day = (F.substring_index(month_and_day, "/", end) for end in (1, -1))
+    year = F.substring(written, F.octet_length(month_and_day) + 2, 4)
     return month.cast("int"), day.cast("int"), year.cast("int")
 
 
@@ -45,10 +46,9 @@ def format_date(day: Value) -> Column:
     return F.date_format(day, "MM/dd/yyyy")
 
 
-def date_kind(value: Value) -> Column:
-    """How a value fares as a date: missing, unparsable, rolled, strict or lenient."""
-    value = as_column(value)
-    parsed = to_date(value)
+def date_kind(value: Value, parsed: Value) -> Column:
+    """How a value fared in becoming the date ``parsed``: missing, unparsable, rolled, strict or lenient."""
+    value, parsed = as_column(value), as_column(parsed)
     month, day, _ = _written_parts(value)
     return (
         F.when(is_missing(value), "missing")

@@ -1,6 +1,6 @@
 """Cutting, checking and repairing lines of comma-separated text.
 
-The patterns are possessive, so they take linear time and constant stack on lines of any length.
+Nothing here backtracks, so a line of any length takes linear time and constant stack.
 """
 
 from collections.abc import Iterable
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from civicprep.functions.text import NULL_TEXT, Value, as_column, without
 
-_OUTSIDE_QUOTES = r'(?:[^",]++|"[^"]*+")*+'
-_WELL_FORMED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Every run of quoted stretches begins and ends a field; a doubled quote is where two stretches meet.
+_WELL_FORMED = r'\A(?>[^"]*)(?>(?<![^,])(?>"[^"]*")++(?![^,])[^"]*)*+\z'
 
 
 def has_odd_quotes(line: Value) -> Column:
@@ -26,16 +26,18 @@ def plain_cut(line: Value) -> Column:
 
 def quoted_cut(line: Value) -> Column:
     """Cut at each comma with an even number of quotes after it. Quotes stay in the fields."""
-    closed = F.concat(line, F.lit(","))
-    # With an odd total, everything up to the first quote counts as quoted.
-    from_inside = F.regexp_extract_all(closed, F.lit(rf'((?:\A[^"]*+")?+{_OUTSIDE_QUOTES}),'))
-    from_outside = F.regexp_extract_all(closed, F.lit(f"({_OUTSIDE_QUOTES}),"))
-    return F.when(has_odd_quotes(line), from_inside).otherwise(from_outside)
+
+    def mark_cuts(piece: Column, quotes_after: Column) -> Column:
+        # A line break can mark the cuts because no line holds one.
+        return F.when(quotes_after % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece)
+
+    pieces = F.reverse(F.transform(F.reverse(F.split(line, '"')), mark_cuts))
+    return F.split(F.array_join(pieces, '"'), "\n")
 
 
 def is_well_formed(line: Value) -> Column:
     """Whether every field is free of quotes, or wrapped in quotes with inner quotes doubled."""
-    return as_column(line).rlike(rf"\A{_WELL_FORMED_FIELD}(?:,{_WELL_FORMED_FIELD})*+\z")
+    return as_column(line).rlike(_WELL_FORMED)
 
 
 def unwrap(field: Value) -> Column:
@@ -64,15 +66,18 @@ def quote_segments(line: Value) -> Column:
     An empty line has one segment, and a line of nothing but quotes has none.
     """
     line = as_column(line)
-    body = F.when(line.endswith('"'), F.rtrim(line, F.lit('"'))).otherwise(line)
+    body = F.when(line.endswith('"'), F.regexp_replace(line, r'(?<!")"++\z', "")).otherwise(line)
     text_bytes = F.octet_length(without(line, '"'))
     return F.when(line == "", 1).when(text_bytes == 0, 0).otherwise(F.octet_length(body) - text_bytes + 1)
 
 
 def flatten_quoted_stretch(line: Value) -> Column:
     """Remove the quotes of a three-segment line, and the commas between them."""
-    pieces = F.split(line, '"')
-    return F.concat(F.get(pieces, 0), without(F.get(pieces, 1), ","), F.get(pieces, 2))
+
+    def flatten(piece: Column, quotes_before: Column) -> Column:
+        return F.when(quotes_before == 1, without(piece, ",")).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(line, '"'), flatten), "")
 
 
 def join_fields(values: Iterable[Value]) -> Column:

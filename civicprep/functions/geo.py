@@ -53,3 +53,31 @@ def distance_m(first: Value, second: Value) -> Column:
     east = F.sin(F.radians(second["longitude"] - first["longitude"]) / 2)
     narrowing = F.cos(F.radians(first["latitude"])) * F.cos(F.radians(second["latitude"]))
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.pow(north, 2) + narrowing * F.pow(east, 2)))
+
+
+def in_space(place: Value) -> Column:
+    """A place as ``x``, ``y`` and ``z`` in metres from the earth's centre."""
+    place = as_column(place)
+    latitude, longitude = F.radians(place["latitude"]), F.radians(place["longitude"])
+    from_axis = EARTH_RADIUS_M * F.cos(latitude)
+    return F.struct(
+        (from_axis * F.cos(longitude)).alias("x"),
+        (from_axis * F.sin(longitude)).alias("y"),
+        (EARTH_RADIUS_M * F.sin(latitude)).alias("z"),
+    )
+
+
+def straight_line_m(first: Value, second: Value) -> Column:
+    """Metres between two points in space. It orders places as their distance does, without any trigonometry."""
+    x, y, z = (as_column(first)[axis] - as_column(second)[axis] for axis in "xyz")
+    return F.sqrt(x * x + y * y + z * z)
+
+
+def chord_m(distance: float) -> float:
+    """The straight line between two places that lie ``distance`` metres apart."""
+    return 2 * EARTH_RADIUS_M * math.sin(distance / EARTH_RADIUS_M / 2)
+
+
+def arc_m(chord: Value) -> Column:
+    """The distance between two places, given the straight line between them."""
+    return 2 * EARTH_RADIUS_M * F.asin(as_column(chord) / EARTH_RADIUS_M / 2)

@@ -25,16 +25,22 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _starts_padded(value: Column) -> Column:
+    return value < "!"
+
+
 def trim(value: Value) -> Column:
     """Remove spaces and control characters at both ends."""
-    return F.btrim(value, F.lit(_PADDING))
+    value = as_column(value)
+    # Trimming by a set of characters is slow, and a look at the two outer bytes spares most values.
+    ends_padded = F.substring(value.cast("binary"), -1, 1) < F.lit(b"!")
+    return F.when(_starts_padded(value) | ends_padded, F.btrim(value, F.lit(_PADDING))).otherwise(value)
 
 
 def is_blank(value: Value) -> Column:
     """Whether the value is null or nothing but padding."""
     value = as_column(value)
-    # Only text that sorts before "!" can start with padding, so most values are never trimmed.
-    return value.isNull() | ((value < "!") & (trim(value) == ""))
+    return value.isNull() | (_starts_padded(value) & (F.btrim(value, F.lit(_PADDING)) == ""))
 
 
 def is_missing(value: Value) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.dates import date_kind, to_date
-from civicprep.functions.text import is_missing, label, named, null_if_missing, shape
+from civicprep.functions.text import is_missing, label, named, null_if_missing, shape, trim
 from civicprep.operators.keyed import top_per_group
 from civicprep.operators.projection import select_once
 
@@ -92,9 +92,9 @@ def describe_text(columns: ColumnSet) -> DataFrame:
 
 def top_labels(columns: ColumnSet, count: int = 10) -> DataFrame:
     """The commonest labels of each column, with their share of its non-missing values."""
-    counted = columns.cells().groupBy("column_id", label("value").alias("value")).agg(F.count("*").alias("value_count"))
+    counted = columns.cells().groupBy("column_id", label("value").alias("value")).count()
     # Missing values are given no weight rather than filtered out, so both uses below share one scan.
-    counted = counted.withColumn("value_count", F.when(F.isnotnull("value"), F.col("value_count")))
+    counted = counted.withColumn("value_count", F.when(F.isnotnull("value"), F.col("count")))
     totals = counted.groupBy("column_id").agg(F.sum("value_count").alias("total"))
     top = top_per_group(counted, ["column_id"], [F.desc_nulls_last("value_count"), "value"], count, "value_rank")
     top = top.where(F.isnotnull("value")).join(totals, "column_id")
@@ -116,9 +116,11 @@ def infer_types(columns: ColumnSet) -> DataFrame:
         .when(F.isnotnull("day"), types.index("date"))
         .otherwise(types.index("text"))
     )
-    labels = select_once(columns.cells(), "column_id", value=label("value")).where(value.isNotNull())
-    dated = select_once(labels, "column_id", "value", day=to_date(F.when(value.contains("/"), value)))
-    counted = dated.groupBy("column_id", type_id.alias("type_id")).count()
+    # Anything longer than "false" that starts past the digits is text, and need not be told apart or shuffled.
+    plainly_text = (value > ":") & (F.octet_length(trim(value)) > len("false"))
+    counted = columns.cells().groupBy("column_id", F.when(plainly_text, "text").otherwise(value).alias("value")).count()
+    labels = select_once(counted, "column_id", "count", value=label(value)).where(value.isNotNull())
+    counted = select_once(labels, "*", day=to_date(value)).withColumn("type_id", type_id)
     names = [f"{name}_count" for name in types]
     totals = counted.groupBy("column_id").agg(
         *(F.sum(F.when(F.col("type_id") == number, F.col("count"))).alias(name) for number, name in enumerate(names))
@@ -141,9 +143,9 @@ def value_shapes(columns: ColumnSet) -> DataFrame:
 def audit_dates(columns: ColumnSet) -> DataFrame:
     """Count each column's values by how they fare as dates. Each distinct text is parsed just once."""
     counted = columns.cells().groupBy("column_id", "value").count()
-    parsed = select_once(counted, "column_id", "count", kind=date_kind("value"), day=to_date("value"))
+    parsed = select_once(counted, "*", day=to_date("value"))
     return columns.with_names(
-        parsed.groupBy("column_id", "kind").agg(
+        parsed.groupBy("column_id", date_kind("value", "day").alias("kind")).agg(
             F.sum("count").alias("value_count"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
         )
     )

@@ -108,6 +108,8 @@ class OrderedGroups:
 
 def with_sort_rank(df: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in ``order``, over the whole table or within a few large groups."""
+    if not keys:
+        return with_sort_rank(df.withColumn("_whole", F.lit(True)), order, name, ["_whole"]).drop("_whole")
     return OrderedGroups(_in_slices(df, keys, order), keys, order).with_number(name).rows
 
 

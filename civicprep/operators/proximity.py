@@ -2,7 +2,7 @@
 
 More data makes a city denser, so the pairs within a fixed distance grow with the square of the rows.
 Here the targets are filed in a tree of grid cells that is only as deep as each spot is crowded. An
-origin meets a crowded cell as a few circles that carry totals, and opens only those circles that it
+origin meets a crowded cell as a few balls that carry totals, and opens only those balls that it
 cannot decide as a whole. Each level of the tree is one equi-join in which a row has few partners.
 """
 
@@ -10,18 +10,19 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.functions.geo import METRES_PER_DEGREE, cell_of, distance_m, make_place
+from civicprep.functions.geo import METRES_PER_DEGREE, arc_m, cell_of, chord_m, in_space, straight_line_m
 from civicprep.operators.keyed import lookup
+from civicprep.session import run_together
 from civicprep.sources.folders import materialize
 
 # A cell with more places than this is divided into four by four smaller ones.
 MAX_CELL_PLACES = 64
 _DIVISIONS = 4
 
-# Widens every circle, so that floating-point error cannot leave a place outside its circle.
+# Widens every ball, so that floating-point error cannot leave a place outside its ball.
 _MARGIN_M = 1e-6
 
 Totals = Mapping[str, Callable[[str], Column]]
@@ -29,116 +30,117 @@ Totals = Mapping[str, Callable[[str], Column]]
 
 @dataclass(frozen=True)
 class _Level:
-    """What lies in each ``cell`` of one size: single places, or circles that stand for a ``subcell``."""
+    """What lies in each ``cell`` of one size: single places, or balls that stand for a ``subcell``."""
 
     nodes: DataFrame
     is_last: bool
 
 
-def _cells_per_degree(radius_m: float) -> float:
-    """The grid at the top of the tree: cells about as high as the radius."""
-    return METRES_PER_DEGREE / max(radius_m, 1.0)
+def with_totals_within(origins: DataFrame, targets: DataFrame, radius_m: float, totals: Totals) -> DataFrame:
+    """Add to each origin the totals of the targets at most ``radius_m`` away; null where there is none.
+
+    Both sides have a ``place``, and no two targets the same one. ``totals`` gives, for each column of
+    the targets, an aggregate that can be applied to its own results, such as ``sum`` or ``max``.
+    """
+    origins, targets = _materialize_both(origins, targets)
+    frontier, found = _cells_in_reach(origins, radius_m), []
+    is_within = F.col("far_m") <= F.col("reach_m")
+    for level in _levels(targets, radius_m, totals):
+        met = _meet(frontier, level)
+        found.append(met.where(is_within).select("place", *totals))
+        if not level.is_last:
+            frontier = materialize(_opened(met.where(~is_within)))
+    aggregates = (total(name).alias(name) for name, total in totals.items())
+    return lookup(origins, reduce(DataFrame.union, found).groupBy("place").agg(*aggregates), ["place"])
 
 
-def _cell(cells_per_degree: float) -> Column:
-    return cell_of("place", cells_per_degree, "bigint")
+def with_nearest(origins: DataFrame, targets: DataFrame, target_id: str, radius_m: float) -> DataFrame:
+    """Add to each origin the nearest target's id and ``distance_m``; null if none is within ``radius_m``.
+
+    Both sides have a ``place``. Of targets equally far away, the smallest id is taken.
+    """
+    origins, targets = _materialize_both(origins, targets.groupBy("place").agg(F.min(target_id).alias(target_id)))
+    frontier, found = _cells_in_reach(origins, radius_m), []
+    is_place = F.isnull("subcell")
+    for level in _levels(targets, radius_m, {target_id: F.min}):
+        met = _meet(frontier, level)
+        if not level.is_last:
+            # Some target is no farther than the smallest upper bound, so an origin's reach shrinks to that.
+            reaches = met.groupBy("place").agg(F.min(F.least("far_m", "reach_m")).alias("reach_m"))
+            met = materialize(_meet(lookup(frontier.drop("reach_m"), reaches, ["place"], "inner"), level))
+            frontier = _opened(met.where(~is_place))
+        found.append(met.where(is_place).select("place", F.struct("far_m", target_id).alias("match")))
+    nearest = reduce(DataFrame.union, found).groupBy("place").agg(F.min("match").alias("match"))
+    nearest = nearest.select("place", f"match.{target_id}", arc_m("match.far_m").alias("distance_m"))
+    return lookup(origins, nearest, ["place"])
+
+
+def _materialize_both(origins: DataFrame, targets: DataFrame) -> list[DataFrame]:
+    return run_together(origins.sparkSession, lambda: materialize(origins), lambda: materialize(targets))
+
+
+def _top_cells_per_degree(radius_m: float) -> float:
+    """The grid at the top of the tree has cells as high as the radius."""
+    return METRES_PER_DEGREE / max(radius_m, 1.0)
 
 
-def _levels(targets: DataFrame, cells_per_degree: float, totals: Totals) -> Iterator[_Level]:
+def _levels(targets: DataFrame, radius_m: float, totals: Totals) -> Iterator[_Level]:
     """Build the tree from the top. Targets have distinct places, so every branch ends."""
+    cells_per_degree = _top_cells_per_degree(radius_m)
     while True:
-        targets = materialize(targets.select(_cell(cells_per_degree).alias("cell"), "place", *totals))
+        targets = targets.withColumn("cell", cell_of("place", cells_per_degree, "bigint"))
         crowded = targets.groupBy("cell").count().where(F.col("count") > MAX_CELL_PLACES).select("cell")
         if crowded.isEmpty():
             yield _Level(_leaves(targets), is_last=True)
             return
-        sparse = lookup(targets, crowded, ["cell"], "left_anti")
-        targets = lookup(targets, crowded, ["cell"], "left_semi")
+        crowded = materialize(crowded)
+        leaves = _leaves(lookup(targets, crowded, ["cell"], "left_anti"))
+        targets = materialize(lookup(targets, crowded, ["cell"], "left_semi"))
         cells_per_degree *= _DIVISIONS
-        yield _Level(_leaves(sparse).unionByName(_circles(targets, cells_per_degree, totals)), is_last=False)
+        yield _Level(materialize(leaves.unionByName(_balls(targets, cells_per_degree, totals))), is_last=False)
 
 
 def _leaves(targets: DataFrame) -> DataFrame:
     no_subcell = F.lit(None).cast(targets.schema["cell"].dataType)
-    return targets.withColumnRenamed("place", "centre").withColumns({"subcell": no_subcell, "spread_m": F.lit(0.0)})
-
-
-def _circles(targets: DataFrame, cells_per_degree: float, totals: Totals) -> DataFrame:
-    """For each smaller cell, its totals and a circle that holds all of its places."""
-    south, north = F.min("place.latitude"), F.max("place.latitude")
-    west, east = F.min("place.longitude"), F.max("place.longitude")
-    boxes = targets.groupBy("cell", _cell(cells_per_degree).alias("subcell")).agg(
-        make_place((south + north) / 2, (west + east) / 2).alias("centre"),
-        make_place(south, west).alias("south_west"),
-        make_place(north, west).alias("north_west"),
+    as_node = {"subcell": no_subcell, "centre": in_space("place"), "spread_m": F.lit(0.0)}
+    return targets.withColumns(as_node).drop("place")
+
+
+def _balls(targets: DataFrame, cells_per_degree: float, totals: Totals) -> DataFrame:
+    """For each smaller cell, its totals and the ball through the corners of the box that holds its places."""
+    points = targets.withColumns({"subcell": cell_of("place", cells_per_degree, "bigint"), "point": in_space("place")})
+    centre = F.struct(*(((F.min(f"point.{axis}") + F.max(f"point.{axis}")) / 2).alias(axis) for axis in "xyz"))
+    corner = F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in "xyz"))
+    return points.groupBy("cell", "subcell").agg(
+        centre.alias("centre"),
+        (straight_line_m(centre, corner) + _MARGIN_M).alias("spread_m"),
         *(total(name).alias(name) for name, total in totals.items()),
     )
-    spread_m = F.greatest(distance_m("centre", "south_west"), distance_m("centre", "north_west")) + _MARGIN_M
-    return boxes.withColumn("spread_m", spread_m).drop("south_west", "north_west")
 
 
 def _cells_in_reach(origins: DataFrame, radius_m: float) -> DataFrame:
-    """Each distinct origin ``place`` with every top ``cell`` that the box around its reach touches."""
+    """Each distinct origin ``place``, its ``reach_m``, and every top ``cell`` that this reach may touch."""
     latitude, longitude = F.col("place.latitude"), F.col("place.longitude")
     height = (radius_m + _MARGIN_M) / METRES_PER_DEGREE
     width = height / F.cos(F.radians(F.abs(latitude) + height))
 
     def span(middle: Column, reach: Column | float) -> Column:
-        first, last = (F.floor(edge * _cells_per_degree(radius_m)) for edge in (middle - reach, middle + reach))
+        first, last = (F.floor(edge * _top_cells_per_degree(radius_m)) for edge in (middle - reach, middle + reach))
         return F.explode(F.sequence(first, last))
 
     places = origins.select("place").distinct()
     cells = places.withColumn("cell_row", span(latitude, height)).withColumn("cell_col", span(longitude, width))
-    return cells.select("place", F.struct("cell_row", "cell_col").alias("cell"))
-
-
-def _meet(frontier: DataFrame, level: _Level, radius_m: float) -> DataFrame:
-    """The nodes in reach of each origin, with the least and greatest distance that their places can have."""
-    met = lookup(frontier, level.nodes, ["cell"], "inner").withColumn("between_m", distance_m("place", "centre"))
-    between_m, spread_m = F.col("between_m"), F.col("spread_m")
-    met = met.withColumns({"near_m": between_m - spread_m, "far_m": between_m + spread_m})
-    return met.where(F.col("near_m") <= radius_m).drop("cell", "centre", "between_m", "spread_m")
-
-
-def _descend(met: DataFrame) -> DataFrame:
-    return met.select("place", F.col("subcell").alias("cell"))
+    reach = F.lit(chord_m(radius_m))
+    return cells.select("place", reach.alias("reach_m"), F.struct("cell_row", "cell_col").alias("cell"))
 
 
-def with_totals_within(origins: DataFrame, targets: DataFrame, radius_m: float, totals: Totals) -> DataFrame:
-    """Add to each origin the totals of the targets at most ``radius_m`` away; null where there is none.
-
-    Both sides have a ``place``, and no two targets the same one. ``totals`` gives, for each column of
-    the targets, an aggregate that can be applied to its own results, such as ``sum`` or ``max``.
-    """
-    origins = materialize(origins)
-    frontier, found = _cells_in_reach(origins, radius_m), []
-    is_within = F.col("far_m") <= radius_m
-    for level in _levels(targets, _cells_per_degree(radius_m), totals):
-        met = _meet(frontier, level, radius_m)
-        if not level.is_last:
-            met = materialize(met)
-            frontier = _descend(met.where(~is_within))
-        found.append(met.where(is_within).select("place", *totals))
-    aggregates = (total(name).alias(name) for name, total in totals.items())
-    return lookup(origins, reduce(DataFrame.union, found).groupBy("place").agg(*aggregates), ["place"])
-
+def _meet(frontier: DataFrame, level: _Level) -> DataFrame:
+    """The nodes in reach of each origin, with ``far_m``, the farthest that any of their places can be."""
+    met = lookup(frontier.withColumn("point", in_space("place")), level.nodes, ["cell"], "inner")
+    between_m, spread_m = straight_line_m("point", "centre"), F.col("spread_m")
+    in_reach = met.where(between_m - spread_m <= F.col("reach_m"))
+    return in_reach.withColumn("far_m", between_m + spread_m).drop("cell", "point", "centre", "spread_m")
 
-def with_nearest(origins: DataFrame, targets: DataFrame, target_id: str, radius_m: float) -> DataFrame:
-    """Add to each origin the nearest target's id and ``distance_m``; null if none is within ``radius_m``.
 
-    Both sides have a ``place``. Of targets equally far away, the smallest id is taken.
-    """
-    origins = materialize(origins)
-    targets = targets.groupBy("place").agg(F.min(target_id).alias(target_id))
-    frontier, found = _cells_in_reach(origins, radius_m), []
-    is_place = F.col("subcell").isNull()
-    for level in _levels(targets, _cells_per_degree(radius_m), {target_id: F.min}):
-        met = _meet(frontier, level, radius_m)
-        if not level.is_last:
-            # Some target is no farther than the smallest upper bound, so whatever starts beyond that is out.
-            bounded = met.withColumn("bound_m", F.min("far_m").over(Window.partitionBy("place")))
-            met = materialize(bounded.where(F.col("near_m") <= F.col("bound_m")))
-            frontier = _descend(met.where(~is_place))
-        found.append(met.where(is_place).select("place", F.col("far_m").alias("distance_m"), target_id))
-    nearest = reduce(DataFrame.union, found).groupBy("place").agg(F.min(F.struct("distance_m", target_id)).alias("best"))
-    return lookup(origins, nearest.select("place", f"best.{target_id}", "best.distance_m"), ["place"])
+def _opened(balls: DataFrame) -> DataFrame:
+    return balls.select("place", "reach_m", F.col("subcell").alias("cell"))

@@ -37,6 +37,9 @@ _KINDS = _OTHER_KIND + 1
 # The chance of each kind after a comma inside a field: mostly words, seldom figures, hardly ever nothing.
 _AFTER_STRAY_COMMA = [0.002] + [0.01] * (_FIRST_WORD_KIND - 1) + [0.2] * (_KINDS - _FIRST_WORD_KIND)
 
+# The chance of each kind before the first comma of a field of words.
+_FRAGMENT_CHANCE = 0.02
+
 # Added to every count, so that a kind never seen in a column is unlikely but not impossible.
 _PSEUDO_COUNT = 0.01
 
@@ -61,8 +64,9 @@ def _kind_shares(aligned: DataFrame, width: int) -> np.ndarray:
 def _likeliest_bounds(kinds: Sequence[int], shares: np.ndarray) -> list[int]:
     """The piece at which each column starts, then the number of pieces, by the Viterbi algorithm."""
     width = len(shares)
-    starting = np.log(shares)
+    # Anything may trail after the last column, and a column of words may begin with a fragment of any kind.
     holds_words = np.append(shares[:-1, _FIRST_WORD_KIND:].sum(axis=1), 1.0)
+    starting = np.log(shares + _FRAGMENT_CHANCE * holds_words[:, np.newaxis])
     continuing = np.log(np.outer(holds_words, _AFTER_STRAY_COMMA))
     score = np.full(width, -np.inf)
     score[0] = 0.0

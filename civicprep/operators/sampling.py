@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicprep.operators.keyed import lookup
+from civicprep.sources.folders import materialize
 
 _BUCKET_BITS = 16
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], key: str, one_in: int, seed: int = 0) -> DataFrame:
-    """Draw one in ``one_in`` of each stratum's rows, and one more for a remainder.
+    """Draw one in ``one_in`` of each stratum's records, and one more for a remainder.
 
-    Adds ``stratum_size`` and ``weight``, the number of rows that a drawn row stands for.
+    Rows with the same integer ``key`` are copies of one record. Adds ``stratum_size`` and ``weight``,
+    the number of records that a drawn one stands for.
 
-    The rows drawn are those whose unique ``key`` has the smallest hash. No stratum is sorted: rows
-    are counted in 65,536 ranges of the hash, and only the ranges that reach into the quota are
-    ranked, each by itself.
+    The records drawn are those whose key has the smallest hash. No stratum is sorted to find its last
+    such hash: records are counted in 65,536 ranges of the hash, and only the range in which the quota
+    ends is ranked. Whole rows are then filtered at the scan, so only drawn ones are ever shuffled.
     """
-    rows = df.withColumn("_lot", F.xxhash64(F.lit(seed), key))
-    rows = rows.withColumn("_bucket", F.shiftright("_lot", 64 - _BUCKET_BITS))
+    lot = F.xxhash64(F.lit(seed), key)
+    lots = df.select(*strata, lot.alias("_lot")).distinct()
+    lots = lots.withColumn("_bucket", F.shiftright("_lot", 64 - _BUCKET_BITS))
     bucket = [*strata, "_bucket"]
 
     stratum = Window.partitionBy(*strata)
     quota = F.ceil(F.col("stratum_size") / one_in)
-    buckets = rows.groupBy(*bucket).count()
-    buckets = buckets.select(
-        *bucket,
-        F.sum("count").over(stratum).alias("stratum_size"),
-        (F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")).alias("_before"),
-    )
-    in_reach = lookup(rows, buckets.where(F.col("_before") < quota), bucket, "inner")
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*bucket).orderBy("_lot", key))
-    drawn = in_reach.withColumn("_rank", rank).where(F.col("_rank") <= quota)
+    drawn_before = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
+    buckets = lots.groupBy(*bucket).count().withColumn("stratum_size", F.sum("count").over(stratum))
+    buckets = buckets.withColumn("_wanted", quota - drawn_before)
+    last_buckets = buckets.where(F.col("_wanted").between(1, F.col("count")))
+
+    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy("_lot"))
+    ranked = lookup(lots, last_buckets, bucket, "inner").withColumn("_rank", rank)
+    cutoffs = materialize(ranked.where(F.col("_rank") == F.col("_wanted")).select(*strata, "stratum_size", "_lot"))
+    drawn = lookup(df, cutoffs, strata).where(lot <= F.col("_lot")).distinct()
     return drawn.select(*df.columns, "stratum_size", (F.col("stratum_size") / quota).alias("weight"))

@@ -27,8 +27,9 @@ def estimate_distinct_labels(df: DataFrame, columns: Sequence[str], period: Colu
     per_period = labels.groupBy("period").agg(sketches.alias("sketches"))
     per_column = per_period.select("period", F.posexplode("sketches").alias("column_id", "sketch"))
     with_overall = per_column.withColumn("period", F.explode(F.array("period", F.lit("all"))))
+    even_if_empty = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("'all'", "int(id)", "NULL")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
-    return with_overall.groupBy(name_at(columns).alias("column_name"), "period").agg(estimate)
+    return with_overall.union(even_if_empty).groupBy(name_at(columns).alias("column_name"), "period").agg(estimate)
 
 
 def frequent_rows(df: DataFrame, min_share: float, tolerance: float) -> DataFrame:
@@ -45,11 +46,12 @@ def frequent_rows(df: DataFrame, min_share: float, tolerance: float) -> DataFram
     per_group = items.groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", "item", F.lit(tracked)).alias("sketch"), F.count("*").alias("rows")
     )
-    overall = per_group.agg(
+    # Grouping by a constant gives no row for no input, where a plain aggregate would have nothing to merge.
+    overall = per_group.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"), F.sum("rows").alias("rows")
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_reported))
-    estimates = overall.where(F.col("rows") > 0).select("rows", F.inline(top))
+    estimates = overall.select("rows", F.inline(top))
     frequent = estimates.where(F.col("count") >= (min_share - error) * F.col("rows"))
     return frequent.select(F.from_json("item", df.schema).alias("row"), "count").select(
         "row.*", F.col("count").alias("row_estimate")

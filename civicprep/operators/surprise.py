@@ -2,47 +2,49 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.operators.column_stats import name_at
 from civicprep.operators.keyed import lookup
+from civicprep.operators.projection import select_once
 from civicprep.sources.folders import materialize
 
 
+def _hashed_case(column: str, cause: Column) -> Column:
+    """64-bit hashes of a value's context and of the value in it, which are far cheaper to count than texts."""
+    context = F.xxhash64(F.lit(column), cause)
+    return F.struct(context.alias("context"), F.xxhash64(context, column).alias("case"))
+
+
 def with_surprise(df: DataFrame, explained_by: Mapping[str, str | None]) -> DataFrame:
-    """Add ``surprise_bits`` to distinct rows, and name the ``odd_column`` that contributes most.
+    """Add ``surprise_bits`` to each row, and name the ``odd_column`` that contributes most.
 
-    ``explained_by`` gives, for each text column to judge, the column that should largely decide it,
+    ``explained_by`` gives, for each text column to score, the column that should largely decide it,
     or None. A value's information is -log2 of its frequency among the rows that share the deciding
     value. Only what exceeds the mean information in those rows counts, so a column with many equally
     rare values alarms nobody, while a usual postcode in the wrong borough does. Null is a value like
     any other. ``odd_value`` and ``given_value`` are the two values that fit worst.
     """
     judged = list(explained_by)
-    no_value = F.lit(None).cast("string")
-    pairs = (
-        F.struct(F.col(column).alias("value"), (F.col(cause) if cause else no_value).alias("given"))
-        for column, cause in explained_by.items()
-    )
-    cells = df.select(F.struct("*").alias("row"), F.posexplode(F.array(*pairs)).alias("column_id", "pair"))
-    cells = cells.select("row", "column_id", "pair.*")
-    context, outcome = ["column_id", "given"], ["column_id", "given", "value"]
-
-    counts = materialize(cells.groupBy(*outcome).count())
-    typical = counts.groupBy(*context).agg((F.sum(F.col("count") * F.log2("count")) / F.sum("count")).alias("typical"))
-    excess = lookup(counts, typical, context).select(*outcome, (F.col("typical") - F.log2("count")).alias("bits"))
-
-    scored = lookup(cells, excess, outcome).groupBy("row")
-    scored = scored.agg(
-        # Summing as decimals makes the total, and so any ranking by it, independent of the order of the terms.
-        F.sum(F.greatest("bits", F.lit(0.0)).cast("decimal(8, 4)")).cast("double").alias("surprise_bits"),
-        F.max(F.struct(F.col("bits").cast("decimal(8, 4)"), "column_id", "value", "given")).alias("worst"),
-    )
-    return scored.select(
-        "row.*",
-        "surprise_bits",
-        name_at(judged, "worst.column_id").alias("odd_column"),
-        F.col("worst.value").alias("odd_value"),
-        F.col("worst.given").alias("given_value"),
+    causes = [F.col(cause) if cause else F.lit(None).cast("string") for cause in explained_by.values()]
+    rows = select_once(df, "*", _cases=F.array(*map(_hashed_case, judged, causes)))
+
+    counts = rows.select(F.inline("_cases")).groupBy("context", "case").count()
+    typical = counts.groupBy("context").agg((F.sum(F.col("count") * F.log2("count")) / F.sum("count")).alias("typical"))
+    excess = F.greatest(F.col("typical") - F.log2("count"), F.lit(0.0))
+    # Whole millibits keep the scores, and any ranking by them, free of floating-point noise.
+    scores = materialize(lookup(counts, typical, ["context"]).select("case", F.rint(excess * 1000).alias("millibits")))
+
+    # One join per column with the same small table, so that the rows need not be multiplied and regrouped.
+    names = [f"_millibits_{position}" for position in range(len(judged))]
+    for position, name in enumerate(names):
+        rows = rows.withColumn("_case", F.get("_cases", position)["case"])
+        rows = lookup(rows, scores.toDF("_case", name), ["_case"])
+    worst = (F.array_position(F.array(*names), F.array_max(F.array(*names))) - 1).cast("int")
+    return rows.select(
+        *df.columns,
+        (sum(map(F.col, names)) / 1000).alias("surprise_bits"),
+        F.get(F.lit(judged), worst).alias("odd_column"),
+        F.get(F.array(*judged), worst).alias("odd_value"),
+        F.get(F.array(*causes), worst).alias("given_value"),
     )

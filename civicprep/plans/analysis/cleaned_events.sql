@@ -9,5 +9,6 @@ SELECT
     NULL AS murder_code
 FROM @clean_housing AS cleaned
 UNION ALL
-SELECT 'shooting', @to_date(OCCUR_DATE), @label(BORO), @to_place(Latitude, Longitude), NULL, NULL, STATISTICAL_MURDER_FLAG
+SELECT
+    'shooting', @to_date(OCCUR_DATE), @label(BORO), @to_place(Latitude, Longitude), NULL, NULL, STATISTICAL_MURDER_FLAG
 FROM @clean_shooting

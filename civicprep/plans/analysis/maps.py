@@ -82,8 +82,8 @@ def yearly_correlation(violations: DataFrame, shootings: DataFrame) -> DataFrame
     housing = each_violation(violations, place=to_place(), event_year=F.year(to_date("inspection_date")))
     victims = located_victims(shootings, event_year=F.year(to_date("occur_date")))
     events = housing.unionByName(victims, allowMissingColumns=True).dropna(subset=["place", "event_year"])
-    counts = events.groupBy("event_year", cell_of("place").alias("cell"))
-    counts = materialize(counts.agg(F.count("violation_id").alias("x"), F.count_if(F.isnull("violation_id")).alias("y")))
+    x, y = F.count("violation_id").alias("x"), F.count_if(F.isnull("violation_id")).alias("y")
+    counts = materialize(events.groupBy("event_year", cell_of("place").alias("cell")).agg(x, y))
     cells = F.lit(counts.select("cell").distinct().count()).cast("bigint")
 
     def scaled_covariance(first: str, second: str) -> Column:

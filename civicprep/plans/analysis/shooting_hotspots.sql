@@ -1,5 +1,7 @@
 WITH RECURSIVE
-    cells AS (SELECT @cell_of(place, 256) AS cell, count(*) AS victims FROM @each_victim WHERE place IS NOT NULL GROUP BY 1),
+    cells AS (
+        SELECT @cell_of(place, 256) AS cell, count(*) AS victims FROM @each_victim WHERE place IS NOT NULL GROUP BY 1
+    ),
     hot AS MATERIALIZED (SELECT * FROM cells WHERE victims > (SELECT avg(victims) FROM cells)),
     reach AS (
         SELECT cell, victims, cell AS other, victims AS other_victims FROM hot

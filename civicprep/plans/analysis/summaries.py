@@ -113,7 +113,8 @@ def monthly_trends(violations: DataFrame, shootings: DataFrame) -> DataFrame:
     last = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.trunc(end, "month"))
     spans = months.withColumn("span", F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
     has_events = F.col("month_start") == F.col("month")
-    counts = (F.when(has_events, F.col(name)).otherwise(0).alias(name) for name in ("violations", "victims", "incidents"))
+    names = ("violations", "victims", "incidents")
+    counts = (F.when(has_events, F.col(name)).otherwise(0).alias(name) for name in names)
     calendar = spans.withColumn("month_start", F.explode("span")).select("borough", "month_start", *counts)
 
     last_year = Window.partitionBy("borough").orderBy("month_start").rowsBetween(-11, Window.currentRow)

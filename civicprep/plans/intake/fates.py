@@ -37,7 +37,8 @@ def _account(lines: DataFrame, recipe: Recipe, prefix: str) -> DataFrame:
 
     kept = ("line_pos", "file_name", "raw_line", "fate")
     tidied = recipe.tidy(to_table(with_placeholder_index(lines), recipe.layout, *kept), *kept, "width")
-    unusable = F.when(F.col("width") < recipe.layout.width, "short").when(~all_present(recipe.required), "no_coordinates")
+    is_short = F.col("width") < recipe.layout.width
+    unusable = F.when(is_short, "short").when(~all_present(recipe.required), "no_coordinates")
     is_usable = F.isnull("fate")
     # Three readers follow, so the lines are parsed once and each keeps only the text that it will need.
     judged = materialize(

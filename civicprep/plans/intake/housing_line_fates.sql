@@ -1,4 +1,6 @@
-WITH usable AS (SELECT line_pos, min(line_pos) OVER (PARTITION BY @housing_sort_text) AS kept_pos FROM @raw_housing_values)
+WITH usable AS (
+    SELECT line_pos, min(line_pos) OVER (PARTITION BY @housing_sort_text) AS kept_pos FROM @raw_housing_values
+)
 SELECT
     line_pos,
     raw.file_name,

@@ -21,8 +21,8 @@ from civicprep.sources.tables import (
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, with quoted ones unwrapped."""
-    return select_once(lines, "*", fields=F.transform(quoted_cut("line"), unwrap))
+    """Add each line's ``fields``, still wrapped in their quotes."""
+    return select_once(lines, "*", fields=quoted_cut("line"))
 
 
 def csv_fault(layout: Layout) -> Column:
@@ -42,8 +42,10 @@ def _named_fields(names: Sequence[str], ids: Collection[str]) -> list[Column]:
 def parse_housing(delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide the non-header lines into violation rows, and rejected lines with a ``reason``."""
     lines = with_fields(drop_header_lines(delivery, RAW_HOUSING))
-    reason = F.coalesce(csv_fault(RAW_HOUSING), F.when(to_id(F.get("fields", 0)).isNull(), "bad_violation_id"))
-    accepted = lines.where(reason.isNull()).withColumn("fields", F.transform("fields", null_if_missing))
+    has_no_id = to_id(unwrap(F.get("fields", 0))).isNull()
+    reason = F.coalesce(csv_fault(RAW_HOUSING), F.when(has_no_id, "bad_violation_id"))
+    values = F.transform(F.transform("fields", unwrap), null_if_missing)
+    accepted = lines.where(reason.isNull()).withColumn("fields", values)
     return (
         accepted.select("line_pos", *_named_fields(VIOLATION_COLUMNS, VIOLATION_ID_COLUMNS)),
         lines.where(reason.isNotNull()).select("file_name", "line_pos", reason.alias("reason"), "line"),
@@ -53,6 +55,7 @@ def parse_housing(delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_shooting(delivery: DataFrame) -> DataFrame:
     """One row for every non-header line, however ragged; ``width`` tells how many fields it had."""
     lines = with_fields(drop_header_lines(delivery, RAW_SHOOTING).select("line_pos", "line"))
+    lines = lines.withColumn("fields", F.transform("fields", unwrap))
     return lines.select("line_pos", F.size("fields").alias("width"), *_named_fields(SHOOTING_COLUMNS, ["incident_key"]))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicprep.functions.fields import unwrap
 from civicprep.functions.text import without
 from civicprep.operators.encoding import Codes
 from civicprep.operators.multiline import rejoin_records
@@ -53,7 +54,7 @@ def run_clean_housing_lossless(
 
     records = with_fields(housing_records(delivery).select("file_name", "line_pos", F.col("record").alias("line")))
     fault = csv_fault(RAW_HOUSING)
-    flattened = F.lower(F.array_join(F.transform("fields", lambda field: without(field, ",")), ","))
+    flattened = F.lower(F.array_join(F.transform("fields", lambda field: without(unwrap(field), ",")), ","))
     lines = with_placeholder_index(records.where(fault.isNull()).select(flattened.alias("line")))
     rejected = records.where(fault.isNotNull()).select("file_name", "line_pos", fault.alias("reason"), "line")
 

@@ -41,7 +41,9 @@ def predict_deaths(shootings: DataFrame) -> DataFrame:
     # Overlapping bands let neighbouring hours learn from each other.
     times = {f"band_{shift}": F.floor(F.pmod(hour + shift, 24) / 6).cast("string") for shift in (0, 2, 4)}
     inputs = {name: label(name) for name in CIRCUMSTANCES} | times
-    rows = select_once(shootings, "incident_key", murder_code=murder_code(), held_out=_held_out("incident_key"), **inputs)
+    rows = select_once(
+        shootings, "incident_key", murder_code=murder_code(), held_out=_held_out("incident_key"), **inputs
+    )
     taught = F.when(~F.col("held_out") & (F.col("murder_code") != UNKNOWN_OUTCOME), F.col("murder_code") == DIED)
     return with_probability(rows, list(inputs), taught, "death_probability", caution=5).drop(*inputs)
 

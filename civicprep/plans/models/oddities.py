@@ -84,7 +84,8 @@ def suggest_severities(violations: DataFrame, updates: DataFrame, status_codes:
     known, unknown = situations.where(F.isnotnull("severity")), situations.where(F.isnull("severity"))
 
     count = F.col("count")
-    expected = known.groupBy("cue", "cue_value").agg((F.sum(count * F.col("severity")) / F.sum(count)).alias("expected"))
+    mean_severity = F.sum(count * F.col("severity")) / F.sum(count)
+    expected = known.groupBy("cue", "cue_value").agg(mean_severity.alias("expected"))
     informed = F.when(F.isnotnull("expected"), count)
     statuses = lookup(unknown, expected, ["cue", "cue_value"]).groupBy("status")
     statuses = statuses.agg(

@@ -55,7 +55,8 @@ def predict_slow_closures(
 
 def building_types(violations: DataFrame) -> DataFrame:
     """Cluster the buildings with enough violations by their mix of classes and their share still open."""
-    rows = each_violation(violations.where(F.isnotnull("building_id")), "building_id", code=class_code(), state=open_code())
+    in_buildings = violations.where(F.isnotnull("building_id"))
+    rows = each_violation(in_buildings, "building_id", code=class_code(), state=open_code())
     traits = {f"share_{name}": F.col("code") == code for name, code in CLASS_CODES.codes.items()}
     traits["share_open"] = F.col("state") == OPEN
     shares = ((F.count_if(trait) / F.count("*")).alias(name) for name, trait in traits.items())
@@ -70,7 +71,8 @@ def forecast_postcodes(violations: DataFrame, areas: DataFrame, year: int = FORE
     One postcode's months are too noisy to show a trend or a season. So both are learnt for the whole
     city, and each postcode gets its recent share of the city's forecast.
     """
-    rows = each_violation(violations, postcode=label("postcode"), month_start=F.trunc(to_date("inspection_date"), "month"))
+    inspected = to_date("inspection_date")
+    rows = each_violation(violations, postcode=label("postcode"), month_start=F.trunc(inspected, "month"))
     age = year - F.year("month_start")
     counts = materialize(rows.where(age.between(0, HISTORY_YEARS)).groupBy("postcode", "month_start").count())
     history = counts.where(age > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.operators.numbering import recover_numbers, with_row_index
-from civicprep.operators.ragged import drop_header_lines, keep_quote_segments, quote_histogram
+from civicprep.operators.ragged import drop_header_lines, quote_histogram
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.exports import (
     CLEANED_HOUSING_SCHEMA,
@@ -153,5 +153,4 @@ def quote_segment_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def quoted_line_listing(spark: SparkSession, tables: str) -> DataFrame:
     """The raw housing lines with one quoted stretch, which the repair will rewrite."""
-    lines = drop_header_lines(read_table(spark, tables, "housing_raw"), RAW_HOUSING)
-    return keep_quote_segments(lines, [3]).select("line")
+    return staging.lines_to_rewrite(read_table(spark, tables, "housing_raw"))

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicprep.operators.cleaning import lowercase
 from civicprep.operators.numbering import number_lines
-from civicprep.operators.ragged import REPAIRABLE_SEGMENTS, drop_header_lines, keep_quote_segments, repair_quotes
+from civicprep.operators.ragged import (
+    REPAIRABLE_SEGMENTS,
+    drop_header_lines,
+    keep_quote_segments,
+    quote_histogram,
+    repair_quotes,
+)
 from civicprep.plans.exports import RAW_HOUSING, RAW_SHOOTING
-from civicprep.sources.folders import still_to_write
-from civicprep.sources.lines import read_delivery, read_lines, write_lines
+from civicprep.sources.folders import refuse_existing, still_to_write
+from civicprep.sources.lines import read_delivery, read_lines, write_lines, write_report
 
 
 def repair_housing(raw: DataFrame) -> DataFrame:
@@ -19,6 +25,20 @@ def repair_housing(raw: DataFrame) -> DataFrame:
     return lowercase(repair_quotes(repairable), ["line"])
 
 
+def lines_to_rewrite(raw: DataFrame) -> DataFrame:
+    """The raw housing lines with one quoted stretch, unchanged."""
+    return keep_quote_segments(drop_header_lines(raw, RAW_HOUSING), [3]).select("line")
+
+
+def run_inspect_quotes(spark: SparkSession, source: str, prefix: str) -> None:
+    """Count raw housing lines by quote segments in ``<prefix>_segments``; list those to rewrite in ``_quoted``."""
+    histogram, listing = f"{prefix}_segments", f"{prefix}_quoted"
+    refuse_existing(spark, histogram, listing)
+    raw = read_lines(spark, source)
+    write_report(quote_histogram(drop_header_lines(raw, RAW_HOUSING)).orderBy("segments"), histogram)
+    write_lines(lines_to_rewrite(raw), listing)
+
+
 def run_preprocess_housing(spark: SparkSession, source: str, prefix: str, resume: bool = False) -> str:
     """Write the repaired housing lines to ``<prefix>_preprocessed`` and return that path."""
     path = f"{prefix}_preprocessed"

@@ -1,5 +1,7 @@
 WITH
-    numbered AS (SELECT row_number() OVER () AS nth, * EXCLUDE (violation_id, building_id, registration_id) FROM violations),
+    numbered AS (
+        SELECT row_number() OVER () AS nth, * EXCLUDE (violation_id, building_id, registration_id) FROM violations
+    ),
     ordered AS (SELECT column_name, row_number() OVER () AS place FROM (DESCRIBE violations)),
     gaps AS (
         SELECT

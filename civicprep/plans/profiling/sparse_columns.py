@@ -1,9 +1,10 @@
 """Letting the missing-value profile decide which columns to drop."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civicprep.functions.text import named, null_if_missing
 from civicprep.operators.column_stats import ColumnSet, missing_shares
@@ -16,6 +17,12 @@ MAX_MISSING_SHARE = 0.05
 _DECISION_SCHEMA = "table_name string, column_name string, missing_share double, kept boolean, narrowed_rows bigint"
 
 
+def _narrowed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # One expression for all columns keeps the generated code small enough for the JVM to compile.
+    rows = df.select(F.transform(F.array(*map(named, columns)), null_if_missing).alias("row"))
+    return rows.select(*(F.get("row", position).alias(name) for position, name in enumerate(columns))).distinct()
+
+
 def write_narrowed(tables: Mapping[str, DataFrame], output: str, max_share: float = MAX_MISSING_SHARE) -> DataFrame:
     """Write each table's well-filled text columns, without repeated rows, to ``<output>/<table>``.
 
@@ -28,8 +35,8 @@ def write_narrowed(tables: Mapping[str, DataFrame], output: str, max_share: floa
     kept = {column for column, share in shares.items() if share is not None and share <= max_share}
 
     def narrow(table: str) -> int:
-        columns = [null_if_missing(named(name)).alias(name) for name in tables[table].columns if (table, name) in kept]
-        return write_table(tables[table].select(*columns).distinct(), f"{output}/{table}").count() if columns else 0
+        columns = [name for name in tables[table].columns if (table, name) in kept]
+        return write_table(_narrowed(tables[table], columns), f"{output}/{table}").count() if columns else 0
 
     row_counts = dict(zip(tables, run_together(spark, *(partial(narrow, table) for table in tables))))
     decisions = [(*column, share, column in kept, row_counts[column[0]]) for column, share in shares.items()]

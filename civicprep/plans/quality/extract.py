@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from civicprep.functions.text import label
-from civicprep.operators.keyed import lookup
 from civicprep.operators.sampling import stratified_sample
-from civicprep.plans.records import class_code, each_violation
+from civicprep.plans.records import class_code
 from civicprep.sources.tables import write_table
 
 ONE_IN = 50
@@ -17,6 +16,5 @@ def publish_extract(violations: DataFrame, path: str, one_in: int = ONE_IN) -> D
     Each row gains ``borough_label`` and ``class_code``, which name its stratum, ``stratum_size``, and
     the ``weight`` by which figures from the extract scale up to the whole table.
     """
-    strata = each_violation(violations, borough_label=label("borough"), class_code=class_code())
-    drawn = stratified_sample(strata, ["borough_label", "class_code"], "violation_id", one_in)
-    return write_table(lookup(violations, drawn, ["violation_id"], "inner").distinct(), path)
+    strata = {"borough_label": label("borough"), "class_code": class_code()}
+    return write_table(stratified_sample(violations.withColumns(strata), list(strata), "violation_id", one_in), path)

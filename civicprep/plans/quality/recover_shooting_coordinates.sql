@@ -1,6 +1,7 @@
 WITH
     written AS (
-        SELECT *, regexp_extract(@label(lon_lat), '^point \(([-.0-9]+) ([-.0-9]+)\)$', ['x', 'y']) AS pair FROM shootings
+        SELECT *, regexp_extract(@label(lon_lat), '^point \(([-.0-9]+) ([-.0-9]+)\)$', ['x', 'y']) AS pair
+        FROM shootings
     ),
     places AS (
         SELECT

@@ -19,5 +19,6 @@ WITH
         FROM victims
         GROUP BY incident_key
     )
-SELECT incident_key, victims, deaths, unknown_outcomes, occur_date, borough, place.latitude, place.longitude, conflicting
+SELECT
+    incident_key, victims, deaths, unknown_outcomes, occur_date, borough, place.latitude, place.longitude, conflicting
 FROM totals LEFT JOIN boroughs USING (incident_key) LEFT JOIN places USING (incident_key)

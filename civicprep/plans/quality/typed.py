@@ -60,7 +60,12 @@ def fold_incidents(shootings: DataFrame) -> DataFrame:
     reduced within tasks and nothing has to be joined.
     """
     victims = select_once(
-        shootings, "incident_key", borough=label("boro"), place=to_place(), day=to_date("occur_date"), code=murder_code()
+        shootings,
+        "incident_key",
+        borough=label("boro"),
+        place=to_place(),
+        day=to_date("occur_date"),
+        code=murder_code(),
     )
     votes = victims.groupingSets(
         [["incident_key", "borough"], ["incident_key", "place"]], "incident_key", "borough", "place"

@@ -6,7 +6,6 @@ Wherever a step keeps rows apart, its result has ``line_pos``, so it can be set
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicprep.functions.dates import to_date
 from civicprep.operators import cleaning, ragged

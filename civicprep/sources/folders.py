@@ -4,11 +4,13 @@ An output is written under a hidden draft name and renamed when complete, so it
 or not at all. Nothing is ever overwritten.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(uri: str) -> str:
+    """The path under which Spark's readers find exactly the file that its metadata names by this URI."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -49,12 +56,6 @@ def still_to_write(spark: SparkSession, path: str, resume: bool) -> bool:
     return True
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def list_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is absent."""
     file_system, location = _locate(spark, path)

@@ -4,19 +4,22 @@ An input is a text file, a folder of text files, or a Parquet table of lines (a
 ``.parquet``). An output is a new folder; one that exists is refused.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicprep.functions.fields import join_fields, plain_cut
 from civicprep.functions.text import NULL_TEXT, named
-from civicprep.operators.keyed import broadcast_if_small
+from civicprep.operators.projection import select_once
 from civicprep.sources import folders
 
 DELIVERY_SCHEMA = "line_pos bigint, file_name string, line string"
 
 # The low bits of monotonically_increasing_id() count the rows of a task.
 _ROW_BITS = 33
+
+_MAX_BROADCAST_FILES = 500_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -39,26 +42,35 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Read an input as ``line_pos``, ``file_name`` and ``line``.
 
     ``line_pos`` is unique and ascends, with gaps, through the files in the order of their paths.
+    """
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(path) if _is_table(path) else read_text_delivery(spark, path)
+
+
+def read_text_delivery(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files as a delivery.
+
     Each stretch of a file has a range of positions of its own, so every task can place its lines
     without a shuffle and without waiting for the others.
     """
-    if _is_table(path):
-        return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
     stretch_bytes = _pin_splits(spark)
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(file_name, "length")
-    # One row per file and no contents: the same listing that Spark keeps in memory to plan the scan.
-    so_far = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = F.floor(F.col("length") / stretch_bytes) + 1
-    starts = files.select("file_name", (F.sum(stretches).over(so_far) - stretches).alias("first_stretch"))
     lines = spark.read.text(path, recursiveFileLookup=True).select(
-        file_name,
+        F.col("_metadata.file_path").alias("file_name"),
         F.floor(F.col("_metadata.file_block_start") / stretch_bytes).alias("stretch"),
         _row_in_task().alias("row_in_task"),
         F.col("value").alias("line"),
     )
     position = F.shiftleft(F.col("first_stretch") + F.col("stretch"), _ROW_BITS) + F.col("row_in_task")
-    return lines.join(broadcast_if_small(starts), "file_name").select(position.alias("line_pos"), "file_name", "line")
+    placed = lines.join(_first_stretches(spark, path, stretch_bytes), "file_name", "left")
+    return placed.select(position.alias("line_pos"), "file_name", "line")
+
+
+def _first_stretches(spark: SparkSession, path: str | list[str], stretch_bytes: int) -> DataFrame:
+    """The number of each file's first stretch, from the same listing that Spark holds to plan the scan."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    listing = files.select("_metadata.file_path", "length").toArrow().sort_by("file_path")
+    stretches = listing["length"].to_numpy() // stretch_bytes + 1
+    starts = pa.table({"file_name": listing["file_path"], "first_stretch": stretches.cumsum() - stretches})
+    return spark.createDataFrame(starts).hint("broadcast" if len(starts) <= _MAX_BROADCAST_FILES else "merge")
 
 
 def _pin_splits(spark: SparkSession) -> int:
@@ -79,8 +91,9 @@ def write_lines(df: DataFrame, path: str) -> None:
     (line,) = map(named, df.columns)
     # Readers swallow a byte order mark at the start of a file, so a line that has its own needs two.
     exposed = (_row_in_task() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    protected = select_once(df, line).select(F.when(exposed, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line))
     with folders.publishing(df.sparkSession, path) as draft:
-        df.select(F.when(exposed, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)).write.text(draft)
+        protected.write.text(draft)
 
 
 def write_report(df: DataFrame, path: str) -> None:

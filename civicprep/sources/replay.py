@@ -23,11 +23,13 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[[str], StreamingQu
     spark = rows.sparkSession
     held, inbox = folders.scratch_prefix(spark, "held"), folders.scratch_folder(spark, "inbox")
     rows.withColumn("delivery", delivery).write.parquet(held, partitionBy="delivery")
-    names = folders.list_names(spark, held, "delivery=")
+    numbers = sorted(int(name.removeprefix("delivery=")) for name in folders.list_names(spark, held, "delivery="))
+    if not numbers:
+        rows.limit(0).write.parquet(f"{held}/delivery=0")
     query = start(inbox)
     try:
-        for name in sorted(names, key=lambda name: int(name.removeprefix("delivery="))):
-            folders.move(spark, f"{held}/{name}", f"{inbox}/{name.replace('=', '-')}")
+        for number in numbers or [0]:
+            folders.move(spark, f"{held}/delivery={number}", f"{inbox}/delivery-{number}")
             query.processAllAvailable()
     finally:
         query.stop()

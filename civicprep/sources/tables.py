@@ -59,10 +59,15 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read a table. A declared schema spares Spark a job; other tables bring their own."""
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files as the table ``name``. A declared schema spares Spark a job; other tables bring their own."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(tables, name))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read a table from the folder ``tables``."""
+    return read_as(spark, table_path(tables, name), name)
 
 
 def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:

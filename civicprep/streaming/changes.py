@@ -50,14 +50,18 @@ def start_daily_changes(spark: SparkSession, inbox: str, output: str, follow: bo
 
     # A repeated batch publishes the same figures again rather than being skipped, because Spark
     # commits a batch's state only when its rows are read.
-    table = daily_change_table(spark, output)
+    table = _day_table(spark, output)
     writer = each_batch(days, lambda all_days, _batch_id: table.publish(all_days))
     with state_on_disk(spark):
         return start(writer.outputMode("complete"), output, follow)
 
 
-def daily_change_table(spark: SparkSession, output: str) -> VersionedTable:
+def read_daily_changes(spark: SparkSession, output: str) -> DataFrame:
     """The figures that :func:`start_daily_changes` keeps current."""
+    return _day_table(spark, output).read()
+
+
+def _day_table(spark: SparkSession, output: str) -> VersionedTable:
     counts = "updates bigint, closed_updates bigint, withdrawals bigint, unlocated bigint, late_updates bigint"
     return VersionedTable(spark, f"{output}/days", f"change_date date, borough string, {counts}")
 
@@ -72,7 +76,7 @@ def start_open_counts(
     """
     spark = violations.sparkSession
     moves = BatchTable(spark, f"{output}/moves", f"{_VERSION}, standing {_STANDING}, replaced {_STANDING}")
-    counts = open_count_table(spark, output)
+    counts = _count_table(spark, output)
 
     def standings(versions: DataFrame) -> DataFrame:
         """Where each version is counted; null if nowhere."""
@@ -111,8 +115,12 @@ def _adjusted(counts: DataFrame, moves: DataFrame) -> DataFrame:
     return totals.where(F.col("open_violations") > 0)
 
 
-def open_count_table(spark: SparkSession, output: str) -> VersionedTable:
+def read_open_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts that :func:`start_open_counts` keeps current."""
+    return _count_table(spark, output).read()
+
+
+def _count_table(spark: SparkSession, output: str) -> VersionedTable:
     schema = "borough string, severity int, open_violations bigint, rent_impairing bigint"
     return VersionedTable(spark, f"{output}/counts", schema)
 
@@ -132,7 +140,7 @@ def start_reopen_alerts(violations: DataFrame, inbox: str, output: str, follow:
         rows = rows.where(open_code().isin(OPEN, CLOSED) & ~is_withdrawn())
         return rows.select("violation_id", *UPDATE_ORDER, "building_id", (open_code() == OPEN).alias("is_open"))
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def reassess(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
         versions.publish(decisive(batch).distinct(), number)
         stored = versions.read()
@@ -153,7 +161,7 @@ def start_reopen_alerts(violations: DataFrame, inbox: str, output: str, follow:
 
     # An open snapshot row can never precede an alert, so only closed ones are stored.
     versions.publish(decisive(as_first_versions(violations)).where(~F.col("is_open")).distinct(), 0)
-    return start(each_batch(read_inbox(spark, inbox, "violation_updates"), judge), output, follow)
+    return start(each_batch(read_inbox(spark, inbox, "violation_updates"), reassess), output, follow)
 
 
 def _verdict_table(spark: SparkSession, output: str) -> BatchTable:

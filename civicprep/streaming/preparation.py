@@ -12,7 +12,8 @@ from civicprep.operators.ragged import drop_header_lines
 from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.exports import CLEANED_HOUSING_SCHEMA, RAW_SHOOTING, SHOOTING_PROFILER, housing_recipe
 from civicprep.plans.prepare.cleaned import raw_housing_values
-from civicprep.sources.folders import materialize
+from civicprep.sources.folders import literal_path, materialize
+from civicprep.sources.lines import read_text_delivery
 from civicprep.sources.stored import BatchTable, VersionedTable
 from civicprep.streaming.inbox import each_batch, first_arrivals, read_inbox, read_line_inbox, start, state_on_disk
 
@@ -37,13 +38,16 @@ def read_cleaned_housing(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(CLEANED_HOUSING_SCHEMA).parquet(f"{output}/cleaned")
 
 
-def start_index_shooting(spark: SparkSession, inbox: str, output: str, follow: bool = False) -> StreamingQuery:
+def start_index_shooting(
+    spark: SparkSession, inbox: str, output: str, follow: bool = False, as_text: bool = False
+) -> StreamingQuery:
     """Number arriving shooting lines and append them as text to ``<output>/indexed``.
 
-    Deliveries must arrive whole and in the order of their ``line_pos``. The last number given is read
-    from the staged lines themselves, so no counter can get out of step with them.
+    Within a batch, lines go by ``line_pos``, or for text files by path and place in the file, so
+    deliveries should arrive whole and in order. The last number given is read from the staged lines
+    themselves, so no counter can get out of step with them.
     """
-    table = indexed_shooting_table(spark, output)
+    table = _indexed_table(spark, output)
 
     def last_number(before_batch: int) -> int:
         for number in reversed(range(before_batch)):
@@ -51,15 +55,27 @@ def start_index_shooting(spark: SparkSession, inbox: str, output: str, follow: b
                 return last
         return 0
 
-    def append_numbered(lines: DataFrame, batch_id: int) -> None:
+    def append_numbered(delivery: DataFrame, batch_id: int) -> None:
+        lines = drop_header_lines(delivery, RAW_SHOOTING)
         table.publish(number_lines(lines, after=last_number(batch_id)).select("line"), batch_id)
 
-    lines = drop_header_lines(read_inbox(spark, inbox, "shooting_raw"), RAW_SHOOTING)
-    return start(each_batch(lines, append_numbered), output, follow)
+    def append_files(arrivals: DataFrame, batch_id: int) -> None:
+        """A text stream has no positions, so it only says which files are new."""
+        paths = [literal_path(uri) for (uri,) in arrivals.distinct().collect()]
+        append_numbered(read_text_delivery(spark, paths), batch_id)
+
+    if as_text:
+        arrivals = read_line_inbox(spark, inbox, as_text).select("_metadata.file_path")
+        return start(each_batch(arrivals, append_files), output, follow)
+    return start(each_batch(read_inbox(spark, inbox, "shooting_raw"), append_numbered), output, follow)
+
 
+def read_indexed_shooting(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that :func:`start_index_shooting` has staged; the profiler and cleaner can read the same folder."""
+    return recover_numbers(_indexed_table(spark, output).read())
 
-def indexed_shooting_table(spark: SparkSession, output: str) -> BatchTable:
-    """The staged text that :func:`start_index_shooting` appends to; the profiler and cleaner can read its path."""
+
+def _indexed_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, f"{output}/indexed", "line string", "text")
 
 
@@ -70,7 +86,7 @@ def start_profile_shooting(
 
     The state is one row per field position.
     """
-    table = shooting_report_table(spark, output)
+    table = _report_table(spark, output)
 
     def refresh(summary: DataFrame, batch_id: int) -> None:
         summary = materialize(summary)
@@ -84,6 +100,10 @@ def start_profile_shooting(
     return start(each_batch(SHOOTING_PROFILER.summarize(cut), refresh).outputMode("complete"), output, follow)
 
 
-def shooting_report_table(spark: SparkSession, output: str) -> VersionedTable:
+def read_shooting_reports(spark: SparkSession, output: str) -> DataFrame:
     """The reports that :func:`start_profile_shooting` refreshes."""
+    return _report_table(spark, output).read()
+
+
+def _report_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/reports", "report string, item string, value string")

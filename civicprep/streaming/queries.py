@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicprep.operators.numbering import recover_numbers
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.records import arrival_time
 from civicprep.sources.folders import scratch_folder
@@ -34,28 +33,28 @@ def stream_index_shooting(spark: SparkSession, tables: str) -> DataFrame:
     """Raw shooting lines numbered as they arrive, without gaps between deliveries."""
     start = partial(preparation.start_index_shooting, spark)
     output = _replayed(read_table(spark, tables, "shooting_raw"), F.col("line_pos"), start)
-    return recover_numbers(preparation.indexed_shooting_table(spark, output).read())
+    return preparation.read_indexed_shooting(spark, output)
 
 
 def stream_profile_shooting(spark: SparkSession, tables: str) -> DataFrame:
     """The shooting null counts and date range, kept current as raw lines arrive."""
     start = partial(preparation.start_profile_shooting, spark)
     output = _replayed(read_table(spark, tables, "shooting_raw"), F.col("line_pos"), start)
-    return preparation.shooting_report_table(spark, output).read()
+    return preparation.read_shooting_reports(spark, output)
 
 
 def stream_open_violations(spark: SparkSession, tables: str) -> DataFrame:
     """A live count of open violations per borough and severity."""
     violations, updates = read_tables(spark, tables, "violations", "violation_updates")
     start = partial(changes.start_open_counts, violations, severities=stored_severities(spark, tables))
-    return changes.open_count_table(spark, _replayed(updates, arrival_time(), start)).read()
+    return changes.read_open_counts(spark, _replayed(updates, arrival_time(), start))
 
 
 def stream_daily_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The change feed per day and borough: volume, closures, missing coordinates and late arrivals."""
     updates = read_table(spark, tables, "violation_updates")
     output = _replayed(updates, arrival_time(), partial(changes.start_daily_changes, spark))
-    return changes.daily_change_table(spark, output).read()
+    return changes.read_daily_changes(spark, output)
 
 
 def stream_reopen_alerts(spark: SparkSession, tables: str) -> DataFrame:

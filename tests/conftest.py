@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from civicprep.session import build_session
+from tests.building import OddCity, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +22,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("odd"), OddCity(seed=1).tables())
