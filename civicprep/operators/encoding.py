@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.text import Value, trim
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 
 # Spark searches a literal map entry by entry, so a longer table is better joined.
 MAX_INLINE_CODES = 128

@@ -1,4 +1,4 @@
-"""Joins and per-key reductions that hold up when one key has a large share of the rows."""
+"""Per-key reductions that hold up when one key has a large share of the rows."""
 
 from collections.abc import Iterator, Sequence
 
@@ -8,24 +8,6 @@ from pyspark.sql import functions as F
 
 from civicprep.functions.text import Value
 
-MAX_BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of short rows, and mark it for a broadcast join if it is small, else for a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` with a table that has few rows per key. Null keys match each other.
-
-    Adaptive execution splits a hot key's rows over many tasks, but only if both sides of the join
-    come straight from a shuffle. An aggregate on the same keys would lend the join its partitioning
-    and so pin the hot key to one task. Joining on the keys packed into a struct prevents that.
-    """
-    key = F.struct(*keys)
-    return rows.join(table.withColumn("_key", key).drop(*keys), key == F.col("_key"), how).drop("_key")
-
 
 def commonest(value: str, count: str) -> Column:
     """Aggregate over counted values: the non-null one with the greatest count, the smallest on a tie."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 from civicprep.sources.folders import materialize
 
 MAX_GROUP_ROWS = 50_000

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from civicprep.functions.geo import EAST, NORTH, SOUTH, WEST
 from civicprep.functions.text import NUMBER_PATTERN
-from civicprep.operators.keyed import broadcast_if_small, lookup
+from civicprep.operators.joins import lookup
+from civicprep.sources.folders import materialize_together
 
 _POINT = f"{NUMBER_PATTERN} {NUMBER_PATTERN}"
 _POLYGON = rf"\APOLYGON \(\({_POINT}(?:, {_POINT})*+\)\)\z"
@@ -63,7 +64,8 @@ def with_enclosing_area(rows: DataFrame, areas: DataFrame, name: str, boundary:
     x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
     crosses = ((y1 > y) != (y2 > y)) & (x < x1 + F.try_divide((y - y1) * (x2 - x1), y2 - y1))
 
+    rows, edges = materialize_together(rows, _tiled_edges(areas, name, boundary))
     places = rows.select("place").distinct().withColumns({"band": _band(y), "strip": _strip(x)})
-    crossings = places.join(broadcast_if_small(_tiled_edges(areas, name, boundary)), ["band", "strip"]).where(crosses)
+    crossings = lookup(places, edges, ["band", "strip"], "inner").where(crosses)
     inside = crossings.groupBy("place", name).count().where(F.col("count").bitwiseAND(1) == 1)
     return lookup(rows, inside.groupBy("place").agg(F.min(name).alias(name)), ["place"])

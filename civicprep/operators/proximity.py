@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.geo import METRES_PER_DEGREE, arc_m, cell_of, chord_m, in_space, straight_line_m
-from civicprep.operators.keyed import lookup
-from civicprep.session import run_together
-from civicprep.sources.folders import materialize
+from civicprep.operators.joins import join_by_key, lookup
+from civicprep.sources.folders import materialize, materialize_together
 
 # A cell with more places than this is divided into four by four smaller ones.
 MAX_CELL_PLACES = 64
@@ -42,7 +41,7 @@ def with_totals_within(origins: DataFrame, targets: DataFrame, radius_m: float,
     Both sides have a ``place``, and no two targets the same one. ``totals`` gives, for each column of
     the targets, an aggregate that can be applied to its own results, such as ``sum`` or ``max``.
     """
-    origins, targets = _materialize_both(origins, targets)
+    origins, targets = materialize_together(origins, targets)
     frontier, found = _cells_in_reach(origins, radius_m), []
     is_within = F.col("far_m") <= F.col("reach_m")
     for level in _levels(targets, radius_m, totals):
@@ -59,7 +58,7 @@ def with_nearest(origins: DataFrame, targets: DataFrame, target_id: str, radius_
 
     Both sides have a ``place``. Of targets equally far away, the smallest id is taken.
     """
-    origins, targets = _materialize_both(origins, targets.groupBy("place").agg(F.min(target_id).alias(target_id)))
+    origins, targets = materialize_together(origins, targets.groupBy("place").agg(F.min(target_id).alias(target_id)))
     frontier, found = _cells_in_reach(origins, radius_m), []
     is_place = F.isnull("subcell")
     for level in _levels(targets, radius_m, {target_id: F.min}):
@@ -67,7 +66,7 @@ def with_nearest(origins: DataFrame, targets: DataFrame, target_id: str, radius_
         if not level.is_last:
             # Some target is no farther than the smallest upper bound, so an origin's reach shrinks to that.
             reaches = met.groupBy("place").agg(F.min(F.least("far_m", "reach_m")).alias("reach_m"))
-            met = materialize(_meet(lookup(frontier.drop("reach_m"), reaches, ["place"], "inner"), level))
+            met = materialize(_meet(join_by_key(frontier.drop("reach_m"), reaches, ["place"], "inner"), level))
             frontier = _opened(met.where(~is_place))
         found.append(met.where(is_place).select("place", F.struct("far_m", target_id).alias("match")))
     nearest = reduce(DataFrame.union, found).groupBy("place").agg(F.min("match").alias("match"))
@@ -75,10 +74,6 @@ def with_nearest(origins: DataFrame, targets: DataFrame, target_id: str, radius_
     return lookup(origins, nearest, ["place"])
 
 
-def _materialize_both(origins: DataFrame, targets: DataFrame) -> list[DataFrame]:
-    return run_together(origins.sparkSession, lambda: materialize(origins), lambda: materialize(targets))
-
-
 def _top_cells_per_degree(radius_m: float) -> float:
     """The grid at the top of the tree has cells as high as the radius."""
     return METRES_PER_DEGREE / max(radius_m, 1.0)

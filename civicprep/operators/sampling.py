@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import join_by_key, lookup
 from civicprep.sources.folders import materialize
 
 _BUCKET_BITS = 16
@@ -34,7 +34,7 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], key: str, one_in: in
     last_buckets = buckets.where(F.col("_wanted").between(1, F.col("count")))
 
     rank = F.row_number().over(Window.partitionBy(*bucket).orderBy("_lot"))
-    ranked = lookup(lots, last_buckets, bucket, "inner").withColumn("_rank", rank)
+    ranked = join_by_key(lots, last_buckets, bucket, "inner").withColumn("_rank", rank)
     cutoffs = materialize(ranked.where(F.col("_rank") == F.col("_wanted")).select(*strata, "stratum_size", "_lot"))
     drawn = lookup(df, cutoffs, strata).where(lot <= F.col("_lot")).distinct()
     return drawn.select(*df.columns, "stratum_size", (F.col("stratum_size") / quota).alias("weight"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 from civicprep.operators.projection import select_once
 from civicprep.sources.folders import materialize
 
@@ -37,11 +37,12 @@ def with_surprise(df: DataFrame, explained_by: Mapping[str, str | None]) -> Data
 
     # One join per column with the same small table, so that the rows need not be multiplied and regrouped.
     names = [f"_millibits_{position}" for position in range(len(judged))]
+    scored = rows
     for position, name in enumerate(names):
-        rows = rows.withColumn("_case", F.get("_cases", position)["case"])
-        rows = lookup(rows, scores.toDF("_case", name), ["_case"])
+        case = {"_case": F.get("_cases", position)["case"]}
+        scored = lookup(scored.withColumns(case), scores.toDF("_case", name), [*case], sized_by=rows.withColumns(case))
     worst = (F.array_position(F.array(*names), F.array_max(F.array(*names))) - 1).cast("int")
-    return rows.select(
+    return scored.select(
         *df.columns,
         (sum(map(F.col, names)) / 1000).alias("surprise_bits"),
         F.get(F.lit(judged), worst).alias("odd_column"),

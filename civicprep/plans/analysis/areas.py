@@ -16,7 +16,7 @@ SCORE_POINTS = {"housing_rows": 20, "severity_total": 30, "shooting_rows": 30, "
 def incident_postcodes(shootings: DataFrame, areas: DataFrame) -> DataFrame:
     """Each incident's places, with their victims and the postcode area they lie in."""
     places = located_victims(shootings, "incident_key").groupBy("incident_key", "place")
-    places = materialize(places.agg(F.count("*").alias("victims")))
+    places = places.agg(F.count("*").alias("victims"))
     return with_enclosing_area(places, areas, "postcode").select("incident_key", "place.*", "victims", "postcode")
 
 
@@ -34,7 +34,7 @@ def score_areas(events: DataFrame, areas: DataFrame) -> DataFrame:
         F.count_if(F.col("dataset") == SHOOTING).alias("shooting_rows"),
         F.count_if(F.col("murder_code") == DIED).alias("murder_rows"),
     )
-    placed = with_enclosing_area(materialize(places), areas, "postcode")
+    placed = with_enclosing_area(places, areas, "postcode")
     totals = placed.groupBy("postcode").agg(*(F.sum(name).alias(name) for name in SCORE_POINTS))
     figures = materialize(areas.select("postcode").join(totals, "postcode", "left").fillna(0))
 

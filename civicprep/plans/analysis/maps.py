@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicprep.functions.dates import to_date
 from civicprep.functions.geo import cell_of, to_place
 from civicprep.operators.grid import CELL, with_patch, with_smoothed
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 from civicprep.operators.projection import select_once
 from civicprep.plans.analysis.alignment import HOUSING, SHOOTING
 from civicprep.plans.codes import DIED, OPEN

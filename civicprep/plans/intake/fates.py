@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicprep.functions.fields import quote_segments
 from civicprep.operators.cleaning import Recipe, all_present, lowercase
 from civicprep.operators.encoding import Codes
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 from civicprep.operators.ragged import REPAIRABLE_SEGMENTS, repair_quotes, to_table, with_placeholder_index
 from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.exports import RAW_HOUSING, RAW_SHOOTING, SHOOTING_RECIPE, housing_recipe

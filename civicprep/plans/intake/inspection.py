@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from civicprep.functions.fields import has_odd_quotes
 from civicprep.functions.text import label
-from civicprep.operators.keyed import commonest, lookup
+from civicprep.operators.joins import lookup
+from civicprep.operators.keyed import commonest
 from civicprep.operators.line_profile import padded
 from civicprep.operators.projection import select_once
 from civicprep.operators.ragged import Layout, with_placeholder_index

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicprep.functions.dates import to_date
 from civicprep.functions.geo import cell_of, to_place
 from civicprep.functions.text import label
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 from civicprep.operators.ordered_groups import OrderedGroups, with_sort_rank
 from civicprep.operators.projection import select_once
 from civicprep.operators.surprise import with_surprise

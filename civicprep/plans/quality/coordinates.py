@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from civicprep.functions.geo import distance_m, make_place, point_to_place, to_place
 from civicprep.functions.text import label
-from civicprep.operators.keyed import lookup, most_frequent
+from civicprep.operators.joins import lookup
+from civicprep.operators.keyed import most_frequent
 from civicprep.operators.projection import select_once
 from civicprep.plans.records import each_violation
 from civicprep.sources.folders import materialize
@@ -36,7 +37,7 @@ def fill_violation_places(violations: DataFrame) -> DataFrame:
     mean_place = make_place(F.avg("place.latitude"), F.avg("place.longitude"))
     streets = located.dropna(subset=street).groupBy(*street).agg(mean_place.alias("street_place"))
     offered = lookup(unlocated, buildings.withColumnRenamed("place", "building_place"), ["building_id"])
-    offered = lookup(offered, streets, street)
+    offered = lookup(offered, streets, street, sized_by=unlocated)
 
     borrowed = offered.select("violation_id", *_first_place({"building": "building_place", "street": "street_place"}))
     return located.select("violation_id", *_first_place({"own": "place"})).union(borrowed)

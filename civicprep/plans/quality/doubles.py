@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from civicprep.functions.dates import to_date
 from civicprep.functions.text import label
 from civicprep.operators.components import with_component
-from civicprep.operators.keyed import lookup, with_run_start
+from civicprep.operators.joins import lookup
+from civicprep.operators.keyed import with_run_start
 from civicprep.plans.records import ADDRESS_COLUMNS, each_violation
 from civicprep.sources.folders import materialize
 
@@ -26,7 +27,8 @@ def double_entries(violations: DataFrame, max_days: int = MAX_DAYS_BETWEEN_ENTRI
         apartment=label("apartment"),
         wording=F.unhex(F.sha2(label("description"), 256)),
         day=to_date("inspection_date"),
-    ).dropna(subset=["wording", "day"])
+    )
+    entries = materialize(entries.dropna(subset=["wording", "day"]))
 
     days = entries.groupBy(*defect, "day").agg(F.min("violation_id").alias("first_id"), F.count("*").alias("entries"))
     run = Window.partitionBy(*defect, "run_start")

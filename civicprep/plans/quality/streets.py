@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.text import Value, label
-from civicprep.operators.keyed import lookup
 from civicprep.operators.similarity import join_within_edits
 from civicprep.plans.records import each_violation
 from civicprep.sources.folders import materialize
@@ -43,4 +42,5 @@ def standard_names(violations: DataFrame) -> DataFrame:
         F.min_by("rival", F.struct("edits", -F.col("rival_uses"), "rival")).alias("rival")
     )
     standard_name = F.coalesce("rival", "form").alias("standard_name")
-    return lookup(streets, best, ["borough", "form"]).select("borough", "street_name", "violations", standard_name)
+    mapped = streets.join(best, ["borough", "form"], "left")
+    return mapped.select("borough", "street_name", "violations", standard_name)

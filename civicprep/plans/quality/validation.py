@@ -7,7 +7,7 @@ from civicprep.functions.dates import to_date
 from civicprep.functions.geo import to_place
 from civicprep.functions.text import is_missing, label
 from civicprep.operators.encoding import Codes
-from civicprep.operators.keyed import broadcast_if_small
+from civicprep.operators.joins import lookup
 from civicprep.operators.projection import select_once
 from civicprep.plans.codes import CLOSED, OPEN
 from civicprep.plans.records import open_code, with_severity
@@ -40,9 +40,9 @@ def _rules() -> dict[str, Column]:
 
 def with_broken_rules(violations: DataFrame, areas: DataFrame, severities: Codes) -> DataFrame:
     """One row per violation, with the names of the rules it breaks in ``broken_rules``."""
-    areas = areas.select(F.col("postcode").alias("area_postcode"), label("borough").alias("area_borough"))
+    areas = areas.select("postcode", "postcode", label("borough")).toDF("area", "area_postcode", "area_borough")
     rows = with_severity(violations.distinct(), severities)
-    rows = rows.join(broadcast_if_small(areas), label("postcode") == F.col("area_postcode"), "left")
+    rows = lookup(rows.withColumn("area", label("postcode")), areas, ["area"])
     verdicts = F.array(*(F.when(is_broken, name) for name, is_broken in _rules().items()))
     checked = select_once(rows, *violations.columns, broken_rules=verdicts)
     return checked.withColumn("broken_rules", F.array_compact("broken_rules"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicprep.functions.text import label
 from civicprep.operators.column_stats import name_at
 from civicprep.operators.encoding import Codes
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 from civicprep.operators.ordered_groups import OrderedGroups
 from civicprep.plans.records import UPDATE_ORDER, all_versions, is_withdrawn
 from civicprep.sources.tables import VIOLATION_TEXT_COLUMNS

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.operators.encoding import Codes
-from civicprep.operators.keyed import last_per_key, lookup
+from civicprep.operators.joins import join_by_key
+from civicprep.operators.keyed import last_per_key
 from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.exports import CLEANED_HOUSING_COLUMNS, CLEANED_HOUSING_SCHEMA, housing_recipe
 from civicprep.plans.prepare.cleaned import raw_housing_values
@@ -45,8 +46,8 @@ class CleanedHousingStore:
         rows = raw_housing_values(delivery, self._recipe, "file_name")
         rows = materialize(rows.groupBy(columns).agg(F.min("file_name").alias("first_file")))
         # Finding the stored matches first lets a small delivery be broadcast; the store is then only scanned.
-        known = lookup(self._table.read().select(columns), rows.select(columns), columns, "left_semi")
-        self._table.publish(lookup(rows, known, columns, "left_anti"))
+        known = join_by_key(self._table.read().select(columns), rows.select(columns), columns, "left_semi")
+        self._table.publish(join_by_key(rows, known, columns, "left_anti"))
 
     def read(self) -> DataFrame:
         """The table as it stands."""

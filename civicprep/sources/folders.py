@@ -10,10 +10,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicprep.session import run_together
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
@@ -81,25 +84,26 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
-    """Make one file of several files of a folder, in the given order.
+    """Make one file of several draft files of a folder, in the given order. The drafts may be used up.
 
     Where the file system can, as HDFS does, this relinks blocks and moves no data. Elsewhere the
     bytes are streamed through a fixed buffer.
     """
     file_system, location = _locate(spark, target)
     hadoop = spark._jvm.org.apache.hadoop
-    first, *rest = (hadoop.fs.Path(part) for part in parts)
-    rest = [part for part in rest if file_system.getFileStatus(part).getLen() > 0]
-    if rest and file_system.hasPathCapability(first, "fs.capability.paths.concat"):
-        appended = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(rest))
-        for index, part in enumerate(rest):
-            appended[index] = part
-        file_system.concat(first, appended)
-        move(spark, parts[0], target)
+    pieces = [piece for piece in map(hadoop.fs.Path, parts) if file_system.getFileStatus(piece).getLen() > 0]
+    if pieces and file_system.hasPathCapability(pieces[0], "fs.capability.paths.concat"):
+        # File systems differ in whether they keep what the receiving file held, so it starts empty.
+        joined = f"{parts[0]}-joined"
+        write_note(spark, joined, "")
+        as_array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(pieces))
+        as_array[:] = pieces
+        file_system.concat(hadoop.fs.Path(joined), as_array)
+        move(spark, joined, target)
         return
     with closing(file_system.create(location, False)) as sink:
-        for part in (first, *rest):
-            with closing(file_system.open(part)) as source:
+        for piece in pieces:
+            with closing(file_system.open(piece)) as source:
                 hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
 
 
@@ -178,3 +182,8 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_prefix(spark, "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent DataFrames side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, df) for df in frames))

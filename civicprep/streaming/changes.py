@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicprep.functions.geo import to_place
 from civicprep.functions.text import label
 from civicprep.operators.encoding import Codes
-from civicprep.operators.keyed import lookup
+from civicprep.operators.joins import lookup
 from civicprep.operators.ordered_groups import OrderedGroups
 from civicprep.operators.projection import select_once
 from civicprep.plans.codes import CLOSED, OPEN, SEVERITY_CODES

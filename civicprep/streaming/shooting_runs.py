@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from civicprep.functions.dates import to_date
 from civicprep.functions.geo import cell_of
 from civicprep.operators.grid import CELL
-from civicprep.operators.keyed import lookup, with_run_start
+from civicprep.operators.joins import lookup
+from civicprep.operators.keyed import with_run_start
 from civicprep.plans.records import died, located_victims
 from civicprep.sources.stored import BatchTable, newest_by_key
 from civicprep.streaming.inbox import each_batch, read_inbox, start

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicprep.catalog import QUERIES
-from civicprep.operators.keyed import broadcast_if_small, lookup, thin_out_copies
+from civicprep.operators import joins
+from civicprep.operators.joins import join_by_key, lookup
+from civicprep.operators.keyed import thin_out_copies
 from civicprep.operators.numbering import number_lines
 from civicprep.plans.exports import HOUSING_PROFILER, SHOOTING_PROFILER, SHOOTING_RECIPE, housing_recipe
 from civicprep.plans.prepare.staging import repair_housing
 from civicprep.sources.tables import read_table
-from tests.comparing import final_plan, settings
+from tests.comparing import assert_rows, final_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,24 +51,39 @@ def test_numbering_never_gathers_rows_in_one_partition(spark, tables):
     assert "SinglePartition" not in plan and "Broadcast" not in plan
 
 
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).select("id", F.expr("if(id % 3 = 0, 0, id)").alias("key"))
+@pytest.fixture
+def skewed(spark):
+    """A third of these rows are exact copies with a null key."""
+    return spark.range(0, 90_000, numPartitions=32).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+
+
+def test_a_small_table_is_broadcast(spark, skewed):
+    with settings(spark, NO_BROADCASTS):
+        assert shuffles(final_plan(lookup(skewed, spark.range(9).toDF("key"), ["key"], "inner"))) == 0
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_when_the_table_is_too_large_to_broadcast(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    table = skewed.groupBy("key").count().where("key % 2 = 0" if how == "left_anti" else "key % 2 <=> 0 OR key IS NULL")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(skewed, table, ["key"], how)
+        assert_rows(joined, join_by_key(skewed, table, ["key"], how).collect())
+        shares = joined.select("key", F.spark_partition_id().alias("task")).where("key IS NULL").groupBy("task").count()
+        assert shares.agg(F.max("count")).first()[0] < 10_000
+
+
+def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed):
+    rows = skewed.withColumn("load", F.rand(0))
     small_partitions = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
     with settings(spark, NO_BROADCASTS | small_partitions):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-        plan = final_plan(joined.select(F.sum(F.col("id") * F.col("count"))))
-    assert "skew=true" in plan
-
-
-def test_only_a_counted_small_side_is_broadcast(spark):
-    rows, side = spark.range(1000), spark.range(100)
-    assert "BroadcastHashJoin" not in final_plan(rows.join(broadcast_if_small(side, max_rows=99), "id"))
-    with settings(spark, NO_BROADCASTS):
-        assert "BroadcastHashJoin" in final_plan(rows.join(broadcast_if_small(side, max_rows=100), "id"))
+        joined = join_by_key(rows, skewed.groupBy("key").count(), ["key"])
+        assert "skew=true" in final_plan(joined.select(F.sum(F.col("load") * F.col("count"))))
 
 
 def test_copies_are_thinned_out_before_any_shuffle(spark):

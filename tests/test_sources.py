@@ -61,6 +61,22 @@ def test_sorted_csv_is_one_file_made_of_many_ranges(spark, tmp_path):
     assert folder_text(tmp_path / "out").splitlines() == ["id", *sorted(map(str, range(2000)))]
 
 
+def test_files_are_joined_in_place_where_the_file_system_can(spark, tmp_path, monkeypatch):
+    locate = folders._locate
+
+    def without_checksums(session, path):
+        file_system, location = locate(session, path)
+        return file_system.getRawFileSystem(), location
+
+    monkeypatch.setattr(folders, "_locate", without_checksums)
+    parts = {"header": "id\n", "b": "1\n", "empty": "", "a": "2\n"}
+    for name, text in parts.items():
+        (tmp_path / name).write_text(text)
+    folders.concatenate(spark, [f"{tmp_path}/{name}" for name in parts], f"{tmp_path}/all")
+    assert (tmp_path / "all").read_text() == "id\n1\n2\n"
+    assert not (tmp_path / "header").exists()
+
+
 def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
     with pytest.raises(FileExistsError):

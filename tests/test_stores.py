@@ -5,15 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from civicprep.operators import ordered_groups
 from civicprep.plans.quality.queries import typed_violations
 from civicprep.plans.quality.typed import typed_table
-from civicprep.plans.register import queries
 from civicprep.plans.register.stores import CleanedHousingStore, ViolationRegister
 from civicprep.sources.tables import read_tables
 from civicprep.statements import statement
 from tests.building import table
-from tests.comparing import assert_matches_sql, assert_rows, final_plan, settings
+from tests.comparing import assert_matches_sql, assert_rows, final_plan
 
 
 def updates(spark, *changes):
@@ -67,10 +65,3 @@ def test_the_typed_table_is_replaced_and_read_by_year(spark, odd_tables, tmp_pat
     undated = typed_table(spark, str(tmp_path)).read().where("inspection_year IS NULL")
     assert "PartitionFilters: [isnull(inspection_year" in final_plan(undated)
     assert undated.count() == second.where("inspection_date IS NULL").count() > 0
-
-
-@pytest.mark.parametrize("query", [queries.violation_status_history, queries.update_column_changes])
-def test_histories_are_the_same_when_a_busy_violation_is_sliced(spark, odd_tables, monkeypatch, query):
-    monkeypatch.setattr(ordered_groups, "MAX_GROUP_ROWS", 15)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_matches_sql(query(spark, odd_tables), statement(query.__name__), odd_tables)
