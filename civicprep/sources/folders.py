@@ -97,7 +97,8 @@ def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
         joined = f"{parts[0]}-joined"
         write_note(spark, joined, "")
         as_array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(pieces))
-        as_array[:] = pieces
+        for index, piece in enumerate(pieces):
+            as_array[index] = piece
         file_system.concat(hadoop.fs.Path(joined), as_array)
         move(spark, joined, target)
         return

@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,12 +70,13 @@ def test_files_are_joined_in_place_where_the_file_system_can(spark, tmp_path, mo
         return file_system.getRawFileSystem(), location
 
     monkeypatch.setattr(folders, "_locate", without_checksums)
+    monkeypatch.setattr(folders, "move", Mock(wraps=folders.move))
     parts = {"header": "id\n", "b": "1\n", "empty": "", "a": "2\n"}
     for name, text in parts.items():
         (tmp_path / name).write_text(text)
     folders.concatenate(spark, [f"{tmp_path}/{name}" for name in parts], f"{tmp_path}/all")
     assert (tmp_path / "all").read_text() == "id\n1\n2\n"
-    assert not (tmp_path / "header").exists()
+    folders.move.assert_called_once()
 
 
 def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path):
