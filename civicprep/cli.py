@@ -47,6 +47,15 @@ STREAMS = {
     "stream-shooting-runs": shooting_runs.start_shooting_runs,
 }
 
+# The option that a command gets if its job has this parameter.
+_OPTIONS = {
+    "severities": ("--status-codes", {"help": "a Parquet table to replace the built-in severities"}),
+    "only": ("--only", {"metavar": "REPORT", "help": "write just this report, such as nulls or dates"}),
+    "follow": ("--follow", {"action": "store_true", "help": "keep running when the inbox has been taken in"}),
+    "as_text": ("--text", {"action": "store_true", "dest": "as_text", "help": "the files are text, not Parquet"}),
+    "violations": ("--violations", {"required": True, "help": "the Parquet snapshot that the feed changes"}),
+}
+
 _LINES_HELP = "a text file, a folder of text files, or a .parquet table of lines"
 
 
@@ -54,17 +63,18 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
-def _accepts(function: Callable, parameter: str) -> bool:
-    return parameter in inspect.signature(function).parameters
-
-
 def _severity_option(spark: SparkSession, arguments: Namespace) -> dict:
     path = getattr(arguments, "status_codes", None)
     return {"severities": load_codes(read_as(spark, path, "status_codes"), SEVERITY_CODES.default)} if path else {}
 
 
+def _options(arguments: Namespace, *names: str) -> dict:
+    """Those of the named options that this command has."""
+    return {name: getattr(arguments, name) for name in names if name in arguments}
+
+
 def _run_file_job(job: Callable, spark: SparkSession, arguments: Namespace) -> None:
-    job(spark, arguments.source, arguments.prefix, **_severity_option(spark, arguments))
+    job(spark, arguments.source, arguments.prefix, **_options(arguments, "only"), **_severity_option(spark, arguments))
 
 
 def _run_prepare_all(spark: SparkSession, arguments: Namespace) -> None:
@@ -92,13 +102,13 @@ def _run_merge(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _run_stream(start: Callable, spark: SparkSession, arguments: Namespace) -> None:
-    options = _severity_option(spark, arguments) | ({"as_text": arguments.text} if "text" in arguments else {})
+    options = _severity_option(spark, arguments) | _options(arguments, "as_text")
     first = read_as(spark, arguments.violations, "violations") if "violations" in arguments else spark
     start(first, arguments.inbox, arguments.output, arguments.follow, **options).awaitTermination()
 
 
 def _run_query(query: Callable, spark: SparkSession, arguments: Namespace) -> None:
-    result = query(spark, arguments.tables, **({"output": arguments.output} if "output" in arguments else {}))
+    result = query(spark, arguments.tables, **_options(arguments, "output"))
     if arguments.result:
         write_table(result, arguments.result)
     else:
@@ -110,8 +120,9 @@ def _add_command(commands, name: str, described_by: Callable, run: Callable, **p
     command.set_defaults(run=run)
     for path, meaning in paths.items():
         command.add_argument(path, help=meaning)
-    if _accepts(described_by, "severities"):
-        command.add_argument("--status-codes", help="a Parquet table to replace the built-in severities")
+    for parameter, (flag, details) in _OPTIONS.items():
+        if parameter in inspect.signature(described_by).parameters:
+            command.add_argument(flag, **details)
     return command
 
 
@@ -135,19 +146,14 @@ def build_parser() -> ArgumentParser:
 
     for name, start in STREAMS.items():
         folders = {"inbox": "the folder in which files arrive", "output": "the folder for tables and checkpoint"}
-        command = add(name, start, partial(_run_stream, start), **folders)
-        command.add_argument("--follow", action="store_true", help="keep running when the inbox has been taken in")
-        if _accepts(start, "as_text"):
-            command.add_argument("--text", action="store_true", help="the files are text, not Parquet")
-        if _accepts(start, "violations"):
-            command.add_argument("--violations", required=True, help="the Parquet snapshot that the feed changes")
+        add(name, start, partial(_run_stream, start), **folders)
 
     queries = commands.add_parser("query", help="Run one query over a folder of tables.")
     queries = queries.add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
         command = _add_command(queries, name, query, partial(_run_query, query), tables="a folder of <name>.parquet")
         command.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
-        if _accepts(query, "output"):
+        if "output" in inspect.signature(query).parameters:
             command.add_argument("--output", help="keep the tables that the job writes here, not in scratch storage")
     return parser
 

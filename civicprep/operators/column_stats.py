@@ -227,21 +227,23 @@ def describe_typed(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of any type: rows, missing and exact distinct values, and for times the first and last day.
 
     Cells are stacked with one slot per data type, so values are compared as they are, never as text.
+    Each column is scanned by itself, which reads no more of a columnar file than one scan of all.
     """
     columns = ColumnSet(tables, {name: df.columns for name, df in tables.items()})
     types = sorted({data_type for df in tables.values() for _, data_type in df.dtypes})
     slots = [f"slot_{number}" for number in range(len(types))]
 
-    def cell(column_id: int, name: str, data_type: str) -> Column:
+    def cells(df: DataFrame, column_id: int, name: str, data_type: str) -> DataFrame:
         value = null_if_missing(named(name)) if data_type == "string" else named(name)
         filled = (value if slot_type == data_type else F.lit(None).cast(slot_type) for slot_type in types)
-        return F.struct(F.lit(column_id).alias("column_id"), *(part.alias(slot) for part, slot in zip(filled, slots)))
+        return df.select(F.lit(column_id).alias("column_id"), *(part.alias(slot) for part, slot in zip(filled, slots)))
 
-    def stack(table: str, df: DataFrame) -> DataFrame:
-        numbered = enumerate(df.dtypes, start=columns.first_id(table))
-        return df.select(F.inline(F.array(*(cell(column_id, *column) for column_id, column in numbered))))
-
-    counted = reduce(DataFrame.union, (stack(*table) for table in tables.items())).groupBy("column_id", *slots).count()
+    per_column = (
+        cells(df, column_id, *column)
+        for table, df in tables.items()
+        for column_id, column in enumerate(df.dtypes, start=columns.first_id(table))
+    )
+    counted = reduce(DataFrame.union, per_column).groupBy("column_id", *slots).count()
     present = F.greatest(F.lit(False), *map(F.isnotnull, slots))
     days = (_stored_day(F.col(slot), data_type) for slot, data_type in zip(slots, types))
     day = F.coalesce(*(day for day in days if day is not None), F.lit(None).cast("date"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civicprep.sources.tables import small_table
 
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 10 << 20
 
 # A key is hot above this many rows, and is then dealt out in shares of about this size.
 ROWS_PER_SALT = 50_000
@@ -34,12 +34,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a table that has few rows per key. Null keys match.
 
-    A table whose size is within ``MAX_BROADCAST_BYTES`` is broadcast. Beyond that, hot keys are found
+    The table is broadcast if the files that it is reduced from are within ``MAX_BROADCAST_BYTES``;
+    materialize one that is far smaller or larger than its files. Beyond that size, hot keys are found
     in a sample; their rows are salted, and their few table rows are repeated for each salt. The
     sample only steers the partitioning, never the result. It is drawn at once, from ``sized_by`` if
     that names a cheaper source of the same keys.
     """
-    if _planned_bytes(table) <= MAX_BROADCAST_BYTES:
+    if _source_bytes(table) <= MAX_BROADCAST_BYTES:
         return join_by_key(rows, F.broadcast(table), keys, how)
     hot_keys = None if rows.isStreaming else _hot_keys(rows if sized_by is None else sized_by, keys)
     if hot_keys is None:
@@ -56,9 +57,10 @@ def lookup(
     return join_by_key(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _planned_bytes(df: DataFrame) -> int:
-    """The size that the optimizer derives from the files underneath; exact for a materialized table."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _source_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` is computed from. Unlike an estimate of its result, this is no guess."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

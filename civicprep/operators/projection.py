@@ -1,4 +1,4 @@
-"""Shaping a scan so that costly text work is done once, and on all cores."""
+"""A projection that keeps costly text work from being repeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,3 @@ def select_once(df: DataFrame, *kept: Value, **computed: Column) -> DataFrame:
     """
     selected = df.select(*kept, *(column.alias(name) for name, column in computed.items()))
     return selected.select(F.inline(F.array(F.struct("*"))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to keep them busy. Large scans stay as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df

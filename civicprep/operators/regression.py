@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 _REFITS = 3
 
+# Quantiles may be off by one part in this many, which keeps their sketches tiny.
+_ACCURACY = 100
+
 # A row is trusted while it misses the fit by at most this many times the median miss.
 _TRUSTED_MISS = 3
 
@@ -24,7 +27,7 @@ def robust_linear_fit(rows: DataFrame, inputs: Sequence[str], targets: Sequence[
     far-off values, and each later one the rows that the fit before it missed by far.
     """
     columns = [*inputs, *targets]
-    quartiles = rows.agg(*(F.percentile_approx(name, [0.25, 0.75]) for name in columns)).first()
+    quartiles = rows.agg(*(F.percentile_approx(name, [0.25, 0.75], _ACCURACY) for name in columns)).first()
     if quartiles[0] is None:
         return None
     fences = (
@@ -36,7 +39,7 @@ def robust_linear_fit(rows: DataFrame, inputs: Sequence[str], targets: Sequence[
     fit = fit or _least_squares(rows, inputs, targets)
     for _ in range(_REFITS):
         miss = F.sqrt(reduce(add, (F.pow(predicted - F.col(name), 2) for predicted, name in zip(fit, targets))))
-        usual_miss = rows.agg(F.percentile_approx(miss, 0.5)).scalar()
+        usual_miss = rows.agg(F.percentile_approx(miss, 0.5, _ACCURACY)).scalar()
         fit = _least_squares(rows.where(miss <= _TRUSTED_MISS * usual_miss), inputs, targets)
     return fit
 

@@ -20,11 +20,15 @@ _MISCOUNT_FACTOR = 3.5
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def estimate_distinct_labels(df: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
     """Estimate each column's distinct labels per ``period``, and merge those sketches for the period ``all``."""
     labels = select_once(df, period=period, labels=F.transform(F.array(*map(named, columns)), label))
     sketches = F.array(*(F.hll_sketch_agg(F.get("labels", at), _REGISTER_BITS) for at in range(len(columns))))
-    per_period = labels.groupBy("period").agg(sketches.alias("sketches"))
+    per_period = labels.withColumn("group", _merge_group()).groupBy("period", "group").agg(sketches.alias("sketches"))
     per_column = per_period.select("period", F.posexplode("sketches").alias("column_id", "sketch"))
     with_overall = per_column.withColumn("period", F.explode(F.array("period", F.lit("all"))))
     even_if_empty = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("'all'", "int(id)", "NULL")
@@ -42,7 +46,7 @@ def frequent_rows(df: DataFrame, min_share: float, tolerance: float) -> DataFram
     tracked = math.ceil(_MISCOUNT_FACTOR / error)
     most_reported = math.ceil(1 / (min_share - tolerance))
 
-    items = df.select(F.to_json(F.struct("*")).alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+    items = df.select(F.to_json(F.struct("*")).alias("item"), _merge_group().alias("group"))
     per_group = items.groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", "item", F.lit(tracked)).alias("sketch"), F.count("*").alias("rows")
     )

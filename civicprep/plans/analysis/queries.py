@@ -76,5 +76,5 @@ def severity_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_days_to_close(spark: SparkSession, tables: str) -> DataFrame:
-    """How long violations take to close, as estimated percentiles per borough and class."""
+    """How long violations take to close, as percentiles per borough and class."""
     return summaries.days_to_close(read_table(spark, tables, "violations"))

@@ -14,9 +14,6 @@ from civicprep.plans.records import class_code, each_violation, impairs_rent, op
 
 PERCENTILES = (50, 90, 99)
 
-# A percentile is off by at most the group's rows divided by this.
-_PERCENTILE_ACCURACY = 10_000
-
 
 def worst_streets(violations: DataFrame, severities: Codes, count: int = 20) -> DataFrame:
     """Each borough's worst streets by the total severity of their open violations."""
@@ -75,19 +72,25 @@ def severity_cube(violations: DataFrame, severities: Codes) -> DataFrame:
 
 
 def days_to_close(violations: DataFrame) -> DataFrame:
-    """Estimated percentiles of the days from inspection to closing, per borough and class."""
+    """Percentiles of the days from inspection to closing, per borough and class.
+
+    Durations are whole days, so a count per day is smaller than a quantile sketch would be, and exact.
+    """
     durations = each_violation(
         violations.where(open_code() == CLOSED),
         borough=label("borough"),
         class_code=class_code(),
         days=F.datediff(to_date("current_status_date"), to_date("inspection_date")),
     )
-    estimates = F.percentile_approx("days", [percent / 100 for percent in PERCENTILES], _PERCENTILE_ACCURACY)
-    groups = durations.where(F.col("days") >= 0).groupBy("borough", "class_code")
-    return groups.agg(
-        F.count("*").alias("violations"),
-        *(estimates[position].alias(f"p{percent}_days") for position, percent in enumerate(PERCENTILES)),
+    group = ["borough", "class_code"]
+    histogram = durations.where(F.col("days") >= 0).groupBy(*group, "days").count()
+    in_group = Window.partitionBy(*group)
+    percent_reached = 100 * F.sum("count").over(in_group.orderBy("days")) / F.sum("count").over(in_group)
+    percentiles = (
+        F.min(F.when(F.col("reached") >= percent, F.col("days"))).alias(f"p{percent}_days") for percent in PERCENTILES
     )
+    cumulative = histogram.withColumn("reached", percent_reached)
+    return cumulative.groupBy(*group).agg(F.sum("count").alias("violations"), *percentiles)
 
 
 def monthly_trends(violations: DataFrame, shootings: DataFrame) -> DataFrame:

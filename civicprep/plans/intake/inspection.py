@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.fields import has_odd_quotes
-from civicprep.functions.text import label
+from civicprep.functions.text import label, to_id
 from civicprep.operators.joins import lookup
 from civicprep.operators.keyed import commonest
 from civicprep.operators.line_profile import padded
+from civicprep.operators.ordered_groups import OrderedGroups
 from civicprep.operators.projection import select_once
-from civicprep.operators.ragged import Layout, with_placeholder_index
+from civicprep.operators.ragged import INDEX, Layout, with_placeholder_index
 from civicprep.plans.exports import NUMBERED_HOUSING, RAW_HOUSING, RAW_SHOOTING
 from civicprep.plans.prepare.staging import repair_housing
 from civicprep.sources.folders import materialize
@@ -88,3 +89,32 @@ def housing_drift(staged: DataFrame, raw: DataFrame) -> DataFrame:
         (gaining_share(new, new_lines) - gaining_share(old, old_lines)).alias("drift"),
         F.sum(F.when(~missing & (old == 0), labels_alike).otherwise(0)).alias("new_labels"),
     )
+
+
+def row_number_faults(housing: DataFrame, shooting: DataFrame) -> DataFrame:
+    """Where the row numbers of staged lines fail to run from 1 without gaps or repeats.
+
+    The coordinate audits name rows by these numbers, and a gap means that lines were lost after
+    numbering. A ``gap`` has the first and last absent number, a ``repeated`` number has its count of
+    lines, and all lines without a positive number make one ``unreadable`` row.
+    """
+
+    def numbers(dataset: str, lines: DataFrame) -> DataFrame:
+        written = select_once(lines, text=F.substring_index("line", ",", 1)).where(F.col("text") != INDEX)
+        number = to_id("text", signed=True)
+        return written.select(F.lit(dataset).alias("dataset"), F.when(number > 0, number).alias("number"))
+
+    counts = numbers("housing", housing).union(numbers("shooting", shooting)).groupBy("dataset", "number").count()
+    steps = OrderedGroups.of(materialize(counts), ["dataset"], ["number"]).with_previous("before", "number").rows
+    number, count, expected = F.col("number"), F.col("count"), F.coalesce("before.number", F.lit(0)) + 1
+
+    def fault(name: str, applies: Column, first: Column, last: Column, lines: Column) -> Column:
+        figures = first.alias("first_number"), last.alias("last_number"), lines.alias("line_count")
+        return F.when(applies, F.struct(F.lit(name).alias("fault"), *figures))
+
+    faults = F.array(
+        fault("unreadable", number.isNull(), number, number, count),
+        fault("gap", number > expected, expected, number - 1, number - expected),
+        fault("repeated", number.isNotNull() & (count > 1), number, number, count),
+    )
+    return steps.select("dataset", F.inline(faults)).where(F.isnotnull("fault"))

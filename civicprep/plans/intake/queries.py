@@ -34,6 +34,11 @@ def extract_drift(spark: SparkSession, tables: str) -> DataFrame:
     return inspection.housing_drift(*read_tables(spark, tables, "housing_indexed", "housing_raw"))
 
 
+def audit_row_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """The gaps, repeats and unreadable values among the staged row numbers, which reveal lost or doubled lines."""
+    return inspection.row_number_faults(*read_tables(spark, tables, "housing_indexed", "shooting_indexed"))
+
+
 def rejoin_broken_records(spark: SparkSession, tables: str) -> DataFrame:
     """The raw housing records, with those that a quoted line break has split back on one line."""
     return recovery.run_rejoin_housing(spark, *_raw_and_scratch(spark, tables, "housing"))

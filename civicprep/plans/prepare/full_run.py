@@ -12,6 +12,7 @@ from civicprep.plans.prepare.cleaned import run_clean_housing, run_clean_shootin
 from civicprep.plans.prepare.reports import run_profile_housing, run_profile_shooting
 from civicprep.plans.prepare.staging import indexed_path, run_index_housing, run_index_shooting, run_preprocess_housing
 from civicprep.session import run_together
+from civicprep.sources import folders
 
 STAGES = (
     "preprocess_housing",
@@ -46,13 +47,14 @@ def run_prepare_all(
 ) -> None:
     """Turn both raw exports into the ten outputs, one folder each under ``output``.
 
-    The numbered lines are staged beside them. Outputs that an earlier run finished are kept, so use a
-    new ``output`` for new input. ``stages`` picks stages to run alone; profiling and cleaning need
-    their export's index stage to have run. Stages that do not depend on each other run side by side,
-    and a failure in any of them fails the run.
+    The numbered lines are staged beside them. Outputs that an earlier run with the same sources
+    finished are kept. ``stages`` picks stages to run alone; profiling and cleaning need their export's
+    index stage to have run. Stages that do not depend on each other run side by side, and a failure
+    in any of them fails the run.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
+    _claim(spark, output, housing_source, shooting_source)
     housing, shooting = f"{output}/housing", f"{output}/shooting"
     jobs = {
         "preprocess_housing": partial(run_preprocess_housing, spark, housing_source, housing),
@@ -76,6 +78,16 @@ def run_prepare_all(
     )
 
 
+def _claim(spark: SparkSession, output: str, *sources: str) -> None:
+    """Record what the folder is made from, so that a run on other input cannot take its outputs for finished."""
+    folder, text = f"{output}/_sources", "".join(f"{source.rstrip('/')}\n" for source in sources)
+    if not folders.exists(spark, folder):
+        with folders.publishing(spark, folder) as draft:
+            folders.write_note(spark, f"{draft}/paths", text)
+    elif folders.read_note(spark, f"{folder}/paths") != text:
+        raise FileExistsError(f"{output} holds outputs made from other sources; they are listed in {folder}/paths")
+
+
 def read_outputs(spark: SparkSession, output: str) -> DataFrame:
     """Every data line of a finished run, as ``output`` and ``line``."""
     lines = spark.read.text([f"{output}/{name}" for name in OUTPUTS]).select(

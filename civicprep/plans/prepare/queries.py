@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from civicprep.operators.numbering import recover_numbers, with_row_index
 from civicprep.operators.ragged import drop_header_lines, quote_histogram
 from civicprep.plans.codes import stored_severities
-from civicprep.plans.exports import (
-    CLEANED_HOUSING_SCHEMA,
-    CLEANED_SHOOTING_SCHEMA,
-    HOUSING_PROFILER,
-    RAW_HOUSING,
-    SHOOTING_PROFILER,
-)
+from civicprep.plans.exports import CLEANED_HOUSING_SCHEMA, CLEANED_SHOOTING_SCHEMA, RAW_HOUSING
 from civicprep.plans.prepare import cleaned, full_run, reports, staging
 from civicprep.session import run_together
 from civicprep.sources.folders import scratch_folder, scratch_prefix
@@ -89,61 +83,59 @@ def export_cleaned_sorted(spark: SparkSession, tables: str) -> DataFrame:
     return housing.union(shooting)
 
 
-def _published(report: str, rows: DataFrame) -> str:
+def _written_report(spark: SparkSession, tables: str, export: str, report: str) -> str:
     """Write one report by itself and return its folder."""
-    path = f"{scratch_prefix(rows.sparkSession, 'profile')}_{report}"
-    reports.publish_report(report, rows, path)
-    return path
+    profile = reports.run_profile_housing if export == "housing" else reports.run_profile_shooting
+    return profile(spark, table_path(tables, f"{export}_indexed"), scratch_prefix(spark, export), only=report)[report]
 
 
-def _published_nulls(rows: DataFrame) -> DataFrame:
-    report = read_report(rows.sparkSession, _published(reports.NULLS, rows))
+def _null_counts(spark: SparkSession, tables: str, export: str) -> DataFrame:
+    report = read_report(spark, _written_report(spark, tables, export, reports.NULLS))
     return report.select(F.col("item").alias("column_name"), F.col("value").cast("bigint").alias("null_count"))
 
 
-def _published_dates(rows: DataFrame) -> DataFrame:
-    return read_report(rows.sparkSession, _published(reports.DATES, rows)).toDF("bound", "date")
+def _date_range(spark: SparkSession, tables: str, export: str) -> DataFrame:
+    return read_report(spark, _written_report(spark, tables, export, reports.DATES)).toDF("bound", "date")
 
 
-def _published_audit(rows: DataFrame) -> DataFrame:
-    report = read_report(rows.sparkSession, _published(reports.MISSING_COORDINATES, rows))
+def _missing_coordinates(spark: SparkSession, tables: str, export: str) -> DataFrame:
+    report = read_report(spark, _written_report(spark, tables, export, reports.MISSING_COORDINATES))
     return report.select(F.col("value").cast("bigint").alias("row_index"))
 
 
 def housing_null_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Missing values per position of the housing lines, for deciding which columns to drop."""
-    return _published_nulls(HOUSING_PROFILER.null_counts(read_table(spark, tables, "housing_indexed")))
+    return _null_counts(spark, tables, "housing")
 
 
 def shooting_null_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Missing values per position of the shooting lines, for deciding which columns to drop."""
-    return _published_nulls(SHOOTING_PROFILER.null_counts(read_table(spark, tables, "shooting_indexed")))
+    return _null_counts(spark, tables, "shooting")
 
 
 def housing_date_range(spark: SparkSession, tables: str) -> DataFrame:
     """The first and the last inspection date."""
-    return _published_dates(HOUSING_PROFILER.date_range(read_table(spark, tables, "housing_indexed")))
+    return _date_range(spark, tables, "housing")
 
 
 def shooting_date_range(spark: SparkSession, tables: str) -> DataFrame:
     """The first and the last date of a shooting."""
-    return _published_dates(SHOOTING_PROFILER.date_range(read_table(spark, tables, "shooting_indexed")))
+    return _date_range(spark, tables, "shooting")
 
 
 def housing_missing_coords(spark: SparkSession, tables: str) -> DataFrame:
     """The row numbers of housing lines that lack coordinates."""
-    return _published_audit(HOUSING_PROFILER.missing_coordinates(read_table(spark, tables, "housing_indexed")))
+    return _missing_coordinates(spark, tables, "housing")
 
 
 def shooting_missing_coords(spark: SparkSession, tables: str) -> DataFrame:
     """The row numbers of shooting lines that lack coordinates."""
-    return _published_audit(SHOOTING_PROFILER.missing_coordinates(read_table(spark, tables, "shooting_indexed")))
+    return _missing_coordinates(spark, tables, "shooting")
 
 
 def housing_status_values(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct status texts, from which the severity table is drawn up."""
-    values = HOUSING_PROFILER.status_values(read_table(spark, tables, "housing_indexed"))
-    return read_lines(spark, _published(reports.STATUSES, values)).toDF("value")
+    return read_lines(spark, _written_report(spark, tables, "housing", reports.STATUSES)).toDF("value")
 
 
 def quote_segment_histogram(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,15 +14,15 @@ from civicprep.sources.lines import read_lines, read_report, write_lines, write_
 
 NULLS, DATES, MISSING_COORDINATES, STATUSES = "nulls", "dates", "missing_coords", "unique_val"
 
+_BY_ITSELF = {
+    NULLS: Profiler.null_counts,
+    DATES: Profiler.date_range,
+    MISSING_COORDINATES: Profiler.missing_coordinates,
+    STATUSES: Profiler.status_values,
+}
 _FROM_SUMMARY = {NULLS: null_report, DATES: date_report, STATUSES: status_report}
 
 
-def report_paths(profiler: Profiler, prefix: str) -> dict[str, str]:
-    """The folder of each report that the profiler writes."""
-    reports = [NULLS, DATES, MISSING_COORDINATES, *([STATUSES] if profiler.status_column else [])]
-    return {report: f"{prefix}_{report}" for report in reports}
-
-
 def publish_report(report: str, rows: DataFrame, path: str) -> None:
     """Write the rows of one of the four reports in that report's text format."""
     if report == STATUSES:
@@ -35,39 +35,49 @@ def publish_report(report: str, rows: DataFrame, path: str) -> None:
         write_report(rows, path)
 
 
-def run_profile(spark: SparkSession, profiler: Profiler, source: str, prefix: str, resume: bool) -> dict[str, str]:
-    """Write all of a profiler's reports and return their folders by report.
+def run_profile(
+    spark: SparkSession, profiler: Profiler, source: str, prefix: str, resume: bool = False, only: str | None = None
+) -> dict[str, str]:
+    """Write all of a profiler's reports, or ``only`` one, and return their folders by report.
 
-    The input is scanned twice, side by side: one aggregation serves every report that summarises,
-    and the coordinate audit, which can be as long as the input, is a plain filter.
+    The input is scanned at most twice, side by side: one aggregation serves every report that
+    summarises, and the coordinate audit, which can be as long as the input, is a plain filter.
     """
-    paths = report_paths(profiler, prefix)
+    offered = [report for report in _BY_ITSELF if report != STATUSES or profiler.status_column]
+    if only and only not in offered:
+        raise ValueError(f"Unknown report {only}; choose from {', '.join(offered)}")
+    paths = {report: f"{prefix}_{report}" for report in ([only] if only else offered)}
     pending = [report for report, path in paths.items() if still_to_write(spark, path, resume)]
     summarising = [report for report in pending if report in _FROM_SUMMARY]
 
-    def write_summaries() -> None:
-        if summarising:
-            summary = materialize(profiler.summarize(profiler.cut(read_lines(spark, source))))
-            writes = (partial(publish_report, name, _FROM_SUMMARY[name](summary), paths[name]) for name in summarising)
-            run_together(spark, *writes)
+    def write_by_itself(report: str) -> None:
+        publish_report(report, _BY_ITSELF[report](profiler, read_lines(spark, source)), paths[report])
 
-    def write_audit() -> None:
-        if MISSING_COORDINATES in pending:
-            audit = profiler.missing_coordinates(read_lines(spark, source))
-            publish_report(MISSING_COORDINATES, audit, paths[MISSING_COORDINATES])
+    def write_from_summary() -> None:
+        summary = materialize(profiler.summarize(profiler.cut(read_lines(spark, source))))
+        writes = (partial(publish_report, name, _FROM_SUMMARY[name](summary), paths[name]) for name in summarising)
+        run_together(spark, *writes)
 
-    run_together(spark, write_summaries, write_audit)
+    if len(summarising) > 1:
+        others = (partial(write_by_itself, report) for report in pending if report not in summarising)
+        run_together(spark, write_from_summary, *others)
+    else:
+        run_together(spark, *(partial(write_by_itself, report) for report in pending))
     return paths
 
 
-def run_profile_housing(spark: SparkSession, source: str, prefix: str, resume: bool = False) -> dict[str, str]:
+def run_profile_housing(
+    spark: SparkSession, source: str, prefix: str, resume: bool = False, only: str | None = None
+) -> dict[str, str]:
     """Profile numbered housing lines into ``<prefix>_nulls``, ``_dates``, ``_missing_coords`` and ``_unique_val``."""
-    return run_profile(spark, HOUSING_PROFILER, source, prefix, resume)
+    return run_profile(spark, HOUSING_PROFILER, source, prefix, resume, only)
 
 
-def run_profile_shooting(spark: SparkSession, source: str, prefix: str, resume: bool = False) -> dict[str, str]:
+def run_profile_shooting(
+    spark: SparkSession, source: str, prefix: str, resume: bool = False, only: str | None = None
+) -> dict[str, str]:
     """Profile numbered shooting lines into ``<prefix>_nulls``, ``_dates`` and ``_missing_coords``."""
-    return run_profile(spark, SHOOTING_PROFILER, source, prefix, resume)
+    return run_profile(spark, SHOOTING_PROFILER, source, prefix, resume, only)
 
 
 def read_profile(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from civicprep.functions.dates import to_date
 from civicprep.functions.text import label
 from civicprep.operators import column_stats, sketches
 from civicprep.operators.column_stats import ColumnSet
-from civicprep.operators.projection import select_once, spread
+from civicprep.operators.projection import select_once
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.profiling.code_gaps import unmapped_values
 from civicprep.plans.profiling.sparse_columns import write_narrowed
@@ -32,23 +32,23 @@ RELATED_COLUMNS = (
 )
 
 
-def _on_all_cores(spark: SparkSession, tables: str, *names: str) -> dict[str, DataFrame]:
-    return {name: spread(read_table(spark, tables, name)) for name in names}
+def _by_name(spark: SparkSession, tables: str, *names: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, tables, name) for name in names}
 
 
 def column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Missing and distinct counts, smallest and largest value, and lengths of every text column."""
-    return column_stats.describe_text(ColumnSet(_on_all_cores(spark, tables, *FIELDED_TABLES)))
+    return column_stats.describe_text(ColumnSet(_by_name(spark, tables, *FIELDED_TABLES)))
 
 
 def top_values_per_column(spark: SparkSession, tables: str) -> DataFrame:
     """The ten commonest values of every text column, as a basis for code tables."""
-    return column_stats.top_labels(ColumnSet(_on_all_cores(spark, tables, *FIELDED_TABLES)))
+    return column_stats.top_labels(ColumnSet(_by_name(spark, tables, *FIELDED_TABLES)))
 
 
 def infer_column_types(spark: SparkSession, tables: str) -> DataFrame:
     """A proposed type for every text column, judged by all of its values."""
-    return column_stats.infer_types(ColumnSet(_on_all_cores(spark, tables, *FIELDED_TABLES)))
+    return column_stats.infer_types(ColumnSet(_by_name(spark, tables, *FIELDED_TABLES)))
 
 
 def value_shapes(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,7 +59,7 @@ def value_shapes(spark: SparkSession, tables: str) -> DataFrame:
 
 def date_quality_audit(spark: SparkSession, tables: str) -> DataFrame:
     """How many values of each date column parse cleanly, only leniently, by rolling over or not at all."""
-    fielded = {name: read_table(spark, tables, name) for name in FIELDED_TABLES}
+    fielded = _by_name(spark, tables, *FIELDED_TABLES)
     dates = {name: [column for column in df.columns if column.endswith("_date")] for name, df in fielded.items()}
     return column_stats.audit_dates(ColumnSet(fielded, dates)).drop("table_name")
 
@@ -88,12 +88,12 @@ def unmapped_code_values(spark: SparkSession, tables: str) -> DataFrame:
 
 def profile_typed_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Missing values, distinct values and date ranges of ordinary typed tables."""
-    return column_stats.describe_typed(_on_all_cores(spark, tables, "orders", "lineitem", "events"))
+    return column_stats.describe_typed(_by_name(spark, tables, "orders", "lineitem", "events"))
 
 
 def drop_sparse_columns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Which text columns are filled well enough to keep; the narrowed tables are written under ``output``."""
-    fielded = {name: read_table(spark, tables, name) for name in FIELDED_TABLES}
+    fielded = _by_name(spark, tables, *FIELDED_TABLES)
     return write_narrowed(fielded, output or scratch_folder(spark, "narrowed"))
 
 

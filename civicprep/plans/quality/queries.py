@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.plans.codes import stored_severities
-from civicprep.plans.quality import coordinates, doubles, extract, streets, typed, validation
+from civicprep.plans.quality import coordinates, doubles, extract, postcodes, streets, typed, validation
 from civicprep.sources.folders import scratch_prefix
 from civicprep.sources.tables import read_table, read_tables
 
@@ -39,6 +39,11 @@ def recover_shooting_coordinates(spark: SparkSession, tables: str) -> DataFrame:
     return coordinates.reconcile_victim_places(read_table(spark, tables, "shootings"))
 
 
+def correct_violation_postcodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each violation's postcode and borough, confirmed, filled in or corrected by the area that it lies in."""
+    return postcodes.postcodes_by_place(*read_tables(spark, tables, "violations", "postcode_areas"))
+
+
 def standardize_street_names(spark: SparkSession, tables: str) -> DataFrame:
     """The usual spelling of each street name, so that the rows of one street group together."""
     return streets.standard_names(read_table(spark, tables, "violations"))

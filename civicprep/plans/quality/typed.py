@@ -48,8 +48,8 @@ def publish_typed(violations: DataFrame, severities: Codes, path: str) -> DataFr
     """Replace the typed table at ``path`` by a new version, partitioned by inspection year, and return it."""
     typed = type_violations(violations, severities).withColumn("inspection_year", F.year("inspection_date"))
     table = typed_table(violations.sparkSession, path)
-    # Rebalancing gathers small years into few files and spreads large ones over many tasks.
-    table.publish(typed.hint("rebalance", "inspection_year"), partition_by=["inspection_year"])
+    # Every task writes its own share of each year; gathering a year first would pile it on few tasks.
+    table.publish(typed, partition_by=["inspection_year"])
     return table.read()
 
 

@@ -83,6 +83,13 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read what :func:`write_note` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     """Make one file of several draft files of a folder, in the given order. The drafts may be used up.
 

@@ -69,6 +69,8 @@ def _first_stretches(spark: SparkSession, path: str | list[str], stretch_bytes:
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     listing = files.select("_metadata.file_path", "length").toArrow().sort_by("file_path")
     stretches = listing["length"].to_numpy() // stretch_bytes + 1
+    if stretches.sum() >= 1 << (63 - _ROW_BITS):
+        raise ValueError("Too many stretches to give each line a position; raise spark.sql.files.openCostInBytes")
     starts = pa.table({"file_name": listing["file_path"], "first_stretch": stretches.cumsum() - stretches})
     return spark.createDataFrame(starts).hint("broadcast" if len(starts) <= _MAX_BROADCAST_FILES else "merge")
 

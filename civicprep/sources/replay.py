@@ -14,7 +14,7 @@ DELIVERIES = 3
 def delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
     """Cut the rows into deliveries of about equal size, numbered from 0 by the numeric ``arrival``."""
     shares = [cut / deliveries for cut in range(1, deliveries)]
-    bounds = rows.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
+    bounds = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] if shares else None
     return sum(((arrival > bound).cast("int") for bound in bounds or ()), F.lit(0))
 
 

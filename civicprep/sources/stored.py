@@ -47,12 +47,13 @@ class _NumberedFolders:
         with folders.publishing(self.spark, self._folder(number)) as draft:
             df.write.save(draft, self.file_format, partitionBy=list(partition_by) or None)
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{self._PREFIX}{number:08d}"
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
 
 class VersionedTable(_NumberedFolders):
     """A table that is replaced whole: the highest version is the table. Older ones may be purged."""
@@ -62,7 +63,7 @@ class VersionedTable(_NumberedFolders):
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
         numbers = self.numbers()
-        return self.read_one(numbers[-1]) if numbers else self._no_rows()
+        return self.read_one(numbers[-1]) if numbers else self.no_rows()
 
 
 class BatchTable(_NumberedFolders):
@@ -72,8 +73,8 @@ class BatchTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """All rows, with the number of their ``batch``."""
-        if not self.numbers():
-            return self._no_rows().withColumn(BATCH, F.lit(None).cast("bigint"))
+        if not folders.exists(self.spark, self.path):
+            return self.no_rows().withColumn(BATCH, F.lit(None).cast("bigint"))
         return self.spark.read.load(self.path, self.file_format, f"{self.schema}, {BATCH} bigint")
 
 

@@ -19,6 +19,7 @@ from civicprep.plans.records import (
     open_code,
     with_severity,
 )
+from civicprep.sources.folders import materialize
 from civicprep.sources.stored import BATCH, BatchTable, VersionedTable, newest_by_key
 from civicprep.streaming.inbox import each_batch, first_arrivals, read_inbox, start, state_on_disk
 
@@ -48,10 +49,9 @@ def start_daily_changes(spark: SparkSession, inbox: str, output: str, follow: bo
     days = first_arrivals(updates, ["update_id"]).groupBy("change_date", "borough")
     days = days.agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in marks))
 
-    # A repeated batch publishes the same figures again rather than being skipped, because Spark
-    # commits a batch's state only when its rows are read.
+    # Spark commits a batch's state when its rows are read, so they are read even if the batch is a repeat.
     table = _day_table(spark, output)
-    writer = each_batch(days, lambda all_days, _batch_id: table.publish(all_days))
+    writer = each_batch(days, lambda all_days, batch_id: table.publish(materialize(all_days), batch_id))
     with state_on_disk(spark):
         return start(writer.outputMode("complete"), output, follow)
 
@@ -86,7 +86,8 @@ def start_open_counts(
 
     def record(changes: DataFrame, number: int) -> None:
         moves.publish(changes, number)
-        counts.publish(_adjusted(counts.read(), moves.read_one(number)), number)
+        before = counts.read_one(number - 1) if number else counts.no_rows()
+        counts.publish(_adjusted(before, moves.read_one(number)), number)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         versions = _of_violations_in(moves.read(), batch).unionByName(standings(batch), allowMissingColumns=True)

@@ -121,6 +121,19 @@ def test_stages_run_alone(run, spark, tmp_path):
         full_run.run_prepare_all(spark, "a", "b", "c", stages=["polish"])
 
 
+def test_a_run_does_not_resume_on_the_outputs_of_other_sources(run):
+    run("prepare-all @/housing @/shooting.csv @/out --stage preprocess_housing")
+    with pytest.raises(FileExistsError, match="other sources"):
+        run("prepare-all @/housing/1.csv @/shooting.csv @/out")
+
+
+def test_one_report_can_be_written_alone(run, tmp_path):
+    (tmp_path / "numbered.txt").write_text("\n".join(EXPECTED["shooting_indexed"]))
+    run("profile-shooting @/numbered.txt @/out/shooting --only dates")
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["shooting_dates"]
+    assert folder_text(tmp_path / "out/shooting_dates").splitlines() == EXPECTED["shooting_dates"]
+
+
 @pytest.mark.parametrize(
     ("command", "taken"),
     [
