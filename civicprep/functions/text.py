@@ -1,5 +1,6 @@
 """Missing values, labels and numbers in exported text."""
 
+import json
 import string
 
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map constant. Sent as JSON, it takes one call into the JVM instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def _starts_padded(value: Column) -> Column:
     return value < "!"
 

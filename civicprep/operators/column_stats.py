@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.dates import date_kind, to_date
-from civicprep.functions.text import is_missing, label, named, null_if_missing, shape, trim
+from civicprep.functions.text import constant, is_missing, label, named, null_if_missing, shape, trim
 from civicprep.operators.keyed import top_per_group
 from civicprep.operators.projection import select_once
 
@@ -33,7 +33,7 @@ def stack_columns(columns: Sequence[str]) -> Column:
 
 def name_at(names: Sequence[str], position: str | Column = "column_id") -> Column:
     """The name that a column id stands for."""
-    return F.get(F.lit(list(names)), position)
+    return F.get(constant(list(names), "array<string>"), position)
 
 
 class ColumnSet:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.functions.text import Value, trim
+from civicprep.functions.text import Value, constant, trim
 from civicprep.operators.joins import lookup
 
 # Spark searches a literal map entry by entry, so a longer table is better joined.
@@ -23,9 +23,9 @@ class CodeTable:
 
     def code(self, value: Value) -> Column:
         """The code of a value."""
-        entries = F.create_map(*(F.lit(part) for entry in self.codes.items() for part in entry))
+        entries = constant(dict(self.codes), "map<string, int>")
         text = F.lower(trim(value) if self.trimmed else value)
-        return F.coalesce(F.try_element_at(entries.cast("map<string, int>"), text), F.lit(self.default))
+        return F.coalesce(F.try_element_at(entries, text), F.lit(self.default))
 
     def encode(self, df: DataFrame, column: str, into: str | None = None) -> DataFrame:
         """Put the codes of ``column`` in the column ``into``, by default in its place."""

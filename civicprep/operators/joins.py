@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.sources.tables import small_table
+from civicprep.sources.tables import small_table, source_bytes
 
 MAX_BROADCAST_BYTES = 10 << 20
 
@@ -40,7 +40,7 @@ def lookup(
     sample only steers the partitioning, never the result. It is drawn at once, from ``sized_by`` if
     that names a cheaper source of the same keys.
     """
-    if _source_bytes(table) <= MAX_BROADCAST_BYTES:
+    if source_bytes(table) <= MAX_BROADCAST_BYTES:
         return join_by_key(rows, F.broadcast(table), keys, how)
     hot_keys = None if rows.isStreaming else _hot_keys(rows if sized_by is None else sized_by, keys)
     if hot_keys is None:
@@ -57,12 +57,6 @@ def lookup(
     return join_by_key(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _source_bytes(df: DataFrame) -> int:
-    """The size of all that ``df`` is computed from. Unlike an estimate of its result, this is no guess."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hash of each hot key with its number of salts; None if no key is hot."""
     sampled_per_salt = ROWS_PER_SALT * _SAMPLE_FRACTION

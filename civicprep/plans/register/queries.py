@@ -8,8 +8,8 @@ from civicprep.plans.records import arrival_time
 from civicprep.plans.register import history
 from civicprep.plans.register.stores import CleanedHousingStore, ViolationRegister
 from civicprep.sources.folders import scratch_prefix
-from civicprep.sources.replay import delivery_number
 from civicprep.sources.tables import read_table, read_tables, write_table
+from civicprep.streaming.replay import delivery_number
 
 
 def append_housing_delivery(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

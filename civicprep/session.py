@@ -1,8 +1,10 @@
-"""Starting a Spark session, and running independent jobs side by side in it."""
+"""Starting a Spark session, varying its settings, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +20,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -25,6 +29,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. Blocks in different threads take turns."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

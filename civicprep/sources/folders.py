@@ -7,7 +7,7 @@ or not at all. Nothing is ever overwritten.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -17,12 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicprep.session import run_together
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -35,7 +33,7 @@ def literal_path(uri: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -61,7 +59,7 @@ def still_to_write(spark: SparkSession, path: str, resume: bool) -> bool:
 
 def list_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -71,59 +69,34 @@ def list_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     refuse_existing(spark, target)
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to a new file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Read what :func:`write_note` wrote."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
 
 
-def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
-    """Make one file of several draft files of a folder, in the given order. The drafts may be used up.
-
-    Where the file system can, as HDFS does, this relinks blocks and moves no data. Elsewhere the
-    bytes are streamed through a fixed buffer.
-    """
-    file_system, location = _locate(spark, target)
-    hadoop = spark._jvm.org.apache.hadoop
-    pieces = [piece for piece in map(hadoop.fs.Path, parts) if file_system.getFileStatus(piece).getLen() > 0]
-    if pieces and file_system.hasPathCapability(pieces[0], "fs.capability.paths.concat"):
-        # File systems differ in whether they keep what the receiving file held, so it starts empty.
-        joined = f"{parts[0]}-joined"
-        write_note(spark, joined, "")
-        as_array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(pieces))
-        for index, piece in enumerate(pieces):
-            as_array[index] = piece
-        file_system.concat(hadoop.fs.Path(joined), as_array)
-        move(spark, joined, target)
-        return
-    with closing(file_system.create(location, False)) as sink:
-        for piece in pieces:
-            with closing(file_system.open(piece)) as source:
-                hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
-
-
 @contextmanager
 def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new hidden folder name next to ``path``, and remove whatever is left under it afterwards."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = f"{file_system.makeQualified(location).getParent().toString()}/_draft-{uuid.uuid4().hex}"
     try:
         yield draft
     finally:
-        file_system.delete(_locate(spark, draft)[1], True)
+        file_system.delete(locate(spark, draft)[1], True)
 
 
 @contextmanager
@@ -152,7 +125,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder under ``spark.checkpoint.dir`` that lasts until its scope or the application ends."""
     folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     if (made := _made_in_scope.get()) is not None:
@@ -170,7 +143,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = _locate(spark, folder)
+            file_system, location = locate(spark, folder)
             file_system.delete(location, True)
             file_system.cancelDeleteOnExit(location)
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from civicprep.functions.fields import join_fields, plain_cut
 from civicprep.functions.text import NULL_TEXT, named
 from civicprep.operators.projection import select_once
-from civicprep.sources import folders
+from civicprep.sources import folders, single_file
 
 DELIVERY_SCHEMA = "line_pos bigint, file_name string, line string"
 
@@ -147,13 +147,14 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_sorted_csv(df: DataFrame, sort_column: str, path: str, file_name: str) -> None:
     """Write all columns but ``sort_column`` as one CSV file in its order, under a single header.
 
-    Tasks sort and write consecutive ranges in parallel; only the finished bytes are then joined.
+    Tasks sort and write consecutive ranges in parallel; the finished parts are then concatenated.
     """
     spark = df.sparkSession
+    single_file.require_support(spark, path)
     columns = [name for name in df.columns if name != sort_column]
     lines = df.select(sort_column, join_fields(map(named, columns)).alias("line"))
     with folders.publishing(spark, path) as draft, folders.draft_beside(spark, path) as ranges:
         lines.orderBy(sort_column).select("line").write.text(ranges, compression="none")
         folders.write_note(spark, f"{ranges}/header", ",".join(columns) + "\n")
         parts = sorted(folders.list_names(spark, ranges, "part-"), key=lambda name: int(name.split("-")[1]))
-        folders.concatenate(spark, [f"{ranges}/{name}" for name in ("header", *parts)], f"{draft}/{file_name}")
+        single_file.concatenate(spark, [f"{ranges}/{name}" for name in ("header", *parts)], f"{draft}/{file_name}")

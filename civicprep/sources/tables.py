@@ -75,6 +75,12 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables, name) for name in names]
 
 
+def source_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` is computed from. Unlike an estimate of its result, this is no guess."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows that are at hand. Going through Arrow lets the optimizer see its size."""
     columns = StructType.fromDDL(schema)

@@ -1,12 +1,13 @@
 """Reading an inbox as a stream, and starting a stream."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from civicprep.operators.keyed import thin_out_copies
+from civicprep.session import temporary_settings
 from civicprep.sources.folders import scratch_scope
 from civicprep.sources.tables import SCHEMAS
 
@@ -50,17 +51,19 @@ def start(writer: DataStreamWriter, output: str, follow: bool) -> StreamingQuery
     return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Have streams started in this block keep their state in RocksDB, unless the session says otherwise.
 
     State that remembers every row ever seen would outgrow the executors' memory.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    return temporary_settings(spark, unset)
+
+
+def partitions_at_most(spark: SparkSession, limit: int) -> AbstractContextManager:
+    """Limit the shuffle partitions of streams started in this block.
+
+    Partitions of state are never merged adaptively, and each costs a commit per batch however empty it is.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return temporary_settings(spark, {key: str(min(int(spark.conf.get(key)), limit))})

@@ -15,7 +15,18 @@ from civicprep.plans.prepare.cleaned import raw_housing_values
 from civicprep.sources.folders import literal_path, materialize
 from civicprep.sources.lines import read_text_delivery
 from civicprep.sources.stored import BatchTable, VersionedTable
-from civicprep.streaming.inbox import each_batch, first_arrivals, read_inbox, read_line_inbox, start, state_on_disk
+from civicprep.streaming.inbox import (
+    each_batch,
+    first_arrivals,
+    partitions_at_most,
+    read_inbox,
+    read_line_inbox,
+    start,
+    state_on_disk,
+)
+
+# A profile's state is one row per field position, however many lines there are.
+_PROFILE_PARTITIONS = 2
 
 
 def start_clean_housing(
@@ -82,10 +93,7 @@ def _indexed_table(spark: SparkSession, output: str) -> BatchTable:
 def start_profile_shooting(
     spark: SparkSession, inbox: str, output: str, follow: bool = False, as_text: bool = False
 ) -> StreamingQuery:
-    """Keep the null counts and date range of all raw shooting lines so far in ``<output>/reports``.
-
-    The state is one row per field position.
-    """
+    """Keep the null counts and date range of all raw shooting lines so far in ``<output>/reports``."""
     table = _report_table(spark, output)
 
     def refresh(summary: DataFrame, batch_id: int) -> None:
@@ -97,7 +105,9 @@ def start_profile_shooting(
     lines = drop_header_lines(read_line_inbox(spark, inbox, as_text), RAW_SHOOTING)
     # A stand-in for the row number gives each field the position that it has in a numbered line.
     cut = select_once(lines, fields=F.array_prepend(RAW_SHOOTING.cut("line"), "0"))
-    return start(each_batch(SHOOTING_PROFILER.summarize(cut), refresh).outputMode("complete"), output, follow)
+    writer = each_batch(SHOOTING_PROFILER.summarize(cut), refresh).outputMode("complete")
+    with partitions_at_most(spark, _PROFILE_PARTITIONS):
+        return start(writer, output, follow)
 
 
 def read_shooting_reports(spark: SparkSession, output: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.records import arrival_time
 from civicprep.sources.folders import scratch_folder
-from civicprep.sources.replay import DELIVERIES, delivery_number, replay
 from civicprep.sources.tables import read_table, read_tables
 from civicprep.streaming import changes, preparation, shooting_runs
+from civicprep.streaming.replay import DELIVERIES, delivery_number, replay
 
 
 def _replayed(rows: DataFrame, arrival: Column, start: Callable[..., StreamingQuery]) -> str:

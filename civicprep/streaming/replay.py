@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicprep.sources import folders
+from civicprep.sources.tables import source_bytes
+from civicprep.streaming.inbox import partitions_at_most
 
 DELIVERIES = 3
 
+# A replay knows how much will ever arrive, so its stream's partitions are sized to that.
+_BYTES_PER_PARTITION = 2 << 20
+_MIN_PARTITIONS = 4
+
 
 def delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
     """Cut the rows into deliveries of about equal size, numbered from 0 by the numeric ``arrival``."""
@@ -26,7 +32,8 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[[str], StreamingQu
     numbers = sorted(int(name.removeprefix("delivery=")) for name in folders.list_names(spark, held, "delivery="))
     if not numbers:
         rows.limit(0).write.parquet(f"{held}/delivery=0")
-    query = start(inbox)
+    with partitions_at_most(spark, max(_MIN_PARTITIONS, source_bytes(rows) // _BYTES_PER_PARTITION)):
+        query = start(inbox)
     try:
         for number in numbers or [0]:
             folders.move(spark, f"{held}/delivery={number}", f"{inbox}/delivery-{number}")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from civicprep.functions import dates, fields, geo, text
 from civicprep.operators import encoding
 from civicprep.plans.codes import CLASS_CODES, FLAG_CODES, MURDER_CODES, SEVERITY_CODES
+from civicprep.session import temporary_settings
 from civicprep.sources.tables import read_table, small_table
 from tests import by_hand
 from tests.building import FAR_DATES, ODD_DATES, ODD_NUMBERS, ODD_TEXTS
-from tests.comparing import assert_rows, settings
+from tests.comparing import assert_rows
 
 VALUES = [*ODD_TEXTS, *ODD_DATES, *FAR_DATES, *ODD_NUMBERS, "ΟΔΟΣ İ", "x\N{NO-BREAK SPACE}", "a\x1f", "!", "\x015\x02"]
 SHORT_LINES = ["".join(chars) for length in range(8) for chars in product('a,"', repeat=length)]
@@ -27,7 +28,7 @@ def applied(spark, function, values) -> dict:
 @pytest.mark.parametrize("function", [text.label, text.to_number, dates.to_date])
 def test_values_are_read_as_by_hand(spark, function, ansi):
     expected = {value: getattr(by_hand, function.__name__)(value) for value in VALUES}
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert applied(spark, function, VALUES) == expected
 
 

@@ -4,8 +4,9 @@ import pytest
 
 from civicprep.catalog import QUERIES
 from civicprep.operators import encoding, joins, ordered_groups, proximity
+from civicprep.session import temporary_settings
 from civicprep.statements import statement
-from tests.comparing import assert_matches_sql, settings
+from tests.comparing import assert_matches_sql
 
 
 @pytest.mark.parametrize(
@@ -37,5 +38,5 @@ def test_results_do_not_depend_on_the_plan(spark, odd_tables, monkeypatch, name)
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         assert_matches_sql(QUERIES[name](spark, odd_tables), statement(name), odd_tables)

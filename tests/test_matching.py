@@ -11,9 +11,10 @@ from civicprep.operators.realignment import realign
 from civicprep.operators.similarity import LONGEST_SHORT_TEXT, join_within_edits
 from civicprep.plans.exports import NUMBERED_HOUSING
 from civicprep.plans.quality.streets import standard_names
+from civicprep.session import temporary_settings
 from civicprep.sources.tables import read_table, small_table
 from tests import by_hand
-from tests.comparing import assert_rows, settings
+from tests.comparing import assert_rows
 
 
 def test_components_of_long_chains_stars_and_loops(spark):
@@ -23,7 +24,7 @@ def test_components_of_long_chains_stars_and_loops(spark):
     edges = [pair for chain in groups[:2] for pair in zip(chain, chain[1:])]
     edges += [(groups[2][-1], node) for node in groups[2]] + [(7, 7), *edges[:50]]
     nodes = small_table(spark, [(node,) for group in groups for node in group], "node bigint")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = with_component(nodes, "node", small_table(spark, edges, "a bigint, b bigint"), "first")
     assert_rows(result, [(node, min(group)) for group in groups for node in group])
 

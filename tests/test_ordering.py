@@ -10,14 +10,15 @@ from civicprep.operators import ordered_groups
 from civicprep.operators.multiline import rejoin_records
 from civicprep.operators.numbering import with_row_index
 from civicprep.operators.ordered_groups import OrderedGroups, with_sort_rank
+from civicprep.session import temporary_settings
 from civicprep.sources.tables import small_table
-from tests.comparing import assert_rows, settings
+from tests.comparing import assert_rows
 
 
 @pytest.fixture(params=[10, 10_000], ids=["sliced", "whole"])
 def group_limit(request, spark, monkeypatch):
     monkeypatch.setattr(ordered_groups, "MAX_GROUP_ROWS", request.param)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -69,6 +70,6 @@ def test_records_are_rejoined_as_by_reading_each_file(spark):
 def test_sort_rank_follows_byte_order(spark):
     starts = ("", "Z", "a", "é", "\N{HALFWIDTH WHITE CIRCLE}", "😀")
     texts = [f"{start}{number}" for start in starts for number in range(40)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_sort_rank(small_table(spark, [(text,) for text in texts], "text string"), ["text"], "rank")
         assert_rows(ranked.select("rank", "text"), enumerate(sorted(texts, key=str.encode), 1))

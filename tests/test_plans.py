@@ -12,8 +12,9 @@ from civicprep.operators.keyed import thin_out_copies
 from civicprep.operators.numbering import number_lines
 from civicprep.plans.exports import HOUSING_PROFILER, SHOOTING_PROFILER, SHOOTING_RECIPE, housing_recipe
 from civicprep.plans.prepare.staging import repair_housing
+from civicprep.session import temporary_settings
 from civicprep.sources.tables import read_table
-from tests.comparing import assert_rows, final_plan, settings
+from tests.comparing import assert_rows, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -46,7 +47,7 @@ def test_preparation_scans_once_and_stays_in_the_jvm(spark, tables, source, job,
 
 
 def test_numbering_never_gathers_rows_in_one_partition(spark, tables):
-    with settings(spark, NO_BROADCASTS):
+    with temporary_settings(spark, NO_BROADCASTS):
         plan = final_plan(number_lines(read_table(spark, tables, "shooting_raw")))
     assert "SinglePartition" not in plan and "Broadcast" not in plan
 
@@ -58,7 +59,7 @@ def skewed(spark):
 
 
 def test_a_small_table_is_broadcast(spark, skewed):
-    with settings(spark, NO_BROADCASTS):
+    with temporary_settings(spark, NO_BROADCASTS):
         assert shuffles(final_plan(lookup(skewed, spark.range(9).toDF("key"), ["key"], "inner"))) == 0
 
 
@@ -67,7 +68,7 @@ def test_a_hot_key_is_salted_when_the_table_is_too_large_to_broadcast(spark, ske
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
     table = skewed.groupBy("key").count().where("key % 2 = 0" if how == "left_anti" else "key % 2 <=> 0 OR key IS NULL")
-    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(skewed, table, ["key"], how)
         assert_rows(joined, join_by_key(skewed, table, ["key"], how).collect())
         shares = joined.select("key", F.spark_partition_id().alias("task")).where("key IS NULL").groupBy("task").count()
@@ -81,7 +82,7 @@ def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
-    with settings(spark, NO_BROADCASTS | small_partitions):
+    with temporary_settings(spark, NO_BROADCASTS | small_partitions):
         joined = join_by_key(rows, skewed.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined.select(F.sum(F.col("load") * F.col("count"))))
 
@@ -99,6 +100,7 @@ def test_rankings_are_cut_short_before_the_shuffle(spark, tables, name):
 
 @pytest.mark.parametrize("name", ["severity_rollup", "approx_days_to_close", "value_shapes", "frequent_addresses"])
 def test_long_descriptions_are_not_read_needlessly(spark, tables, name):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}):
+    unabridged = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}
+    with temporary_settings(spark, unabridged):
         plan = final_plan(QUERIES[name](spark, tables))
     assert plan.count("FileScan") == 1 and "description" not in plan

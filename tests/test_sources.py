@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicprep.operators.numbering import with_row_index
-from civicprep.sources import folders, lines
+from civicprep.session import temporary_settings
+from civicprep.sources import folders, lines, single_file
 from civicprep.sources.stored import BatchTable, VersionedTable, newest_by_key
 from civicprep.sources.tables import small_table
 from tests.building import BYTE_ORDER_MARK
-from tests.comparing import assert_rows, folder_text, settings
+from tests.comparing import assert_rows, folder_text
 
 
 @pytest.mark.parametrize("split_bytes", ["700", "5000", "128m"])
@@ -24,7 +25,7 @@ def test_text_files_keep_their_order_however_they_are_split(spark, tmp_path, spl
     (tmp_path / "a2.csv").write_text("")
     (tmp_path / "b.csv").write_bytes("".join(f"{line}\r\n" for line in written[10:1000]).encode())
     (tmp_path / "c" / "d.csv.gz").write_bytes(gzip.compress("\n".join(written[1000:]).encode()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         numbered = with_row_index(lines.read_delivery(spark, str(tmp_path)), "line_pos")
         assert_rows(numbered.select("row_index", "line"), enumerate(written, 1))
 
@@ -55,7 +56,7 @@ def test_csv_without_rows_has_its_header(spark, tmp_path):
 
 def test_sorted_csv_is_one_file_made_of_many_ranges(spark, tmp_path):
     rows = spark.range(2000).select("id", F.col("id").cast("string").alias("text"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         lines.write_sorted_csv(rows, "text", f"{tmp_path}/out", "all.csv")
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
     assert [path.name for path in (tmp_path / "out").glob("[!_.]*")] == ["all.csv"]
@@ -63,20 +64,25 @@ def test_sorted_csv_is_one_file_made_of_many_ranges(spark, tmp_path):
 
 
 def test_files_are_joined_in_place_where_the_file_system_can(spark, tmp_path, monkeypatch):
-    locate = folders._locate
+    locate = folders.locate
 
     def without_checksums(session, path):
         file_system, location = locate(session, path)
         return file_system.getRawFileSystem(), location
 
-    monkeypatch.setattr(folders, "_locate", without_checksums)
-    monkeypatch.setattr(folders, "move", Mock(wraps=folders.move))
+    monkeypatch.setattr(folders, "locate", without_checksums)
+    monkeypatch.setattr(single_file, "_relink", Mock(wraps=single_file._relink))
     parts = {"header": "id\n", "b": "1\n", "empty": "", "a": "2\n"}
     for name, text in parts.items():
         (tmp_path / name).write_text(text)
-    folders.concatenate(spark, [f"{tmp_path}/{name}" for name in parts], f"{tmp_path}/all")
+    single_file.concatenate(spark, [f"{tmp_path}/{name}" for name in parts], f"{tmp_path}/all")
     assert (tmp_path / "all").read_text() == "id\n1\n2\n"
-    folders.move.assert_called_once()
+    single_file._relink.assert_called_once()
+
+
+def test_a_single_file_is_refused_where_parts_cannot_be_joined(spark):
+    with pytest.raises(NotImplementedError):
+        single_file.require_support(spark, "http://files.invalid/out")
 
 
 def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path):
