@@ -1,6 +1,7 @@
 """The command line. A job that fails raises, so the process ends with a non-zero status."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -88,6 +89,7 @@ def _run_check_delivery(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _run_append(spark: SparkSession, arguments: Namespace) -> None:
+    """Clean raw housing files and add the rows that the stored table does not hold yet."""
     store = CleanedHousingStore(spark, arguments.store, **_severity_option(spark, arguments))
     if arguments.start_from:
         store.start(read_lines(spark, arguments.start_from))
@@ -95,12 +97,22 @@ def _run_append(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _run_merge(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge a batch of the change feed into the stored register of violations."""
     register = ViolationRegister(spark, arguments.register)
     if arguments.start_from:
         register.start(read_as(spark, arguments.start_from, "violations"))
     register.merge(read_as(spark, arguments.updates, "violation_updates"))
 
 
+def _run_export_register(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the register as it stands to one plain Parquet table."""
+    write_table(ViolationRegister(spark, arguments.register).read(), arguments.output)
+
+
+def _run_compact(spark: SparkSession, arguments: Namespace) -> None:
+    ViolationRegister(spark, arguments.register).compact(arguments.output)
+
+
 def _run_stream(start: Callable, spark: SparkSession, arguments: Namespace) -> None:
     options = _severity_option(spark, arguments) | _options(arguments, "as_text")
     first = read_as(spark, arguments.violations, "violations") if "violations" in arguments else spark
@@ -120,15 +132,21 @@ def _add_command(commands, name: str, described_by: Callable, run: Callable, **p
     command.set_defaults(run=run)
     for path, meaning in paths.items():
         command.add_argument(path, help=meaning)
-    for parameter, (flag, details) in _OPTIONS.items():
-        if parameter in inspect.signature(described_by).parameters:
-            command.add_argument(flag, **details)
+    for parameter in inspect.signature(described_by).parameters:
+        if parameter in _OPTIONS:
+            _add_option(command, parameter)
     return command
 
 
+def _add_option(command: ArgumentParser, parameter: str) -> None:
+    flag, details = _OPTIONS[parameter]
+    command.add_argument(flag, **details)
+
+
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="civicprep", description="Prepare and analyse housing and shooting exports.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     add = partial(_add_command, commands)
     both = {"housing": _LINES_HELP, "shooting": _LINES_HELP}
@@ -139,10 +157,13 @@ def build_parser() -> ArgumentParser:
         add(name, job, partial(_run_file_job, job), source=_LINES_HELP, prefix="the start of each output path")
     add("check-delivery", inspection.check_files, _run_check_delivery, **both, output="a new Parquet table")
 
-    command = add("append-housing", CleanedHousingStore, _run_append, delivery=_LINES_HELP, store="its folder")
+    command = add("append-housing", _run_append, _run_append, delivery=_LINES_HELP, store="its folder")
+    _add_option(command, "severities")
     command.add_argument("--start-from", help="numbered housing lines to start a new table with")
-    command = add("merge-updates", ViolationRegister, _run_merge, updates="a Parquet table", register="its folder")
+    command = add("merge-updates", _run_merge, _run_merge, updates="a Parquet table", register="its folder")
     command.add_argument("--start-from", help="a Parquet table of violations to start a new register with")
+    add("export-register", _run_export_register, _run_export_register, register="its folder", output="a new table")
+    add("compact-register", ViolationRegister.compact, _run_compact, register="its folder", output="a new folder")
 
     for name, start in STREAMS.items():
         folders = {"inbox": "the folder in which files arrive", "output": "the folder for tables and checkpoint"}
@@ -161,4 +182,7 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in a new one."""
     arguments = build_parser().parse_args(argv)
-    arguments.run(spark or build_session(), arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("civicprep").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    arguments.run(spark or build_session(settings=settings), arguments)

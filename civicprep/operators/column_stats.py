@@ -6,15 +6,17 @@ within tasks, so a value that fills a third of a column reaches the shuffle once
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StringType, StructField, TimestampNTZType, TimestampType
 
 from civicprep.functions.dates import date_kind, to_date
 from civicprep.functions.text import constant, is_missing, label, named, null_if_missing, shape, trim
 from civicprep.operators.keyed import top_per_group
 from civicprep.operators.projection import select_once
+from civicprep.sources.tables import small_table
 
 TYPE_COVERAGE_PERCENT = 95
 
@@ -63,8 +65,8 @@ class ColumnSet:
 
     def complete(self, per_column: DataFrame, counts: Sequence[str]) -> DataFrame:
         """Add a row for each column of an empty table, with 0 for the ``counts`` and otherwise nulls."""
-        ids = per_column.sparkSession.range(0, len(self._column_names), numPartitions=1)
-        every = ids.select(F.col("id").cast("int").alias("column_id"))
+        ids = [(column_id,) for column_id in range(len(self._column_names))]
+        every = small_table(per_column.sparkSession, ids, "column_id int")
         return every.join(per_column, "column_id", "left").fillna(0, list(counts))
 
     def with_names(self, df: DataFrame) -> DataFrame:
@@ -203,8 +205,8 @@ def dependencies(labels: DataFrame) -> DataFrame:
     per_value = joint.select(both_ways, "count").groupBy("pair", "value")
     per_value = per_value.agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing")).drop("value")
 
-    every_pair = labels.sparkSession.range(0, width * width, numPartitions=1).selectExpr("int(id) AS pair", "0", "0")
-    per_pair = per_value.union(every_pair.where(first_id != second_id)).groupBy("pair")
+    no_rows = [(first * width + second, 0, 0) for first, second in permutations(range(width), 2)]
+    per_pair = per_value.union(small_table(labels.sparkSession, no_rows, per_value.schema.toDDL())).groupBy("pair")
     return per_pair.agg(F.sum("rows").alias("row_count"), F.sum("agreeing").alias("agreeing_count")).select(
         name_at(columns, first_id).alias("determinant"),
         name_at(columns, second_id).alias("dependent"),
@@ -214,13 +216,13 @@ def dependencies(labels: DataFrame) -> DataFrame:
     )
 
 
-def _stored_day(value: Column, data_type: str) -> Column | None:
+def _stored_day(value: Column, data_type: DataType) -> Column | None:
     """The calendar day of a stored date or time, whatever the session's time zone; None for other types."""
-    if data_type == "timestamp":
+    if isinstance(data_type, TimestampType):
         micros = F.unix_micros(value)
         midnight = micros - F.pmod(micros, _MICROSECONDS_PER_DAY)
         return F.date_from_unix_date((midnight / _MICROSECONDS_PER_DAY).cast("int"))
-    return value.cast("date") if data_type in ("date", "timestamp_ntz") else None
+    return value.cast("date") if isinstance(data_type, DateType | TimestampNTZType) else None
 
 
 def describe_typed(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -230,18 +232,18 @@ def describe_typed(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each column is scanned by itself, which reads no more of a columnar file than one scan of all.
     """
     columns = ColumnSet(tables, {name: df.columns for name, df in tables.items()})
-    types = sorted({data_type for df in tables.values() for _, data_type in df.dtypes})
+    types = list(dict.fromkeys(field.dataType for df in tables.values() for field in df.schema))
     slots = [f"slot_{number}" for number in range(len(types))]
 
-    def cells(df: DataFrame, column_id: int, name: str, data_type: str) -> DataFrame:
-        value = null_if_missing(named(name)) if data_type == "string" else named(name)
-        filled = (value if slot_type == data_type else F.lit(None).cast(slot_type) for slot_type in types)
+    def cells(df: DataFrame, column_id: int, field: StructField) -> DataFrame:
+        value = null_if_missing(named(field.name)) if isinstance(field.dataType, StringType) else named(field.name)
+        filled = (value if slot_type == field.dataType else F.lit(None).cast(slot_type) for slot_type in types)
         return df.select(F.lit(column_id).alias("column_id"), *(part.alias(slot) for part, slot in zip(filled, slots)))
 
     per_column = (
-        cells(df, column_id, *column)
+        cells(df, column_id, field)
         for table, df in tables.items()
-        for column_id, column in enumerate(df.dtypes, start=columns.first_id(table))
+        for column_id, field in enumerate(df.schema, start=columns.first_id(table))
     )
     counted = reduce(DataFrame.union, per_column).groupBy("column_id", *slots).count()
     present = F.greatest(F.lit(False), *map(F.isnotnull, slots))

@@ -1,9 +1,11 @@
-"""A projection that keeps costly text work from being repeated."""
+"""Projections that keep text work cheap."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.functions.text import Value
+from civicprep.functions.text import Value, named
 
 
 def select_once(df: DataFrame, *kept: Value, **computed: Column) -> DataFrame:
@@ -16,3 +18,13 @@ def select_once(df: DataFrame, *kept: Value, **computed: Column) -> DataFrame:
     """
     selected = df.select(*kept, *(column.alias(name) for name, column in computed.items()))
     return selected.select(F.inline(F.array(F.struct("*"))))
+
+
+def apply_to_each(df: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column]) -> DataFrame:
+    """Replace many text columns by what one rule makes of them.
+
+    The rule runs in a loop. Written out once per column, it would make the generated code too long
+    for the JVM to compile, and several times slower.
+    """
+    ruled = df.withColumn("_values", F.transform(F.array(*map(named, columns)), rule))
+    return ruled.withColumns({name: F.get("_values", at) for at, name in enumerate(columns)}).drop("_values")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civicprep.functions.text import label, named
 from civicprep.operators.column_stats import name_at
 from civicprep.operators.projection import select_once
+from civicprep.sources.tables import small_table
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
 _REGISTER_BITS = 14
@@ -31,7 +32,8 @@ def estimate_distinct_labels(df: DataFrame, columns: Sequence[str], period: Colu
     per_period = labels.withColumn("group", _merge_group()).groupBy("period", "group").agg(sketches.alias("sketches"))
     per_column = per_period.select("period", F.posexplode("sketches").alias("column_id", "sketch"))
     with_overall = per_column.withColumn("period", F.explode(F.array("period", F.lit("all"))))
-    even_if_empty = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("'all'", "int(id)", "NULL")
+    no_rows = [("all", column_id, None) for column_id in range(len(columns))]
+    even_if_empty = small_table(df.sparkSession, no_rows, "period string, column_id int, sketch binary")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
     return with_overall.union(even_if_empty).groupBy(name_at(columns).alias("column_name"), "period").agg(estimate)
 

@@ -25,9 +25,9 @@ def with_surprise(df: DataFrame, explained_by: Mapping[str, str | None]) -> Data
     rare values alarms nobody, while a usual postcode in the wrong borough does. Null is a value like
     any other. ``odd_value`` and ``given_value`` are the two values that fit worst.
     """
-    judged = list(explained_by)
+    columns = list(explained_by)
     causes = [F.col(cause) if cause else F.lit(None).cast("string") for cause in explained_by.values()]
-    rows = select_once(df, "*", _cases=F.array(*map(_hashed_case, judged, causes)))
+    rows = select_once(df, "*", _cases=F.array(*map(_hashed_case, columns, causes)))
 
     counts = rows.select(F.inline("_cases")).groupBy("context", "case").count()
     typical = counts.groupBy("context").agg((F.sum(F.col("count") * F.log2("count")) / F.sum("count")).alias("typical"))
@@ -36,7 +36,7 @@ def with_surprise(df: DataFrame, explained_by: Mapping[str, str | None]) -> Data
     scores = materialize(lookup(counts, typical, ["context"]).select("case", F.rint(excess * 1000).alias("millibits")))
 
     # One join per column with the same small table, so that the rows need not be multiplied and regrouped.
-    names = [f"_millibits_{position}" for position in range(len(judged))]
+    names = [f"_millibits_{position}" for position in range(len(columns))]
     scored = rows
     for position, name in enumerate(names):
         case = {"_case": F.get("_cases", position)["case"]}
@@ -45,7 +45,7 @@ def with_surprise(df: DataFrame, explained_by: Mapping[str, str | None]) -> Data
     return scored.select(
         *df.columns,
         (sum(map(F.col, names)) / 1000).alias("surprise_bits"),
-        F.get(F.lit(judged), worst).alias("odd_column"),
-        F.get(F.array(*judged), worst).alias("odd_value"),
+        F.get(F.lit(columns), worst).alias("odd_column"),
+        F.get(F.array(*columns), worst).alias("odd_value"),
         F.get(F.array(*causes), worst).alias("given_value"),
     )

@@ -1,7 +1,5 @@
 """Checks to run on a delivery before it is processed."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from civicprep.operators.ragged import INDEX, Layout, with_placeholder_index
 from civicprep.plans.exports import NUMBERED_HOUSING, RAW_HOUSING, RAW_SHOOTING
 from civicprep.plans.prepare.staging import repair_housing
 from civicprep.sources.folders import materialize
+from civicprep.sources.tables import small_table
 
 
 def _line_kinds(dataset: str, delivery: DataFrame, layout: Layout) -> DataFrame:
@@ -61,8 +60,8 @@ def housing_drift(staged: DataFrame, raw: DataFrame) -> DataFrame:
     alike, and 1 if they have no label in common.
     """
     layout = NUMBERED_HOUSING
-    sides = {False: staged, True: with_placeholder_index(repair_housing(raw))}
-    lines = reduce(DataFrame.union, (side.select("line", F.lit(new).alias("is_new")) for new, side in sides.items()))
+    delivered = with_placeholder_index(repair_housing(raw))
+    lines = staged.select("line", F.lit(False).alias("is_new")).union(delivered.select("line", F.lit(True)))
     cut = select_once(lines, "is_new", fields=layout.cut("line")).where(F.get("fields", 0) != layout.columns[0])
     fields = cut.select("is_new", F.posexplode(padded(F.col("fields"), layout.width)).alias("field_position", "value"))
     labels = fields.where(F.col("field_position").between(1, layout.width - 1))
@@ -81,9 +80,9 @@ def housing_drift(staged: DataFrame, raw: DataFrame) -> DataFrame:
         gained = new / new_lines > old / old_lines
         return F.sum(F.when(gained, lines * labels_alike).otherwise(0)) / all_lines
 
-    positions = staged.sparkSession.range(1, layout.width, numPartitions=1)
-    per_field = counts.union(positions.selectExpr("int(id)", "true", "0", "0", "0")).groupBy("field_position")
-    return per_field.agg(
+    no_lines = [(position, True, 0, 0, 0) for position in range(1, layout.width)]
+    even_if_empty = counts.union(small_table(staged.sparkSession, no_lines, counts.schema.toDDL()))
+    return even_if_empty.groupBy("field_position").agg(
         (F.sum(F.when(missing, old)) / old_lines).alias("old_missing_share"),
         (F.sum(F.when(missing, new)) / new_lines).alias("new_missing_share"),
         (gaining_share(new, new_lines) - gaining_share(old, old_lines)).alias("drift"),

@@ -10,13 +10,13 @@ from civicprep.functions.geo import cell_of, to_place
 from civicprep.functions.text import label
 from civicprep.operators.joins import lookup
 from civicprep.operators.ordered_groups import OrderedGroups, with_sort_rank
-from civicprep.operators.projection import select_once
+from civicprep.operators.projection import apply_to_each, select_once
 from civicprep.operators.surprise import with_surprise
 from civicprep.plans.records import UPDATE_ORDER, all_versions, open_code
 from civicprep.session import run_together
 from civicprep.sources.folders import materialize
 
-# For each value that is judged, the column that should largely decide it.
+# For each value that is scored, the column that should largely decide it.
 VIOLATION_EXPECTATIONS = {
     "borough": "boro_id",
     "postcode": "street_code",
@@ -49,17 +49,18 @@ _SQUARES_PER_DEGREE = 8
 def rank_unusual(violations: DataFrame, shootings: DataFrame) -> DataFrame:
     """Rank each table's records from the most to the least surprising, naming the value that fits worst.
 
-    Rows of one id that agree in everything judged count as one record.
+    Rows of one id that agree in every value scored are one record, with their ``row_count``.
     """
 
     def scored(table: str, df: DataFrame, key: str, day: str, expectations: Mapping[str, str | None]) -> DataFrame:
-        involved = sorted({*expectations, *expectations.values()} & {*df.columns})
-        values = {name: label(name) for name in involved} | {
+        stated = [name for name in df.columns if name in expectations or name in expectations.values()]
+        derived = {
             "year": F.year(to_date(day)).cast("string"),
-            "map_square": cell_of(to_place(), _SQUARES_PER_DEGREE).cast("string"),
+            "map_square": F.when(to_place().isNotNull(), cell_of(to_place(), _SQUARES_PER_DEGREE)).cast("string"),
         }
-        records = materialize(select_once(df, record_id=F.col(key), **values).distinct())
-        return with_surprise(records, expectations).select(F.lit(table).alias("table_name"), "*").drop(*values)
+        rows = apply_to_each(select_once(df, *stated, record_id=F.col(key), **derived), stated, label)
+        records = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("row_count")))
+        return with_surprise(records, expectations).drop(*stated, *derived).withColumn("table_name", F.lit(table))
 
     housing, victims = run_together(
         violations.sparkSession,
@@ -67,9 +68,9 @@ def rank_unusual(violations: DataFrame, shootings: DataFrame) -> DataFrame:
         lambda: scored("shootings", shootings, "incident_key", "occur_date", VICTIM_EXPECTATIONS),
     )
     records = materialize(housing.union(victims)).withColumn("ordinariness", -F.col("surprise_bits"))
-    order = ["ordinariness", "record_id", "odd_column", "odd_value", "given_value"]
-    ranked = with_sort_rank(records, order, "unusual_rank", keys=["table_name"])
-    return ranked.select("table_name", "unusual_rank", "record_id", "surprise_bits", *order[2:])
+    details = ["row_count", "odd_column", "odd_value", "given_value"]
+    ranked = with_sort_rank(records, ["ordinariness", "record_id", *details], "unusual_rank", keys=["table_name"])
+    return ranked.select("table_name", "unusual_rank", "record_id", "surprise_bits", *details)
 
 
 def suggest_severities(violations: DataFrame, updates: DataFrame, status_codes: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ MIN_VIOLATIONS_FOR_TYPE = 5
 FORECAST_YEAR = 2024
 HISTORY_YEARS = 8
 
-# In a postcode's share of the city, each year counts this much of the year after it.
-_YEARLY_FADE = 0.85
+# In a postcode's share of the city, each year counts this much of the year after it. A whole year
+# already averages out most noise, so it is more important to follow shares that drift.
+_YEARLY_FADE = 0.5
 
 
 def predict_slow_closures(

@@ -1,4 +1,7 @@
-"""Writing the cleaned tables."""
+"""Writing the cleaned tables.
+
+The jobs return the folder that they wrote. With ``resume``, a finished folder is kept instead of refused.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +24,7 @@ def raw_housing_values(raw: DataFrame, recipe: Recipe, *kept: str) -> DataFrame:
 
 
 def run_clean(spark: SparkSession, recipe: Recipe, source: str, prefix: str, resume: bool = False) -> str:
-    """Clean numbered lines into the CSV folder ``<prefix>_cleaned`` and return that path."""
+    """Clean numbered lines into the CSV folder ``<prefix>_cleaned``."""
     path = f"{prefix}_cleaned"
     if still_to_write(spark, path, resume):
         write_csv(recipe.clean(read_lines(spark, source)), path)
@@ -41,7 +44,7 @@ def run_clean_shooting(spark: SparkSession, source: str, prefix: str, resume: bo
 
 
 def run_export(spark: SparkSession, recipe: Recipe, source: str, prefix: str) -> str:
-    """Clean numbered lines into the one sorted file ``<prefix>_sorted/cleaned.csv`` and return its folder."""
+    """Clean numbered lines into the one sorted file ``<prefix>_sorted/cleaned.csv``."""
     path = f"{prefix}_sorted"
     write_sorted_csv(recipe.clean_sortable(read_lines(spark, source)), SORT_TEXT, path, "cleaned.csv")
     return path

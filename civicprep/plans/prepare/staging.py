@@ -1,4 +1,7 @@
-"""Repairing and numbering raw lines, so that the profilers and cleaners can read them."""
+"""Repairing and numbering raw lines, so that the profilers and cleaners can read them.
+
+The jobs return the folder that they wrote. With ``resume``, a finished folder is kept instead of refused.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +43,7 @@ def run_inspect_quotes(spark: SparkSession, source: str, prefix: str) -> None:
 
 
 def run_preprocess_housing(spark: SparkSession, source: str, prefix: str, resume: bool = False) -> str:
-    """Write the repaired housing lines to ``<prefix>_preprocessed`` and return that path."""
+    """Write the repaired housing lines to ``<prefix>_preprocessed``."""
     path = f"{prefix}_preprocessed"
     if still_to_write(spark, path, resume):
         write_lines(repair_housing(read_lines(spark, source)), path)
@@ -48,7 +51,7 @@ def run_preprocess_housing(spark: SparkSession, source: str, prefix: str, resume
 
 
 def run_index_housing(spark: SparkSession, source: str, prefix: str, resume: bool = False) -> str:
-    """Repair raw housing lines, number them in source order, write ``<prefix>_indexed`` and return that path."""
+    """Repair raw housing lines, number them in source order and write them to ``<prefix>_indexed``."""
     path = indexed_path(prefix)
     if still_to_write(spark, path, resume):
         write_lines(number_lines(repair_housing(read_delivery(spark, source))).select("line"), path)
@@ -56,7 +59,7 @@ def run_index_housing(spark: SparkSession, source: str, prefix: str, resume: boo
 
 
 def run_index_shooting(spark: SparkSession, source: str, prefix: str, resume: bool = False) -> str:
-    """Number raw shooting lines in source order, write ``<prefix>_indexed`` and return that path."""
+    """Number raw shooting lines in source order and write them to ``<prefix>_indexed``."""
     path = indexed_path(prefix)
     if still_to_write(spark, path, resume):
         write_lines(number_lines(drop_header_lines(read_delivery(spark, source), RAW_SHOOTING)).select("line"), path)

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicprep.functions.text import named, null_if_missing
 from civicprep.operators.column_stats import ColumnSet, missing_shares
+from civicprep.operators.projection import apply_to_each
 from civicprep.session import run_together
 from civicprep.sources.folders import refuse_existing
 from civicprep.sources.tables import small_table, write_table
@@ -18,9 +18,7 @@ _DECISION_SCHEMA = "table_name string, column_name string, missing_share double,
 
 
 def _narrowed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # One expression for all columns keeps the generated code small enough for the JVM to compile.
-    rows = df.select(F.transform(F.array(*map(named, columns)), null_if_missing).alias("row"))
-    return rows.select(*(F.get("row", position).alias(name) for position, name in enumerate(columns))).distinct()
+    return apply_to_each(df.select(*map(named, columns)), columns, null_if_missing).distinct()
 
 
 def write_narrowed(tables: Mapping[str, DataFrame], output: str, max_share: float = MAX_MISSING_SHARE) -> DataFrame:

@@ -9,13 +9,10 @@ from civicprep.operators.encoding import Codes
 from civicprep.operators.joins import lookup
 from civicprep.operators.ordered_groups import OrderedGroups
 from civicprep.plans.records import UPDATE_ORDER, all_versions, is_withdrawn
+from civicprep.sources.folders import materialize
 from civicprep.sources.tables import VIOLATION_TEXT_COLUMNS
 
 
-def _in_update_order(versions: DataFrame, updates: DataFrame) -> OrderedGroups:
-    return OrderedGroups.of(versions.distinct(), ["violation_id"], UPDATE_ORDER, sized_by=updates)
-
-
 def status_periods(violations: DataFrame, updates: DataFrame, severities: Codes) -> DataFrame:
     """One row per stretch of time in which a violation kept its status and was, or was not, withdrawn.
 
@@ -24,7 +21,7 @@ def status_periods(violations: DataFrame, updates: DataFrame, severities: Codes)
     state = F.struct(label("current_status").alias("status"), is_withdrawn().alias("withdrawn"))
     versions = all_versions(violations, updates).select("violation_id", *UPDATE_ORDER, state.alias("state"))
     periods = (
-        _in_update_order(versions, updates)
+        OrderedGroups.of(versions.distinct(), ["violation_id"], UPDATE_ORDER, sized_by=updates)
         .with_previous("before", "state")
         .where(~F.col("state").eqNullSafe(F.col("before.state")))
         .with_number("period_number")
@@ -50,8 +47,9 @@ def column_changes(violations: DataFrame, updates: DataFrame) -> DataFrame:
     updates = updates.where(~is_withdrawn())
     updated = lookup(violations, updates.select("violation_id").distinct(), ["violation_id"], "left_semi")
     fields = F.array(*VIOLATION_TEXT_COLUMNS).alias("fields")
-    versions = all_versions(updated, updates).select("violation_id", *UPDATE_ORDER, fields)
-    steps = _in_update_order(versions, updates).with_previous("before", "fields").rows.where(F.isnotnull("before"))
+    versions = materialize(all_versions(updated, updates).select("violation_id", *UPDATE_ORDER, fields).distinct())
+    in_order = OrderedGroups.of(versions, ["violation_id"], UPDATE_ORDER)
+    steps = in_order.with_previous("before", "fields").rows.where(F.isnotnull("before"))
 
     compared = steps.select("update_id", "violation_id", "before", F.posexplode("fields").alias("column_id", "new"))
     old, new = F.get("before.fields", "column_id"), F.col("new")

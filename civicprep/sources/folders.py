@@ -4,6 +4,7 @@ An output is written under a hidden draft name and renamed when complete, so it
 or not at all. Nothing is ever overwritten.
 """
 
+import logging
 import re
 import tempfile
 import uuid
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicprep.session import run_together
 
+_log = logging.getLogger(__name__)
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -52,6 +55,7 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 def still_to_write(spark: SparkSession, path: str, resume: bool) -> bool:
     """Whether an output has to be written. One that exists is refused, unless it is finished and the run resumes."""
     if resume and is_finished(spark, path):
+        _log.info("Keeping finished output %s", path)
         return False
     refuse_existing(spark, path)
     return True
@@ -108,6 +112,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         if not is_finished(spark, draft):
             write_note(spark, f"{draft}/_SUCCESS", "")
         move(spark, draft, path)
+    _log.info("Published %s", path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -5,8 +5,9 @@ import pytest
 from civicprep.cli import build_parser, main
 from civicprep.plans.exports import HOUSING_HEADER, SHOOTING_HEADER
 from civicprep.plans.prepare import full_run, reports
+from civicprep.statements import statement
 from tests.building import housing_line
-from tests.comparing import assert_rows, folder_text
+from tests.comparing import assert_matches_sql, assert_rows, folder_text
 
 SHOOTINGS = """\
 101,01/15/2020,x,BRONX,x,x,x,x,"STORE, CORNER",true,x,x,x,x,x,x,"1,006,343","234,270",40.81,-73.92,POINT (-73.92 40.81)
@@ -193,6 +194,45 @@ def test_broken_and_doubly_quoted_records_are_recovered(run, spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/x_malformed").select("line"), [(HOUSING[5],)])
 
 
+def test_delivered_files_are_checked_and_shootings_loaded(run, spark, tmp_path):
+    run("check-delivery @/housing @/shooting.csv @/files")
+    files = spark.read.parquet(f"{tmp_path}/files")
+    assert_rows(
+        files.select("dataset", "header_count", "starts_with_header", "short_count", "good_count"),
+        [("housing", 2, True, 0, 3), ("housing", 0, False, 1, 2), ("shooting", 1, True, 1, 7)],
+    )
+    run("load-shooting @/shooting.csv @/x")
+    loaded = spark.read.parquet(f"{tmp_path}/x_table").where("incident_key IN (101, 108)")
+    expected = [(21, "STORE, CORNER", "1,006,343"), (10, "x", None)]
+    assert_rows(loaded.select("width", "place_desc", "x_coord_cd"), expected)
+
+
+def test_a_realigned_line_is_cleaned_like_a_sound_one(run, tmp_path):
+    sound = {"apartment": "flat 3d", "story": "3", "block": "15581", "lot": "80", **CLOSED}
+    lines = [housing_line(**sound)] * 20 + [housing_line(**sound | {"apartment": "flat 3d, rear"})]
+    (tmp_path / "numbered.txt").write_text("\n".join(f"{number},{line}" for number, line in enumerate(lines, 1)))
+    run("realign-housing @/numbered.txt @/x")
+    run("clean-housing @/x_realigned @/x")
+    assert folder_text(tmp_path / "x_cleaned").splitlines()[1:] == [
+        "x,x,x,1,01/15/2020,0,0,0,40.81,-73.92,POINT (40.81 -73.92)"
+    ]
+
+
+def test_deliveries_are_appended_to_a_stored_table(run, spark, tmp_path):
+    (tmp_path / "numbered.txt").write_text(f"1,{HOUSING[1]}")
+    run("append-housing @/housing/1.csv @/store --start-from @/numbered.txt")
+    run("append-housing @/housing @/store")
+    stored = spark.read.parquet(f"{tmp_path}/store").selectExpr("Borough", "right(first_file, 5)")
+    assert_rows(stored, [("bronx", None), ("x", "1.csv")])
+
+
+def test_a_register_is_merged_compacted_and_exported(run, spark, odd_tables, tmp_path):
+    run(f"merge-updates {odd_tables}/violation_updates.parquet @/first --start-from {odd_tables}/violations.parquet")
+    run("compact-register @/first @/second")
+    run("export-register @/second @/current")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/current"), statement("merge_violation_updates"), odd_tables)
+
+
 def test_a_stored_code_table_replaces_the_built_in_one(run, spark, tmp_path):
     spark.sql("SELECT 'x' AS status, 7 AS severity").write.parquet(f"{tmp_path}/codes")
     (tmp_path / "numbered.txt").write_text(f"1,{housing_line()}")
