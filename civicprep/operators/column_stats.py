@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructField, TimestampNTZType, TimestampType
 
+from civicprep.frames import small_table
 from civicprep.functions.dates import date_kind, to_date
 from civicprep.functions.text import constant, is_missing, label, named, null_if_missing, shape, trim
 from civicprep.operators.keyed import top_per_group
 from civicprep.operators.projection import select_once
-from civicprep.sources.tables import small_table
 
 TYPE_COVERAGE_PERCENT = 95
 

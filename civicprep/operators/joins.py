@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicprep.sources.tables import small_table, source_bytes
+from civicprep.frames import small_table, source_bytes
 
 MAX_BROADCAST_BYTES = 10 << 20
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicprep.frames import small_table
 from civicprep.functions.text import label, named
 from civicprep.operators.column_stats import name_at
 from civicprep.operators.projection import select_once
-from civicprep.sources.tables import small_table
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
 _REGISTER_BITS = 14

@@ -10,7 +10,7 @@ from civicprep.operators.joins import lookup
 from civicprep.operators.ragged import REPAIRABLE_SEGMENTS, repair_quotes, to_table, with_placeholder_index
 from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.exports import RAW_HOUSING, RAW_SHOOTING, SHOOTING_RECIPE, housing_recipe
-from civicprep.sources.folders import materialize, refuse_existing
+from civicprep.sources.folders import materialize, refuse_existing, scratch_scope
 from civicprep.sources.lines import read_delivery
 from civicprep.sources.tables import write_tables
 
@@ -31,30 +31,33 @@ def run_shooting_fates(spark: SparkSession, source: str, prefix: str) -> DataFra
 
 
 def _account(lines: DataFrame, recipe: Recipe, prefix: str) -> DataFrame:
-    """Put lines through the cleaner's own rules, recording a fate wherever it would drop or merge one."""
     fates_path, dropped_path = f"{prefix}_fates", f"{prefix}_dropped"
     refuse_existing(lines.sparkSession, fates_path, dropped_path)
+    with scratch_scope(lines.sparkSession):
+        sifted = materialize(_sift(lines, recipe))
+        dropped = sifted.where(F.col("fate") != "header").select("file_name", "line_pos", "fate", "line")
+        return write_tables({fates_path: _with_duplicates(sifted), dropped_path: dropped})[0]
 
+
+def _sift(lines: DataFrame, recipe: Recipe) -> DataFrame:
+    """Put lines through the cleaner's own rules: a dropped one gets its ``fate``, a usable one its ``row_text``."""
     kept = ("line_pos", "file_name", "raw_line", "fate")
     tidied = recipe.tidy(to_table(with_placeholder_index(lines), recipe.layout, *kept), *kept, "width")
     is_short = F.col("width") < recipe.layout.width
     unusable = F.when(is_short, "short").when(~all_present(recipe.required), "no_coordinates")
-    is_usable = F.isnull("fate")
-    # Three readers follow, so the lines are parsed once and each keeps only the text that it will need.
-    judged = materialize(
-        tidied.withColumn("fate", F.coalesce("fate", unusable)).select(
-            "line_pos",
-            "file_name",
-            "fate",
-            F.when(is_usable, recipe.sort_text()).alias("row_text"),
-            F.when(~is_usable, F.col("raw_line")).alias("line"),
-        )
+    return tidied.withColumn("fate", F.coalesce("fate", unusable)).select(
+        "line_pos",
+        "file_name",
+        "fate",
+        F.when(F.isnull("fate"), recipe.sort_text()).alias("row_text"),
+        F.when(F.isnotnull("fate"), F.col("raw_line")).alias("line"),
     )
 
-    usable = judged.where(is_usable)
+
+def _with_duplicates(sifted: DataFrame) -> DataFrame:
+    """Of the usable lines with one ``row_text``, the first is kept and the others are its duplicates."""
+    usable, unusable = sifted.where(F.isnull("fate")), sifted.where(F.isnotnull("fate"))
     firsts = usable.groupBy("row_text").agg(F.min("line_pos").alias("kept_pos"))
-    merged_fate = F.when(F.col("line_pos") == F.col("kept_pos"), "kept").otherwise("duplicate")
-    merged = lookup(usable, firsts, ["row_text"]).select("line_pos", "file_name", merged_fate.alias("fate"), "kept_pos")
-    fates = merged.union(judged.where(~is_usable).select("line_pos", "file_name", "fate", F.lit(None)))
-    dropped = judged.where(F.col("fate") != "header").select("file_name", "line_pos", "fate", "line")
-    return write_tables({fates_path: fates, dropped_path: dropped})[0]
+    fate = F.when(F.col("line_pos") == F.col("kept_pos"), "kept").otherwise("duplicate")
+    settled = lookup(usable, firsts, ["row_text"]).withColumn("fate", fate)
+    return settled.unionByName(unusable, allowMissingColumns=True).select("line_pos", "file_name", "fate", "kept_pos")

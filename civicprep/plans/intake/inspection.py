@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicprep.frames import small_table
 from civicprep.functions.fields import has_odd_quotes
 from civicprep.functions.text import label, to_id
 from civicprep.operators.joins import lookup
@@ -14,7 +15,6 @@ from civicprep.operators.ragged import INDEX, Layout, with_placeholder_index
 from civicprep.plans.exports import NUMBERED_HOUSING, RAW_HOUSING, RAW_SHOOTING
 from civicprep.plans.prepare.staging import repair_housing
 from civicprep.sources.folders import materialize
-from civicprep.sources.tables import small_table
 
 
 def _line_kinds(dataset: str, delivery: DataFrame, layout: Layout) -> DataFrame:

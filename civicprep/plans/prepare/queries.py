@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators.numbering import recover_numbers, with_row_index
+from civicprep.operators.numbering import recover_numbers, with_running_total
 from civicprep.operators.ragged import drop_header_lines, quote_histogram
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.exports import CLEANED_HOUSING_SCHEMA, CLEANED_SHOOTING_SCHEMA, RAW_HOUSING
@@ -72,15 +72,15 @@ def export_cleaned_sorted(spark: SparkSession, tables: str) -> DataFrame:
 
     def export(dataset: str, job: Callable[..., str], *options) -> DataFrame:
         written = job(spark, table_path(tables, f"{dataset}_indexed"), scratch_prefix(spark, dataset), *options)
-        lines = with_row_index(read_delivery(spark, written), "line_pos", "line_number")
-        return lines.select(F.lit(dataset).alias("dataset"), "line_number", "line")
+        return read_delivery(spark, written).withColumn("dataset", F.lit(dataset))
 
     housing, shooting = run_together(
         spark,
         lambda: export("housing", cleaned.run_export_housing, stored_severities(spark, tables)),
         lambda: export("shooting", cleaned.run_export_shooting),
     )
-    return housing.union(shooting)
+    numbered = with_running_total(housing.union(shooting), "line_number", F.lit(1), "line_pos", by=["dataset"])
+    return numbered.select("dataset", "line_number", "line")
 
 
 def _written_report(spark: SparkSession, tables: str, export: str, report: str) -> str:

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from civicprep.frames import small_table
 from civicprep.functions.text import named, null_if_missing
 from civicprep.operators.column_stats import ColumnSet, missing_shares
 from civicprep.operators.projection import apply_to_each
 from civicprep.session import run_together
 from civicprep.sources.folders import refuse_existing
-from civicprep.sources.tables import small_table, write_table
+from civicprep.sources.tables import write_table
 
 MAX_MISSING_SHARE = 0.05
 

@@ -48,8 +48,8 @@ def publish_typed(violations: DataFrame, severities: Codes, path: str) -> DataFr
     """Replace the typed table at ``path`` by a new version, partitioned by inspection year, and return it."""
     typed = type_violations(violations, severities).withColumn("inspection_year", F.year("inspection_date"))
     table = typed_table(violations.sparkSession, path)
-    # Every task writes its own share of each year; gathering a year first would pile it on few tasks.
-    table.publish(typed, partition_by=["inspection_year"])
+    # Ranges spread a large year over many tasks, and keep a stray year from becoming a tiny file per task.
+    table.publish(typed.repartitionByRange("inspection_year", "violation_id"), partition_by=["inspection_year"])
     return table.read()
 
 

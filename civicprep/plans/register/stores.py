@@ -17,7 +17,7 @@ from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.exports import CLEANED_HOUSING_COLUMNS, CLEANED_HOUSING_SCHEMA, housing_recipe
 from civicprep.plans.prepare.cleaned import raw_housing_values
 from civicprep.plans.records import UPDATE_ORDER, as_first_versions, is_withdrawn
-from civicprep.sources.folders import materialize, publishing
+from civicprep.sources.folders import materialize, publishing, scratch_scope
 from civicprep.sources.stored import BATCH, BatchTable, newest_by_key
 from civicprep.sources.tables import SCHEMAS, VIOLATION_COLUMNS
 
@@ -44,10 +44,11 @@ class CleanedHousingStore:
         _require_start(self._table)
         columns = list(CLEANED_HOUSING_COLUMNS)
         rows = raw_housing_values(delivery, self._recipe, "file_name")
-        rows = materialize(rows.groupBy(columns).agg(F.min("file_name").alias("first_file")))
-        # Finding the stored matches first lets a small delivery be broadcast; the store is then only scanned.
-        known = join_by_key(self._table.read().select(columns), rows.select(columns), columns, "left_semi")
-        self._table.publish(join_by_key(rows, known, columns, "left_anti"))
+        with scratch_scope(delivery.sparkSession):
+            rows = materialize(rows.groupBy(columns).agg(F.min("file_name").alias("first_file")))
+            # Finding the stored matches first lets a small delivery be broadcast; the store is then only scanned.
+            known = join_by_key(self._table.read().select(columns), rows.select(columns), columns, "left_semi")
+            self._table.publish(join_by_key(rows, known, columns, "left_anti"))
 
     def read(self) -> DataFrame:
         """The table as it stands."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from civicprep.functions.fields import join_fields, plain_cut
 from civicprep.functions.text import NULL_TEXT, named
+from civicprep.operators.joins import lookup
 from civicprep.operators.projection import select_once
 from civicprep.sources import folders, single_file
 
@@ -19,7 +20,6 @@ DELIVERY_SCHEMA = "line_pos bigint, file_name string, line string"
 # The low bits of monotonically_increasing_id() count the rows of a task.
 _ROW_BITS = 33
 
-_MAX_BROADCAST_FILES = 500_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -60,7 +60,7 @@ def read_text_delivery(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("value").alias("line"),
     )
     position = F.shiftleft(F.col("first_stretch") + F.col("stretch"), _ROW_BITS) + F.col("row_in_task")
-    placed = lines.join(_first_stretches(spark, path, stretch_bytes), "file_name", "left")
+    placed = lookup(lines, _first_stretches(spark, path, stretch_bytes), ["file_name"])
     return placed.select(position.alias("line_pos"), "file_name", "line")
 
 
@@ -72,7 +72,7 @@ def _first_stretches(spark: SparkSession, path: str | list[str], stretch_bytes:
     if stretches.sum() >= 1 << (63 - _ROW_BITS):
         raise ValueError("Too many stretches to give each line a position; raise spark.sql.files.openCostInBytes")
     starts = pa.table({"file_name": listing["file_path"], "first_stretch": stretches.cumsum() - stretches})
-    return spark.createDataFrame(starts).hint("broadcast" if len(starts) <= _MAX_BROADCAST_FILES else "merge")
+    return spark.createDataFrame(starts)
 
 
 def _pin_splits(spark: SparkSession) -> int:

@@ -3,9 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from civicprep.session import run_together
 from civicprep.sources import folders
@@ -75,19 +73,6 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables, name) for name in names]
 
 
-def source_bytes(df: DataFrame) -> int:
-    """The size of all that ``df`` is computed from. Unlike an estimate of its result, this is no guess."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few rows that are at hand. Going through Arrow lets the optimizer see its size."""
-    columns = StructType.fromDDL(schema)
-    values = {name: [row[position] for row in rows] for position, name in enumerate(columns.names)}
-    return spark.createDataFrame(pa.table(values), columns)
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Publish the rows as a new Parquet table and return that table."""
     with folders.publishing(df.sparkSession, path) as draft:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.records import arrival_time
-from civicprep.sources.folders import scratch_folder
+from civicprep.sources.folders import scratch_folder, scratch_scope
 from civicprep.sources.tables import read_table, read_tables
 from civicprep.streaming import changes, preparation, shooting_runs
 from civicprep.streaming.replay import DELIVERIES, delivery_number, replay
@@ -18,7 +18,8 @@ from civicprep.streaming.replay import DELIVERIES, delivery_number, replay
 def _replayed(rows: DataFrame, arrival: Column, start: Callable[..., StreamingQuery]) -> str:
     """Run a stream over the rows in the order of their ``arrival``, and return its output folder."""
     output = scratch_folder(rows.sparkSession, "stream")
-    replay(rows, delivery_number(rows, arrival, DELIVERIES), lambda inbox: start(inbox, output, follow=True))
+    with scratch_scope(rows.sparkSession):
+        replay(rows, delivery_number(rows, arrival, DELIVERIES), lambda inbox: start(inbox, output, follow=True))
     return output
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicprep.frames import source_bytes
 from civicprep.sources import folders
-from civicprep.sources.tables import source_bytes
 from civicprep.streaming.inbox import partitions_at_most
 
 DELIVERIES = 3

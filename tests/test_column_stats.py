@@ -2,10 +2,10 @@
 
 from datetime import date
 
+from civicprep.frames import small_table
 from civicprep.operators.column_stats import ColumnSet, describe_text, describe_typed, infer_types
 from civicprep.plans.profiling.sparse_columns import write_narrowed
 from civicprep.session import temporary_settings
-from civicprep.sources.tables import small_table
 from tests.comparing import assert_rows
 
 

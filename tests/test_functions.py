@@ -6,11 +6,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from civicprep.frames import small_table
 from civicprep.functions import dates, fields, geo, text
 from civicprep.operators import encoding
 from civicprep.plans.codes import CLASS_CODES, FLAG_CODES, MURDER_CODES, SEVERITY_CODES
 from civicprep.session import temporary_settings
-from civicprep.sources.tables import read_table, small_table
+from civicprep.sources.tables import read_table
 from tests import by_hand
 from tests.building import FAR_DATES, ODD_DATES, ODD_NUMBERS, ODD_TEXTS
 from tests.comparing import assert_rows

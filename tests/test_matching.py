@@ -6,13 +6,14 @@ from collections import Counter
 
 import pytest
 
+from civicprep.frames import small_table
 from civicprep.operators.components import with_component
 from civicprep.operators.realignment import realign
 from civicprep.operators.similarity import LONGEST_SHORT_TEXT, join_within_edits
 from civicprep.plans.exports import NUMBERED_HOUSING
 from civicprep.plans.quality.streets import standard_names
 from civicprep.session import temporary_settings
-from civicprep.sources.tables import read_table, small_table
+from civicprep.sources.tables import read_table
 from tests import by_hand
 from tests.comparing import assert_rows
 

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from civicprep.frames import small_table
 from civicprep.operators import learning
 from civicprep.plans.models import gap_filling, oddities, outlook, queries
-from civicprep.sources.tables import read_table, read_tables, small_table
+from civicprep.sources.tables import read_table, read_tables
 from civicprep.statements import statement
 from tests import by_hand
 from tests.building import table

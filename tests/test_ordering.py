@@ -4,14 +4,16 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from civicprep.frames import small_table
 from civicprep.operators import ordered_groups
 from civicprep.operators.multiline import rejoin_records
-from civicprep.operators.numbering import with_row_index
+from civicprep.operators.numbering import number_lines, with_row_index
 from civicprep.operators.ordered_groups import OrderedGroups, with_sort_rank
 from civicprep.session import temporary_settings
-from civicprep.sources.tables import small_table
+from civicprep.sources.lines import read_lines, write_lines
 from tests.comparing import assert_rows
 
 
@@ -30,6 +32,19 @@ def test_row_numbers_have_no_gaps_whatever_the_positions(spark):
     assert_rows(with_row_index(rows, "position").select("row_index", "position"), enumerate(sorted(positions), 1))
 
 
+def test_tasks_that_die_halfway_change_no_number(spark, tmp_path):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    lines = spark.range(0, 2**26, 2**16, numPartitions=4).selectExpr("id AS line_pos", "string(id) AS line")
+    numbered = number_lines(lines.mapInArrow(dying_once, lines.schema)).select("line")
+    write_lines(numbered.mapInArrow(dying_once, numbered.schema), f"{tmp_path}/out")
+    assert_rows(read_lines(spark, f"{tmp_path}/out"), [(f"{nth + 1},{nth * 2**16}",) for nth in range(2**10)])
+
+
 @pytest.mark.usefixtures("group_limit")
 def test_neighbours_and_numbers_in_groups_of_any_size(spark):
     draw = random.Random(2)

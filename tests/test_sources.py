@@ -8,11 +8,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from civicprep.frames import small_table
 from civicprep.operators.numbering import with_row_index
 from civicprep.session import temporary_settings
 from civicprep.sources import folders, lines, single_file
 from civicprep.sources.stored import BatchTable, VersionedTable, newest_by_key
-from civicprep.sources.tables import small_table
 from tests.building import BYTE_ORDER_MARK
 from tests.comparing import assert_rows, folder_text
 

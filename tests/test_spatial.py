@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civicprep.frames import small_table
 from civicprep.functions.geo import make_place
 from civicprep.operators import grid, proximity
 from civicprep.operators.polygons import with_enclosing_area
 from civicprep.plans.analysis.queries import smooth_cell_risk
-from civicprep.sources.tables import small_table
 from civicprep.statements import statement
 from tests import by_hand
 from tests.comparing import assert_matches_sql, assert_rows
