@@ -67,8 +67,8 @@ def quote_segments(line: Value) -> Column:
     """
     line = as_column(line)
     body = F.when(line.endswith('"'), F.regexp_replace(line, r'(?<!")"++\z', "")).otherwise(line)
-    text_bytes = F.octet_length(without(line, '"'))
-    return F.when(line == "", 1).when(text_bytes == 0, 0).otherwise(F.octet_length(body) - text_bytes + 1)
+    inner_quotes = F.octet_length(body) - F.octet_length(without(line, '"'))
+    return F.when(line == "", 1).when(body == "", 0).otherwise(inner_quotes + 1)
 
 
 def flatten_quoted_stretch(line: Value) -> Column:

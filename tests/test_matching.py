@@ -113,3 +113,13 @@ def test_commas_put_into_good_lines_are_found_again(spark, data_dir):
     assert sum(result[position].line == line for position, line in enumerate(originals)) >= 0.97 * len(originals)
     assert [result[position].outcome for position in (200, 201, 202)] == ["short", "short", "trailing_fields"]
     assert all(row.line == lines[position][1] for position, row in result.items() if row.outcome != "realigned")
+
+
+def test_realigning_odd_lines_removes_nothing_but_commas(spark, odd_tables):
+    staged = read_table(spark, odd_tables, "housing_indexed")
+    originals = {position: line for position, line in staged.collect() if line.split(",")[0] != "INDEX"}
+    result = realign(staged, NUMBERED_HOUSING).collect()
+    assert sorted(row.line_pos for row in result) == sorted(originals)
+    for row in result:
+        assert row.line.replace(",", "") == originals[row.line_pos].replace(",", "")
+        assert min(row.width, NUMBERED_HOUSING.width) <= len(row.line.split(",")) <= row.width

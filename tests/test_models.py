@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicprep.frames import small_table
 from civicprep.operators import learning
+from civicprep.operators.surprise import with_surprise
 from civicprep.plans.models import gap_filling, oddities, outlook, queries
 from civicprep.sources.tables import read_table, read_tables
 from civicprep.statements import statement
@@ -133,6 +134,22 @@ def test_a_common_value_in_the_wrong_company_ranks_first(spark):
     assert_rows(ranked.select("table_name", "unusual_rank"), ranks)
 
 
+def test_surprise_is_the_information_beyond_the_usual(spark, odd_tables):
+    explained_by = {"postcode": "borough", "violation_class": None}
+    violations = read_table(spark, odd_tables, "violations").select("borough", *explained_by)
+    rows = with_surprise(violations, explained_by).collect()
+
+    def excess_bits(row, column: str, cause: str | None) -> float:
+        peers = [other[column] for other in rows if not cause or other[cause] == row[cause]]
+        information = {value: -np.log2(peers.count(value) / len(peers)) for value in set(peers)}
+        return max(0, information[row[column]] - np.mean([information[value] for value in peers]))
+
+    for row in rows:
+        expected = {column: excess_bits(row, column, cause) for column, cause in explained_by.items()}
+        assert row.surprise_bits == pytest.approx(sum(expected.values()), abs=0.001)
+        assert expected[row.odd_column] == pytest.approx(max(expected.values()), abs=0.001)
+
+
 def test_every_odd_violation_is_ranked_once(spark, odd_tables):
     ranked = queries.unusual_records(spark, odd_tables).where("table_name = 'violations' AND surprise_bits >= 0")
     each_once = "SELECT DISTINCT violation_id AS record_id FROM violations"
