@@ -1,5 +1,7 @@
 """The column profiles as queries over a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from civicprep.sources.folders import scratch_folder
 from civicprep.sources.tables import VIOLATION_TEXT_COLUMNS, read_table, read_tables
 
 FIELDED_TABLES = ("violations", "shootings")
+TYPED_TABLES = ("orders", "lineitem", "events")
 FORMATTED_COLUMNS = ("house_number", "postcode", "apartment", "inspection_date", "latitude", "longitude")
 RELATED_COLUMNS = (
     "boro_id",
@@ -86,9 +89,9 @@ def unmapped_code_values(spark: SparkSession, tables: str) -> DataFrame:
     return unmapped_values(*read_tables(spark, tables, *FIELDED_TABLES), stored_severities(spark, tables))
 
 
-def profile_typed_tables(spark: SparkSession, tables: str) -> DataFrame:
+def profile_typed_tables(spark: SparkSession, tables: str, names: Sequence[str] = TYPED_TABLES) -> DataFrame:
     """Missing values, distinct values and date ranges of ordinary typed tables."""
-    return column_stats.describe_typed(_by_name(spark, tables, "orders", "lineitem", "events"))
+    return column_stats.describe_typed(_by_name(spark, tables, *names))
 
 
 def drop_sparse_columns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
