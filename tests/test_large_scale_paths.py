@@ -4,9 +4,29 @@ import pytest
 
 from civicprep.catalog import QUERIES
 from civicprep.operators import encoding, joins, ordered_groups, proximity
-from civicprep.session import temporary_settings
 from civicprep.statements import statement
 from tests.comparing import assert_matches_sql
+from tests.running import started_ahead
+
+
+@pytest.fixture(scope="module")
+def check_as_if_large(request, spark, odd_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def check(name: str) -> None:
+        assert_matches_sql(QUERIES[name](session, odd_tables), statement(name), odd_tables)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(joins, "ROWS_PER_SALT", 2)
+        patch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+        patch.setattr(ordered_groups, "MAX_GROUP_ROWS", 3)
+        patch.setattr(proximity, "MAX_CELL_PLACES", 4)
+        patch.setattr(encoding, "MAX_INLINE_CODES", 5)
+        with started_ahead(request, check) as awaited:
+            yield awaited
 
 
 @pytest.mark.parametrize(
@@ -27,16 +47,5 @@ from tests.comparing import assert_matches_sql
         "stream_reopen_alerts",
     ],
 )
-def test_results_do_not_depend_on_the_plan(spark, odd_tables, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
-    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(ordered_groups, "MAX_GROUP_ROWS", 3)
-    monkeypatch.setattr(proximity, "MAX_CELL_PLACES", 4)
-    monkeypatch.setattr(encoding, "MAX_INLINE_CODES", 5)
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, as_if_large):
-        assert_matches_sql(QUERIES[name](spark, odd_tables), statement(name), odd_tables)
+def test_results_do_not_depend_on_the_plan(check_as_if_large, name):
+    check_as_if_large(name=name)
