@@ -2,8 +2,8 @@
 
 Passes of "large star" and "small star" (Kiveris et al., "Connected Components in MapReduce and
 Beyond", SoCC 2014) pull every node towards the smallest node of its component. They never add links,
-and their number grows only with the logarithm of a chain's length. Between passes each task also
-collapses the links that it happens to hold, which saves most passes.
+and in practice their number grows with the logarithm of a chain's length. Between passes each task
+also collapses the links that it happens to hold, which saves most passes.
 """
 
 from collections.abc import Iterator

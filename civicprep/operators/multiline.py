@@ -24,7 +24,7 @@ def rejoin_records(lines: DataFrame, always_starts: Column) -> DataFrame:
     is_whole = F.col("starts") & ~F.col("odd")
     odd = F.col("odd").cast("int")
 
-    outline = marked.withColumn("line", F.when(~is_whole, F.col("line")))
+    outline = materialize(marked.withColumn("line", F.when(~is_whole, F.col("line"))))
     outline = with_running_total(outline, "stretch", F.col("starts").cast("int"), "line_pos", by=["file_name"])
     doubtful = materialize(outline.where(~is_whole))
     doubtful = OrderedGroups.of(doubtful, ["file_name", "stretch"], ["line_pos"]).with_running_total("odds", odd).rows

@@ -131,8 +131,8 @@ def _closest_wording(statuses: DataFrame, status_codes: DataFrame) -> DataFrame:
         return df.withColumn(size, F.size(_letter_triples(text))).withColumn("triple", F.explode(_letter_triples(text)))
 
     known = status_codes.select("status", "severity").toDF("closest_status", "wording_severity")
-    shared = with_triples(statuses.select("status"), "status", "size")
-    shared = shared.join(with_triples(known, "closest_status", "known_size"), "triple")
+    known_triples = materialize(with_triples(known, "closest_status", "known_size"))
+    shared = lookup(with_triples(statuses.select("status"), "status", "size"), known_triples, ["triple"], "inner")
     shared = shared.groupBy("status", "size", "closest_status", "wording_severity", "known_size").count()
     similarity = F.col("count") / (F.col("size") + F.col("known_size") - F.col("count"))
     best = F.max(F.struct(similarity.alias("similarity"), "closest_status", "wording_severity"))

@@ -115,6 +115,15 @@ def test_a_cluster_must_name_a_shared_folder():
         folders.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
 
 
+def test_a_local_session_makes_its_own_folder_only_if_none_is_named():
+    context = Mock(master="local[2]", **{"getCheckpointDir.side_effect": [None, "own"]})
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "shared"})
+    assert folders._shared_folder(named) == "shared"
+    context.setCheckpointDir.assert_not_called()
+    assert folders._shared_folder(SimpleNamespace(sparkContext=context, conf={})) == "own"
+    context.setCheckpointDir.assert_called_once()
+
+
 def test_a_versioned_table_shows_only_its_last_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     assert_rows(table.read(), [])

@@ -74,3 +74,11 @@ def test_a_text_line_is_cleaned_once_however_often_it_comes(spark, tmp_path):
         (tmp_path / "inbox" / file_name).write_text(f"{housing_line(borough=borough)}\n" * 3)
         main(["stream-clean-housing", f"{tmp_path}/inbox", f"{tmp_path}/out", "--text"], spark)
     assert_rows(preparation.read_cleaned_housing(spark, f"{tmp_path}/out").select("Borough"), [("north",)])
+
+
+def test_a_stream_command_starts_from_a_snapshot(spark, odd_tables, tmp_path):
+    read_table(spark, odd_tables, "violation_updates").write.parquet(f"{tmp_path}/inbox")
+    snapshot = f"{odd_tables}/violations.parquet"
+    main(["stream-open-violations", f"{tmp_path}/inbox", f"{tmp_path}/out", "--violations", snapshot], spark)
+    counts = changes.read_open_counts(spark, f"{tmp_path}/out")
+    assert_matches_sql(counts, statement("stream_open_violations"), odd_tables)
