@@ -14,19 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.operators.joins import lookup
-from civicprep.sources.folders import materialize
+from civicprep.sources.folders import discard, materialize
 
 # A task collapses about this many links at a time, which bounds its memory.
 LINKS_PER_CHUNK = 2_000_000
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
-    """Add the smallest id connected to each row's unique ``node`` by ``edges``, two columns of non-null integers."""
+    """Add the smallest id connected to each row's ``node`` by ``edges``, two columns of non-null integers."""
     first, second = (F.col(end).cast("bigint") for end in edges.columns)
     links = edges.select(F.greatest(first, second).alias("child"), F.least(first, second).alias("parent"))
     links = _collapse(links.where(F.col("child") != F.col("parent")))
     while not _is_settled(links):
-        links = _collapse(_small_star(materialize(_large_star(links))))
+        halfway = materialize(_large_star(links))
+        discard(links)
+        links = _collapse(_small_star(halfway))
+        discard(halfway)
     roots = links.distinct().toDF(node, name)
     return nodes.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 

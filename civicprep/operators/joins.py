@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,8 @@ def lookup(
         return side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left").drop("_key_hash")
 
     # The partition id spreads even exact copies, and is the same when a lost task is run again.
-    salt = F.pmod(F.xxhash64("*", F.spark_partition_id()), "_salts")
+    hashable = (f"`{name}`" for name, data_type in rows.dtypes if not re.search(r"\b(map<|variant\b)", data_type))
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_salts")
     salted = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
     every_salt = F.explode_outer(F.sequence(F.lit(0), F.col("_salts") - 1))
     repeated = with_salt_count(table).withColumn("_salt", every_salt).drop("_salts")

@@ -108,9 +108,16 @@ class OrderedGroups:
 
 def with_sort_rank(df: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in ``order``, over the whole table or within a few large groups."""
+    return with_sorted_total(df, order, name, F.lit(1), keys)
+
+
+def with_sorted_total(
+    df: DataFrame, order: Sequence[str], name: str, amount: Column, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the running total of ``amount`` in ``order``, over the whole table or within groups of any size."""
     if not keys:
-        return with_sort_rank(df.withColumn("_whole", F.lit(True)), order, name, ["_whole"]).drop("_whole")
-    return OrderedGroups(_in_slices(df, keys, order), keys, order).with_number(name).rows
+        return with_sorted_total(df.withColumn("_whole", F.lit(True)), order, name, amount, ["_whole"]).drop("_whole")
+    return OrderedGroups(_in_slices(df, keys, order), keys, order).with_running_total(name, amount).rows
 
 
 def _in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

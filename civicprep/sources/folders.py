@@ -8,11 +8,12 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from civicprep.session import run_together
 _log = logging.getLogger(__name__)
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_scratch_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def locate(spark: SparkSession, path: str):
@@ -78,18 +80,40 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text to a new file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with the scheme of its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any missing folders above it."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """Read what :func:`write_note` wrote."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file whole."""
     file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read what :func:`write_note` wrote."""
+    return read_bytes(spark, path).decode()
 
 
 @contextmanager
@@ -123,7 +147,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="civicprep-"))
+    folder = tempfile.mkdtemp(prefix="civicprep-")
+    file_system, location = locate(spark, f"file://{folder}")
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 
@@ -138,6 +165,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made in this block at its end, so that long runs do not pile them up."""
@@ -148,9 +181,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove_scratch(spark, folder)
 
 
 def scratch_prefix(spark: SparkSession, name: str) -> str:
@@ -164,10 +195,26 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the
     true size of the rows, so that it broadcasts them only if they really are small.
     """
-    spark = df.sparkSession
-    path = scratch_prefix(spark, "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store_in(df, scratch_folder(df.sparkSession, "rows"))
+
+
+def _store_in(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _scratch_of[stored] = folder
+    return stored
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _store_in(build(), folder)
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the scratch storage of a DataFrame that :func:`materialize` returned. Any other is refused."""
+    _remove_scratch(stored.sparkSession, _scratch_of.pop(stored))
 
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
