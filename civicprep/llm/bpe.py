@@ -1,21 +1,18 @@
 """Byte-pair encoding by forced boundaries, and decoding.
 
 Two neighbouring bytes that stand side by side in no token of the vocabulary can never be merged, so the place
-between them is a certain cut. The fragments between such cuts are merged independently, each distinct one
-once per worker, and their ids are concatenated. The tokenizer file's own normalizer and pre-tokenizer say
-what a word is; the ids and the decoded text equal those of the ``tokenizers`` library.
+between them is a certain cut. The fragments between such cuts are merged independently, thousands side
+by side, and their ids are concatenated. The tokenizer file's own normalizer and pre-tokenizer say what a word
+is; the ids and the decoded text equal those of the ``tokenizers`` library.
 
 Each operator is one pass without a shuffle. A null text is empty and has no ids. Rows are treated one by one,
 so ids may be null or repeated; other columns are left out, and an empty table gives an empty result.
 """
 
-import heapq
 import json
 import re
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +20,17 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from civicprep.llm.batches import id_and_text, list_array, portions
-from civicprep.llm.vocabularies import Memo, build_tokenizer, read_word_tokenizer, spaced_words
-
-REMEMBERED_WORDS = 250_000
-REMEMBERED_FRAGMENTS = 150_000
-
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-
-def merge_symbols(ids: list[int], merges: Merges) -> list[int]:
-    """Merge neighbours, lowest rank and then leftmost first. ``merges`` gives a pair's rank and joint id."""
-    count = len(ids)
-    queue = [(merge, at) for at, merge in enumerate(map(merges.get, pairwise(ids))) if merge]
-    heapq.heapify(queue)
-    # The last slot is the missing neighbour of both ends.
-    ids = [*ids, None]
-    after, before = list(range(1, count + 2)), list(range(-1, count))
-    while queue:
-        merge, at = heapq.heappop(queue)
-        right = after[at]
-        if merges.get((ids[at], ids[right])) is not merge:
-            continue
-        joint = ids[at] = merge[1]
-        ids[right] = None
-        left, right = before[at], after[right]
-        after[at], before[right] = right, at
-        if merge := merges.get((ids[left], joint)):
-            heapq.heappush(queue, (merge, left))
-        if merge := merges.get((joint, ids[right])):
-            heapq.heappush(queue, (merge, at))
-    return [symbol for symbol in ids if symbol is not None]
+from civicprep.llm.merging import Merges
+from civicprep.llm.vocabularies import build_tokenizer, read_word_tokenizer
+from civicprep.llm.words import Memo, Words, packed_runs
+
+REMEMBERED_WORDS = 350_000
+
+# The characters that stand for bytes all lie below this code point.
+_BYTE_CHARACTERS = 0x144
 
 
 class BytePairCodec:
@@ -68,32 +44,30 @@ class BytePairCodec:
         unsupported += [token[name] for token in added for name in ("single_word", "lstrip", "normalized")]
         if any(unsupported):
             raise ValueError("Only plain byte-level BPE with literal added tokens is supported")
-        self._suffix = model["end_of_word_suffix"] or ""
         self._added = {token["content"]: token["id"] for token in added}
         self._added_token = re.compile(f"({'|'.join(map(re.escape, sorted(self._added, reverse=True))) or '(?!)'})")
         self._steps = build_tokenizer(json.dumps({**settings, "model": {**model, "vocab": {}, "merges": []}}))
 
         ids = model["vocab"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self._byte_ids = {token: number for token, number in ids.items() if len(token) <= 1 + len(self._suffix)}
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        endings = ("", model["end_of_word_suffix"] or "")
+        self._byte_ids = np.zeros((len(endings), _BYTE_CHARACTERS), np.int64)
+        for character in ByteLevel.alphabet():
+            self._byte_ids[:, ord(character)] = [ids[character + ending] for ending in endings]
         # Every pair of neighbours inside a token was the seam of one of the merges that built it.
-        self._joinable = {(left[-1], right[0]) for left, right in pairs}
+        self._joinable = np.zeros((_BYTE_CHARACTERS, _BYTE_CHARACTERS), bool)
+        self._joinable[[ord(left[-1]) for left, _ in pairs], [ord(right[0]) for _, right in pairs]] = True
         by_id = {number: token for token, number in (ids | self._added).items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string())
 
-    def fragments(self, word: str) -> list[str]:
-        """Cut a word between all bytes that no token holds side by side."""
-        if self._joinable.issuperset(pairwise(word)):
-            return [word]
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+    def forced_cuts(self, characters: np.ndarray) -> np.ndarray:
+        """Between each two neighbours, given as code points, whether no token holds them side by side."""
+        return ~self._joinable[characters[:-1], characters[1:]]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        recall = self._word_ids.__getitem__
-        packed = (b"".join(map(recall, spaced_words(text))) for text in texts.to_pylist())
-        return list_array([np.frombuffer(ids, np.int32) for ids in packed], np.int32)
+        return list_array(Words.of(texts).joined(self._word_ids, "i4"), np.int32)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. A tokenizer without a decoder joins its tokens by spaces."""
@@ -105,27 +79,32 @@ class BytePairCodec:
 
     @cached_property
     def _word_ids(self) -> Memo:
+        return Memo(self._encode_words, REMEMBERED_WORDS)
+
+    def _pre_tokens(self, words: list[str]) -> Iterator[tuple[str, int, int]]:
+        """Each pre-token, the number of its word, and -1; or for an added token a stand-in byte and its id."""
         normalize = self._steps.normalizer.normalize_str if self._steps.normalizer else str
         pre_tokenize = self._steps.pre_tokenizer.pre_tokenize_str
-        inner = Memo(lambda fragment: self._merged(fragment, ""), REMEMBERED_FRAGMENTS // 4)
-        final = Memo(lambda fragment: self._merged(fragment, self._suffix), REMEMBERED_FRAGMENTS)
-
-        def packed_ids(spaced_word: str) -> bytes:
-            packed = []
-            for part in self._added_token.split(spaced_word):
+        for number, word in enumerate(words):
+            for part in self._added_token.split(word):
                 if part in self._added:
-                    packed.append(array("i", [self._added[part]]))
-                    continue
-                for word, _ in pre_tokenize(normalize(part)):
-                    *others, last = self.fragments(word)
-                    packed += [*map(inner.__getitem__, others), final[last]]
-            return b"".join(packed)
-
-        return Memo(packed_ids, REMEMBERED_WORDS)
-
-    def _merged(self, fragment: str, suffix: str) -> bytes:
-        ids = list(map(self._byte_ids.__getitem__, [*fragment[:-1], fragment[-1] + suffix]))
-        return array("i", merge_symbols(ids, self._merges)).tobytes()
+                    yield "!", number, self._added[part]
+                else:
+                    for pre_token, _ in pre_tokenize(normalize(part)):
+                        yield pre_token, number, -1
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if not (found := list(self._pre_tokens(words))):
+            return [b""] * len(words)
+        pre_tokens, owners, added_ids = zip(*found)
+        characters = np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")
+        last, added_ids = np.cumsum(list(map(len, pre_tokens))) - 1, np.array(added_ids)
+        symbols = self._byte_ids[0, characters]
+        symbols[last] = np.where(added_ids < 0, self._byte_ids[1, characters[last]], added_ids)
+        ends = np.append(self.forced_cuts(characters), True)
+        ends[last] = True
+        tokens, places = self._merges.apply(symbols, ends)
+        return packed_runs(tokens.astype(np.int32), np.array(owners)[np.searchsorted(last, places)], len(words))
 
 
 def _shared_codec(df: DataFrame, tokenizer_path: str) -> Broadcast:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicprep.functions.text import named
+
 
 def row_digest(df: DataFrame) -> Column:
     """128 bits that are equal for equal rows of ``df`` and, in practice, for no others."""
-    columns = (F.col("`" + name.replace("`", "``") + "`") for name in df.columns)
-    digests = (F.nvl(F.sha2(column.cast("string"), 256), F.lit("null")) for column in columns)
+    digests = (F.nvl(F.sha2(named(name).cast("string"), 256), F.lit("null")) for name in df.columns)
     return F.unhex(F.substring(F.sha2(F.concat_ws(",", *digests), 256), 1, 32))

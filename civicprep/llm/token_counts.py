@@ -11,22 +11,21 @@ be null or repeated; other columns are left out, and an empty table gives an emp
 """
 
 import math
-import re
 from collections.abc import Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from civicprep.llm.batches import id_and_text, portions
-from civicprep.llm.vocabularies import Memo
+from civicprep.llm.words import Memo, Words
 from civicprep.sources.folders import read_bytes
 
 REMEMBERED_WORDS = 500_000
 
-_SPACE = "\u2581"
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -37,10 +36,13 @@ class UnigramCounter:
         self._scores = dict(scores)
         self._byte_fallback = byte_fallback
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        # Where nothing reaches from a word into the space after it, each word can be counted by itself.
-        word_end = re.compile(f"[^{_SPACE}]{_SPACE}")
-        separable = _SPACE in scores and not any(map(word_end.search, scores))
-        self._part = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+" if separable else "(?s).+")
+        # The search starts afresh between two bytes that no piece holds side by side, if a character begins there.
+        self._separable = np.tile(np.arange(256) >> 6 != 0b10, (256, 1))
+        for piece in scores:
+            utf8 = list(piece.encode())
+            self._separable[utf8[:-1], utf8[1:]] = False
+        if not byte_fallback:
+            self._separable[[byte >= 0x80 or chr(byte) not in scores for byte in range(256)]] = False
 
     @classmethod
     def of(cls, model: SentencePieceProcessor) -> "UnigramCounter":
@@ -51,13 +53,14 @@ class UnigramCounter:
         scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
         return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
 
-    def count(self, normalized: str) -> int:
-        """The number of tokens."""
-        return sum(map(self._counts.__getitem__, self._part.findall(normalized)))
+    def counts(self, normalized: list[str]) -> np.ndarray:
+        """The number of tokens of each text."""
+        parts = Words.of(pa.array(normalized, pa.large_string()), lambda utf8: self._separable[utf8[:-1], utf8[1:]])
+        return parts.summed(self._part_counts)
 
     @cached_property
-    def _counts(self) -> Memo:
-        return Memo(self._viterbi, REMEMBERED_WORDS)
+    def _part_counts(self) -> Memo:
+        return Memo(partial(map, self._viterbi), REMEMBERED_WORDS)
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -96,7 +99,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalizer, counter = shared.value
         for portion in portions(batches):
-            counts = [counter.count(normalizer.normalize(text)) for text in portion["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": portion["doc_id"], "n_tokens": pa.array(counts, pa.int64())})
+            counts = counter.counts(list(map(normalizer.normalize, portion["text"].to_pylist())))
+            yield pa.record_batch({"doc_id": portion["doc_id"], "n_tokens": counts})
 
     return id_and_text(docs).mapInArrow(counted, "doc_id bigint, n_tokens bigint")

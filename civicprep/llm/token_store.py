@@ -18,7 +18,7 @@ ordered by a hash of their text, and null ids come last. Other columns are left
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, groupby
@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.llm.batches import PORTION_BYTES, id_and_text, list_array, portions
-from civicprep.llm.vocabularies import Memo, build_tokenizer, read_word_tokenizer, spaced_words
+from civicprep.llm.vocabularies import build_tokenizer, read_word_tokenizer
+from civicprep.llm.words import Memo, Words, packed_runs
 from civicprep.operators.joins import lookup
 from civicprep.operators.numbering import with_running_total
 from civicprep.sources import folders
@@ -43,28 +44,31 @@ TRAINING_DOCUMENTS = 2000
 TRAINING_BYTES_EACH = 8 << 10
 COMPRESSION_LEVEL = 3
 REMEMBERED_WORDS = 400_000
+_WORDS_PER_CALL = 256
 
 INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, shard string, offset bigint, length bigint"
 
 
 class _Serializer:
-    """Turns a text into its ids and the end id, as little-endian unsigned integers of the least width that fits."""
+    """Turns texts into their ids and the end id, as little-endian unsigned integers of the least width that fits."""
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = build_tokenizer(definition)
         self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
-        self._end = self._packed([end_id])
+        self._end = end_id.to_bytes(self.id_bytes, "little")
 
-    def __call__(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, spaced_words(text))) + self._end
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        return [ids.tobytes() + self._end for ids in Words.of(texts).joined(self._word_ids, "u1")]
 
     @cached_property
-    def _words(self) -> Memo:
-        encode = self._tokenizer.encode
-        return Memo(lambda word: self._packed(encode(word, add_special_tokens=False).ids), REMEMBERED_WORDS)
+    def _word_ids(self) -> Memo:
+        return Memo(self._encode_words, REMEMBERED_WORDS)
 
-    def _packed(self, ids: Sequence[int]) -> bytes:
-        return np.array(ids, f"<u{self.id_bytes}").tobytes()
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            yield from packed_runs(np.array(encoding.ids, f"<u{self.id_bytes}"), np.array(encoding.word_ids), len(some))
 
 
 def _file_system(qualified_path: str) -> tuple[FileSystem, str]:
@@ -77,7 +81,7 @@ def _file_system(qualified_path: str) -> tuple[FileSystem, str]:
 def _train_dictionary(texts: DataFrame, serializer: Broadcast) -> bytes:
     def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
-            arrays = [serializer.value(text)[:TRAINING_BYTES_EACH] for text in portion["text"].to_pylist()]
+            arrays = [ids[:TRAINING_BYTES_EACH] for ids in serializer.value(portion["text"])]
             yield pa.record_batch({"ids": pa.array(arrays, pa.binary())})
 
     drawn = texts.sample(min(1.0, TRAINING_DOCUMENTS / max(texts.count(), 1)), seed=0)
@@ -106,7 +110,7 @@ def _write_shards(texts: DataFrame, serializer: Broadcast, dictionary: bytes, fo
         with file_system.open_output_stream(location, compression=None, buffer_size=PORTION_BYTES) as shard:
             for portion in chain([first], rest):
                 entries = []
-                for ids in map(serialize, portion["text"].to_pylist()):
+                for ids in serialize(portion["text"]):
                     entry = {"start": start, "n_tokens": len(ids) // serialize.id_bytes, "shard": name}
                     entry |= {"offset": shard.tell(), "length": shard.write(compressor.compress(ids))}
                     entries.append(entry | {"part": task.partitionId()})

@@ -1,41 +1,15 @@
-"""Reading tokenizer files, and remembering what has been worked out for the words of a corpus."""
+"""Finding and reading tokenizer files. They are read once, through Spark, and need not exist on the executors."""
 
 import os
-import re
-from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from civicprep.llm.words import Words
 from civicprep.sources.folders import read_bytes
 
-# Unicode's White_Space characters, which is what \s means in the patterns of a tokenizer file.
-_WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_WHITE_SPACE}]*[^{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+")
-_PROBE = "It's one of the  Two\twords,\n\n 34 \u00a0 of\ncaf\u00e9 ! \r\n"
-
-
-class Memo(dict):
-    """The results of ``compute`` for up to ``capacity`` short strings.
-
-    When it is full the newest quarter is forgotten: the frequent words of a corpus turn up early.
-    """
-
-    MAX_KEY_LENGTH = 48
-
-    def __init__(self, compute: Callable, capacity: int):
-        super().__init__()
-        self._compute = compute
-        self._capacity = capacity
-
-    def __missing__(self, key: str):
-        value = self._compute(key)
-        if len(key) <= self.MAX_KEY_LENGTH:
-            if len(self) >= self._capacity:
-                for _ in range(self._capacity // 4 + 1):
-                    self.popitem()
-            self[key] = value
-        return value
+_PROBE = "It's one of the  Two\twords,\n\n 34 \u00a0 of\ncaf\u00e9.com, e.g. so. ! \r\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,11 +17,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
-def spaced_words(text: str) -> list[str]:
-    """Cut a text after each word, so that every part is a word with the white space before it."""
-    return _SPACED_WORD.findall(text)
-
-
 def build_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a JSON definition, without any truncation or padding that it asks for."""
     tokenizer = Tokenizer.from_str(definition)
@@ -56,12 +25,16 @@ def build_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _words(text: str) -> list[str]:
+    return Words.of(pa.array([text])).words.to_pylist()
+
+
 def read_word_tokenizer(spark: SparkSession, path: str) -> str:
-    """The JSON definition of a tokenizer whose tokens stay within :func:`spaced_words`; others are refused."""
+    """The JSON definition of a tokenizer. One whose tokens are found to reach across word ends is refused."""
     definition = read_bytes(spark, path).decode()
     tokenizer = build_tokenizer(definition)
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *spaced_words(_PROBE)))
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_words(_PROBE)))
     added = tokenizer.get_added_tokens_decoder().values()
-    if whole != sum(parts, []) or any(token.rstrip or len(spaced_words(token.content)) > 1 for token in added):
+    if whole != sum(parts, []) or any(token.rstrip or len(_words(token.content)) > 1 for token in added):
         raise ValueError(f"The tokenizer at {path} does not encode words independently of each other")
     return definition
