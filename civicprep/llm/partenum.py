@@ -54,8 +54,9 @@ class Similarity:
     percent: int = 75
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not 50 <= self.percent <= 100:
-            raise ValueError("Shingles need a word or more, and the threshold must be from 50 to 100 percent")
+        # Below 60 percent, sets may differ in nearly as many elements as they have, and signatures prune nothing.
+        if self.width < 1 or not 60 <= self.percent <= 100:
+            raise ValueError("Shingles need a word or more, and the threshold must be from 60 to 100 percent")
 
     def holds(self, shared, size, other_size):
         """Whether sets of these sizes with this many ``shared`` elements are similar; for arrays or columns."""

@@ -1,8 +1,9 @@
 """Toxicity as an ordered severity, by cumulative-link ordinal regression on sparse text features.
 
-A document's score is the sum of the weights of the words and word beginnings that it holds. All grades share
-those weights and differ only in a threshold: P(grade > k) = sigmoid(score - threshold k). The model is fitted
-on at most ``max_labelled`` documents and ``max_features`` features; scoring is one pass over all, unshuffled.
+A document's score is a weighted sum over its words and word beginnings, each counted by its density, so that a
+chance occurrence in a long text means little. All grades share the weights and differ only in a threshold:
+P(grade > k) = sigmoid(score - threshold k). The model is fitted on at most ``max_labelled`` documents and
+``max_features`` features; scoring is one pass over all documents, without a shuffle.
 
 Labels with a null id or grade, or without a document, are ignored; of several grades for one id the highest
 counts. A null text is empty. If the labels hold one grade, every document gets it; if they hold none, grade 0.
@@ -10,7 +11,8 @@ Rows are scored one by one, so ids may be null or repeated; other columns are le
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Container, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,18 +28,26 @@ from civicprep.sources.folders import materialize, scratch_scope
 MAX_LABELLED = 20_000
 MAX_FEATURES = 2000
 # A feature is a candidate if knowing it makes the sample's grades more likely by this many nats.
-MIN_EVIDENCE = 8.0
-L1_PENALTY, L2_PENALTY = 0.3, 0.01
+MIN_EVIDENCE = 6.0
+L1_PENALTY, L2_PENALTY = 0.05, 0.02
 FITTING_STEPS = 600
+# A feature has its full value of 1 once it occurs in this share of a document's words.
+FULL_DENSITY = 0.02
 
 _WORD = re.compile(r"\w+")
 _BEGINNINGS = (4, 5, 6, 7)
 
 
-def features(text: str) -> set[str]:
-    """The distinct lower-case words, and their beginnings, which unite the forms of one stem."""
-    words = set(_WORD.findall(text.lower()))
-    return words.union(*([word[:length] + "-" for word in words if len(word) >= length] for length in _BEGINNINGS))
+def features(text: str, stems: Container[str] | None = None) -> dict[str, float]:
+    """The values of the lower-case words and of their beginnings, which unite the forms of a word.
+
+    With ``stems``, words whose shortest beginning is not among them are skipped, as a model has no use for them.
+    """
+    words = _WORD.findall(text.lower())
+    wanted = words if stems is None else [word for word in words if word[: _BEGINNINGS[0]] in stems]
+    counts = Counter(wanted + [word[:length] + "-" for length in _BEGINNINGS for word in wanted if len(word) >= length])
+    full_count = FULL_DENSITY * len(words)
+    return {name: min(count / full_count, 1.0) for name, count in counts.items()}
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -54,13 +64,16 @@ class SeverityModel:
 
     def chances_above(self, texts: list[str]) -> np.ndarray:
         """For each text and each grade but the last, the probability of a higher grade."""
-        known = (sorted(features(text).intersection(self.weights)) for text in texts)
-        scores = np.array([sum(map(self.weights.__getitem__, present)) for present in known], float)
+        stems = {name[: _BEGINNINGS[0]] for name in self.weights}
+        valued = (features(text, stems).items() for text in texts)
+        scores = np.array([sum(self.weights.get(name, 0) * value for name, value in found) for found in valued], float)
         return _sigmoid(scores[:, None] - np.array(self.thresholds))
 
 
-def fit_ordinal(rows: np.ndarray, columns: np.ndarray, width: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for a matrix with ones at (``rows``, ``columns``) and gapless ``levels`` from 0.
+def fit_ordinal(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int, levels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds for a matrix with ``values`` at (``rows``, ``columns``) and gapless ``levels`` from 0.
 
     The penalized likelihood is climbed by proximal AdaGrad. Thresholds stay in order because they are fitted
     as the lowest one and the logarithms of the gaps.
@@ -76,13 +89,13 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, width: int, levels: np.nd
 
     for _ in range(FITTING_STEPS):
         bounds = np.concatenate([[-np.inf], thresholds(), [np.inf]])
-        scores = np.bincount(rows, weights[columns], len(levels))
+        scores = np.bincount(rows, weights[columns] * values, len(levels))
         upper, lower = _sigmoid(bounds[levels + 1] - scores), _sigmoid(bounds[levels] - scores)
         chance = np.maximum(upper - lower, 1e-12)
         by_bound = np.bincount(levels, lower * (1 - lower) / chance, len(bounds))
         by_bound -= np.bincount(levels + 1, upper * (1 - upper) / chance, len(bounds))
         by_gap = np.cumsum(by_bound[-2:0:-1])[::-1] * np.concatenate([[1.0], np.exp(log_gaps)])
-        by_weight = np.bincount(columns, (1 - upper - lower)[rows], width) + L2_PENALTY * weights
+        by_weight = np.bincount(columns, (1 - upper - lower)[rows] * values, width) + L2_PENALTY * weights
         gradient = np.concatenate([by_weight, by_gap])
         squared_gradients += gradient**2
         rates = 1 / np.sqrt(squared_gradients)
@@ -96,7 +109,7 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, grade: str, max_label
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
-            found = pa.array((features(text) for text in portion["text"].to_pylist()), pa.list_(pa.string()))
+            found = pa.array(map(features, portion["text"].to_pylist()), pa.map_(pa.string(), pa.float32()))
             yield portion.drop_columns("text").append_column("features", found)
 
     texts = id_and_text(docs)
@@ -106,7 +119,7 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, grade: str, max_label
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     per_id = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     per_text = per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
-    return materialize(per_text.mapInArrow(featured, "doc_id bigint, grade int, features array<string>"))
+    return materialize(per_text.mapInArrow(featured, "doc_id bigint, grade int, features map<string, float>"))
 
 
 def _telling_features(occurrences: DataFrame, shares: Mapping[int, float], max_features: int) -> list[str]:
@@ -128,13 +141,13 @@ def train(
         grades, levels, counts = np.unique(given, return_inverse=True, return_counts=True)
         if len(grades) < 2:
             return SeverityModel({}, tuple(grades.tolist()) or (0,), ())
-        occurrences = sample.select("doc_id", "grade", F.explode("features").alias("feature"))
+        occurrences = sample.select("doc_id", "grade", F.explode("features").alias("feature", "value"))
         names = _telling_features(occurrences, dict(zip(grades.tolist(), (counts / len(ids)).tolist())), max_features)
         numbered = small_table(spark, list(enumerate(names)), "number int, feature string")
-        ones = occurrences.join(F.broadcast(numbered), "feature").groupBy("doc_id")
-        ones = ones.agg(F.sort_array(F.collect_list("number")).alias("numbers")).toArrow().sort_by("doc_id")
-    rows = np.searchsorted(ids, ones["doc_id"].to_numpy())[pc.list_parent_indices(ones["numbers"]).to_numpy()]
-    weights, thresholds = fit_ordinal(rows, pc.list_flatten(ones["numbers"]).to_numpy(), len(names), levels)
+        entries = occurrences.join(F.broadcast(numbered), "feature").select("doc_id", "number", "value").toArrow()
+    in_order = entries.sort_by([("doc_id", "ascending"), ("number", "ascending")])
+    owners, columns, values = (column.to_numpy() for column in in_order)
+    weights, thresholds = fit_ordinal(np.searchsorted(ids, owners), columns, values, len(names), levels)
     in_use = {name: weight for name, weight in zip(names, weights.tolist()) if weight}
     return SeverityModel(in_use, tuple(grades.tolist()), tuple(thresholds.tolist()))
 
