@@ -1,5 +1,8 @@
 """What to expect of violations, buildings and postcodes."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +24,14 @@ BUILDING_TYPES = 5
 MIN_VIOLATIONS_FOR_TYPE = 5
 
 FORECAST_YEAR = 2024
-HISTORY_YEARS = 8
 
 # In a postcode's share of the city, each year counts this much of the year after it. A whole year
 # already averages out most noise, so it is more important to follow shares that drift.
 _YEARLY_FADE = 0.5
+# The same for the city's trend and season, which need more years to show.
+_CITY_FADE = 0.75
+# Added to the variance of the years' ages, this flattens a trend that rests on too few of them.
+_TREND_CAUTION = 0.1
 
 
 def predict_slow_closures(
@@ -70,18 +76,19 @@ def forecast_postcodes(violations: DataFrame, areas: DataFrame, year: int = FORE
     """Forecast each postcode's monthly violations in ``year`` from the years before it, beside the actual counts.
 
     One postcode's months are too noisy to show a trend or a season. So both are learnt for the whole
-    city, and each postcode gets its recent share of the city's forecast.
+    city, and each postcode gets its recent share of the city's forecast. Every earlier year counts,
+    with a weight that fades with its age, so a stray date centuries back does no harm.
     """
     inspected = to_date("inspection_date")
     rows = each_violation(violations, postcode=label("postcode"), month_start=F.trunc(inspected, "month"))
     age = year - F.year("month_start")
-    counts = materialize(rows.where(age.between(0, HISTORY_YEARS)).groupBy("postcode", "month_start").count())
+    counts = materialize(rows.where(age >= 0).groupBy("postcode", "month_start").count())
     history = counts.where(age > 0)
 
-    city = np.zeros((HISTORY_YEARS, 12))
+    city = defaultdict(lambda: np.zeros(12))
     for years_back, month, count in history.groupBy(age, F.month("month_start")).sum("count").collect():
-        city[years_back - 1, month - 1] = count
-    faded_total = city.sum(axis=1) @ _YEARLY_FADE ** np.arange(1, HISTORY_YEARS + 1)
+        city[years_back][month - 1] = count
+    faded_total = sum(months.sum() * _YEARLY_FADE**years_back for years_back, months in city.items())
     per_faded_violation = _next_year(city) / faded_total if faded_total else np.zeros(12)
 
     faded = history.groupBy("postcode").agg(F.sum(F.col("count") * F.pow(F.lit(_YEARLY_FADE), age)).alias("faded"))
@@ -92,12 +99,14 @@ def forecast_postcodes(violations: DataFrame, areas: DataFrame, year: int = FORE
     return joined.select("postcode", "month_start", F.col("count").alias("actual"), forecast.alias("forecast"))
 
 
-def _next_year(city: np.ndarray) -> np.ndarray:
-    """Twelve counts to follow a table of years (latest first) by months: a straight trend times the season."""
-    totals = np.trim_zeros(city.sum(axis=1), "b")
-    level = totals[0]
-    if len(totals) >= 3:
-        level = np.polyfit(np.arange(1, len(totals) + 1), totals, deg=1)[1]
+def _next_year(city: Mapping[int, np.ndarray]) -> np.ndarray:
+    """Twelve counts to follow the monthly counts of earlier years, by age: a straight trend times the season."""
+    ages = np.array(sorted(city))
+    months, weights = np.array([city[age] for age in ages]), _CITY_FADE ** (ages - ages[0])
+    totals = months.sum(axis=1)
+    (variance, covariance), _ = np.cov(ages, totals, aweights=weights, bias=True)
+    slope = covariance / (variance + _TREND_CAUTION)
+    level = np.average(totals - slope * ages, weights=weights)
     # A few notional violations in every month keep the season of a thin history from being mere noise.
-    season = city.sum(axis=0) + 10
+    season = weights @ months + 10
     return max(level, 0) * season / season.sum()
