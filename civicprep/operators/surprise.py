@@ -2,20 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicprep.functions.text import constant
 from civicprep.operators.joins import lookup
-from civicprep.operators.projection import select_once
 from civicprep.sources.folders import materialize
 
 
-def _hashed_case(column: str, cause: Column) -> Column:
-    """64-bit hashes of a value's context and of the value in it, which are far cheaper to count than texts."""
-    context = F.xxhash64(F.lit(column), cause)
-    return F.struct(context.alias("context"), F.xxhash64(context, column).alias("case"))
-
-
 def with_surprise(df: DataFrame, explained_by: Mapping[str, str | None]) -> DataFrame:
     """Add ``surprise_bits`` to each row, and name the ``odd_column`` that contributes most.
 
@@ -23,29 +17,31 @@ def with_surprise(df: DataFrame, explained_by: Mapping[str, str | None]) -> Data
     or None. A value's information is -log2 of its frequency among the rows that share the deciding
     value. Only what exceeds the mean information in those rows counts, so a column with many equally
     rare values alarms nobody, while a usual postcode in the wrong borough does. Null is a value like
-    any other. ``odd_value`` and ``given_value`` are the two values that fit worst.
+    any other. ``odd_value`` and ``given_value`` are the two values that fit worst. In a row without
+    any surprise they and ``odd_column`` are null. The number of joins does not depend on the columns.
     """
-    columns = list(explained_by)
-    causes = [F.col(cause) if cause else F.lit(None).cast("string") for cause in explained_by.values()]
-    rows = select_once(df, "*", _cases=F.array(*map(_hashed_case, columns, causes)))
+    values = F.array(*explained_by)
+    causes = F.array(*(F.col(cause) if cause else F.lit(None).cast("string") for cause in explained_by.values()))
+    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
 
-    counts = rows.select(F.inline("_cases")).groupBy("context", "case").count()
+    # Hashes of a value's context and of the value in it are far cheaper to count than texts.
+    cells = rows.select("_row", causes.alias("causes"), F.posexplode(values).alias("place", "value"))
+    context = F.xxhash64("place", F.get("causes", "place"))
+    cases = cells.select("_row", "place", context.alias("context"), F.xxhash64(context, "value").alias("case"))
+
+    counts = materialize(cases.groupBy("context", "case").count())
     typical = counts.groupBy("context").agg((F.sum(F.col("count") * F.log2("count")) / F.sum("count")).alias("typical"))
-    excess = F.greatest(F.col("typical") - F.log2("count"), F.lit(0.0))
     # Whole millibits keep the scores, and any ranking by them, free of floating-point noise.
-    scores = materialize(lookup(counts, typical, ["context"]).select("case", F.rint(excess * 1000).alias("millibits")))
-
-    # One join per column with the same small table, so that the rows need not be multiplied and regrouped.
-    names = [f"_millibits_{position}" for position in range(len(columns))]
-    scored = rows
-    for position, name in enumerate(names):
-        case = {"_case": F.get("_cases", position)["case"]}
-        scored = lookup(scored.withColumns(case), scores.toDF("_case", name), [*case], sized_by=rows.withColumns(case))
-    worst = (F.array_position(F.array(*names), F.array_max(F.array(*names))) - 1).cast("int")
-    return scored.select(
+    millibits = F.rint((F.col("typical") - F.log2("count")) * 1000).alias("millibits")
+    scores = lookup(counts, typical, ["context"]).select("case", millibits).where(F.col("millibits") > 0)
+
+    surprising = lookup(cases.drop("context"), scores, ["case"], "inner").groupBy("_row")
+    worst = F.max_by("place", F.col("millibits") * len(explained_by) - F.col("place"))
+    totals = surprising.agg(F.sum("millibits").alias("_millibits"), worst.alias("_worst"))
+    return rows.join(totals, "_row", "left").select(
         *df.columns,
-        (sum(map(F.col, names)) / 1000).alias("surprise_bits"),
-        F.get(F.lit(columns), worst).alias("odd_column"),
-        F.get(F.array(*columns), worst).alias("odd_value"),
-        F.get(F.array(*causes), worst).alias("given_value"),
+        (F.coalesce("_millibits", F.lit(0.0)) / 1000).alias("surprise_bits"),
+        F.get(constant(list(explained_by), "array<string>"), "_worst").alias("odd_column"),
+        F.get(values, "_worst").alias("odd_value"),
+        F.get(causes, "_worst").alias("given_value"),
     )

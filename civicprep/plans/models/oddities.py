@@ -1,139 +1,152 @@
-"""Pointing out rows and statuses that need a person's attention."""
+"""Pointing out the rows that need a person's attention.
 
-from collections.abc import Mapping
+Every text column is scored. Most values of ids, dates, coordinates and free text are rare, so those
+columns are scored by a coarser trait, of which an odd value has a rare one.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.dates import to_date
-from civicprep.functions.geo import cell_of, to_place
-from civicprep.functions.text import label
-from civicprep.operators.joins import lookup
-from civicprep.operators.ordered_groups import OrderedGroups, with_sort_rank
+from civicprep.functions.text import label, shape, to_number, without
+from civicprep.operators.ordered_groups import with_sort_rank
 from civicprep.operators.projection import apply_to_each, select_once
 from civicprep.operators.surprise import with_surprise
-from civicprep.plans.records import UPDATE_ORDER, all_versions, open_code
 from civicprep.session import run_together
 from civicprep.sources.folders import materialize
+from civicprep.sources.tables import SHOOTING_TEXT_COLUMNS, VIOLATION_TEXT_COLUMNS
 
-# For each value that is scored, the column that should largely decide it.
-VIOLATION_EXPECTATIONS = {
-    "borough": "boro_id",
-    "postcode": "street_code",
-    "street_name": "street_code",
-    "map_square": "borough",
-    "violation_class": "order_number",
-    "rent_impairing": "order_number",
-    "current_status": "current_status_id",
-    "violation_status": "current_status",
-    "year": None,
-}
-VICTIM_EXPECTATIONS = {
-    "boro": "precinct",
-    "map_square": "precinct",
-    "jurisdiction_code": None,
-    "place_class": "place_side",
-    "statistical_murder_flag": None,
-    "perp_age_group": "perp_sex",
-    "vic_age_group": None,
-    "vic_sex": None,
-    "year": None,
-}
-
-# From this share of common letter triples on, a status is taken for a respelling of a known one.
-RESPELLING_SIMILARITY = 0.6
-
-_SQUARES_PER_DEGREE = 8
+_STRIPS_PER_DEGREE = 8
+_FEET_PER_STRIP = 40_000
 
 
-def rank_unusual(violations: DataFrame, shootings: DataFrame) -> DataFrame:
-    """Rank each table's records from the most to the least surprising, naming the value that fits worst.
+def _magnitude(amount: Column) -> Column:
+    """The amount rounded towards zero to a power of four, with its sign."""
+    return F.coalesce(F.signum(amount) * F.pow(F.lit(4), F.floor(F.log2(F.abs(amount)) / 2)), amount).cast("bigint")
 
-    Rows of one id that agree in every value scored are one record, with their ``row_count``.
-    """
 
-    def scored(table: str, df: DataFrame, key: str, day: str, expectations: Mapping[str, str | None]) -> DataFrame:
-        stated = [name for name in df.columns if name in expectations or name in expectations.values()]
-        derived = {
-            "year": F.year(to_date(day)).cast("string"),
-            "map_square": F.when(to_place().isNotNull(), cell_of(to_place(), _SQUARES_PER_DEGREE)).cast("string"),
-        }
-        rows = apply_to_each(select_once(df, *stated, record_id=F.col(key), **derived), stated, label)
-        records = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("row_count")))
-        return with_surprise(records, expectations).drop(*stated, *derived).withColumn("table_name", F.lit(table))
+def _pattern(value: Column) -> Column:
+    return F.regexp_replace(shape(value), "A+", "A")
 
-    housing, victims = run_together(
-        violations.sparkSession,
-        lambda: scored("violations", violations, "violation_id", "inspection_date", VIOLATION_EXPECTATIONS),
-        lambda: scored("shootings", shootings, "incident_key", "occur_date", VICTIM_EXPECTATIONS),
-    )
-    records = materialize(housing.union(victims)).withColumn("ordinariness", -F.col("surprise_bits"))
-    details = ["row_count", "odd_column", "odd_value", "given_value"]
-    ranked = with_sort_rank(records, ["ordinariness", "record_id", *details], "unusual_rank", keys=["table_name"])
-    return ranked.select("table_name", "unusual_rank", "record_id", "surprise_bits", *details)
 
+def _year(value: Column) -> Column:
+    return F.coalesce(F.year(to_date(value)).cast("string"), _pattern(value))
 
-def suggest_severities(violations: DataFrame, updates: DataFrame, status_codes: DataFrame) -> DataFrame:
-    """Propose a severity for each status that the code table lacks, with the evidence for it.
 
-    A near spelling of a known status gets that status's severity (``basis`` is ``wording``). Any other
-    gets the mean severity that known statuses have in the same situations: after the same status,
-    before the same status, and with the same open flag (``history``). A faint likeness in wording
-    pulls that mean a little its way. Without any evidence the proposal is null (``none``).
-    """
-    situations = lookup(materialize(_situations(violations, updates)), status_codes, ["status"])
-    known, unknown = situations.where(F.isnotnull("severity")), situations.where(F.isnull("severity"))
-
-    count = F.col("count")
-    mean_severity = F.sum(count * F.col("severity")) / F.sum(count)
-    expected = known.groupBy("cue", "cue_value").agg(mean_severity.alias("expected"))
-    informed = F.when(F.isnotnull("expected"), count)
-    statuses = lookup(unknown, expected, ["cue", "cue_value"]).groupBy("status")
-    statuses = statuses.agg(
-        F.sum(F.when(F.col("cue") == "open_code", count)).alias("occurrences"),
-        (F.sum(count * F.col("expected")) / F.sum(informed)).alias("history_severity"),
-    )
-    evidence = lookup(statuses, _closest_wording(statuses, status_codes), ["status"]).fillna({"similarity": 0.0})
-
-    similarity, by_wording, by_history = map(F.col, ("similarity", "wording_severity", "history_severity"))
-    is_respelling = similarity >= RESPELLING_SIMILARITY
-    blend = F.coalesce(similarity * by_wording + (1 - similarity) * by_history, by_history)
-    return evidence.withColumns(
-        {
-            "suggested_severity": F.when(is_respelling, by_wording).otherwise(F.rint(blend).cast("int")),
-            "basis": F.when(is_respelling, "wording").when(by_history.isNotNull(), "history").otherwise("none"),
-        }
-    )
+def _days_after_event(value: Column) -> Column:
+    days = _magnitude(F.datediff(to_date(value), "_event_day")).cast("string")
+    return F.coalesce(F.concat(days, F.lit(" days or more from the event")), _pattern(value))
 
 
-def _situations(violations: DataFrame, updates: DataFrame) -> DataFrame:
-    """Count each status by the status before it, by the one after it, and by its open flag."""
-    versions = all_versions(violations, updates).select(
-        "violation_id", *UPDATE_ORDER, label("current_status").alias("status"), open_code().alias("open_code")
-    )
-    versions = versions.where(F.isnotnull("status")).distinct()
-    in_order = OrderedGroups.of(versions, ["violation_id"], UPDATE_ORDER, sized_by=updates)
-    steps = in_order.with_previous("before", "status").with_next("after", "status").rows
-    cues = steps.select("status", "before.status", "after.status", F.col("open_code").cast("string"))
-    cues = cues.toDF("status", "before", "after", "open_code").unpivot("status", None, "cue", "cue_value")
-    return cues.dropna().groupBy("status", "cue", "cue_value").count()
+def _degrees(value: Column) -> Column:
+    strip = F.rint(to_number(value) * _STRIPS_PER_DEGREE) / _STRIPS_PER_DEGREE
+    return F.coalesce(strip.cast("string"), _pattern(value))
+
+
+def _feet(value: Column) -> Column:
+    strip = F.rint(to_number(without(value, ",")) / _FEET_PER_STRIP) * _FEET_PER_STRIP
+    return F.coalesce(strip.cast("string"), _pattern(value))
+
 
+def _hour(value: Column) -> Column:
+    return F.concat(F.substring(value, 1, 2), _pattern(F.substr(value, F.lit(3))))
 
-def _letter_triples(text: str) -> Column:
-    spaced = F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
-    return F.array_distinct(F.regexp_extract_all(spaced, F.lit("(?=(...))")))
 
+def _point_to_tenths(value: Column) -> Column:
+    return F.regexp_replace(value, r"(\.[0-9])[0-9]+", "$1")
 
-def _closest_wording(statuses: DataFrame, status_codes: DataFrame) -> DataFrame:
-    """Each status's most similar known one, by the Jaccard index of their letter triples."""
 
-    def with_triples(df: DataFrame, text: str, size: str) -> DataFrame:
-        return df.withColumn(size, F.size(_letter_triples(text))).withColumn("triple", F.explode(_letter_triples(text)))
+def _prose(value: Column) -> Column:
+    length, spaces = F.length(value), F.length(value) - F.length(without(value, " "))
+    kind = F.when(spaces * 20 >= length, " characters or more of words").otherwise(" characters or more, few spaces")
+    return F.concat(_magnitude(length).cast("string"), kind)
 
-    known = status_codes.select("status", "severity").toDF("closest_status", "wording_severity")
-    known_triples = materialize(with_triples(known, "closest_status", "known_size"))
-    shared = lookup(with_triples(statuses.select("status"), "status", "size"), known_triples, ["triple"], "inner")
-    shared = shared.groupBy("status", "size", "closest_status", "wording_severity", "known_size").count()
-    similarity = F.col("count") / (F.col("size") + F.col("known_size") - F.col("count"))
-    best = F.max(F.struct(similarity.alias("similarity"), "closest_status", "wording_severity"))
-    return shared.groupBy("status").agg(best.alias("best")).select("status", "best.*")
+
+@dataclass(frozen=True)
+class Expectations:
+    """How the text ``columns`` of a table are scored.
+
+    ``traits`` lists the columns that each coarsening applies to; the others count by their label.
+    ``decided_by`` names, where there is one, the column that should largely decide a column.
+    """
+
+    key: str
+    event_day: str
+    columns: tuple[str, ...]
+    traits: Mapping[Callable[[Column], Column], list[str]]
+    decided_by: Mapping[str, str]
+
+
+VIOLATION_EXPECTATIONS = Expectations(
+    key="violation_id",
+    event_day="inspection_date",
+    columns=VIOLATION_TEXT_COLUMNS,
+    traits={
+        _pattern: """
+            house_number low_house_number high_house_number apartment block lot notice_id census_tract
+            structure_number tax_lot
+        """.split(),
+        _year: ["inspection_date"],
+        _days_after_event: [name for name in VIOLATION_TEXT_COLUMNS if "_date" in name and name != "inspection_date"],
+        _degrees: ["latitude", "longitude"],
+        _prose: ["description"],
+    },
+    decided_by={
+        "borough": "boro_id",
+        "current_status": "current_status_id",
+        "violation_status": "current_status",
+        "certified_date": "violation_status",
+        "new_correct_by_date": "new_certify_by_date",
+        **dict.fromkeys(("low_house_number", "high_house_number"), "house_number"),
+        **dict.fromkeys(("street_name", "postcode"), "street_code"),
+        **dict.fromkeys(("violation_class", "rent_impairing"), "order_number"),
+        **dict.fromkeys(("original_certify_by_date", "original_correct_by_date"), "violation_class"),
+        **dict.fromkeys(("latitude", "longitude", "community_board", "council_district", "neighborhood"), "borough"),
+    },
+)
+VICTIM_EXPECTATIONS = Expectations(
+    key="incident_key",
+    event_day="occur_date",
+    columns=SHOOTING_TEXT_COLUMNS,
+    traits={
+        _year: ["occur_date"],
+        _hour: ["occur_time"],
+        _degrees: ["latitude", "longitude"],
+        _feet: ["x_coord_cd", "y_coord_cd"],
+        _point_to_tenths: ["lon_lat"],
+    },
+    decided_by={
+        "place_class": "place_side",
+        "perp_age_group": "perp_sex",
+        **dict.fromkeys(("boro", "latitude", "longitude", "x_coord_cd", "y_coord_cd", "lon_lat"), "precinct"),
+    },
+)
+
+
+def _scored(df: DataFrame, expected: Expectations) -> DataFrame:
+    rows = select_once(df, *expected.columns, record_id=F.col(expected.key), _event_day=to_date(expected.event_day))
+    rows = apply_to_each(rows, expected.columns, label)
+    for trait, columns in expected.traits.items():
+        rows = apply_to_each(rows, columns, trait)
+    records = rows.groupBy("record_id", *expected.columns).agg(F.count("*").alias("row_count"))
+    explained_by = {name: expected.decided_by.get(name) for name in expected.columns}
+    return with_surprise(records, explained_by).drop(*expected.columns)
+
+
+def rank_unusual(violations: DataFrame, shootings: DataFrame) -> DataFrame:
+    """Rank each table's records from the most to the least surprising, naming the value or trait that fits worst.
+
+    Rows of one id that agree in all that is scored are one record, with their ``row_count``.
+    """
+    housing, victims = run_together(
+        violations.sparkSession,
+        lambda: _scored(violations, VIOLATION_EXPECTATIONS).withColumn("table_name", F.lit("violations")),
+        lambda: _scored(shootings, VICTIM_EXPECTATIONS).withColumn("table_name", F.lit("shootings")),
+    )
+    records = materialize(housing.union(victims)).withColumn("ordinariness", -F.col("surprise_bits"))
+    details = ["row_count", "odd_column", "odd_value", "given_value"]
+    ranked = with_sort_rank(records, ["ordinariness", "record_id", *details], "unusual_rank", keys=["table_name"])
+    return ranked.select("table_name", "unusual_rank", "record_id", "surprise_bits", *details)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicprep.plans.models import gap_filling, oddities, outlook
+from civicprep.plans.models import gap_filling, oddities, outlook, statuses
 from civicprep.sources.tables import read_table, read_tables
 
 
@@ -43,4 +43,5 @@ def unusual_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def suggest_status_severity(spark: SparkSession, tables: str) -> DataFrame:
     """Proposed severities for the statuses that the code table lacks."""
-    return oddities.suggest_severities(*read_tables(spark, tables, "violations", "violation_updates", "status_codes"))
+    situations = statuses.status_situations(*read_tables(spark, tables, "violations", "violation_updates"))
+    return statuses.suggest_severities(situations, read_table(spark, tables, "status_codes"))

@@ -1,5 +1,8 @@
 """The models by their accuracy on held-out rows, and on rows that give them little to learn from."""
 
+from datetime import datetime
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 from civicprep.frames import small_table
 from civicprep.operators import learning
 from civicprep.operators.surprise import with_surprise
-from civicprep.plans.models import gap_filling, oddities, outlook, queries
-from civicprep.sources.tables import read_table, read_tables
+from civicprep.plans.models import gap_filling, oddities, outlook, queries, statuses
+from civicprep.session import run_together
+from civicprep.sources.tables import SHOOTING_TEXT_COLUMNS, VIOLATION_TEXT_COLUMNS, read_table, read_tables
 from civicprep.statements import statement
 from tests import by_hand
 from tests.building import table
@@ -121,6 +125,38 @@ def test_forecasts_beat_repeating_last_year_and_do_not_peek(spark, tables):
     assert np.allclose(forecast(earlier, 2024).forecast, this_year.forecast)
 
 
+def test_every_earlier_year_counts_but_a_stray_one_does_no_harm(spark):
+    areas = table(spark, "postcode_areas", [{"postcode": "01"}, {"postcode": "02"}])
+    steady = [("01", f"{month}/15/{year}") for year in range(2012, 2024) for month in range(1, 13)] * 2
+
+    def yearly(inspections) -> list[float]:
+        rows = ({"violation_id": n, "postcode": at, "inspection_date": day} for n, (at, day) in enumerate(inspections))
+        forecast = outlook.forecast_postcodes(table(spark, "violations", rows), areas)
+        return [total for _, total in sorted(forecast.groupBy("postcode").sum("forecast").collect())]
+
+    assert yearly([*steady, ("01", "1/1/1600")]) == pytest.approx([24, 0], abs=0.01)
+    assert yearly([*steady, ("02", "6/1/2012")])[1] > 0
+    assert yearly([("01", "1/1/1600")]) == pytest.approx([1, 0])
+
+
+def test_an_oddity_in_any_text_column_lifts_its_row(spark):
+    def planted(name: str, key: str, columns: tuple[str, ...]):
+        usual = {column: "01/15/2020" if "_date" in column else "12" for column in columns}
+        odd = ({column: "01/15/1900" if "_date" in column else "99999999"} for column in columns)
+        return table(spark, name, ({key: n} | usual | change for n, change in enumerate([*odd, *[{}] * 20])))
+
+    ranked = oddities.rank_unusual(
+        planted("violations", "violation_id", VIOLATION_TEXT_COLUMNS),
+        planted("shootings", "incident_key", SHOOTING_TEXT_COLUMNS),
+    )
+    expected = [
+        (name, number, column, column is not None)
+        for name, columns in (("violations", VIOLATION_TEXT_COLUMNS), ("shootings", SHOOTING_TEXT_COLUMNS))
+        for number, column in enumerate([*columns, *[None] * 20])
+    ]
+    assert_rows(ranked.select("table_name", "record_id", "odd_column", F.col("surprise_bits") > 0), expected)
+
+
 def test_a_common_value_in_the_wrong_company_ranks_first(spark):
     usual = [{"violation_id": n, "boro_id": str(n % 2), "borough": ("north", "south")[n % 2]} for n in range(200)]
     violations = table(spark, "violations", [*usual, *[{"violation_id": 999, "boro_id": "1", "borough": "North"}] * 2])
@@ -147,7 +183,15 @@ def test_surprise_is_the_information_beyond_the_usual(spark, odd_tables):
     for row in rows:
         expected = {column: excess_bits(row, column, cause) for column, cause in explained_by.items()}
         assert row.surprise_bits == pytest.approx(sum(expected.values()), abs=0.001)
-        assert expected[row.odd_column] == pytest.approx(max(expected.values()), abs=0.001)
+        assert expected.get(row.odd_column, 0) == pytest.approx(max(expected.values()), abs=0.001)
+        assert (row.odd_column is None) == (row.surprise_bits == 0)
+
+
+def test_more_columns_take_no_more_joins(spark, odd_tables):
+    violations = read_table(spark, odd_tables, "violations")
+    scored = (with_surprise(violations, dict.fromkeys(VIOLATION_TEXT_COLUMNS[:count])) for count in (2, 38))
+    few, all_of_them = (df._jdf.queryExecution().optimizedPlan().toString().count("Join") for df in scored)
+    assert few == all_of_them
 
 
 def test_every_odd_violation_is_ranked_once(spark, odd_tables):
@@ -159,7 +203,8 @@ def test_every_odd_violation_is_ranked_once(spark, odd_tables):
 def test_severities_left_out_of_the_table_are_proposed_again(spark, tables):
     violations, updates, codes = read_tables(spark, tables, "violations", "violation_updates", "status_codes")
     hidden = {"violation dismissed": 1, "info nov sent out": 6, "defect letter issued": 6}
-    proposals = oddities.suggest_severities(violations, updates, codes.where(~F.col("status").isin(*hidden)))
+    situations = statuses.status_situations(violations, updates)
+    proposals = statuses.suggest_severities(situations, codes.where(~F.col("status").isin(*hidden)))
     proposals = {row.status: row for row in proposals.collect()}
     assert all(abs(proposals[status].suggested_severity - severity) <= 1 for status, severity in hidden.items())
     respelt = proposals["violation reopened"]
@@ -167,6 +212,33 @@ def test_severities_left_out_of_the_table_are_proposed_again(spark, tables):
     assert "violation closed" not in proposals
 
 
+def test_each_known_status_held_out_in_turn_is_proposed_closely(spark, tables):
+    violations, updates, codes = read_tables(spark, tables, "violations", "violation_updates", "status_codes")
+    situations = statuses.status_situations(violations, updates)
+
+    def errors(status: str, severity: int) -> list[int]:
+        proposals = statuses.suggest_severities(situations, codes.where(F.col("status") != status)).collect()
+        return [abs(row.suggested_severity - severity) for row in proposals if row.status == status]
+
+    found = sum(run_together(spark, *(partial(errors, *code) for code in codes.collect())), [])
+    assert len(found) >= 20 and np.mean(found) <= 1.5
+
+
+def test_a_word_that_inverts_the_meaning_is_no_respelling(spark, tables):
+    violations, updates, codes = read_tables(spark, tables, "violations", "violation_updates", "status_codes")
+    flags = {"violation not closed": "Open", "complied with": "Close", "valid certification": "Close"}
+    flags |= {"violaton closed": "Close", "certification postponement denied": "Open"}
+    added = (
+        {"violation_id": -n, "current_status": status, "violation_status": flag, "changed_at": datetime(2025, 4, 1)}
+        for n, (status, flag) in enumerate(flags.items(), 1)
+    )
+    situations = statuses.status_situations(violations, updates.union(table(spark, "violation_updates", added)))
+    proposed = {row.status: row.suggested_severity for row in statuses.suggest_severities(situations, codes).collect()}
+    assert proposed["violation not closed"] >= 5
+    assert proposed["complied with"] <= 1 and proposed["valid certification"] <= 1
+    assert (proposed["violaton closed"], proposed["certification postponement denied"]) == (0, 4)
+
+
 def test_every_unknown_odd_status_gets_a_proposal(spark, odd_tables):
     proposals = queries.suggest_status_severity(spark, odd_tables).collect()
     assert {"new", "#", "😀,"} <= {row.status for row in proposals}
