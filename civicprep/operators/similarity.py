@@ -4,15 +4,21 @@ Each text is given signatures such that two texts within the limit must share on
 do are compared. Short texts are signed by what is left after deleting characters, which hardly ever
 pairs unrelated texts. For long texts that would be too many signatures, so they are cut into one
 more segment than there may be edits: one segment must then survive, close to its old position
-(Li et al., "Pass-Join", VLDB 2011).
+(Li et al., "Pass-Join", VLDB 2011). If many texts share a segment, all edits between two of them
+lie in the rest, so that rest is signed in the same way, until no signature is crowded.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_SHORT_TEXT = 64
+from civicprep.operators.joins import lookup
+from civicprep.sources.folders import materialize
+
+LONGEST_SHORT_TEXT = 32
+MAX_TEXTS_PER_SEGMENT = 50
 
 
 def join_within_edits(
@@ -23,45 +29,64 @@ def join_within_edits(
     Adds the Levenshtein distance in code points as ``edits``. The two sides hold no repeated rows,
     and share no column names but those of ``block``.
     """
-    left_length, right_length = F.length(left_text), F.length(right_text)
-    slack = F.sequence(F.lit(-max_edits), F.lit(max_edits))
-
-    long_left = left.withColumn("_growth", F.explode(slack)).withColumn("_length", left_length + F.col("_growth"))
-    long_left = long_left.where(F.col("_length") > LONGEST_SHORT_TEXT).withColumn("_shift", F.explode(slack))
-    long_right = right.where(right_length > LONGEST_SHORT_TEXT)
-
-    def signed(side: DataFrame, short: DataFrame, long: DataFrame) -> DataFrame:
-        return short.select(*side.columns, "_signature").union(long.select(*side.columns, "_signature"))
-
-    probes = signed(
-        left,
-        _with_deletions(left.where(left_length <= LONGEST_SHORT_TEXT + max_edits), left_text, max_edits),
-        _with_segments(long_left, left_text, F.col("_length"), F.col("_shift"), max_edits + 1),
-    )
-    targets = signed(
-        right,
-        _with_deletions(right.where(right_length <= LONGEST_SHORT_TEXT), right_text, max_edits),
-        _with_segments(long_right, right_text, right_length, F.lit(0), max_edits + 1),
-    )
+    left = left.withColumn("_probe", F.xxhash64(*block, left_text))
+    right = right.withColumn("_target", F.xxhash64(*block, right_text))
+    scope = F.xxhash64(*block)
+    probes, targets = left.select("_probe", scope, left_text), right.select("_target", scope, right_text)
+    pairs = candidate_pairs(probes, targets, max_edits).toDF("_probe", "_target")
+    candidates = left.join(pairs, "_probe").join(right, [*block, "_target"])
+    measured = candidates.drop("_probe", "_target").withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
+    return measured.where(F.col("edits") >= 0)
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct ids of ``probe`` and ``target`` that share a signature. Both sides hold id, scope and text."""
+    probes, targets = (side.toDF("id", "signature", "rest") for side in (probes, targets))
+    length, slack = F.length("rest"), F.sequence(F.lit(-max_edits), F.lit(max_edits))
+    signed_probes, signed_targets = [], []
+    while True:
+        signed_probes.append(_with_deletions(probes.where(length <= LONGEST_SHORT_TEXT + max_edits), max_edits))
+        signed_targets.append(_with_deletions(targets.where(length <= LONGEST_SHORT_TEXT), max_edits))
+
+        target_length = length + F.col("growth")
+        probes = probes.withColumn("growth", F.explode(slack)).where(target_length > LONGEST_SHORT_TEXT)
+        probes = _with_segments(probes.withColumn("shift", F.explode(slack)), target_length, F.col("shift"), max_edits)
+        targets = _with_segments(targets.where(length > LONGEST_SHORT_TEXT), length, F.lit(0), max_edits)
+        sizes = targets.groupBy("signature").count()
+        crowded = materialize(sizes.where(F.col("count") > MAX_TEXTS_PER_SEGMENT).drop("count"))
+        signed_probes.append(lookup(probes, crowded, ["signature"], "left_anti"))
+        signed_targets.append(lookup(targets, crowded, ["signature"], "left_anti"))
+        if crowded.isEmpty():
+            break
+        probes = materialize(lookup(probes, crowded, ["signature"], "left_semi").distinct())
+        targets = materialize(lookup(targets, crowded, ["signature"], "left_semi"))
+
+    def gathered(levels: Sequence[DataFrame], name: str) -> DataFrame:
+        return reduce(DataFrame.union, (level.select(F.col("id").alias(name), "signature") for level in levels))
+
     # The optimizer does not foresee how signatures multiply rows, so it must not choose a broadcast.
-    candidates = probes.join(targets.hint("merge"), [*block, "_signature"]).drop("_signature")
-    measured = candidates.withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
-    return measured.where(F.col("edits") >= 0).distinct()
+    matched = gathered(signed_probes, "probe").join(gathered(signed_targets, "target").hint("merge"), "signature")
+    return matched.select("probe", "target").distinct()
+
+
+def _without(start: Column, end: Column) -> Column:
+    return F.concat(F.substr("rest", F.lit(1), start), F.substr("rest", end + 1))
 
 
-def _with_deletions(df: DataFrame, text: str, count: int) -> DataFrame:
+def _with_deletions(df: DataFrame, count: int) -> DataFrame:
     """Sign a text by each way of deleting up to ``count`` characters; a cut at its end deletes nothing."""
-    rest, cut = F.col("_rest"), F.col("_cut")
-    df = df.withColumns({"_rest": F.col(text), "_cut": F.lit(0)})
+    cut = F.col("cut")
+    df = df.withColumn("cut", F.lit(0))
     for _ in range(count):
-        df = df.withColumn("_cut", F.explode(F.sequence(cut, F.length(rest))))
-        df = df.withColumn("_rest", F.concat(F.substr(rest, F.lit(1), cut), F.substr(rest, cut + 2)))
-    return df.withColumn("_signature", F.xxhash64(rest))
+        df = df.withColumn("cut", F.explode(F.sequence(cut, F.length("rest"))))
+        df = df.withColumn("rest", _without(cut, cut + 1))
+    return df.withColumn("signature", F.xxhash64("signature", "rest"))
 
 
-def _with_segments(df: DataFrame, text: str, length: Column, shift: Column, count: int) -> DataFrame:
-    """Sign a text by what stands, moved by ``shift``, where a text of ``length`` has each of its segments."""
-    segment = F.col("_segment")
-    start, end = (F.floor(length * edge / count).cast("int") for edge in (segment, segment + 1))
-    df = df.withColumn("_segment", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).where(start + shift >= 0)
-    return df.withColumn("_signature", F.xxhash64(length, segment, F.substr(text, start + shift + 1, end - start)))
+def _with_segments(df: DataFrame, length: Column, shift: Column, max_edits: int) -> DataFrame:
+    """Sign a text by what stands, moved by ``shift``, where a text of ``length`` has each segment, and cut that out."""
+    segment = F.col("segment")
+    start, end = (F.floor(length * edge / (max_edits + 1)).cast("int") + shift for edge in (segment, segment + 1))
+    df = df.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_edits)))).where(start >= 0)
+    signature = F.xxhash64("signature", length, segment, F.substr("rest", start + 1, end - start))
+    return df.select("id", signature.alias("signature"), _without(start, end).alias("rest"))

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from civicprep.frames import small_table
+from civicprep.operators import components, similarity
 from civicprep.operators.components import with_component
 from civicprep.operators.realignment import realign
 from civicprep.operators.similarity import LONGEST_SHORT_TEXT, join_within_edits
@@ -30,7 +32,27 @@ def test_components_of_long_chains_stars_and_loops(spark):
     assert_rows(result, [(node, min(group)) for group in groups for node in group])
 
 
-def test_edit_join_finds_every_pair_of_short_and_long_texts(spark):
+def test_a_task_collapses_its_links_a_bounded_chunk_at_a_time(monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 2)
+    chain = (pa.record_batch({"child": [node + 1], "parent": [node]}) for node in range(5))
+    assert [stars.to_pydict() for stars in components._collapse_chunks(chain)] == [
+        {"child": [1, 2], "parent": [0, 0]},
+        {"child": [3, 4], "parent": [2, 2]},
+        {"child": [5], "parent": [4]},
+    ]
+
+
+def test_thousands_of_names_with_a_common_third_give_few_candidates(spark):
+    draw = random.Random(4)
+    common = "the very long boulevard of the heroes of "
+    names = [(number, 0, common + "".join(draw.choices("abcdefghij", k=49))) for number in range(3000)]
+    side = small_table(spark, names, "id bigint, scope bigint, text string")
+    assert len(names) <= similarity.candidate_pairs(side, side, 2).count() <= 2 * len(names)
+
+
+@pytest.mark.parametrize("crowd", [similarity.MAX_TEXTS_PER_SEGMENT, 2])
+def test_edit_join_finds_every_pair_of_short_and_long_texts(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "MAX_TEXTS_PER_SEGMENT", crowd)
     draw = random.Random(2)
 
     def mistyped(text: str) -> str:
