@@ -1,6 +1,6 @@
 """Analysis tables with real dates, numbers and codes, which keep each record's identity."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.dates import to_date
@@ -11,13 +11,7 @@ from civicprep.operators.keyed import commonest
 from civicprep.operators.projection import select_once
 from civicprep.plans.codes import DIED, FLAG_CODES, UNKNOWN_OUTCOME
 from civicprep.plans.records import class_code, each_violation, murder_code, open_code, with_severity
-from civicprep.sources.stored import VersionedTable
-
-_TYPED_SCHEMA = (
-    "violation_id bigint, building_id bigint, borough string, street_name string, postcode string, "
-    "inspection_date date, status_date date, class_code int, severity int, open_code int, rent_code int, "
-    "latitude double, longitude double, inspection_year int"
-)
+from civicprep.sources.folders import replacing
 
 
 def type_violations(violations: DataFrame, severities: Codes) -> DataFrame:
@@ -39,18 +33,13 @@ def type_violations(violations: DataFrame, severities: Codes) -> DataFrame:
     return typed.select("*", "place.*").drop("place")
 
 
-def typed_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The published table of typed violations. A filter on ``inspection_year`` reads only that year's files."""
-    return VersionedTable(spark, path, _TYPED_SCHEMA)
-
-
 def publish_typed(violations: DataFrame, severities: Codes, path: str) -> DataFrame:
-    """Replace the typed table at ``path`` by a new version, partitioned by inspection year, and return it."""
+    """Write or replace the typed table at ``path``, plain Parquet partitioned by inspection year, and return it."""
     typed = type_violations(violations, severities).withColumn("inspection_year", F.year("inspection_date"))
-    table = typed_table(violations.sparkSession, path)
-    # Ranges spread a large year over many tasks, and keep a stray year from becoming a tiny file per task.
-    table.publish(typed.repartitionByRange("inspection_year", "violation_id"), partition_by=["inspection_year"])
-    return table.read()
+    with replacing(typed.sparkSession, path, mark="_TYPED_VIOLATIONS") as draft:
+        # Ranges spread a large year over many tasks, and keep a stray year from becoming a tiny file per task.
+        typed.repartitionByRange("inspection_year", "violation_id").write.parquet(draft, partitionBy="inspection_year")
+    return typed.sparkSession.read.schema(typed.schema).parquet(path)
 
 
 def fold_incidents(shootings: DataFrame) -> DataFrame:

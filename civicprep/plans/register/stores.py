@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.operators.encoding import Codes
-from civicprep.operators.joins import join_by_key
+from civicprep.operators.joins import join_by_key, lookup
 from civicprep.operators.keyed import last_per_key
 from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.exports import CLEANED_HOUSING_COLUMNS, CLEANED_HOUSING_SCHEMA, housing_recipe
@@ -76,8 +76,10 @@ class ViolationRegister:
         _require_start(self._table)
         version = F.struct(*UPDATE_ORDER)
         offered = updates.select(*VIOLATION_COLUMNS, "update_id", "changed_at", is_withdrawn().alias("withdrawn"))
-        # Every update beats the snapshot, so only earlier batches of updates need to be consulted.
-        earlier = self._table.read().where(F.col(BATCH) > 0).groupBy("violation_id").agg(F.max(version).alias("stored"))
+        # Every update beats the snapshot, so only earlier updates of the same violations need to be consulted.
+        updated = self._table.read().where(F.isnotnull("update_id")).select("violation_id", *UPDATE_ORDER)
+        rivals = lookup(updated, updates.select("violation_id").distinct(), ["violation_id"], "left_semi")
+        earlier = rivals.groupBy("violation_id").agg(F.max(version).alias("stored"))
         compared = last_per_key(offered, ["violation_id"], UPDATE_ORDER).join(earlier, "violation_id", "left")
         self._table.publish(compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored"))
 
@@ -86,13 +88,13 @@ class ViolationRegister:
         return self._versions().where(~F.col("withdrawn")).select(*VIOLATION_COLUMNS, "update_id")
 
     def compact(self, path: str) -> ViolationRegister:
-        """Copy the register to a new path without its replaced versions, as two batches that read faster."""
+        """Copy the register to a new path without its replaced versions, as one base that a plain scan reads."""
         with publishing(self._table.spark, path) as draft:
-            copy = replace(self._table, path=draft)
-            copy.publish(self._versions().where(F.isnull("update_id")), 0)
-            copy.publish(self._versions().where(F.isnotnull("update_id")), 1)
+            replace(self._table, path=draft).publish(self._versions(), 0)
         return ViolationRegister(self._table.spark, path)
 
     def _versions(self) -> DataFrame:
         _require_start(self._table)
+        if self._table.numbers() == [0]:
+            return self._table.read_one(0)
         return newest_by_key(self._table.read(), ["violation_id"])

@@ -4,8 +4,10 @@ An output is written under a hidden draft name and renamed when complete, so it
 or not at all. Nothing is ever overwritten.
 """
 
+import atexit
 import logging
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -139,6 +141,24 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     _log.info("Published %s", path)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str, mark: str) -> Iterator[str]:
+    """Yield a draft folder to write, which takes the place of an earlier output with the same ``mark``.
+
+    The earlier output is not deleted but renamed to ``_replaced-*`` beside ``path``. A folder with
+    anything else in it is refused.
+    """
+    if list_names(spark, path, "") and not exists(spark, f"{path}/{mark}"):
+        raise FileExistsError(f"{path} holds something that this job did not write")
+    with draft_beside(spark, path) as draft:
+        yield draft
+        write_note(spark, f"{draft}/{mark}", "")
+        if exists(spark, path):
+            move(spark, path, f"{draft.rpartition('/')[0]}/_replaced-{uuid.uuid4().hex}")
+        move(spark, draft, path)
+    _log.info("Published %s", path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -148,9 +168,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="civicprep-")
-    file_system, location = locate(spark, f"file://{folder}")
-    file_system.deleteOnExit(location)
-    context.setCheckpointDir(location.toString())
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -6,15 +6,22 @@ change that is repeated under its number after a stop is skipped. Each table has
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count, pairwise
+from operator import or_
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicprep.operators.joins import lookup
 from civicprep.sources import folders
 
 BATCH = "batch"
 
+MAX_RANGES = 64
+_MAX_CLUSTERS = 4096
+
 
 @dataclass(frozen=True)
 class _NumberedFolders:
@@ -38,14 +45,20 @@ class _NumberedFolders:
         """The rows published under one number."""
         return self.spark.read.load(self._folder(number), self.file_format, self.schema)
 
-    def publish(self, df: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
+    def note(self, number: int) -> str:
+        """The note that was published under one number."""
+        return folders.read_note(self.spark, f"{self._folder(number)}/_note")
+
+    def publish(self, df: DataFrame, number: int | None = None, note: str | None = None) -> None:
         """Publish rows under ``number``, by default the next. A number already published stays as it is."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
         elif self.holds(number):
             return
         with folders.publishing(self.spark, self._folder(number)) as draft:
-            df.write.save(draft, self.file_format, partitionBy=list(partition_by) or None)
+            df.write.save(draft, self.file_format)
+            if note:
+                folders.write_note(self.spark, f"{draft}/_note", note)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
@@ -77,6 +90,31 @@ class BatchTable(_NumberedFolders):
             return self.no_rows().withColumn(BATCH, F.lit(None).cast("bigint"))
         return self.spark.read.load(self.path, self.file_format, f"{self.schema}, {BATCH} bigint")
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns, of which the first is an integer or a date.
+
+        If batches are published in the order of that column, the Parquet reader skips the row groups
+        and pages that hold none of its values, so a few keys cost little however long the history is.
+        """
+        near = self.read().where(_within_ranges(keys.select(keys.columns[0])))
+        return lookup(near, keys.distinct(), keys.columns, "left_semi")
+
+
+def _within_ranges(values: DataFrame) -> Column:
+    """A test of at most ``MAX_RANGES`` ranges that every value of the only column passes."""
+    ((name, data_type),) = values.dtypes
+    number = F.unix_date(name) if data_type == "date" else F.col(name)
+    for bits in count(0, 8):
+        by_cluster = values.groupBy(F.shiftright(number.cast("bigint"), bits)).agg(F.min(name), F.max(name))
+        if len(clusters := by_cluster.orderBy(1).take(_MAX_CLUSTERS)) < _MAX_CLUSTERS:
+            break
+    spans = [(low, high) for _, low, high in clusters if low is not None]
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1], reverse=True)
+    cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(spans)})
+    ranges = ((spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
+    tests = (F.col(name).between(*(F.lit(str(bound)).cast(data_type) for bound in bounds)) for bounds in ranges)
+    return reduce(or_, tests, F.isnull(name) if len(spans) < len(clusters) else F.lit(False))
+
 
 def newest_by_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Read batches as upserts: each key keeps the rows of the newest batch that mentions it.

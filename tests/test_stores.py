@@ -1,13 +1,15 @@
 """Stored tables under repeated, regrouped and late batches."""
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicprep.plans.quality.queries import typed_violations
-from civicprep.plans.quality.typed import typed_table
 from civicprep.plans.register.stores import CleanedHousingStore, ViolationRegister
+from civicprep.session import temporary_settings
+from civicprep.sources.stored import BatchTable
 from civicprep.sources.tables import read_tables
 from civicprep.statements import statement
 from tests.building import table
@@ -34,6 +36,29 @@ def test_late_older_updates_neither_overwrite_nor_revive(spark, tmp_path):
     assert_rows(register.read().where("violation_id = 2").select("update_id"), [(5,)])
 
 
+def test_a_compacted_register_is_read_by_a_plain_scan(spark, odd_tables, tmp_path):
+    violations, feed = read_tables(spark, odd_tables, "violations", "violation_updates")
+    register = ViolationRegister(spark, f"{tmp_path}/first")
+    register.start(violations)
+    register.merge(feed)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        compacted = register.compact(f"{tmp_path}/compacted").read()
+        assert not re.search("Join|Exchange", final_plan(compacted))
+    assert_matches_sql(compacted, statement("merge_violation_updates"), odd_tables)
+
+
+def test_a_few_keys_are_found_without_scanning_the_whole_history(spark, tmp_path):
+    history = BatchTable(spark, str(tmp_path), "id bigint")
+    history.publish(spark.range(0, 1_000_000, numPartitions=2))
+    history.publish(spark.sql("VALUES (7L), (NULL) AS later(id)"))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = history.read_matching(spark.sql("VALUES (7L), (7L), (612345L), (NULL), (-4L) AS wanted(id)"))
+        assert_rows(found, [(7, 0), (7, 1), (612345, 0), (None, 1)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 4 <= scan.metrics().apply("numOutputRows").value() < 100_000
+    assert history.read_matching(spark.range(0, 1_000_000, 100)).count() == 10_000
+
+
 def test_the_feed_may_be_merged_in_any_batches_and_again(spark, odd_tables, tmp_path):
     violations, feed = read_tables(spark, odd_tables, "violations", "violation_updates")
     for remainder in (2, 0, 2, 1, 0):
@@ -59,9 +84,17 @@ def test_files_may_be_delivered_singly_and_again(spark, odd_tables, tmp_path):
 
 
 def test_the_typed_table_is_replaced_and_read_by_year(spark, odd_tables, tmp_path):
-    typed_violations(spark, odd_tables, str(tmp_path))
-    second = typed_violations(spark, odd_tables, str(tmp_path))
-    assert_matches_sql(second, statement("typed_violations"), odd_tables)
-    undated = typed_table(spark, str(tmp_path)).read().where("inspection_year IS NULL")
+    typed_violations(spark, odd_tables, f"{tmp_path}/typed")
+    second = typed_violations(spark, odd_tables, f"{tmp_path}/typed")
+    plain = spark.read.parquet(f"{tmp_path}/typed")
+    assert_matches_sql(plain.drop("inspection_year"), statement("typed_violations"), odd_tables)
+    undated = plain.where("inspection_year IS NULL")
     assert "PartitionFilters: [isnull(inspection_year" in final_plan(undated)
     assert undated.count() == second.where("inspection_date IS NULL").count() > 0
+
+
+def test_the_typed_table_replaces_nothing_but_itself(spark, odd_tables, tmp_path):
+    (tmp_path / "keep.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        typed_violations(spark, odd_tables, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["keep.txt"]
