@@ -54,6 +54,8 @@ _OPTIONS = {
     "only": ("--only", {"metavar": "REPORT", "help": "write just this report, such as nulls or dates"}),
     "follow": ("--follow", {"action": "store_true", "help": "keep running when the inbox has been taken in"}),
     "as_text": ("--text", {"action": "store_true", "dest": "as_text", "help": "the files are text, not Parquet"}),
+    "max_batch_bytes": ("--max-batch-bytes", {"type": int, "help": "take in about this much per batch at most"}),
+    "max_share": ("--max-share", {"type": float, "help": "the largest share of missing values in a column kept"}),
     "violations": ("--violations", {"required": True, "help": "the Parquet snapshot that the feed changes"}),
 }
 
@@ -70,8 +72,8 @@ def _severity_option(spark: SparkSession, arguments: Namespace) -> dict:
 
 
 def _options(arguments: Namespace, *names: str) -> dict:
-    """Those of the named options that this command has."""
-    return {name: getattr(arguments, name) for name in names if name in arguments}
+    """Those of the named options that this command was given."""
+    return {name: value for name in names if (value := getattr(arguments, name, None)) is not None}
 
 
 def _run_file_job(job: Callable, spark: SparkSession, arguments: Namespace) -> None:
@@ -114,13 +116,13 @@ def _run_compact(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _run_stream(start: Callable, spark: SparkSession, arguments: Namespace) -> None:
-    options = _severity_option(spark, arguments) | _options(arguments, "as_text")
+    options = _severity_option(spark, arguments) | _options(arguments, "as_text", "max_batch_bytes")
     first = read_as(spark, arguments.violations, "violations") if "violations" in arguments else spark
     start(first, arguments.inbox, arguments.output, arguments.follow, **options).awaitTermination()
 
 
 def _run_query(query: Callable, spark: SparkSession, arguments: Namespace) -> None:
-    result = query(spark, arguments.tables, **_options(arguments, "output"))
+    result = query(spark, arguments.tables, **_options(arguments, "output", "max_share"))
     if arguments.result:
         write_table(result, arguments.result)
     else:

@@ -45,7 +45,11 @@ def with_row_index(df: DataFrame, position: str, name: str = "row_index") -> Dat
 
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
     """Number lines by ``line_pos``, carrying on from ``after``, and put each number before its line."""
-    numbered = with_row_index(lines.select("line_pos", "line"), "line_pos")
+    return prefix_numbers(with_row_index(lines.select("line_pos", "line"), "line_pos"), after)
+
+
+def prefix_numbers(numbered: DataFrame, after: int = 0) -> DataFrame:
+    """Raise each ``row_index`` by ``after`` and put it before its ``line``."""
     row_index = F.col("row_index") + after
     return numbered.select(row_index.alias("row_index"), F.concat_ws(",", row_index, "line").alias("line"))
 

@@ -6,7 +6,7 @@ The jobs return the folder that they wrote. With ``resume``, a finished folder i
 from pyspark.sql import DataFrame, SparkSession
 
 from civicprep.operators.cleaning import lowercase
-from civicprep.operators.numbering import number_lines
+from civicprep.operators.numbering import prefix_numbers
 from civicprep.operators.ragged import (
     REPAIRABLE_SEGMENTS,
     drop_header_lines,
@@ -16,7 +16,7 @@ from civicprep.operators.ragged import (
 )
 from civicprep.plans.exports import RAW_HOUSING, RAW_SHOOTING
 from civicprep.sources.folders import refuse_existing, still_to_write
-from civicprep.sources.lines import read_delivery, read_lines, write_lines, write_report
+from civicprep.sources.lines import read_lines, read_numbered, write_lines, write_report
 
 
 def repair_housing(raw: DataFrame) -> DataFrame:
@@ -28,6 +28,11 @@ def repair_housing(raw: DataFrame) -> DataFrame:
     return lowercase(repair_quotes(repairable), ["line"])
 
 
+def shooting_data_lines(raw: DataFrame) -> DataFrame:
+    """The raw shooting lines without their headers. They need no repair."""
+    return drop_header_lines(raw, RAW_SHOOTING)
+
+
 def lines_to_rewrite(raw: DataFrame) -> DataFrame:
     """The raw housing lines with one quoted stretch, unchanged."""
     return keep_quote_segments(drop_header_lines(raw, RAW_HOUSING), [3]).select("line")
@@ -54,7 +59,7 @@ def run_index_housing(spark: SparkSession, source: str, prefix: str, resume: boo
     """Repair raw housing lines, number them in source order and write them to ``<prefix>_indexed``."""
     path = indexed_path(prefix)
     if still_to_write(spark, path, resume):
-        write_lines(number_lines(repair_housing(read_delivery(spark, source))).select("line"), path)
+        write_lines(prefix_numbers(read_numbered(spark, source, repair_housing)).select("line"), path)
     return path
 
 
@@ -62,7 +67,7 @@ def run_index_shooting(spark: SparkSession, source: str, prefix: str, resume: bo
     """Number raw shooting lines in source order and write them to ``<prefix>_indexed``."""
     path = indexed_path(prefix)
     if still_to_write(spark, path, resume):
-        write_lines(number_lines(drop_header_lines(read_delivery(spark, source), RAW_SHOOTING)).select("line"), path)
+        write_lines(prefix_numbers(read_numbered(spark, source, shooting_data_lines)).select("line"), path)
     return path
 
 

@@ -20,13 +20,19 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 _changing_settings = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("civicprep").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Left alone, files are split by the number of live executors, which may change between two scans of one job.
+    if spark.conf.get(SPLITS_SETTING, None) is None:
+        spark.conf.set(SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager

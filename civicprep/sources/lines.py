@@ -4,6 +4,9 @@ An input is a text file, a folder of text files, or a Parquet table of lines (a
 ``.parquet``). An output is a new folder; one that exists is refused.
 """
 
+import logging
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +14,18 @@ from pyspark.sql.types import StructType
 
 from civicprep.functions.fields import join_fields, plain_cut
 from civicprep.functions.text import NULL_TEXT, named
-from civicprep.operators.joins import lookup
+from civicprep.operators.numbering import with_row_index
 from civicprep.operators.projection import select_once
+from civicprep.session import SPLITS_SETTING
 from civicprep.sources import folders, single_file
 
 DELIVERY_SCHEMA = "line_pos bigint, file_name string, line string"
 
+# Tasks are told a few numbers about every file or split. This many, over a petabyte of text, take under a gigabyte.
+MAX_LISTED_SPLITS = 10_000_000
+
+_log = logging.getLogger(__name__)
+
 # The low bits of monotonically_increasing_id() count the rows of a task.
 _ROW_BITS = 33
 
@@ -43,46 +52,82 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_pos`` is unique and ascends, with gaps, through the files in the order of their paths.
     """
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(path) if _is_table(path) else read_text_delivery(spark, path)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(path) if _is_table(path) else _read_text_delivery(spark, path)
 
 
-def read_text_delivery(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read text files as a delivery.
-
-    Each stretch of a file has a range of positions of its own, so every task can place its lines
-    without a shuffle and without waiting for the others.
-    """
-    stretch_bytes = _pin_splits(spark)
+def _read_text_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Each stretch of a file has a range of positions of its own, so every task can place its lines by itself."""
+    stretch_bytes = _least_split_bytes(spark)
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.floor(F.col("_metadata.file_block_start") / stretch_bytes).alias("stretch"),
         _row_in_task().alias("row_in_task"),
         F.col("value").alias("line"),
     )
+    files = list_files(spark, path).select("file_name", "length", F.xxhash64("file_name").alias("key"))
+    listing = _listing(files, "file_name")
+    stretches = listing["length"].to_numpy() // stretch_bytes + 1
+    if stretches.sum() >= 1 << (63 - _ROW_BITS):
+        raise ValueError("Too many stretches to give each line a position; raise spark.sql.files.openCostInBytes")
+    starts = spark.createDataFrame(pa.table({"key": listing["key"], "first_stretch": stretches.cumsum() - stretches}))
     position = F.shiftleft(F.col("first_stretch") + F.col("stretch"), _ROW_BITS) + F.col("row_in_task")
-    placed = lookup(lines, _first_stretches(spark, path, stretch_bytes), ["file_name"])
+    placed = lines.join(F.broadcast(starts), F.xxhash64("file_name") == F.col("key"), "left")
     return placed.select(position.alias("line_pos"), "file_name", "line")
 
 
-def _first_stretches(spark: SparkSession, path: str | list[str], stretch_bytes: int) -> DataFrame:
-    """The number of each file's first stretch, from the same listing that Spark holds to plan the scan."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    listing = files.select("_metadata.file_path", "length").toArrow().sort_by("file_path")
-    stretches = listing["length"].to_numpy() // stretch_bytes + 1
-    if stretches.sum() >= 1 << (63 - _ROW_BITS):
-        raise ValueError("Too many stretches to give each line a position; raise spark.sql.files.openCostInBytes")
-    starts = pa.table({"file_name": listing["file_path"], "first_stretch": stretches.cumsum() - stretches})
-    return spark.createDataFrame(starts)
+def read_numbered(spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``line`` values that ``prepare`` makes of an input, with a gapless ``row_index`` from 1 in source order.
 
+    ``prepare`` may filter and rewrite lines, and passes other columns on. A table is shuffled once
+    by its ``line_pos``, because the order in which it is stored means nothing; text is not shuffled.
+    """
+    if not _is_table(path):
+        return read_numbered_text(spark, path, prepare)
+    lines = prepare(read_delivery(spark, path)).select("line_pos", "line")
+    return with_row_index(lines, "line_pos").select("row_index", "line")
 
-def _pin_splits(spark: SparkSession) -> int:
-    """Make all scans of a file split it alike, and return the least distance between two splits.
 
-    Left alone, the split size follows the number of live executors, which may change between two
-    scans of one query. Fixing the setting at its present value keeps positions repeatable.
+def read_numbered_text(
+    spark: SparkSession, path: str | list[str], prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """:func:`read_numbered` for text files, in the order of their paths.
+
+    A first scan counts the lines kept in each split. In the second, a line's number is its task's row
+    counter plus an offset of its split. Should the two scans ever cut the files differently, the job fails.
     """
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    places = [F.col(f"_metadata.file_{name}").alias(name) for name in ("path", "block_start", "block_length")]
+    kept = prepare(spark.read.text(path, recursiveFileLookup=True).select(*places, F.col("value").alias("line")))
+    key = F.xxhash64("path", "block_start", "block_length")
+    lines = kept.withColumns({"key": key, "row": _row_in_task()})
+    bounds = F.min("row").alias("first"), F.max("row").alias("last")
+    splits = _listing(lines.groupBy("path", "block_start", "key").agg(*bounds), "path", "block_start")
+    first, last = splits["first"].to_numpy(), splits["last"].to_numpy()
+    offset = (last - first + 1).cumsum() - last
+    offsets = spark.createDataFrame(pa.table({"key": splits["key"], "first": first, "last": last, "offset": offset}))
+    number = F.when(F.col("row").between(F.col("first"), F.col("last")), F.col("row") + F.col("offset"))
+    failure = F.raise_error(f"The files changed, or were split anew because {SPLITS_SETTING} is not set")
+    return lines.join(F.broadcast(offsets), "key", "left").select(number.otherwise(failure).alias("row_index"), "line")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``length`` and ``modified`` time of an input's files, none of which is opened."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_path", "length", "modificationTime").toDF("file_name", "length", "modified")
+
+
+def _listing(entries: DataFrame, *order: str) -> pa.Table:
+    """A row per file or split, which is no more than Spark itself holds to plan a scan. Each has a hashed ``key``."""
+    listing = entries.toArrow().sort_by([(name, "ascending") for name in order])
+    if listing.num_rows > MAX_LISTED_SPLITS:
+        raise ValueError(f"An input may have {MAX_LISTED_SPLITS:,} files or splits; combine the small ones")
+    if len(listing["key"].unique()) < listing.num_rows:
+        raise ValueError("Two files of the input have the same 64-bit hash of their path; rename one")
+    return listing
+
+
+def _least_split_bytes(spark: SparkSession) -> int:
+    if spark.conf.get(SPLITS_SETTING, None) is None and spark.sparkContext.master.split("[")[0] != "local":
+        _log.warning("Set %s, or line positions may differ between scans as executors come and go", SPLITS_SETTING)
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     limits = (spark.conf.get(f"spark.sql.files.{name}") for name in ("maxPartitionBytes", "openCostInBytes"))
     return max(1, min(as_bytes(limit) for limit in limits))

@@ -1,5 +1,6 @@
 """Making one file of many without passing their bytes through any one process."""
 
+import os
 import shutil
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
@@ -60,6 +61,10 @@ def _copy_side_by_side(spark: SparkSession, statuses: Sequence, joined: str) ->
                 with open(parts[index], "rb") as source, open(mounted, "r+b") as sink:
                     sink.seek(offsets[index])
                     shutil.copyfileobj(source, sink)
+                    if sink.tell() != offsets[index + 1]:
+                        raise OSError(f"{parts[index]} does not have the length that it was listed with")
+                    sink.flush()
+                    os.fsync(sink.fileno())
             yield batch
 
     indexes = spark.range(0, len(parts), numPartitions=len(parts))

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from civicprep.functions.geo import to_place
 from civicprep.functions.text import label
 from civicprep.operators.encoding import Codes
-from civicprep.operators.joins import lookup
 from civicprep.operators.ordered_groups import OrderedGroups
 from civicprep.operators.projection import select_once
 from civicprep.plans.codes import CLOSED, OPEN, SEVERITY_CODES
@@ -21,7 +20,7 @@ from civicprep.plans.records import (
 )
 from civicprep.sources.folders import materialize
 from civicprep.sources.stored import BATCH, BatchTable, VersionedTable, newest_by_key
-from civicprep.streaming.inbox import each_batch, first_arrivals, read_inbox, start, state_on_disk
+from civicprep.streaming.inbox import MAX_BATCH_BYTES, each_batch, first_arrivals, read_inbox, start, state_on_disk
 
 LATE_AFTER = "24 HOURS"
 
@@ -29,11 +28,14 @@ _VERSION = "violation_id bigint, changed_at timestamp_ntz, update_id bigint"
 _STANDING = "struct<borough string, severity int, impairs_rent boolean>"
 
 
-def _of_violations_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return lookup(stored, batch.select("violation_id").distinct(), ["violation_id"], "left_semi")
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    """Stored like this, the rows of a few violations are found without reading the others."""
+    return rows.orderBy("violation_id", "update_id")
 
 
-def start_daily_changes(spark: SparkSession, inbox: str, output: str, follow: bool = False) -> StreamingQuery:
+def start_daily_changes(
+    spark: SparkSession, inbox: str, output: str, follow: bool = False, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> StreamingQuery:
     """Keep the feed's volume, closures, missing places and late arrivals per day and borough in ``<output>/days``.
 
     An update counts once, under the day of its change, so a late one corrects a day already stored.
@@ -44,7 +46,7 @@ def start_daily_changes(spark: SparkSession, inbox: str, output: str, follow: bo
         "unlocated": to_place().isNull(),
         "late_updates": F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {LATE_AFTER}"),
     }
-    feed = read_inbox(spark, inbox, "violation_updates")
+    feed = read_inbox(spark, inbox, "violation_updates", max_batch_bytes)
     updates = select_once(feed, "update_id", change_date=F.to_date("changed_at"), borough=label("borough"), **marks)
     days = first_arrivals(updates, ["update_id"]).groupBy("change_date", "borough")
     days = days.agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in marks))
@@ -67,7 +69,12 @@ def _day_table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def start_open_counts(
-    violations: DataFrame, inbox: str, output: str, follow: bool = False, severities: Codes = SEVERITY_CODES
+    violations: DataFrame,
+    inbox: str,
+    output: str,
+    follow: bool = False,
+    severities: Codes = SEVERITY_CODES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep the number of open violations per borough and severity in ``<output>/counts``.
 
@@ -85,12 +92,13 @@ def start_open_counts(
         return select_once(with_severity(versions, severities), "violation_id", *UPDATE_ORDER, standing=standing)
 
     def record(changes: DataFrame, number: int) -> None:
-        moves.publish(changes, number)
+        moves.publish(_in_id_order(changes), number)
         before = counts.read_one(number - 1) if number else counts.no_rows()
         counts.publish(_adjusted(before, moves.read_one(number)), number)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions = _of_violations_in(moves.read(), batch).unionByName(standings(batch), allowMissingColumns=True)
+        stored = moves.read_matching(batch.select("violation_id"))
+        versions = stored.unionByName(standings(batch), allowMissingColumns=True)
         version = F.struct(*UPDATE_ORDER)
         stored_version = F.when(F.isnotnull(BATCH), version)
         compared = versions.groupBy("violation_id").agg(
@@ -104,7 +112,7 @@ def start_open_counts(
 
     # A violation that is not counted needs no stored row: any update beats the snapshot anyway.
     record(standings(as_first_versions(violations)).where(F.isnotnull("standing")).distinct(), 0)
-    return start(each_batch(read_inbox(spark, inbox, "violation_updates"), apply), output, follow)
+    return start(each_batch(read_inbox(spark, inbox, "violation_updates", max_batch_bytes), apply), output, follow)
 
 
 def _adjusted(counts: DataFrame, moves: DataFrame) -> DataFrame:
@@ -126,7 +134,9 @@ def _count_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/counts", schema)
 
 
-def start_reopen_alerts(violations: DataFrame, inbox: str, output: str, follow: bool = False) -> StreamingQuery:
+def start_reopen_alerts(
+    violations: DataFrame, inbox: str, output: str, follow: bool = False, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> StreamingQuery:
     """Keep the updates that opened a closed violation again in ``<output>/alerts``.
 
     A late update lands between two known versions, so it can raise, change or withdraw the alert of
@@ -143,9 +153,8 @@ def start_reopen_alerts(violations: DataFrame, inbox: str, output: str, follow:
 
     def reassess(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        versions.publish(decisive(batch).distinct(), number)
-        stored = versions.read()
-        touched = _of_violations_in(stored, versions.read_one(number))
+        versions.publish(_in_id_order(decisive(batch).distinct()), number)
+        touched = versions.read_matching(versions.read_one(number).select("violation_id"))
         once = touched.groupBy(touched.drop(BATCH).columns).agg((F.min(BATCH) == number).alias("is_new"))
         in_order = OrderedGroups.of(once, ["violation_id"], UPDATE_ORDER, sized_by=touched.where(F.col(BATCH) > 0))
         steps = in_order.with_previous("before", "is_open", "changed_at", "is_new").rows
@@ -161,8 +170,8 @@ def start_reopen_alerts(violations: DataFrame, inbox: str, output: str, follow:
         verdicts.publish(verdict, batch_id)
 
     # An open snapshot row can never precede an alert, so only closed ones are stored.
-    versions.publish(decisive(as_first_versions(violations)).where(~F.col("is_open")).distinct(), 0)
-    return start(each_batch(read_inbox(spark, inbox, "violation_updates"), reassess), output, follow)
+    versions.publish(_in_id_order(decisive(as_first_versions(violations)).where(~F.col("is_open")).distinct()), 0)
+    return start(each_batch(read_inbox(spark, inbox, "violation_updates", max_batch_bytes), reassess), output, follow)
 
 
 def _verdict_table(spark: SparkSession, output: str) -> BatchTable:

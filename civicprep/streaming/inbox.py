@@ -4,13 +4,16 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from civicprep.operators.keyed import thin_out_copies
 from civicprep.session import temporary_settings
 from civicprep.sources.folders import scratch_scope
 from civicprep.sources.tables import SCHEMAS
 
+# A backlog is taken in and committed in batches of about this size. A larger file is a batch by itself.
+MAX_BATCH_BYTES = 64 << 30
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,15 +22,19 @@ _STATE_ON_DISK = {
 }
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def _paced_reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader if max_batch_bytes is None else reader.option("maxBytesPerTrigger", max_batch_bytes)
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int | None) -> DataFrame:
     """Stream the Parquet files that arrive in ``inbox``, or in folders moved into it, with a table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+    return _paced_reader(spark, max_batch_bytes).load(inbox, "parquet", SCHEMAS[table])
 
 
-def read_line_inbox(spark: SparkSession, inbox: str, as_text: bool) -> DataFrame:
+def read_line_inbox(spark: SparkSession, inbox: str, as_text: bool, max_batch_bytes: int | None) -> DataFrame:
     """Stream one ``line`` per row from arriving text files, or from Parquet files of lines."""
-    reader = spark.readStream.schema("line string").format("text" if as_text else "parquet")
-    return reader.load(inbox, recursiveFileLookup=True)
+    return _paced_reader(spark, max_batch_bytes).load(inbox, "text" if as_text else "parquet", "line string")
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

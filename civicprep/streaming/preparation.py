@@ -1,21 +1,25 @@
 """Cleaning, numbering and profiling raw lines as they arrive, by the rules of the batch jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicprep.operators.encoding import Codes
 from civicprep.operators.line_profile import date_report, null_report
-from civicprep.operators.numbering import number_lines, recover_numbers
+from civicprep.operators.numbering import number_lines, prefix_numbers, recover_numbers
 from civicprep.operators.projection import select_once
-from civicprep.operators.ragged import drop_header_lines
 from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.exports import CLEANED_HOUSING_SCHEMA, RAW_SHOOTING, SHOOTING_PROFILER, housing_recipe
 from civicprep.plans.prepare.cleaned import raw_housing_values
+from civicprep.plans.prepare.staging import shooting_data_lines
 from civicprep.sources.folders import literal_path, materialize
-from civicprep.sources.lines import read_text_delivery
+from civicprep.sources.lines import DELIVERY_SCHEMA, read_numbered_text
 from civicprep.sources.stored import BatchTable, VersionedTable
 from civicprep.streaming.inbox import (
+    MAX_BATCH_BYTES,
     each_batch,
     first_arrivals,
     partitions_at_most,
@@ -36,9 +40,10 @@ def start_clean_housing(
     follow: bool = False,
     as_text: bool = False,
     severities: Codes = SEVERITY_CODES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Repair and clean arriving raw housing lines, appending each cleaned row once to ``<output>/cleaned``."""
-    rows = raw_housing_values(read_line_inbox(spark, inbox, as_text), housing_recipe(severities))
+    rows = raw_housing_values(read_line_inbox(spark, inbox, as_text, max_batch_bytes), housing_recipe(severities))
     writer = first_arrivals(rows, rows.columns).writeStream.format("parquet").option("path", f"{output}/cleaned")
     with state_on_disk(spark):
         return start(writer, output, follow)
@@ -49,36 +54,56 @@ def read_cleaned_housing(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(CLEANED_HOUSING_SCHEMA).parquet(f"{output}/cleaned")
 
 
+def _in_portions(files: Sequence[Row], max_bytes: int) -> Iterator[list[Row]]:
+    """Cut ordered files into portions of about ``max_bytes``, but never between files whose positions interleave."""
+    portion, size, reach = [], 0, None
+    for file in files:
+        if portion and size + file.size > max_bytes and file.first > reach:
+            yield portion
+            portion, size = [], 0
+        reach = max(reach, file.last) if portion else file.last
+        portion.append(file)
+        size += file.size
+    if portion:
+        yield portion
+
+
 def start_index_shooting(
-    spark: SparkSession, inbox: str, output: str, follow: bool = False, as_text: bool = False
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    follow: bool = False,
+    as_text: bool = False,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Number arriving shooting lines and append them as text to ``<output>/indexed``.
 
-    Within a batch, lines go by ``line_pos``, or for text files by path and place in the file, so
-    deliveries should arrive whole and in order. The last number given is read from the staged lines
-    themselves, so no counter can get out of step with them.
+    Lines that wait together go by ``line_pos``, or for text files by path and place in the file, so
+    deliveries should arrive whole and in order. Spark would pace files by their age instead, so a backlog
+    is cut into portions here. Each is published with a note of how far it got, from which a restart goes on.
     """
     table = _indexed_table(spark, output)
+    place = F.col("uri" if as_text else "line_pos")
 
-    def last_number(before_batch: int) -> int:
-        for number in reversed(range(before_batch)):
-            if last := recover_numbers(table.read_one(number)).agg(F.max("row_index")).first()[0]:
-                return last
-        return 0
-
-    def append_numbered(delivery: DataFrame, batch_id: int) -> None:
-        lines = drop_header_lines(delivery, RAW_SHOOTING)
-        table.publish(number_lines(lines, after=last_number(batch_id)).select("line"), batch_id)
+    def numbered(paths: list[str], after: int) -> DataFrame:
+        if as_text:
+            return prefix_numbers(read_numbered_text(spark, paths, shooting_data_lines), after)
+        return number_lines(shooting_data_lines(spark.read.schema(DELIVERY_SCHEMA).parquet(*paths)), after)
 
-    def append_files(arrivals: DataFrame, batch_id: int) -> None:
-        """A text stream has no positions, so it only says which files are new."""
-        paths = [literal_path(uri) for (uri,) in arrivals.distinct().collect()]
-        append_numbered(read_text_delivery(spark, paths), batch_id)
+    def append(arrivals: DataFrame, batch_id: int) -> None:
+        extent = F.count("*").alias("lines"), F.min(place).alias("first"), F.max(place).alias("last")
+        files = sorted(arrivals.groupBy("uri", "size").agg(*extent).collect(), key=lambda file: (file.first, file.uri))
+        published = table.numbers()
+        progress = json.loads(table.note(published[-1])) if published else {"batch": None, "last_number": 0}
+        done, last_number = progress["files"] if progress["batch"] == batch_id else 0, progress["last_number"]
+        for portion in _in_portions(files[done:], max_batch_bytes):
+            lines = numbered([literal_path(file.uri) for file in portion], last_number).select("line")
+            done, last_number = done + len(portion), last_number + sum(file.lines for file in portion)
+            table.publish(lines, note=json.dumps({"batch": batch_id, "files": done, "last_number": last_number}))
 
-    if as_text:
-        arrivals = read_line_inbox(spark, inbox, as_text).select("_metadata.file_path")
-        return start(each_batch(arrivals, append_files), output, follow)
-    return start(each_batch(read_inbox(spark, inbox, "shooting_raw"), append_numbered), output, follow)
+    raw = read_line_inbox(spark, inbox, as_text, None) if as_text else read_inbox(spark, inbox, "shooting_raw", None)
+    traced = raw.withColumns({"uri": F.col("_metadata.file_path"), "size": F.col("_metadata.file_size")})
+    return start(each_batch(shooting_data_lines(traced), append), output, follow)
 
 
 def read_indexed_shooting(spark: SparkSession, output: str) -> DataFrame:
@@ -91,7 +116,12 @@ def _indexed_table(spark: SparkSession, output: str) -> BatchTable:
 
 
 def start_profile_shooting(
-    spark: SparkSession, inbox: str, output: str, follow: bool = False, as_text: bool = False
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    follow: bool = False,
+    as_text: bool = False,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep the null counts and date range of all raw shooting lines so far in ``<output>/reports``."""
     table = _report_table(spark, output)
@@ -102,7 +132,7 @@ def start_profile_shooting(
         dates = date_report(summary).select(F.lit("dates"), "bound", "date")
         table.publish(nulls.union(dates).toDF("report", "item", "value"), batch_id)
 
-    lines = drop_header_lines(read_line_inbox(spark, inbox, as_text), RAW_SHOOTING)
+    lines = shooting_data_lines(read_line_inbox(spark, inbox, as_text, max_batch_bytes))
     # A stand-in for the row number gives each field the position that it has in a numbered line.
     cut = select_once(lines, fields=F.array_prepend(RAW_SHOOTING.cut("line"), "0"))
     writer = each_batch(SHOOTING_PROFILER.summarize(cut), refresh).outputMode("complete")

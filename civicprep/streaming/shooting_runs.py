@@ -1,17 +1,18 @@
 """Tracking runs of shootings that follow each other closely in one grid cell."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicprep.functions.dates import to_date
+from civicprep.functions.dates import date_literal, to_date
 from civicprep.functions.geo import cell_of
 from civicprep.operators.grid import CELL
 from civicprep.operators.joins import lookup
 from civicprep.operators.keyed import with_run_start
 from civicprep.plans.records import died, located_victims
+from civicprep.sources.folders import materialize
 from civicprep.sources.stored import BatchTable, newest_by_key
-from civicprep.streaming.inbox import each_batch, read_inbox, start
+from civicprep.streaming.inbox import MAX_BATCH_BYTES, each_batch, read_inbox, start
 
 MAX_DAYS_BETWEEN_SHOOTINGS = 7
 
@@ -29,33 +30,49 @@ def tally_reports(shootings: DataFrame) -> DataFrame:
 
 
 def find_runs(tallies: DataFrame, max_days: int = MAX_DAYS_BETWEEN_SHOOTINGS) -> DataFrame:
-    """Chain each cell's days that are at most ``max_days`` apart, and keep the chains with several incidents."""
+    """Chain each cell's days that are at most ``max_days`` apart into runs, even of a single incident."""
     days = with_run_start(tallies.select(*CELL, "day").distinct(), CELL, "day", max_days)
     runs = lookup(tallies, days, [*CELL, "day"]).groupBy(*CELL, F.col("run_start").alias("first_date"))
-    runs = runs.agg(
+    return runs.agg(
         F.max("day").alias("last_date"),
         F.count_distinct("incident_key").alias("incidents"),
         F.sum("victims").alias("victims"),
         F.sum("deaths").alias("deaths"),
     )
-    return runs.where(F.col("incidents") > 1)
 
 
-def start_shooting_runs(spark: SparkSession, inbox: str, output: str, follow: bool = False) -> StreamingQuery:
+def _days_to_recount(new_tallies: DataFrame, stored_runs: DataFrame) -> DataFrame:
+    """Per cell, the days of new tallies and all days of the stored runs that those days reach."""
+    earliest, latest = map(date_literal, new_tallies.agg(F.min("day"), F.max("day")).first())
+    reach = MAX_DAYS_BETWEEN_SHOOTINGS
+    first, last = F.col("first_date"), F.col("last_date")
+    recent = stored_runs.where((last >= F.date_sub(earliest, reach)) & (first <= F.date_add(latest, reach)))
+    # Runs only grow, so of those that ever started on one day, the longest is the one that counts.
+    longest = recent.groupBy(*CELL, first).agg(F.max(last).alias("last_date"))
+    new_days = new_tallies.groupBy(*CELL).agg(F.collect_set("day").alias("days"))
+    is_reached = F.exists("days", lambda day: day.between(F.date_sub(first, reach), F.date_add(last, reach)))
+    reached = lookup(longest, new_days, CELL, "inner").where(is_reached)
+    old_days = reached.select(F.explode(F.sequence(first, last)).alias("day"), *CELL)
+    return materialize(old_days.union(new_tallies.select("day", *CELL)).distinct())
+
+
+def start_shooting_runs(
+    spark: SparkSession, inbox: str, output: str, follow: bool = False, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> StreamingQuery:
     """Keep the runs of shootings in ``<output>/runs`` as reports arrive.
 
-    A report of any age can join two runs, so no run is ever final. Tallies are stored, and a batch
-    replaces the runs of the cells that it touches. Runs only grow or merge, so a cell never loses all.
+    A report of any age can join two runs, so no run is ever final. Tallies are stored in the order of
+    their days. A batch reads those of the runs within a week of its own reports, and rewrites only these.
     """
     tallies = BatchTable(spark, f"{output}/tallies", f"{_CELL}, day date, incident_key bigint, {_TOLL}")
     runs = _run_table(spark, output)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        tallies.publish(tally_reports(batch), batch_id)
-        touched = tallies.read_one(batch_id).select(*CELL).distinct()
-        runs.publish(find_runs(lookup(tallies.read(), touched, CELL, "left_semi")), batch_id)
+        tallies.publish(tally_reports(batch).orderBy("day", *CELL, "incident_key"), batch_id)
+        days = _days_to_recount(tallies.read_one(batch_id), runs.read())
+        runs.publish(find_runs(tallies.read_matching(days)).sortWithinPartitions("last_date"), batch_id)
 
-    return start(each_batch(read_inbox(spark, inbox, "shootings"), extend), output, follow)
+    return start(each_batch(read_inbox(spark, inbox, "shootings", max_batch_bytes), extend), output, follow)
 
 
 def _run_table(spark: SparkSession, output: str) -> BatchTable:
@@ -63,5 +80,10 @@ def _run_table(spark: SparkSession, output: str) -> BatchTable:
 
 
 def read_shooting_runs(spark: SparkSession, output: str) -> DataFrame:
-    """The runs that stand after the batches that :func:`start_shooting_runs` has taken in."""
-    return newest_by_key(_run_table(spark, output).read(), CELL)
+    """The runs of several incidents that stand after the batches that :func:`start_shooting_runs` has taken in."""
+    several = _run_table(spark, output).read().where(F.col("incidents") > 1)
+    runs = newest_by_key(several, [*CELL, "first_date"])
+    # A run that a later batch merged into another lies within that one. The calendar bounds this window.
+    earlier = Window.partitionBy(*CELL).orderBy("first_date").rowsBetween(Window.unboundedPreceding, -1)
+    swallowed = (F.max("last_date").over(earlier) >= F.col("first_date")).eqNullSafe(True)
+    return runs.withColumn("swallowed", swallowed).where(~F.col("swallowed")).drop("swallowed")

@@ -1,20 +1,23 @@
 """Text sources and sinks, published folders, and stored tables. The damaged text is made up."""
 
 import gzip
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from civicprep.frames import small_table
+from civicprep.operators import joins
 from civicprep.operators.numbering import with_row_index
-from civicprep.session import temporary_settings
+from civicprep.session import SPLITS_SETTING, temporary_settings
 from civicprep.sources import folders, lines, single_file
 from civicprep.sources.stored import BatchTable, VersionedTable, newest_by_key
 from tests.building import BYTE_ORDER_MARK
-from tests.comparing import assert_rows, folder_text
+from tests.comparing import assert_rows, final_plan, folder_text
 
 
 @pytest.mark.parametrize("split_bytes", ["700", "5000", "128m"])
@@ -28,6 +31,44 @@ def test_text_files_keep_their_order_however_they_are_split(spark, tmp_path, spl
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         numbered = with_row_index(lines.read_delivery(spark, str(tmp_path)), "line_pos")
         assert_rows(numbered.select("row_index", "line"), enumerate(written, 1))
+        filled = lines.read_numbered(spark, str(tmp_path), lambda rows: rows.where(F.col("line") != ""))
+        assert_rows(filled, enumerate(filter(None, written), 1))
+
+
+@pytest.fixture
+def counted_files(tmp_path) -> str:
+    (tmp_path / "in").mkdir()
+    for number in range(30):
+        (tmp_path / "in" / f"{number:02}.txt").write_text("".join(f"{10 * number + nth}\n" for nth in range(1, 11)))
+    return f"{tmp_path}/in"
+
+
+def test_text_is_placed_and_numbered_without_a_shuffle(spark, counted_files, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for rows in (lines.read_delivery(session, counted_files), lines.read_numbered(session, counted_files, lambda x: x)):
+        assert not re.search(r"\bExchange ", final_plan(rows))
+    assert session.conf.get(SPLITS_SETTING, None) is None
+    monkeypatch.setattr(lines, "MAX_LISTED_SPLITS", 29)
+    with pytest.raises(ValueError, match="29 files"):
+        lines.read_delivery(session, counted_files)
+
+
+def test_text_numbers_survive_retried_tasks(spark, counted_files):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    numbered = lines.read_numbered(spark, counted_files, lambda rows: rows)
+    assert_rows(numbered.mapInArrow(dying_once, numbered.schema), [(nth, str(nth)) for nth in range(1, 301)])
+
+
+def test_files_split_anew_between_the_scans_fail_the_numbering(spark, counted_files):
+    numbered = lines.read_numbered(spark, counted_files, lambda rows: rows)
+    with temporary_settings(spark, {SPLITS_SETTING: "1"}), pytest.raises(Exception, match="split anew"):
+        numbered.collect()
 
 
 def test_written_lines_are_read_back_exactly(spark, tmp_path):
@@ -80,6 +121,15 @@ def test_files_are_joined_in_place_where_the_file_system_can(spark, tmp_path, mo
     single_file._relink.assert_called_once()
 
 
+def test_a_part_that_changed_its_length_fails_the_copy(spark, tmp_path):
+    (tmp_path / "part").write_text("whole")
+    file_system, location = folders.locate(spark, f"{tmp_path}/part")
+    listed = file_system.getFileStatus(location)
+    (tmp_path / "part").write_text("cut")
+    with pytest.raises(Exception, match="length"):
+        single_file._copy_side_by_side(spark, [listed], f"{tmp_path}/all")
+
+
 def test_a_single_file_is_refused_where_parts_cannot_be_joined(spark):
     with pytest.raises(NotImplementedError):
         single_file.require_support(spark, "http://files.invalid/out")
@@ -109,6 +159,16 @@ def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark, tm
     assert [path.name for path in tmp_path.iterdir()] == ["other.txt"]
 
 
+def test_scratch_tables_are_freed_singly_and_nothing_else_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_shared_folder", lambda _spark: str(tmp_path))
+    result = folders.materialize_alone(spark, lambda: folders.materialize(spark.range(3)).where("id > 0"))
+    assert len(list(tmp_path.iterdir())) == 1 and result.count() == 2
+    with pytest.raises(KeyError):
+        folders.discard(spark.read.parquet(*result.inputFiles()))
+    folders.discard(result)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

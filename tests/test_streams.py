@@ -1,8 +1,11 @@
 """Streams that are stopped at the worst moment, fed out of order, or fed text files."""
 
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from civicprep.sources.lines import read_lines
 from civicprep.sources.tables import read_table
 from civicprep.statements import statement
 from civicprep.streaming import changes, preparation, shooting_runs
-from tests.building import housing_line
+from tests.building import arrow_table, housing_line, table
 from tests.comparing import assert_matches_sql, assert_rows
 
 # For each stream: the table that feeds it, how it starts, and how its output is read.
@@ -55,9 +58,55 @@ def test_a_restart_neither_loses_nor_doubles(spark, odd_tables, tmp_path, name):
         delivery.write.parquet(f"{inbox}/{number}")
         start(str(inbox), str(output)).awaitTermination()
         forget_commit(output, number)
+    start(str(inbox), str(output)).awaitTermination()
+    assert (output / "checkpoint" / "commits" / "1").exists()
     assert_matches_sql(read(spark, str(output)), statement(name), odd_tables)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_backlog_is_committed_in_several_batches(spark, odd_tables, tmp_path, name):
+    source, start, read = STREAMS[name]
+    rows = read_table(spark, odd_tables, source)
+    rows.repartitionByRange(3, rows.columns[0]).write.parquet(f"{tmp_path}/inbox")
+    command = [name.replace("_", "-"), f"{tmp_path}/inbox", f"{tmp_path}/out", "--max-batch-bytes", "1"]
+    if start in (changes.start_open_counts, changes.start_reopen_alerts):
+        command += ["--violations", f"{odd_tables}/violations.parquet"]
+    main(command, spark)
+    commits = "indexed/batch=*" if name == "stream_index_shooting" else "checkpoint/commits/[0-9]"
+    assert len(list((tmp_path / "out").glob(commits))) == 3
+    assert_matches_sql(read(spark, f"{tmp_path}/out"), statement(name), odd_tables)
+
+
+def test_numbering_goes_on_within_a_backlog_and_keeps_interleaved_files_together(spark, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    for name, positions in {"a": [7], "b": [2, 4], "c": [1, 3], "d": [5, 6]}.items():
+        rows = ({"line_pos": position, "line": f"at {position}"} for position in positions)
+        pq.write_table(arrow_table("shooting_raw", rows), tmp_path / "inbox" / f"{name}.parquet")
+    start = partial(preparation.start_index_shooting, spark, f"{tmp_path}/inbox", f"{tmp_path}/out")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        dying = Mock(wraps=preparation.number_lines, side_effect=[DEFAULT, OSError("stopped")])
+        patch.setattr(preparation, "number_lines", dying)
+        start(max_batch_bytes=1).awaitTermination()
+    assert read_lines(spark, f"{tmp_path}/out/indexed").count() == 4
+    start().awaitTermination()
+    assert_rows(read_lines(spark, f"{tmp_path}/out/indexed"), [(f"{nth},at {nth}",) for nth in range(1, 8)])
+
+
+def test_a_late_report_rewrites_only_the_runs_that_it_joins(spark, tmp_path):
+    def deliver(name: str, days: list[int]) -> None:
+        place = {"latitude": "40.7", "longitude": "-73.9"}
+        dates = {day: f"{date(2020, 1, 1) + timedelta(day):%m/%d/%Y}" for day in days}
+        victims = ({"incident_key": day, "occur_date": text, **place} for day, text in dates.items())
+        table(spark, "shootings", victims).write.parquet(f"{tmp_path}/inbox/{name}")
+        shooting_runs.start_shooting_runs(spark, f"{tmp_path}/inbox", f"{tmp_path}/out").awaitTermination()
+
+    deliver("history", [start + day for start in range(0, 1500, 15) for day in (0, 1)])
+    deliver("late", [8])
+    rewritten = spark.read.parquet(f"{tmp_path}/out/runs").where("batch = 1")
+    assert_rows(rewritten.select("first_date", "last_date", "incidents"), [(date(2020, 1, 1), date(2020, 1, 17), 5)])
+    assert_rows(shooting_runs.read_shooting_runs(spark, f"{tmp_path}/out").select("incidents"), [(5,)] + [(2,)] * 98)
+
+
 def test_text_deliveries_are_numbered_on_from_the_last_number(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     deliveries = [{"b [1] %.csv": "3,c", "a.csv": f"{SHOOTING_HEADER}\n1,a\n\n"}, {"c.csv": ""}, {"d.csv": "4,d"}]
