@@ -1,9 +1,10 @@
-"""Two helpers for DataFrames that every layer needs."""
+"""Helpers for DataFrames that every layer needs."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -13,6 +14,12 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def content_digest(df: DataFrame) -> str:
+    """A short text that changes when any row does, whatever the order of the rows."""
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()
+    return f"{rows}/{total}"
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows that are at hand. Going through Arrow lets the optimizer see its size."""
     columns = StructType.fromDDL(schema)

@@ -1,11 +1,13 @@
 """Turning category texts into integer codes."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicprep.frames import content_digest
 from civicprep.functions.text import Value, constant, trim
 from civicprep.operators.joins import lookup
 
@@ -31,6 +33,11 @@ class CodeTable:
         """Put the codes of ``column`` in the column ``into``, by default in its place."""
         return df.withColumn(into or column, self.code(column))
 
+    def digest(self) -> str:
+        """A short text that changes when any code does."""
+        content = sorted(map(repr, self.codes.items())), self.default, self.trimmed
+        return hashlib.sha256(repr(content).encode()).hexdigest()
+
 
 @dataclass(frozen=True)
 class JoinedCodeTable:
@@ -44,6 +51,10 @@ class JoinedCodeTable:
         coded = lookup(df.withColumn("_text", F.lower(trim(column))), self.entries.toDF("_text", "_code"), ["_text"])
         return coded.withColumn(into or column, F.coalesce("_code", F.lit(self.default))).drop("_text", "_code")
 
+    def digest(self) -> str:
+        """A short text that changes when any code does."""
+        return f"{content_digest(self.entries)}/{self.default}"
+
 
 Codes = CodeTable | JoinedCodeTable
 

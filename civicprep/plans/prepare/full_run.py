@@ -1,11 +1,12 @@
 """The whole chain for both exports as one run that can be stopped and started again."""
 
 from collections.abc import Collection
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicprep.frames import content_digest
 from civicprep.operators.encoding import Codes
 from civicprep.plans.codes import SEVERITY_CODES
 from civicprep.plans.prepare.cleaned import run_clean_housing, run_clean_shooting
@@ -13,6 +14,7 @@ from civicprep.plans.prepare.reports import run_profile_housing, run_profile_sho
 from civicprep.plans.prepare.staging import indexed_path, run_index_housing, run_index_shooting, run_preprocess_housing
 from civicprep.session import run_together
 from civicprep.sources import folders
+from civicprep.sources.lines import list_files
 
 STAGES = (
     "preprocess_housing",
@@ -47,14 +49,14 @@ def run_prepare_all(
 ) -> None:
     """Turn both raw exports into the ten outputs, one folder each under ``output``.
 
-    The numbered lines are staged beside them. Outputs that an earlier run with the same sources
-    finished are kept. ``stages`` picks stages to run alone; profiling and cleaning need their export's
-    index stage to have run. Stages that do not depend on each other run side by side, and a failure
-    in any of them fails the run.
+    The numbered lines are staged beside them. Outputs that an earlier run finished are kept; if any
+    source file or status code has changed since, the run is refused. ``stages`` picks stages to run
+    alone; profiling and cleaning need their export's index stage to have run. Stages that do not
+    depend on each other run side by side, and a failure in any of them fails the run.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
-    _claim(spark, output, housing_source, shooting_source)
+    _claim(spark, output, severities, housing_source, shooting_source)
     housing, shooting = f"{output}/housing", f"{output}/shooting"
     jobs = {
         "preprocess_housing": partial(run_preprocess_housing, spark, housing_source, housing),
@@ -78,14 +80,16 @@ def run_prepare_all(
     )
 
 
-def _claim(spark: SparkSession, output: str, *sources: str) -> None:
+def _claim(spark: SparkSession, output: str, severities: Codes, *sources: str) -> None:
     """Record what the folder is made from, so that a run on other input cannot take its outputs for finished."""
-    folder, text = f"{output}/_sources", "".join(f"{source.rstrip('/')}\n" for source in sources)
+    files = content_digest(reduce(DataFrame.union, (list_files(spark, source) for source in sources)))
+    facts = [*(source.rstrip("/") for source in sources), f"files {files}", f"status codes {severities.digest()}"]
+    folder, text = f"{output}/_sources", "".join(f"{fact}\n" for fact in facts)
     if not folders.exists(spark, folder):
         with folders.publishing(spark, folder) as draft:
             folders.write_note(spark, f"{draft}/paths", text)
     elif folders.read_note(spark, f"{folder}/paths") != text:
-        raise FileExistsError(f"{output} holds outputs made from other sources; they are listed in {folder}/paths")
+        raise FileExistsError(f"{output} holds outputs made from other sources, files or codes; see {folder}/paths")
 
 
 def read_outputs(spark: SparkSession, output: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from civicprep.cli import build_parser, main
+from civicprep.operators.encoding import CodeTable
 from civicprep.plans.exports import HOUSING_HEADER, SHOOTING_HEADER
 from civicprep.plans.prepare import full_run, reports
 from civicprep.statements import statement
@@ -128,6 +129,16 @@ def test_a_run_does_not_resume_on_the_outputs_of_other_sources(run):
         run("prepare-all @/housing/1.csv @/shooting.csv @/out")
 
 
+def test_a_run_does_not_resume_after_its_files_or_codes_have_changed(run, spark, tmp_path):
+    run("prepare-all @/housing @/shooting.csv @/out --stage preprocess_housing")
+    paths = (f"{tmp_path}/{name}" for name in ("housing", "shooting.csv", "out"))
+    with pytest.raises(FileExistsError, match="codes"):
+        full_run.run_prepare_all(spark, *paths, severities=CodeTable({"violation closed": 1}, -1))
+    (tmp_path / "housing" / "late.csv").write_text("1,2,3")
+    with pytest.raises(FileExistsError, match="files"):
+        run("prepare-all @/housing @/shooting.csv @/out")
+
+
 def test_one_report_can_be_written_alone(run, tmp_path):
     (tmp_path / "numbered.txt").write_text("\n".join(EXPECTED["shooting_indexed"]))
     run("profile-shooting @/numbered.txt @/out/shooting --only dates")
