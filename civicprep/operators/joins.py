@@ -16,8 +16,8 @@ ROWS_PER_SALT = 50_000
 _MAX_SALTS = 1 << 14
 _SAMPLE_FRACTION = 0.01
 
-# Keys beyond the hottest thousand have under a thousandth of the rows each, and are joined unsalted.
-_MAX_HOT_KEYS = 1000
+# Keys beyond this many of the hottest have under a hundred-thousandth of the rows each, and are joined unsalted.
+_MAX_HOT_KEYS = 100_000
 
 
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

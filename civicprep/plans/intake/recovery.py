@@ -52,7 +52,8 @@ def run_clean_housing_lossless(
     refuse_existing(spark, output, quarantine)
     delivery, recipe = read_delivery(spark, source), housing_recipe(severities)
 
-    records = with_fields(housing_records(delivery).select("file_name", "line_pos", F.col("record").alias("line")))
+    rejoined = housing_records(delivery).select("file_name", "line_pos", F.col("record").alias("line"))
+    records = with_fields(materialize(rejoined))
     fault = csv_fault(RAW_HOUSING)
     flattened = F.lower(F.array_join(F.transform("fields", lambda field: without(unwrap(field), ",")), ","))
     lines = with_placeholder_index(records.where(fault.isNull()).select(flattened.alias("line")))

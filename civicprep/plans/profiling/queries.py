@@ -12,7 +12,7 @@ from civicprep.operators.column_stats import ColumnSet
 from civicprep.operators.projection import select_once
 from civicprep.plans.codes import stored_severities
 from civicprep.plans.profiling.code_gaps import unmapped_values
-from civicprep.plans.profiling.sparse_columns import write_narrowed
+from civicprep.plans.profiling.sparse_columns import MAX_MISSING_SHARE, write_narrowed
 from civicprep.plans.records import ADDRESS_COLUMNS, each_violation
 from civicprep.sources.folders import scratch_folder
 from civicprep.sources.tables import VIOLATION_TEXT_COLUMNS, read_table, read_tables
@@ -94,10 +94,12 @@ def profile_typed_tables(spark: SparkSession, tables: str, names: Sequence[str]
     return column_stats.describe_typed(_by_name(spark, tables, *names))
 
 
-def drop_sparse_columns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def drop_sparse_columns(
+    spark: SparkSession, tables: str, output: str | None = None, max_share: float = MAX_MISSING_SHARE
+) -> DataFrame:
     """Which text columns are filled well enough to keep; the narrowed tables are written under ``output``."""
     fielded = _by_name(spark, tables, *FIELDED_TABLES)
-    return write_narrowed(fielded, output or scratch_folder(spark, "narrowed"))
+    return write_narrowed(fielded, output or scratch_folder(spark, "narrowed"), max_share)
 
 
 def approx_distinct_per_column(spark: SparkSession, tables: str) -> DataFrame:

@@ -72,12 +72,12 @@ def project_shooting(spark: SparkSession, tables: str) -> DataFrame:
 
 def normalize_missing(spark: SparkSession, tables: str) -> DataFrame:
     """The kept housing columns with every kind of missing text written as ``(null)``."""
-    return cleaning.mark_missing(project_housing(spark, tables), housing_recipe().text_columns)
+    return cleaning.mark_missing(project_housing(spark, tables), housing_recipe().columns)
 
 
 def strip_quotes_commas(spark: SparkSession, tables: str) -> DataFrame:
     """The kept shooting columns without surrounding quotes and thousands separators."""
-    return cleaning.strip_punctuation(project_shooting(spark, tables), SHOOTING_RECIPE.text_columns)
+    return cleaning.strip_punctuation(project_shooting(spark, tables), SHOOTING_RECIPE.columns)
 
 
 def lowercase(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 SELECT * REPLACE (
     @without_punctuation(OCCUR_DATE) AS OCCUR_DATE,
     @without_punctuation(BORO) AS BORO,
+    @without_punctuation(STATISTICAL_MURDER_FLAG) AS STATISTICAL_MURDER_FLAG,
     @without_punctuation(X_COORD_CD) AS X_COORD_CD,
     @without_punctuation(Y_COORD_CD) AS Y_COORD_CD,
     @without_punctuation(Latitude) AS Latitude,
