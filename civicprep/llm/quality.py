@@ -11,7 +11,7 @@ repeated, and an empty table gives an empty result.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from civicprep.llm.expressions import WORD, indexes, let, or_empty, words
@@ -60,25 +60,24 @@ class Measure:
     """A count over a text and its words, and the work that it takes in units of one character scanned."""
 
     count: Callable[[Column, Column], Column]
-    work_per_word: int = 0
-    work_per_line: int = 0
+    per_character: int = 0
+    per_word: int = 0
+    per_line: int = 0
 
-    def work(self, text: Column) -> Column:
-        """The work of taking this measure of ``text``."""
-        characters, n_words, n_lines = (
-            amount.cast("bigint") for amount in (F.length(text), F.size(words(text)), F.size(F.split(text, "\n")))
-        )
-        return 1 + characters + n_words * self.work_per_word + n_lines * self.work_per_line
+    def work(self, sizes: Row) -> int:
+        """The work of taking this measure of texts with so many ``rows``, ``characters``, ``words`` and ``lines``."""
+        by_text = sizes.characters * self.per_character + sizes.words * self.per_word + sizes.lines * self.per_line
+        return sizes.rows + by_text
 
 
 MEASURES = {
-    "n_words": Measure(lambda _, word_list: F.size(word_list), work_per_word=20),
-    "word_chars": Measure(lambda _, word_list: F.length(F.array_join(word_list, "")), work_per_word=30),
-    "n_symbols": Measure(lambda text, _: F.regexp_count(text, F.lit(_SYMBOL))),
-    "n_dup_lines": Measure(lambda text, _: _repeats(_worded_lines(text)), work_per_line=150),
-    "n_repeat_words": Measure(lambda _, word_list: let(word_list, _words_in_repeated_windows), work_per_word=160),
-    "n_lines": Measure(lambda text, _: F.size(_worded_lines(text)), work_per_line=100),
-    "n_stutters": Measure(lambda _, word_list: let(word_list, _stutters), work_per_word=35),
+    "n_words": Measure(lambda _, word_list: F.size(word_list)),
+    "word_chars": Measure(lambda _, word_list: F.length(F.array_join(word_list, "")), per_word=10),
+    "n_symbols": Measure(lambda text, _: F.regexp_count(text, F.lit(_SYMBOL)), per_character=1),
+    "n_dup_lines": Measure(lambda text, _: _repeats(_worded_lines(text)), per_character=1, per_line=150),
+    "n_repeat_words": Measure(lambda _, word_list: _words_in_repeated_windows(word_list), per_word=140),
+    "n_lines": Measure(lambda text, _: F.size(_worded_lines(text)), per_character=1, per_line=100),
+    "n_stutters": Measure(lambda _, word_list: _stutters(word_list), per_word=15),
 }
 
 
@@ -107,9 +106,14 @@ RULES = (
 )
 
 
-def _on_demand(text: Column) -> dict[str, Column]:
-    """The measures as expressions that are computed only where a rule gets to them."""
-    return {name: measure.count(text, words(text)).cast("bigint") for name, measure in MEASURES.items()}
+def _with_measures(body: Callable[[Mapping[str, Column]], Column]) -> Column:
+    """``body`` of the measures of ``text``. Its words are found once; a measure is taken only if it is reached."""
+    text = or_empty("text")
+
+    def on_demand(word_list: Column) -> Column:
+        return body({name: measure.count(text, word_list).cast("bigint") for name, measure in MEASURES.items()})
+
+    return let(words(text), on_demand)
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
@@ -119,14 +123,14 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
     verdicts moves back. Among equals the cheaper goes first.
     """
     text = or_empty("text")
-    values = _on_demand(text)
-    verdicts = F.array(*(rule.applied_to(values) for rule in rules))
-    work = F.array(*(F.sum(sum(MEASURES[name].work(text) for name in rule.measures)) for rule in rules))
+    verdicts = _with_measures(lambda values: F.array(*(rule.applied_to(values) for rule in rules))).alias("verdicts")
+    sizes = F.lit(1), F.length(text), F.size(words(text)), F.size(F.split(text, "\n"))
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    passing = sample.groupBy(verdicts.alias("verdicts")).agg(F.count("*").alias("rows"), work.alias("work")).collect()
+    groups = sample.groupBy(verdicts).agg(*map(F.sum, sizes)).toDF("verdicts", "rows", "characters", "words", "lines")
+    passing = groups.collect()
 
     def merit(at: int) -> tuple[float, int]:
-        cost = sum(group.work[at] for group in passing)
+        cost = sum(MEASURES[name].work(group) for name in rules[at].measures for group in passing)
         return sum(group.rows for group in passing if group.verdicts[at]) / max(cost, 1), -cost
 
     ordered, waiting = [], list(range(len(rules)))
@@ -145,17 +149,13 @@ def _first_rejection(cascade: Sequence[Rule], values: Mapping[str, Column]) -> C
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows that no rule rejects, with all their columns. A rejected text is not measured any further."""
     cascade = order_rules(docs, rules, sample_rows)
-    return docs.where(_first_rejection(cascade, _on_demand(or_empty("text"))).isNull())
+    return docs.where(_with_measures(lambda values: _first_rejection(cascade, values)).isNull())
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Per row: ``doc_id``, all ``MEASURES``, ``kept``, and the rule at which the cascade stopped, ``rejected_by``."""
     cascade = order_rules(docs, rules, sample_rows)
-    text = or_empty("text")
-
-    def all_measures(word_list: Column) -> Column:
-        return F.struct(*(m.count(text, word_list).cast("bigint").alias(name) for name, m in MEASURES.items()))
-
-    measured = docs.select("doc_id", F.inline(F.array(let(words(text), all_measures))))
+    measures = _with_measures(lambda values: F.struct(*(value.alias(name) for name, value in values.items())))
+    measured = docs.select("doc_id", F.inline(F.array(measures)))
     rejection = _first_rejection(cascade, {name: F.col(name) for name in MEASURES})
     return measured.withColumns({"kept": rejection.isNull(), "rejected_by": rejection})

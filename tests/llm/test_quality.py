@@ -40,7 +40,11 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
     marked, looping = [f"{word}#" for word in clean], clean[:8] * 5
     texts = [marked] * 10 + [marked[:3]] * 30 + [looping] * 20 + [clean] * 40
     order = [rule.name for rule in quality.order_rules(numbered(spark, map(" ".join, texts)))]
-    assert order[:2] == ["many_symbols", "repeated_passages"]
+    assert order[:3] == ["too_short", "many_symbols", "repeated_passages"]
+
+
+def test_a_costly_rule_goes_first_if_it_alone_rejects_anything(spark):
+    assert quality.order_rules(numbered(spark, [" ".join(VOCABULARY[:8] * 5)]))[0] is quality.REPEATED_PASSAGES
 
 
 def test_a_rejected_text_never_reaches_a_later_rule(spark):
