@@ -1,7 +1,7 @@
-"""Groups of near-duplicate documents: the components of the exact Jaccard join on word shingles.
+"""The exact Jaccard join on word shingles, and the groups of near duplicates that its links connect.
 
 Equal sets are collapsed first. Among the others, PartEnum signatures (``partenum``) name the candidates, and each
-link is verified on the whole sets. A group of copies is never expanded into its pairs:
+link is verified on the whole sets. To find the groups, none is expanded into its pairs:
 
 1. Every candidate is compared with one hub, the most ordinary document that shares a signature with it. That
    settles most of a group of any size in linear time.
@@ -16,6 +16,7 @@ compared by itself, and all are in one component. An empty table gives an empty
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from civicprep.operators.components import with_component
 from civicprep.operators.joins import lookup
 from civicprep.sources.folders import materialize, materialize_alone
 
+HOT_SAMPLE_FRACTION = 0.01
 BLOCK_SHINGLES = 150_000
 # What a document weighs in a block besides its shingles, which bounds the number of tiny ones.
 _DOCUMENT_WEIGHT = 64
@@ -58,23 +60,36 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(shingled, "doc_id bigint, shingles array<bigint>").where(F.size("shingles") > 0)
 
 
-def _collapse_copies(texts: DataFrame, fingerprints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts among which every non-empty set occurs, nearly always once, and links to them from the other ids."""
-    usable = fingerprints.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    groups = usable.groupBy("fingerprint").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"))
-    originals = materialize(groups.where(F.col("other_id") != F.col("last")).drop("last"))
-    traced = lookup(usable, originals, ["fingerprint"])
-    traced = materialize(traced.select("doc_id", F.coalesce("other_id", "doc_id").alias("other_id")))
-    is_copy = F.col("doc_id") != F.col("other_id")
-    per_id = traced.groupBy("doc_id").agg(F.bool_and(is_copy).alias("is_copy"), (F.count("*") > 1).alias("repeats"))
-    special = materialize(per_id.where(F.col("is_copy") | F.col("repeats")))
-
-    texts = texts.where(F.col("doc_id").isNotNull())
-    distinct = lookup(texts, special.select("doc_id"), ["doc_id"], "left_anti")
-    repeated = special.where(~F.col("is_copy")).select("doc_id")
-    if not repeated.isEmpty():
-        distinct = distinct.unionByName(lookup(texts, repeated, ["doc_id"], "left_semi").distinct())
-    return distinct, traced.where(is_copy)
+@dataclass(frozen=True)
+class _Copies:
+    """The ``links`` from documents to the first one with an equal set, and the ids that have rows to spare."""
+
+    links: DataFrame
+    _special: DataFrame
+    _repeated: DataFrame | None
+
+    @classmethod
+    def among(cls, fingerprints: DataFrame) -> "_Copies":
+        usable = fingerprints.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        groups = usable.groupBy("fingerprint").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"))
+        originals = materialize(groups.where(F.col("other_id") != F.col("last")).drop("last"))
+        traced = lookup(usable, originals, ["fingerprint"])
+        traced = materialize(traced.select("doc_id", F.coalesce("other_id", "doc_id").alias("other_id")))
+        is_copy = F.col("doc_id") != F.col("other_id")
+        per_id = traced.groupBy("doc_id").agg(F.bool_and(is_copy).alias("is_copy"), F.count("*").alias("rows"))
+        special = materialize(per_id.where(F.col("is_copy") | (F.col("rows") > 1)))
+        repeated = special.where(~F.col("is_copy")).select("doc_id")
+        return cls(traced.where(is_copy), special.select("doc_id"), None if repeated.isEmpty() else repeated)
+
+    def removed_from(self, texts: DataFrame) -> DataFrame:
+        texts = texts.where(F.col("doc_id").isNotNull())
+        single = lookup(texts, self._special, ["doc_id"], "left_anti")
+        if self._repeated is None:
+            return single
+        return single.unionByName(lookup(texts, self._repeated, ["doc_id"], "left_semi").distinct())
+
+    def once_each(self, texts: DataFrame) -> DataFrame:
+        return texts if self._repeated is None else texts.distinct()
 
 
 def _hubs(postings: DataFrame) -> DataFrame:
@@ -139,7 +154,7 @@ class _Lists:
         return np.add.reduceat(hits, np.cumsum(self.sizes[others]) - self.sizes[others], dtype=np.int64)
 
 
-def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _links_in_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
     ids, blocks, labels = (tile[name].to_numpy().copy() for name in ("doc_id", "block", "component"))
     signatures, sets = _Lists(tile["signatures"]), _Lists(tile["shingles"])
     unvisited = blocks == tile["high"][0].as_py()
@@ -151,25 +166,44 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         others = others[similarity.holds(sets.shared(row, others), sets.sizes[row], sets.sizes[others])]
         joined, first = np.unique(labels[others], return_index=True)
         links += [(ids[row], other_id) for other_id in ids[others[first]]]
-        labels[np.isin(labels, joined)] = labels[row]
+        if not every_link:
+            labels[np.isin(labels, joined)] = labels[row]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["doc_id", "other_id"])
 
 
-def _spanning_links(
-    texts: DataFrame, fingerprints: DataFrame, similarity: Similarity, block_shingles: int
+def _links(
+    texts: DataFrame, fingerprints: DataFrame, similarity: Similarity, block_shingles: int, every_link: bool
 ) -> DataFrame:
-    """Verified links that connect the same documents as all links would."""
-    distinct, copies = _collapse_copies(texts, fingerprints)
+    """The links of copies, and either every link between distinct sets or enough to connect the same documents."""
+    copies = _Copies.among(fingerprints)
     total_shingles = fingerprints.agg(F.sum("n_shingles")).first()[0] or 0
-    postings = materialize(shared_signatures(distinct, similarity, total_shingles))
+    distinct, sample = map(copies.removed_from, (texts, texts.sample(HOT_SAMPLE_FRACTION, seed=0)))
+    postings = materialize(shared_signatures(distinct, sample, similarity, total_shingles))
     hubs = materialize(_hubs(postings))
-    candidates = lookup(distinct, hubs.select("doc_id"), ["doc_id"], "left_semi", sized_by=fingerprints)
+    candidates = copies.once_each(lookup(texts, hubs.select("doc_id"), ["doc_id"], "left_semi"))
     sets = materialize(_sets(candidates, similarity.width))
     to_hubs = materialize(_links_to_hubs(hubs, sets, similarity))
-    tiles = materialize(_tiles(postings, materialize(_blocks(hubs, to_hubs, fingerprints, block_shingles))))
+    blocks = materialize(_blocks(hubs, to_hubs, fingerprints, block_shingles))
+    tiles = materialize(_tiles(postings, blocks.withColumn("component", F.col("doc_id")) if every_link else blocks))
     filled = lookup(tiles, sets, ["doc_id"], "inner").groupBy("low", "high")
-    in_tiles = filled.applyInArrow(lambda tile: _links_in_tile(tile, similarity), _LINK_SCHEMA)
-    return copies.unionByName(to_hubs).unionByName(in_tiles)
+    in_tiles = filled.applyInArrow(lambda tile: _links_in_tile(tile, similarity, every_link), _LINK_SCHEMA)
+    return copies.links.unionByName(in_tiles if every_link else in_tiles.unionByName(to_hubs))
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The join itself, as ``doc_id`` and a smaller ``other_id``. It grows with the square of a group of near copies.
+
+    Of the documents with one set, the first stands for all in pairs with other sets; the rest are paired with it.
+    """
+
+    def paired() -> DataFrame:
+        texts = id_and_text(docs)
+        links = _links(texts, materialize(_fingerprints(texts, similarity.width)), similarity, block_shingles, True)
+        return links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF(*links.columns).distinct()
+
+    return materialize_alone(docs.sparkSession, paired)
 
 
 def near_duplicate_groups(
@@ -180,7 +214,7 @@ def near_duplicate_groups(
     def grouped() -> DataFrame:
         texts = id_and_text(docs)
         fingerprints = materialize(_fingerprints(texts, similarity.width))
-        links = _spanning_links(texts, fingerprints, similarity, block_shingles)
+        links = _links(texts, fingerprints, similarity, block_shingles, every_link=False)
         return with_component(fingerprints.drop("fingerprint"), "doc_id", links, "component_id")
 
     return materialize_alone(docs.sparkSession, grouped)

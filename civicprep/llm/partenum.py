@@ -33,7 +33,6 @@ SURPLUS = 1.3
 EXTRA_PARTITIONS = 4
 SIGNATURES_PER_TASK = 1_000_000
 # Signatures that are this frequent in a sample are spread by document instead of being counted in one task.
-HOT_SAMPLE_FRACTION = 0.01
 HOT_IN_SAMPLE = 8
 MAX_HOT_SIGNATURES = 200_000
 
@@ -163,29 +162,29 @@ def _portion_postings(batches: Iterator[pa.RecordBatch], similarity: Similarity)
         yield signatures_of(portion["doc_id"].to_numpy(), shingle_sets(portion["text"], similarity.width), similarity)
 
 
-def _hot_signatures(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+def _hot_signatures(sample: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The ascending signatures that a sample finds most often, and their counts. They never affect which sets link."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _portion_postings(batches, similarity):
             yield pa.record_batch({"signature": postings["signature"].astype(np.int64)})
 
-    sampled = texts.sample(HOT_SAMPLE_FRACTION, seed=0).mapInArrow(listed, "signature bigint")
+    sampled = sample.mapInArrow(listed, "signature bigint")
     frequent = sampled.groupBy("signature").count().where(F.col("count") >= HOT_IN_SAMPLE)
     hottest = frequent.orderBy(F.desc("count"), "signature").limit(MAX_HOT_SIGNATURES).toArrow()
     signatures, at = np.unique(hottest["signature"].to_numpy().astype(np.uint64), return_index=True)
     return signatures, np.minimum(hottest["count"].to_numpy()[at], _HOT)
 
 
-def shared_signatures(texts: DataFrame, similarity: Similarity, total_shingles: int) -> DataFrame:
+def shared_signatures(texts: DataFrame, sample: DataFrame, similarity: Similarity, total_shingles: int) -> DataFrame:
     """Rows of ``signature`` and ``doc_id`` in which any two similar ``texts`` have a signature in common.
 
     ``commonness`` grows with the number and the frequency of a document's repeated signatures, so among near
-    copies it is highest for the one that has been edited least.
+    copies it is highest for the one that has been edited least. A ``sample`` of the texts shows which are hot.
     """
     tasks = math.ceil(total_shingles / SIGNATURES_PER_TASK) or 1
     task_type = np.min_scalar_type(tasks)
-    hot = texts.sparkSession.sparkContext.broadcast(_hot_signatures(texts, similarity))
+    hot = texts.sparkSession.sparkContext.broadcast(_hot_signatures(sample, similarity))
 
     def task_of_document(postings: np.ndarray) -> np.ndarray:
         return (scramble(postings["doc_id"]) % tasks).astype(task_type)

@@ -71,12 +71,22 @@ def tangled_rows() -> list[tuple]:
 def test_groups_equal_those_of_all_pairs_under_the_plan_for_large_data(spark, odd_rows, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(partenum, "SIGNATURES_PER_TASK", 300)
-    monkeypatch.setattr(partenum, "HOT_SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(jaccard_join, "HOT_SAMPLE_FRACTION", 0.5)
     rows = odd_rows + tangled_rows()
     groups = jaccard_join.near_duplicate_groups(documents(spark, rows).coalesce(2), block_shingles=3000)
     assert_rows(groups, brute_force.jaccard_groups(rows))
 
 
+def test_the_join_has_every_link_between_distinct_sets(spark):
+    rows, first_with = tangled_rows(), {}
+    for doc_id, text, _ in sorted(rows):
+        first_with.setdefault(frozenset(brute_force.shingles(text)), doc_id)
+    copies = {(doc_id, first_with[frozenset(brute_force.shingles(text))]) for doc_id, text, _ in rows}
+    links = {(first_with[b], first_with[a]) for a, b in combinations(first_with, 2) if brute_force.similar(a, b)}
+    pairs = jaccard_join.similar_pairs(documents(spark, rows).coalesce(2), block_shingles=5000)
+    assert_rows(pairs, links | {pair for pair in copies if pair[0] != pair[1]})
+
+
 def test_thresholds_too_low_for_signatures_are_refused():
     with pytest.raises(ValueError):
         Similarity(percent=59)
