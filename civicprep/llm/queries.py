@@ -101,6 +101,11 @@ def unigram_token_counts(spark: SparkSession, tables: str, tokenizers: str | Non
     return count_tokens(read_table(spark, tables, "documents"), tokenizer_path(PIECE_MODEL, tokenizers))
 
 
+def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Each conversation as training text, with a loss mask over what the assistant says."""
+    return chat.format_conversations(read_table(spark, tables, "conversations"))
+
+
 def audit_chats(formatted: DataFrame) -> DataFrame:
     """The turns and the text under the loss mask as they read back from formatted conversations, as digests."""
     turns = chat.parse(F.col("formatted")).alias("turns")

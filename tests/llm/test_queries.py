@@ -11,8 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from civicprep.llm import chat, queries
-from civicprep.sources.tables import read_table
+from civicprep.llm import queries
+from civicprep.llm.__main__ import main
 from civicprep.statements import statement
 from tests.comparing import assert_matches_sql, assert_rows, final_plan
 from tests.llm import brute_force
@@ -20,7 +20,7 @@ from tests.running import started_ahead
 
 
 def audited_chats(spark, tables):
-    return queries.audit_chats(chat.format_conversations(read_table(spark, tables, "conversations")))
+    return queries.audit_chats(queries.formatted_chats(spark, tables))
 
 
 def sha256(text: str) -> str:
@@ -78,13 +78,15 @@ def test_bpe_digests_are_those_of_the_library(spark, tables, texts):
     assert_rows(queries.bpe_round_trip(spark, tables), expected)
 
 
-def test_stored_ids_have_the_checksums_of_the_library(spark, tables, texts):
+def test_stored_ids_have_the_checksums_of_the_library(spark, tables, texts, tmp_path):
     library, expected, start = tokenizer(queries.BYTE_TOKENIZER), [], 0
     for doc_id, text in texts.items():
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    assert_rows(queries.stored_token_ids(spark, tables), expected)
+    main(["stored_token_ids", tables, f"{tmp_path}/result", "--store", f"{tmp_path}/store"], spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
+    assert (tmp_path / "store" / "manifest.json").exists()
 
 
 @pytest.mark.parametrize(
