@@ -102,12 +102,16 @@ def _loss_spans(turns: Column, trained_roles: Sequence[str], length: Callable[[C
     return F.array_compact(F.zip_with(turns, turn_ends, span))
 
 
-def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES, segment_turns: int | None = None
+) -> DataFrame:
     """Per conversation: ``conv_id``, the ``formatted`` text, its loss mask and ``n_escaped_turns``.
 
     The mask covers the texts of ``trained_roles``. ``loss_spans`` counts code points and ``loss_byte_spans``
-    UTF-8 bytes, from 0 with exclusive ends. Turns are escaped and checked before the one shuffle. A
-    conversation then becomes one string, so it must fit in a task; :func:`render_turns` has no such limit.
+    UTF-8 bytes, from 0 with exclusive ends. Turns are escaped and checked before the one shuffle.
+
+    A whole conversation is one string and must fit in a task. With ``segment_turns``, there is instead a row per
+    ``segment`` of so many turn numbers, which spreads an endless conversation; in order, they make up its text.
     """
     # The body is the text unless it was escaped, so only then does the text travel beside it.
     escaped_body = F.when(F.col("escape_level") > 0, F.col("body")).alias("escaped")
@@ -118,9 +122,10 @@ def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = TRAINE
     )
     ordered = F.col("turns")
     rendered = F.transform(ordered, lambda turn: F.concat(turn["head"], turn["body"], F.lit(_TURN_END)))
-    conversations = render_turns(turns).groupBy("conv_id").agg(in_order.alias("turns"))
+    segment = [F.floor(F.col("turn") / segment_turns).alias("segment")] if segment_turns else []
+    conversations = render_turns(turns).groupBy("conv_id", *segment).agg(in_order.alias("turns"))
     return conversations.select(
-        "conv_id",
+        *conversations.drop("turns").columns,
         F.array_join(rendered, "").alias("formatted"),
         _loss_spans(ordered, trained_roles, F.length).alias("loss_spans"),
         _loss_spans(ordered, trained_roles, F.octet_length).alias("loss_byte_spans"),

@@ -60,6 +60,13 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     assert not found
 
 
+def test_the_segments_of_a_long_conversation_make_up_its_text(spark):
+    turns = small_table(spark, [(1, turn, "assistant", f"turn {turn}") for turn in range(-3, 250)], SCHEMA)
+    segments = chat.format_conversations(turns, segment_turns=100).orderBy("segment").collect()
+    assert [len(row.loss_spans) for row in segments] == [3, 100, 100, 50]
+    assert "".join(row.formatted for row in segments) == chat.format_conversations(turns).first().formatted
+
+
 def test_text_that_breaks_the_grammar_parses_to_null(spark):
     texts = ["### a: b", "a: b</turn>\n", "### a</turn>\n", "### a: ### b: c</turn>\n", "### a: </turn></turn>\n"]
     parsed = small_table(spark, [(text,) for text in texts], "text string").select(chat.parse(F.col("text")))
