@@ -5,6 +5,8 @@ and read again, so a lost executor never makes an earlier stage run twice. The o
 state what becomes of nulls, repeated rows and empty tables; extra columns pass through all stages but the last.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from civicprep.llm import bpe, jaccard_join, quality, secret_scan
 from civicprep.llm.mixing import Mix
 from civicprep.llm.queries import WORD_TOKENIZER
 from civicprep.llm.vocabularies import tokenizer_path
-from civicprep.sources.folders import discard, materialize
+from civicprep.sources.folders import discard, materialize_alone
 from civicprep.sources.tables import read_table
 
 
@@ -55,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` of the folder ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        used, docs = docs, materialize(stage(spark, docs, sf_dir))
+        used, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
         if number:
             discard(used)
     return docs
