@@ -4,8 +4,8 @@ A change publishes one new folder and touches no other, so readers never see hal
 change that is repeated under its number after a stop is skipped. Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count, pairwise
 from operator import or_
@@ -31,6 +31,7 @@ class _NumberedFolders:
     file_format: str = "parquet"
 
     _PREFIX: ClassVar[str]
+    _WRITE_OPTIONS: ClassVar[Mapping[str, str]] = {}
 
     def numbers(self) -> list[int]:
         """The numbers published so far, ascending."""
@@ -56,7 +57,7 @@ class _NumberedFolders:
         elif self.holds(number):
             return
         with folders.publishing(self.spark, self._folder(number)) as draft:
-            df.write.save(draft, self.file_format)
+            df.write.save(draft, self.file_format, **self._WRITE_OPTIONS)
             if note:
                 folders.write_note(self.spark, f"{draft}/_note", note)
 
@@ -90,29 +91,39 @@ class BatchTable(_NumberedFolders):
             return self.no_rows().withColumn(BATCH, F.lit(None).cast("bigint"))
         return self.spark.read.load(self.path, self.file_format, f"{self.schema}, {BATCH} bigint")
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all its columns, of which the first is an integer or a date.
 
-        If batches are published in the order of that column, the Parquet reader skips the row groups
-        and pages that hold none of its values, so a few keys cost little however long the history is.
-        """
-        near = self.read().where(_within_ranges(keys.select(keys.columns[0])))
+@dataclass(frozen=True)
+class SortedBatchTable(BatchTable):
+    """A batch table that is searched by the first column of its ``order``, an integer.
+
+    Each batch is sorted and stored in small pages. The Parquet reader skips the row groups and pages that
+    hold none of the keys sought, so a few keys cost little however long the history is.
+    """
+
+    order: Sequence[str] = field(kw_only=True)
+
+    _WRITE_OPTIONS = {"parquet.page.row.count.limit": "1024"}
+
+    def publish(self, df: DataFrame, number: int | None = None, note: str | None = None) -> None:
+        """Publish the rows in order."""
+        super().publish(df.orderBy(*self.order), number, note)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns."""
+        near = self.read().where(_within_ranges(keys, self.order[0]))
         return lookup(near, keys.distinct(), keys.columns, "left_semi")
 
 
-def _within_ranges(values: DataFrame) -> Column:
-    """A test of at most ``MAX_RANGES`` ranges that every value of the only column passes."""
-    ((name, data_type),) = values.dtypes
-    number = F.unix_date(name) if data_type == "date" else F.col(name)
+def _within_ranges(keys: DataFrame, name: str) -> Column:
+    """A test of at most ``MAX_RANGES`` ranges that every value of the integer column ``name`` passes."""
     for bits in count(0, 8):
-        by_cluster = values.groupBy(F.shiftright(number.cast("bigint"), bits)).agg(F.min(name), F.max(name))
+        by_cluster = keys.groupBy(F.shiftright(F.col(name).cast("bigint"), bits)).agg(F.min(name), F.max(name))
         if len(clusters := by_cluster.orderBy(1).take(_MAX_CLUSTERS)) < _MAX_CLUSTERS:
             break
     spans = [(low, high) for _, low, high in clusters if low is not None]
     by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1], reverse=True)
     cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(spans)})
-    ranges = ((spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
-    tests = (F.col(name).between(*(F.lit(str(bound)).cast(data_type) for bound in bounds)) for bounds in ranges)
+    tests = (F.col(name).between(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
     return reduce(or_, tests, F.isnull(name) if len(spans) < len(clusters) else F.lit(False))
 
 

@@ -19,7 +19,7 @@ from civicprep.plans.records import (
     with_severity,
 )
 from civicprep.sources.folders import materialize
-from civicprep.sources.stored import BATCH, BatchTable, VersionedTable, newest_by_key
+from civicprep.sources.stored import BATCH, BatchTable, SortedBatchTable, VersionedTable, newest_by_key
 from civicprep.streaming.inbox import MAX_BATCH_BYTES, each_batch, first_arrivals, read_inbox, start, state_on_disk
 
 LATE_AFTER = "24 HOURS"
@@ -28,9 +28,8 @@ _VERSION = "violation_id bigint, changed_at timestamp_ntz, update_id bigint"
 _STANDING = "struct<borough string, severity int, impairs_rent boolean>"
 
 
-def _in_id_order(rows: DataFrame) -> DataFrame:
-    """Stored like this, the rows of a few violations are found without reading the others."""
-    return rows.orderBy("violation_id", "update_id")
+def _version_table(spark: SparkSession, path: str, columns: str) -> SortedBatchTable:
+    return SortedBatchTable(spark, path, f"{_VERSION}, {columns}", order=("violation_id", "update_id"))
 
 
 def start_daily_changes(
@@ -82,7 +81,7 @@ def start_open_counts(
     The counts are then adjusted by those differences alone. The snapshot is read only at the first start.
     """
     spark = violations.sparkSession
-    moves = BatchTable(spark, f"{output}/moves", f"{_VERSION}, standing {_STANDING}, replaced {_STANDING}")
+    moves = _version_table(spark, f"{output}/moves", f"standing {_STANDING}, replaced {_STANDING}")
     counts = _count_table(spark, output)
 
     def standings(versions: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def start_open_counts(
         return select_once(with_severity(versions, severities), "violation_id", *UPDATE_ORDER, standing=standing)
 
     def record(changes: DataFrame, number: int) -> None:
-        moves.publish(_in_id_order(changes), number)
+        moves.publish(changes, number)
         before = counts.read_one(number - 1) if number else counts.no_rows()
         counts.publish(_adjusted(before, moves.read_one(number)), number)
 
@@ -144,7 +143,7 @@ def start_reopen_alerts(
     stores just those verdicts. The snapshot is read only at the first start.
     """
     spark = violations.sparkSession
-    versions = BatchTable(spark, f"{output}/versions", f"{_VERSION}, building_id bigint, is_open boolean")
+    versions = _version_table(spark, f"{output}/versions", "building_id bigint, is_open boolean")
     verdicts = _verdict_table(spark, output)
 
     def decisive(rows: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def start_reopen_alerts(
 
     def reassess(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        versions.publish(_in_id_order(decisive(batch).distinct()), number)
+        versions.publish(decisive(batch).distinct(), number)
         touched = versions.read_matching(versions.read_one(number).select("violation_id"))
         once = touched.groupBy(touched.drop(BATCH).columns).agg((F.min(BATCH) == number).alias("is_new"))
         in_order = OrderedGroups.of(once, ["violation_id"], UPDATE_ORDER, sized_by=touched.where(F.col(BATCH) > 0))
@@ -170,7 +169,7 @@ def start_reopen_alerts(
         verdicts.publish(verdict, batch_id)
 
     # An open snapshot row can never precede an alert, so only closed ones are stored.
-    versions.publish(_in_id_order(decisive(as_first_versions(violations)).where(~F.col("is_open")).distinct()), 0)
+    versions.publish(decisive(as_first_versions(violations)).where(~F.col("is_open")).distinct(), 0)
     return start(each_batch(read_inbox(spark, inbox, "violation_updates", max_batch_bytes), reassess), output, follow)
 
 

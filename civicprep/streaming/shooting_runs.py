@@ -1,6 +1,11 @@
-"""Tracking runs of shootings that follow each other closely in one grid cell."""
+"""Tracking runs of shootings that follow each other closely in one grid cell.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A report of any age can join two runs, so no run is ever final. Runs therefore hold only totals that add up:
+victims, deaths and ``sightings``, the distinct pairs of incident and day. The few incidents that are reported on
+several days are listed apart, and a reader takes their extra sightings off to get each run's incidents.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,52 +13,57 @@ from civicprep.functions.dates import date_literal, to_date
 from civicprep.functions.geo import cell_of
 from civicprep.operators.grid import CELL
 from civicprep.operators.joins import lookup
-from civicprep.operators.keyed import with_run_start
 from civicprep.plans.records import died, located_victims
 from civicprep.sources.folders import materialize
-from civicprep.sources.stored import BatchTable, newest_by_key
+from civicprep.sources.stored import BATCH, BatchTable, SortedBatchTable
 from civicprep.streaming.inbox import MAX_BATCH_BYTES, each_batch, read_inbox, start
 
 MAX_DAYS_BETWEEN_SHOOTINGS = 7
 
 _CELL = "cell_row int, cell_col int"
+_SIGHTING = ("incident_key", *CELL, "day")
+_SIGHTING_SCHEMA = f"incident_key bigint, {_CELL}, day date"
 _TOLL = "victims bigint, deaths bigint"
+_TOTALS = ("sightings", "victims", "deaths")
 
 
 def tally_reports(shootings: DataFrame) -> DataFrame:
-    """Victims and deaths per cell, day and incident."""
+    """Victims and deaths per incident, cell and day."""
     victims = located_victims(shootings, "incident_key", day=to_date("occur_date"), died=died())
     in_cells = victims.where(F.isnotnull("day")).withColumn("cell", cell_of("place")).select("cell.*", "*")
-    return in_cells.groupBy(*CELL, "day", "incident_key").agg(
-        F.count("*").alias("victims"), F.count_if("died").alias("deaths")
-    )
-
-
-def find_runs(tallies: DataFrame, max_days: int = MAX_DAYS_BETWEEN_SHOOTINGS) -> DataFrame:
-    """Chain each cell's days that are at most ``max_days`` apart into runs, even of a single incident."""
-    days = with_run_start(tallies.select(*CELL, "day").distinct(), CELL, "day", max_days)
-    runs = lookup(tallies, days, [*CELL, "day"]).groupBy(*CELL, F.col("run_start").alias("first_date"))
-    return runs.agg(
-        F.max("day").alias("last_date"),
-        F.count_distinct("incident_key").alias("incidents"),
-        F.sum("victims").alias("victims"),
-        F.sum("deaths").alias("deaths"),
-    )
-
-
-def _days_to_recount(new_tallies: DataFrame, stored_runs: DataFrame) -> DataFrame:
-    """Per cell, the days of new tallies and all days of the stored runs that those days reach."""
-    earliest, latest = map(date_literal, new_tallies.agg(F.min("day"), F.max("day")).first())
-    reach = MAX_DAYS_BETWEEN_SHOOTINGS
-    first, last = F.col("first_date"), F.col("last_date")
-    recent = stored_runs.where((last >= F.date_sub(earliest, reach)) & (first <= F.date_add(latest, reach)))
-    # Runs only grow, so of those that ever started on one day, the longest is the one that counts.
-    longest = recent.groupBy(*CELL, first).agg(F.max(last).alias("last_date"))
-    new_days = new_tallies.groupBy(*CELL).agg(F.collect_set("day").alias("days"))
-    is_reached = F.exists("days", lambda day: day.between(F.date_sub(first, reach), F.date_add(last, reach)))
-    reached = lookup(longest, new_days, CELL, "inner").where(is_reached)
-    old_days = reached.select(F.explode(F.sequence(first, last)).alias("day"), *CELL)
-    return materialize(old_days.union(new_tallies.select("day", *CELL)).distinct())
+    return in_cells.groupBy(*_SIGHTING).agg(F.count("*").alias("victims"), F.count_if("died").alias("deaths"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TOTALS]
+
+
+def _last_date_before(*tie_order: Column) -> Column:
+    """How far the stretches of a cell that start earlier reach. The calendar and the batches bound this window."""
+    earlier = Window.partitionBy(*CELL).orderBy("first_date", *tie_order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.max("last_date").over(earlier)
+
+
+def _current(stored_runs: DataFrame) -> DataFrame:
+    """Runs only grow, so one that has been replaced lies within the one that replaced it."""
+    replaced = (_last_date_before(F.desc(BATCH)) >= F.col("first_date")).eqNullSafe(True)
+    return stored_runs.withColumn("replaced", replaced).where(~F.col("replaced")).drop("replaced", BATCH)
+
+
+def _merged_into(stored_runs: DataFrame, additions: DataFrame) -> DataFrame:
+    """The runs that come of adding totals per cell and day to the stored runs within reach of those days."""
+    reach, first, last = MAX_DAYS_BETWEEN_SHOOTINGS, F.col("first_date"), F.col("last_date")
+    earliest, latest = map(date_literal, additions.agg(F.min("day"), F.max("day")).first())
+    near = stored_runs.where((last >= F.date_sub(earliest, reach)) & (first <= F.date_add(latest, reach)))
+    old = _current(lookup(near, additions.select(*CELL).distinct(), CELL, "left_semi"))
+    new = additions.groupBy(*CELL, F.col("day").alias("first_date"), F.col("day").alias("last_date")).agg(*_sums())
+    stretches = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+    continues = (F.datediff(first, _last_date_before(F.col("is_new"))) <= reach).eqNullSafe(True)
+    run = F.count_if(~F.col("continues")).over(Window.partitionBy(*CELL).orderBy(first, "is_new"))
+    runs = stretches.withColumn("continues", continues).withColumn("run", run).groupBy(*CELL, "run")
+    dates = F.min(first).alias("first_date"), F.max(last).alias("last_date")
+    return runs.agg(*dates, *_sums(), F.bool_or("is_new").alias("grew")).where("grew").drop("run", "grew")
 
 
 def start_shooting_runs(
@@ -61,29 +71,38 @@ def start_shooting_runs(
 ) -> StreamingQuery:
     """Keep the runs of shootings in ``<output>/runs`` as reports arrive.
 
-    A report of any age can join two runs, so no run is ever final. Tallies are stored in the order of
-    their days. A batch reads those of the runs within a week of its own reports, and rewrites only these.
+    A batch reads the earlier tallies of its own incidents, and rewrites only the runs that it adds to.
     """
-    tallies = BatchTable(spark, f"{output}/tallies", f"{_CELL}, day date, incident_key bigint, {_TOLL}")
-    runs = _run_table(spark, output)
+    tallies = SortedBatchTable(spark, f"{output}/tallies", f"{_SIGHTING_SCHEMA}, {_TOLL}", order=_SIGHTING)
+    runs, recurring = _tables(spark, output)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        tallies.publish(tally_reports(batch).orderBy("day", *CELL, "incident_key"), batch_id)
-        days = _days_to_recount(tallies.read_one(batch_id), runs.read())
-        runs.publish(find_runs(tallies.read_matching(days)).sortWithinPartitions("last_date"), batch_id)
+        tallies.publish(tally_reports(batch), batch_id)
+        of_its_incidents = tallies.read_matching(tallies.read_one(batch_id).select("incident_key", *CELL))
+        is_first_sighting = (F.min(BATCH) == batch_id) & F.isnotnull("incident_key")
+        added = (F.sum(F.when(F.col(BATCH) == batch_id, F.col(name))).alias(name) for name in ("victims", "deaths"))
+        seen = of_its_incidents.groupBy(*_SIGHTING).agg(is_first_sighting.cast("bigint").alias("sightings"), *added)
+        seen = materialize(seen.withColumn("days", F.count("*").over(Window.partitionBy("incident_key", *CELL))))
+        recurring.publish(seen.where(F.col("days") > 1).select(*_SIGHTING).dropna(), batch_id)
+        runs.publish(_merged_into(runs.read(), seen.where(F.isnotnull("victims"))), batch_id)
 
     return start(each_batch(read_inbox(spark, inbox, "shootings", max_batch_bytes), extend), output, follow)
 
 
-def _run_table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/runs", f"{_CELL}, first_date date, last_date date, incidents bigint, {_TOLL}")
+def _tables(spark: SparkSession, output: str) -> tuple[BatchTable, BatchTable]:
+    runs = BatchTable(spark, f"{output}/runs", f"{_CELL}, first_date date, last_date date, sightings bigint, {_TOLL}")
+    return runs, BatchTable(spark, f"{output}/recurring", _SIGHTING_SCHEMA)
 
 
 def read_shooting_runs(spark: SparkSession, output: str) -> DataFrame:
     """The runs of several incidents that stand after the batches that :func:`start_shooting_runs` has taken in."""
-    several = _run_table(spark, output).read().where(F.col("incidents") > 1)
-    runs = newest_by_key(several, [*CELL, "first_date"])
-    # A run that a later batch merged into another lies within that one. The calendar bounds this window.
-    earlier = Window.partitionBy(*CELL).orderBy("first_date").rowsBetween(Window.unboundedPreceding, -1)
-    swallowed = (F.max("last_date").over(earlier) >= F.col("first_date")).eqNullSafe(True)
-    return runs.withColumn("swallowed", swallowed).where(~F.col("swallowed")).drop("swallowed")
+    stored, recurring = _tables(spark, output)
+    is_complete = F.col(BATCH) <= max(stored.numbers(), default=-1)
+    runs = materialize(_current(stored.read().where(is_complete)))
+    starts = runs.groupBy(*CELL).agg(F.collect_list("first_date").alias("starts"))
+    placed = lookup(recurring.read().where(is_complete).drop(BATCH).distinct(), starts, CELL, "inner")
+    first_date = F.array_max(F.filter("starts", lambda first: first <= F.col("day"))).alias("first_date")
+    extra = placed.groupBy(*CELL, first_date).agg((F.count("*") - F.count_distinct("incident_key")).alias("extra"))
+    incidents = (F.col("sightings") - F.coalesce("extra", F.lit(0))).alias("incidents")
+    counted = runs.join(extra, [*CELL, "first_date"], "left")
+    return counted.select(*CELL, "first_date", "last_date", incidents, "victims", "deaths").where("incidents > 1")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicprep.plans.quality.queries import typed_violations
 from civicprep.plans.register.stores import CleanedHousingStore, ViolationRegister
 from civicprep.session import temporary_settings
-from civicprep.sources.stored import BatchTable
+from civicprep.sources.stored import SortedBatchTable
 from civicprep.sources.tables import read_tables
 from civicprep.statements import statement
 from tests.building import table
@@ -48,14 +48,14 @@ def test_a_compacted_register_is_read_by_a_plain_scan(spark, odd_tables, tmp_pat
 
 
 def test_a_few_keys_are_found_without_scanning_the_whole_history(spark, tmp_path):
-    history = BatchTable(spark, str(tmp_path), "id bigint")
+    history = SortedBatchTable(spark, str(tmp_path), "id bigint", order=["id"])
     history.publish(spark.range(0, 1_000_000, numPartitions=2))
     history.publish(spark.sql("VALUES (7L), (NULL) AS later(id)"))
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = history.read_matching(spark.sql("VALUES (7L), (7L), (612345L), (NULL), (-4L) AS wanted(id)"))
         assert_rows(found, [(7, 0), (7, 1), (612345, 0), (None, 1)])
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 4 <= scan.metrics().apply("numOutputRows").value() < 100_000
+    assert 4 <= scan.metrics().apply("numOutputRows").value() < 5000
     assert history.read_matching(spark.range(0, 1_000_000, 100)).count() == 10_000
 
 

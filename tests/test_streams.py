@@ -94,17 +94,18 @@ def test_numbering_goes_on_within_a_backlog_and_keeps_interleaved_files_together
 
 def test_a_late_report_rewrites_only_the_runs_that_it_joins(spark, tmp_path):
     def deliver(name: str, days: list[int]) -> None:
+        """Each day has an incident of its own, except that day 16 reports that of day 0 again."""
         place = {"latitude": "40.7", "longitude": "-73.9"}
         dates = {day: f"{date(2020, 1, 1) + timedelta(day):%m/%d/%Y}" for day in days}
-        victims = ({"incident_key": day, "occur_date": text, **place} for day, text in dates.items())
+        victims = ({"incident_key": 0 if day == 16 else day, "occur_date": dates[day], **place} for day in days)
         table(spark, "shootings", victims).write.parquet(f"{tmp_path}/inbox/{name}")
         shooting_runs.start_shooting_runs(spark, f"{tmp_path}/inbox", f"{tmp_path}/out").awaitTermination()
 
     deliver("history", [start + day for start in range(0, 1500, 15) for day in (0, 1)])
     deliver("late", [8])
     rewritten = spark.read.parquet(f"{tmp_path}/out/runs").where("batch = 1")
-    assert_rows(rewritten.select("first_date", "last_date", "incidents"), [(date(2020, 1, 1), date(2020, 1, 17), 5)])
-    assert_rows(shooting_runs.read_shooting_runs(spark, f"{tmp_path}/out").select("incidents"), [(5,)] + [(2,)] * 98)
+    assert_rows(rewritten.select("first_date", "last_date", "victims"), [(date(2020, 1, 1), date(2020, 1, 17), 5)])
+    assert_rows(shooting_runs.read_shooting_runs(spark, f"{tmp_path}/out").select("incidents"), [(4,)] + [(2,)] * 98)
 
 
 def test_text_deliveries_are_numbered_on_from_the_last_number(spark, tmp_path):
