@@ -15,8 +15,8 @@ PORTION_BYTES = 2 << 20
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text read as empty."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), or_empty("text").alias("text"))
+    """Only ``doc_id`` and ``text``, with a null text read as empty and bytes that are no UTF-8 as U+FFFD."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
 
 
 def _row_sizes(column: pa.Array) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Encoding and decoding against the ``tokenizers`` library."""
+"""Encoding and decoding against the ``tokenizers`` library. The damaged text is made up."""
 
 import json
 import os
@@ -19,7 +19,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS
 
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-PARTS = st.one_of(st.sampled_from([*" \n\t.,'é\u00a0\u2003", "s", "the", "aaa", "ing", "Zq", "<|endoftext|>"]), st.text())
+PARTS = st.sampled_from([*" \n\t.,'é\u00a0\u2003", "s", "the", "aaa", "ing", "Zq", "<|endoftext|>"]) | st.text()
 
 
 def definition(name: str) -> str:
@@ -75,6 +75,11 @@ def test_a_byte_level_vocabulary_decodes_to_the_very_text(odd_docs, odd_rows):
     assert_rows(bpe.decode(encoded, path), [(row[0], row[1] or "") for row in odd_rows] + [(1, "")])
 
 
+def test_bytes_that_are_no_utf8_become_replacement_characters(spark):
+    damaged = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert bpe.encode(damaged, tokenizer_path(NAMES[1]), with_decoded=True).first().decoded == "a\ufffdb"
+
+
 def test_a_tokenizer_that_looks_beyond_a_word_is_refused(odd_docs, tmp_path):
     changed = json.loads(definition(NAMES[1]))
     changed["pre_tokenizer"]["add_prefix_space"] = True

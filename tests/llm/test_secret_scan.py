@@ -38,7 +38,8 @@ def expected_spans(text: str | None) -> list[tuple]:
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     generator = random.Random(0)
-    parts = ["token", "PassWord", "api_key", "apikey", "to\u212aen", "=", " = ", '": "', "'", " ", " ", "\n", "😀é", "abc"]
+    parts = ["token", "PassWord", "api_key", "apikey", "to\u212aen", "=", " = ", '": "', "'", " ", " ", "\n"]
+    parts += ["😀é", "abc"]
     parts += [RANDOM_KEY, HEX_KEY, HEX_KEY[:23], HEX_KEY.upper(), ACCESS_KEY, ACCESS_KEY[:19], "secret:", "hunter2"]
     jumbled = ["".join(generator.choices(parts, k=generator.randrange(14))) for _ in range(250)]
     return [*ODD_TEXTS, *jumbled, "token=token = abcdefgh", "😀 passwd=hunter2 " * 5000]
