@@ -17,7 +17,8 @@ def test_every_kept_shooting_column_loses_its_quotes_and_commas(spark, tmp_path)
 
 
 def test_the_largest_missing_share_can_be_chosen(spark, tmp_path):
-    rows = [{"boro": "x", "precinct": "1", "vic_sex": "F"}, {"boro": "y", "precinct": "2"}, {"boro": "z"}, {"boro": "z"}]
+    rows = [{"boro": "x", "precinct": "1", "vic_sex": "F"}, {"boro": "y", "precinct": "2"}] + [{"boro": "z"}] * 2
     tables = write_folder(tmp_path, {"shootings": rows})
     main(["query", "drop_sparse_columns", tables, "--max-share", "0.5", "--result", f"{tmp_path}/result"], spark)
-    assert_rows(spark.read.parquet(f"{tmp_path}/result").where("kept").select("column_name"), [("boro",), ("precinct",)])
+    kept = spark.read.parquet(f"{tmp_path}/result").where("kept")
+    assert_rows(kept.select("column_name"), [("boro",), ("precinct",)])
