@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.frames import small_table, source_bytes
+from civicprep.functions.text import named
 
 MAX_BROADCAST_BYTES = 10 << 20
 
@@ -50,10 +51,10 @@ def lookup(
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left").drop("_key_hash")
 
+    marked = with_salt_count(rows)
+    hashable = (named(name) for name, data_type in marked.dtypes if not re.search(r"\b(map<|variant\b)", data_type))
     # The partition id spreads even exact copies, and is the same when a lost task is run again.
-    hashable = (f"`{name}`" for name, data_type in rows.dtypes if not re.search(r"\b(map<|variant\b)", data_type))
-    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_salts")
-    salted = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
+    salted = marked.withColumn("_salt", F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_salts")).drop("_salts")
     every_salt = F.explode_outer(F.sequence(F.lit(0), F.col("_salts") - 1))
     repeated = with_salt_count(table).withColumn("_salt", every_salt).drop("_salts")
     return join_by_key(salted, repeated, [*keys, "_salt"], how).drop("_salt")
