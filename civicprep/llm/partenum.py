@@ -13,6 +13,7 @@ nothing and is dropped, so a set without a partner is usually left with none.
 
 There is about one signature per word of the corpus, too many for a row each. They travel as compressed parcels,
 first to the task that counts them and then, if they occur twice, to the task that chooses for their document.
+Signatures that the very same documents hold are merged into one on the way.
 """
 
 import math
@@ -23,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from civicprep.llm.batches import portions
@@ -38,11 +39,12 @@ MAX_HOT_SIGNATURES = 200_000
 
 _CELLS = 3
 _SUBSETS = list(combinations(range(_CELLS), 2))
-_HOT = 1 << 30
+# Counts that are known beforehand: that of a hot signature, and the mark of a record that holds a set's allowance.
+_HOT, _ALLOWANCE = 1 << 30, (1 << 32) - 1
 # ``group`` stands for a partition of one of a document's bands; the bits below say more about it.
 _IN_NEXT_BAND, _LACKS_ONE, _FLAG_BITS = 1, 2, 2
-_POSTING = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("group", "<u4"), ("spare", "<i4"), ("count", "<u4")])
-_PARCEL_SCHEMA = "task bigint, parcel binary"
+_POSTING = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("group", "<u4"), ("count", "<u4")])
+_PARCEL_SCHEMA = "task int, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,9 @@ def _band_postings(ids: np.ndarray, sets: Sequence[np.ndarray], tops: np.ndarray
     filled = contents != 0
     filled_count = filled.sum(axis=1)
     differences = similarity.max_differences(sizes, np.minimum(tops, sizes * 100 // similarity.percent))
-    spare = np.add.reduceat(np.maximum(filled_count - 1, 0), firsts) - differences - 1
+    allowance = np.maximum(np.add.reduceat(np.maximum(filled_count - 1, 0), firsts) - differences, 0)
     owner = np.repeat(np.arange(len(sets)), partitions)
-    sent = filled | (spare < 0)[owner, None]
+    sent = filled | (allowance == 0)[owner, None]
 
     number = np.arange(len(owner)) - firsts[owner]
     slots = scramble(tops)[owner, None] + (number[:, None] * _CELLS + np.arange(_CELLS)).astype(np.uint64)
@@ -91,13 +93,17 @@ def _band_postings(ids: np.ndarray, sets: Sequence[np.ndarray], tops: np.ndarray
     per_set = np.add.reduceat(per_partition, firsts)
     postings = np.zeros(per_set.sum(), _POSTING)
     postings["signature"] = scramble((contents + slots)[sent])
-    postings["doc_id"], postings["spare"] = np.repeat(ids, per_set), np.repeat(spare, per_set)
+    postings["doc_id"] = np.repeat(ids, per_set)
     postings["group"] = np.repeat(number << _FLAG_BITS | (filled_count < _CELLS) * _LACKS_ONE, per_partition)
-    return postings
+    marks = np.full(len(ids), _ALLOWANCE)
+    return np.append(postings, np.rec.fromarrays([allowance, ids, partitions << _FLAG_BITS, marks], _POSTING))
 
 
 def signatures_of(ids: np.ndarray, sets: Sequence[np.ndarray], similarity: Similarity) -> np.ndarray:
-    """A record per signature of each set, with the number of differences that the set can ``spare``."""
+    """A record per signature, and one per set and band for its allowance.
+
+    That is how many more differences it takes to spoil all the set's signatures than a similar set can have.
+    """
     sizes = np.array([len(shingles) for shingles in sets])
     tops = (1 << np.frexp(sizes)[1].astype(np.int64)) - 1
     bands = [(sizes > 0, tops, 0), (sizes * 100 // similarity.percent > tops, 2 * tops + 1, _IN_NEXT_BAND)]
@@ -110,10 +116,15 @@ def signatures_of(ids: np.ndarray, sets: Sequence[np.ndarray], similarity: Simil
 
 
 def repeated(postings: np.ndarray) -> np.ndarray:
-    """Fill in the ``count`` of signatures that have none yet, and keep those that occur twice or more."""
+    """Count the signatures that have no count yet, name them after their holders, and drop those that occur once."""
     _, which, counts = np.unique(postings["signature"], return_inverse=True, return_counts=True)
-    postings["count"] = np.where(postings["count"], postings["count"], counts[which])
-    return postings[postings["count"] > 1]
+    stays = (postings["count"] > 0) | (counts[which] > 1)
+    postings, which = postings[stays], which[stays]
+    holders = np.zeros(len(counts), np.uint64)
+    np.add.at(holders, which, scramble(postings["doc_id"]))
+    fresh = postings["count"] == 0
+    postings["signature"][fresh], postings["count"][fresh] = holders[which[fresh]], counts[which[fresh]]
+    return postings
 
 
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
@@ -123,38 +134,48 @@ def _run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def indispensable(postings: np.ndarray) -> np.ndarray:
-    """What is left of each set's repeated signatures after giving up the most frequent, as far as it can spare them.
+    """What is left of each set's repeated signatures after giving up the most frequent, for less than its allowance.
 
     Spoiling one or two signatures of a partition takes one difference, and spoiling all three takes two. So
     giving one up costs a difference, unless it is one of the last two.
     """
-    keys = (postings["signature"], ~postings["count"], postings["spare"], postings["group"] & _IN_NEXT_BAND)
-    postings = postings[np.lexsort((*keys, postings["doc_id"]))]
-    group = postings["group"]
-    set_start = _run_starts(postings["doc_id"], group & _IN_NEXT_BAND, postings["spare"])
+    band = postings["group"] & _IN_NEXT_BAND
+    postings = postings[np.lexsort((postings["signature"], ~postings["count"], band, postings["doc_id"]))]
+    group, is_signature = postings["group"], postings["count"] != _ALLOWANCE
+    set_start = _run_starts(postings["doc_id"], group & _IN_NEXT_BAND)
+    allowance = postings["signature"][set_start].astype(np.int64)
     by_group = np.lexsort((group, set_start))
     gone_before = np.empty(len(postings), np.int64)
     gone_before[by_group] = np.arange(len(postings)) - _run_starts(set_start[by_group], group[by_group])
-    cost = gone_before + (group & _LACKS_ONE > 0) != 1
+    cost = is_signature & (gone_before + (group & _LACKS_ONE > 0) != 1)
     spent = np.cumsum(cost)
-    return postings[spent - (spent - cost)[set_start] > postings["spare"]]
+    return postings[is_signature & (spent - (spent - cost)[set_start] >= allowance)]
 
 
 def _parcels(postings: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
-    """One row per task. Records are stored byte plane by byte plane, in which form they compress well."""
+    """One row per task. To compress well, ids are stored as differences and records byte plane by byte plane."""
     order = np.argsort(tasks, kind="stable")
     numbers, starts = np.unique(tasks[order], return_index=True)
     rows = postings.view(np.uint8).reshape(-1, _POSTING.itemsize).take(order, axis=0)
+    ids = rows.view(_POSTING).reshape(-1)["doc_id"]
+    previous = np.roll(ids, 1)
+    previous[starts] = 0
+    ids -= previous
     compress = zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(part.T.tobytes()) for part in np.split(rows, starts)[1:]]
-    return pa.record_batch({"task": numbers.astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"task": numbers.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
 def _unpacked(parcels: pa.Table) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(parcel.as_buffer()), np.uint8) for parcel in parcels["parcel"]]
-    rows = np.concatenate([plane.reshape(_POSTING.itemsize, -1).T for plane in planes])
-    return np.ascontiguousarray(rows).view(_POSTING).reshape(-1)
+
+    def records(parcel: pa.BinaryScalar) -> np.ndarray:
+        planes = np.frombuffer(decompress(parcel.as_buffer()), np.uint8).reshape(_POSTING.itemsize, -1)
+        postings = planes.T.copy().view(_POSTING).reshape(-1)
+        postings["doc_id"] = np.cumsum(postings["doc_id"])
+        return postings
+
+    return np.concatenate([records(parcel) for parcel in parcels["parcel"]])
 
 
 def _portion_postings(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[np.ndarray]:
@@ -167,7 +188,7 @@ def _hot_signatures(sample: DataFrame, similarity: Similarity) -> tuple[np.ndarr
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _portion_postings(batches, similarity):
-            yield pa.record_batch({"signature": postings["signature"].astype(np.int64)})
+            yield pa.record_batch({"signature": postings["signature"][postings["count"] == 0].astype(np.int64)})
 
     sampled = sample.mapInArrow(listed, "signature bigint")
     frequent = sampled.groupBy("signature").count().where(F.col("count") >= HOT_IN_SAMPLE)
@@ -192,20 +213,19 @@ def shared_signatures(texts: DataFrame, sample: DataFrame, similarity: Similarit
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_signatures, hot_counts = hot.value
         for postings in _portion_postings(batches, similarity):
-            signature = postings["signature"]
-            task = ((signature >> 32) % tasks).astype(task_type)
+            signature, count = postings["signature"], postings["count"]
             if len(hot_signatures):
                 at = np.searchsorted(hot_signatures[:-1], signature)
-                is_hot = hot_signatures[at] == signature
-                postings["count"][is_hot] = _HOT + hot_counts[at[is_hot]]
-                task[is_hot] = task_of_document(postings[is_hot])
+                is_hot = (hot_signatures[at] == signature) & (count == 0)
+                count[is_hot] = _HOT + hot_counts[at[is_hot]]
+            task = ((signature >> 32) % tasks).astype(task_type)
+            task[count > 0] = task_of_document(postings[count > 0])
             # The number of the counting task stands in for the upper half. A collision only adds a candidate.
-            signature[postings["count"] == 0] &= 0xFFFFFFFF
+            signature[count == 0] &= 0xFFFFFFFF
             yield _parcels(postings, task)
 
     def counted(parcels: pa.Table) -> pa.Table:
         postings = repeated(_unpacked(parcels))
-        postings["signature"][postings["count"] < _HOT] |= parcels["task"][0].as_py() << 32
         return pa.Table.from_batches([_parcels(postings, task_of_document(postings))])
 
     def chosen(parcels: pa.Table) -> pa.Table:
@@ -213,9 +233,15 @@ def shared_signatures(texts: DataFrame, sample: DataFrame, similarity: Similarit
         ids, owner = np.unique(postings["doc_id"], return_inverse=True)
         weight = np.log2(postings["count"]) * (postings["group"] & _IN_NEXT_BAND == 0)
         kept = indispensable(postings)
+        kept = kept[_run_starts(kept["doc_id"], kept["signature"]) == np.arange(len(kept))]
         commonness = np.bincount(owner, weight.astype(np.int64))[np.searchsorted(ids, kept["doc_id"])]
         columns = {"signature": kept["signature"], "doc_id": kept["doc_id"], "commonness": commonness}
         return pa.table({name: values.astype(np.int64) for name, values in columns.items()})
 
-    parcels = texts.mapInArrow(dealt, _PARCEL_SCHEMA).groupBy("task").applyInArrow(counted, _PARCEL_SCHEMA)
-    return parcels.groupBy("task").applyInArrow(chosen, "signature bigint, doc_id bigint, commonness bigint")
+    def by_task(parcels: DataFrame) -> GroupedData:
+        """Tasks are of equal size, so dealing them out in turn is more even than hashing them."""
+        partitions = min(tasks, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return parcels.repartitionById(partitions, "task").groupBy("task")
+
+    answers = by_task(texts.mapInArrow(dealt, _PARCEL_SCHEMA)).applyInArrow(counted, _PARCEL_SCHEMA)
+    return by_task(answers).applyInArrow(chosen, "signature bigint, doc_id bigint, commonness bigint")
