@@ -3,7 +3,8 @@
 A document's score is a weighted sum over its words and word beginnings, each counted by its density, so that a
 chance occurrence in a long text means little. All grades share the weights and differ only in a threshold:
 P(grade > k) = sigmoid(score - threshold k). The model is fitted on at most ``max_labelled`` documents and
-``max_features`` features; scoring is one pass over all documents, without a shuffle.
+``max_features`` features. Copies among them count once, or a large group would make its every word look telling.
+Scoring is one pass over all documents, without a shuffle.
 
 Labels with a null id or grade, or without a document, are ignored; of several grades for one id the highest
 counts. A null text is empty. If the labels hold one grade, every document gets it; if they hold none, grade 0.
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.frames import small_table
-from civicprep.llm.batches import id_and_text, portions
+from civicprep.llm.batches import id_and_text, list_array, portions
+from civicprep.llm.shingles import shingle_sets
 from civicprep.sources.folders import materialize, scratch_scope
 
 MAX_LABELLED = 20_000
@@ -35,6 +37,7 @@ FULL_DENSITY = 0.02
 
 _WORD = re.compile(r"\w+")
 _BEGINNINGS = (4, 5, 6, 7)
+_SHINGLE_WORDS, _SKETCH_SIZE = 5, 16
 
 
 def features(text: str, stems: Container[str] | None = None) -> dict[str, float]:
@@ -104,12 +107,14 @@ def fit_ordinal(
 
 
 def _labelled_features(docs: DataFrame, labels: DataFrame, grade: str, max_labelled: int) -> DataFrame:
-    """The ``grade`` and ``features`` of the distinct texts of at most ``max_labelled`` ids, drawn by hash."""
+    """The ``grade``, ``features`` and lowest shingle hashes of at most ``max_labelled`` ids, drawn by hash."""
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
             found = pa.array(map(features, portion["text"].to_pylist()), pa.map_(pa.string(), pa.float32()))
-            yield portion.drop_columns("text").append_column("features", found)
+            lowest = [shingles[:_SKETCH_SIZE] for shingles in shingle_sets(portion["text"], _SHINGLE_WORDS)]
+            described = portion.drop_columns("text").append_column("features", found)
+            yield described.append_column("sketch", list_array(lowest, np.int64))
 
     texts = id_and_text(docs)
     graded = labels.select(F.col("doc_id").cast("bigint"), F.col(grade).cast("int").alias("grade")).dropna()
@@ -117,8 +122,19 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, grade: str, max_label
     present = graded.join(texts.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     per_id = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    per_text = per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
-    return materialize(per_text.mapInArrow(featured, "doc_id bigint, grade int, features map<string, float>"))
+    schema = "doc_id bigint, grade int, features map<string, float>, sketch array<bigint>"
+    return materialize(per_id.mapInArrow(featured, schema))
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Leave out of the bounded sample each document that is mostly made of earlier ones of the same grade."""
+    seen, originals = set(), []
+    for doc_id, grade, sketch in sorted(sample.select("doc_id", "grade", "sketch").collect()):
+        marks = {(grade, shingle) for shingle in sketch}
+        if 2 * len(marks & seen) <= len(marks):
+            originals.append((doc_id,))
+        seen |= marks
+    return sample.join(F.broadcast(small_table(sample.sparkSession, originals, "doc_id bigint")), "doc_id")
 
 
 def _telling_features(occurrences: DataFrame, shares: Mapping[int, float], max_features: int) -> list[str]:
@@ -135,7 +151,7 @@ def train(
     """Fit a model to the integer column ``grade`` of ``labels``, whose ``doc_id`` names the documents."""
     spark = docs.sparkSession
     with scratch_scope(spark):
-        sample = _labelled_features(docs, labels, grade, max_labelled)
+        sample = _without_copies(_labelled_features(docs, labels, grade, max_labelled))
         ids, given = (column.to_numpy() for column in sample.select("doc_id", "grade").toArrow().sort_by("doc_id"))
         grades, levels, counts = np.unique(given, return_inverse=True, return_counts=True)
         if len(grades) < 2:

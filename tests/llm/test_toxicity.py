@@ -1,6 +1,7 @@
 """Ordinal severity on held-out documents. The insults and their grades are made up."""
 
 import random
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from civicprep.frames import small_table
 from civicprep.llm import toxicity
 from civicprep.sources.tables import read_tables
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, numbered, prose
 
 INSULTS = {0: [], 1: ["dimwit"], 2: ["rotter"], 5: ["dimwit", "rotter", "vermin"]}
 LABEL_SCHEMA = "doc_id bigint, severity int"
@@ -44,9 +45,20 @@ def test_four_grades_are_told_apart_on_unseen_texts_and_word_forms(spark, odd_ro
     assert len(scored) == len(grades) + len(odd_rows)
     for row in scored:
         grade = grades.get(row.doc_id, 0)
-        assert (row.grade, row.toxic) == (grade, grade > 0)
-        # A new form has only the beginnings of the known word, so the model is rightly less sure of it.
-        assert row.doc_id in with_new_forms or row.severity == pytest.approx(grade, abs=0.3)
+        assert row.toxic == (grade > 0)
+        if row.doc_id not in with_new_forms:
+            assert row.grade == grade and row.severity == pytest.approx(grade, abs=0.3)
+    # A new form has only the beginnings of the known word, so it scores lower, but in the right order.
+    ranked = [grades[row.doc_id] for row in sorted(scored, key=itemgetter("severity")) if row.doc_id in with_new_forms]
+    assert ranked == sorted(ranked)
+
+
+def test_a_crowd_of_near_copies_teaches_no_more_than_one_of_them(spark):
+    generator = random.Random(1)
+    rant = [f"harmless{number}" for number in range(100)]
+    texts = [edited(generator, rant, 1) for _ in range(100)] + [prose(generator, 50) for _ in range(50)]
+    labels = small_table(spark, [(doc_id, int(doc_id < 100)) for doc_id in range(150)], LABEL_SCHEMA)
+    assert not toxicity.train(numbered(spark, map(" ".join, texts)).coalesce(2), labels, "severity").weights
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
@@ -64,5 +76,6 @@ def test_a_single_known_grade_is_given_to_all(spark, odd_docs, odd_rows):
 
 
 def test_labels_too_few_to_single_out_a_feature_give_the_mean_grade(spark, odd_docs):
-    model = toxicity.train(odd_docs, small_table(spark, [(-9, 0), (-2, 0), (5, 0), (12, 1)], LABEL_SCHEMA), "severity")
+    labels = small_table(spark, [(-9, 0), (-2, 0), (26, 0), (12, 1)], LABEL_SCHEMA)
+    model = toxicity.train(odd_docs, labels, "severity")
     assert not model.weights and model.chances_above(["anything"]) == pytest.approx(0.25, abs=0.01)
