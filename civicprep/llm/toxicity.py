@@ -13,11 +13,12 @@ Rows are scored one by one, so ids may be null or repeated; other columns are le
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Collection, Container, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +39,18 @@ FULL_DENSITY = 0.02
 _WORD = re.compile(r"\w+")
 _BEGINNINGS = (4, 5, 6, 7)
 _SHINGLE_WORDS, _SKETCH_SIZE = 5, 16
+_FEATURE_MAP = pa.map_(pa.string(), pa.float32())
 
 
-def features(text: str, stems: Container[str] | None = None) -> dict[str, float]:
-    """The values of the lower-case words and of their beginnings, which unite the forms of a word.
+def features(texts: Iterable[str], only: Collection[str] | None = None) -> Iterator[dict[str, float]]:
+    """Per text, the values of its lower-case words and of their beginnings, which unite the forms of a word."""
+    if only is None:
+        return (_densities(text, None) for text in texts)
+    stems = {name[: _BEGINNINGS[0]] for name in only}
+    return ({name: value for name, value in _densities(text, stems).items() if name in only} for text in texts)
 
-    With ``stems``, words whose shortest beginning is not among them are skipped, as a model has no use for them.
-    """
+
+def _densities(text: str, stems: Container[str] | None) -> dict[str, float]:
     words = _WORD.findall(text.lower())
     wanted = words if stems is None else [word for word in words if word[: _BEGINNINGS[0]] in stems]
     counts = Counter(wanted + [word[:length] + "-" for length in _BEGINNINGS for word in wanted if len(word) >= length])
@@ -66,9 +72,8 @@ class SeverityModel:
 
     def chances_above(self, texts: list[str]) -> np.ndarray:
         """For each text and each grade but the last, the probability of a higher grade."""
-        stems = {name[: _BEGINNINGS[0]] for name in self.weights}
-        valued = (features(text, stems).items() for text in texts)
-        scores = np.array([sum(self.weights.get(name, 0) * value for name, value in found) for found in valued], float)
+        valued = (found.items() for found in features(texts, only=self.weights))
+        scores = np.array([sum(self.weights[name] * value for name, value in found) for found in valued], float)
         return _sigmoid(scores[:, None] - np.array(self.thresholds))
 
 
@@ -106,30 +111,27 @@ def fit_ordinal(
     return weights, thresholds()
 
 
-def _labelled_features(docs: DataFrame, labels: DataFrame, grade: str, max_labelled: int) -> DataFrame:
-    """The ``grade``, ``features`` and lowest shingle hashes of at most ``max_labelled`` ids, drawn by hash."""
-
-    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
-            found = pa.array(map(features, portion["text"].to_pylist()), pa.map_(pa.string(), pa.float32()))
-            lowest = [shingles[:_SKETCH_SIZE] for shingles in shingle_sets(portion["text"], _SHINGLE_WORDS)]
-            described = portion.drop_columns("text").append_column("features", found)
-            yield described.append_column("sketch", list_array(lowest, np.int64))
-
+def _labelled_sample(docs: DataFrame, labels: DataFrame, grade: str, max_labelled: int) -> DataFrame:
+    """The ``grade`` and ``text`` of at most ``max_labelled`` ids, drawn by hash."""
     texts = id_and_text(docs)
     graded = labels.select(F.col("doc_id").cast("bigint"), F.col(grade).cast("int").alias("grade")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     present = graded.join(texts.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    per_id = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    schema = "doc_id bigint, grade int, features map<string, float>, sketch array<bigint>"
-    return materialize(per_id.mapInArrow(featured, schema))
+    return texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Leave out of the bounded sample each document that is mostly made of earlier ones of the same grade."""
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            lowest = [shingles[:_SKETCH_SIZE] for shingles in shingle_sets(portion["text"], _SHINGLE_WORDS)]
+            yield portion.drop_columns("text").append_column("sketch", list_array(lowest, np.int64))
+
+    sketches = sample.mapInArrow(sketched, "doc_id bigint, grade int, sketch array<bigint>")
     seen, originals = set(), []
-    for doc_id, grade, sketch in sorted(sample.select("doc_id", "grade", "sketch").collect()):
+    for doc_id, grade, sketch in sorted(sketches.collect()):
         marks = {(grade, shingle) for shingle in sketch}
         if 2 * len(marks & seen) <= len(marks):
             originals.append((doc_id,))
@@ -137,6 +139,19 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(small_table(sample.sparkSession, originals, "doc_id bigint")), "doc_id")
 
 
+def _occurrences(sample: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """A row per document and feature."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            found = pa.array(features(portion["text"].to_pylist(), only), _FEATURE_MAP, size=portion.num_rows)
+            owners = np.repeat(np.arange(len(found)), np.diff(found.offsets))
+            rows = portion.drop_columns("text").take(owners)
+            yield rows.append_column("feature", found.keys).append_column("value", found.items)
+
+    return sample.mapInArrow(listed, "doc_id bigint, grade int, feature string, value float")
+
+
 def _telling_features(occurrences: DataFrame, shares: Mapping[int, float], max_features: int) -> list[str]:
     """The features whose documents' grades differ most from the overall ``shares``, by likelihood ratio."""
     counts = {grade: F.count_if(F.col("grade") == grade) for grade in shares}
@@ -151,17 +166,17 @@ def train(
     """Fit a model to the integer column ``grade`` of ``labels``, whose ``doc_id`` names the documents."""
     spark = docs.sparkSession
     with scratch_scope(spark):
-        sample = _without_copies(_labelled_features(docs, labels, grade, max_labelled))
+        sample = _without_copies(materialize(_labelled_sample(docs, labels, grade, max_labelled)))
         ids, given = (column.to_numpy() for column in sample.select("doc_id", "grade").toArrow().sort_by("doc_id"))
         grades, levels, counts = np.unique(given, return_inverse=True, return_counts=True)
         if len(grades) < 2:
             return SeverityModel({}, tuple(grades.tolist()) or (0,), ())
-        occurrences = sample.select("doc_id", "grade", F.explode("features").alias("feature", "value"))
-        names = _telling_features(occurrences, dict(zip(grades.tolist(), (counts / len(ids)).tolist())), max_features)
-        numbered = small_table(spark, list(enumerate(names)), "number int, feature string")
-        entries = occurrences.join(F.broadcast(numbered), "feature").select("doc_id", "number", "value").toArrow()
-    in_order = entries.sort_by([("doc_id", "ascending"), ("number", "ascending")])
-    owners, columns, values = (column.to_numpy() for column in in_order)
+        shares = dict(zip(grades.tolist(), (counts / len(ids)).tolist()))
+        names = _telling_features(_occurrences(sample), shares, max_features)
+        entries = _occurrences(sample, only=set(names)).toArrow()
+    entries = entries.sort_by([("doc_id", "ascending"), ("feature", "ascending")])
+    numbers = pc.index_in(entries["feature"], pa.array(names, pa.string()))
+    owners, columns, values = (column.to_numpy() for column in (entries["doc_id"], numbers, entries["value"]))
     weights, thresholds = fit_ordinal(np.searchsorted(ids, owners), columns, values, len(names), levels)
     in_use = {name: weight for name, weight in zip(names, weights.tolist()) if weight}
     return SeverityModel(in_use, tuple(grades.tolist()), tuple(thresholds.tolist()))
