@@ -21,7 +21,8 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, groupby
+from itertools import chain, compress, groupby
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from civicprep.llm.batches import PORTION_BYTES, id_and_text, list_array, portions
 from civicprep.llm.vocabularies import build_tokenizer, read_word_tokenizer
@@ -43,7 +45,7 @@ DICTIONARY_BYTES = 112 << 10
 TRAINING_DOCUMENTS = 2000
 TRAINING_BYTES_EACH = 8 << 10
 COMPRESSION_LEVEL = 3
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
 INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, shard string, offset bigint, length bigint"
@@ -64,11 +66,40 @@ class _Serializer:
     def _word_ids(self) -> Memo:
         return Memo(self._encode_words, REMEMBERED_WORDS)
 
+    @cached_property
+    def _token_lengths(self) -> np.ndarray | None:
+        """The bytes of text behind each id, if the tokenizer leaves the text as it is."""
+        if self._tokenizer.normalizer or not isinstance(self._tokenizer.pre_tokenizer, ByteLevel):
+            return None
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+            if token.lstrip:
+                return None
+        return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Words with a space before them can be strung together, which the library encodes nearly twice as fast."""
+        can_measure = self._token_lengths is not None
+        is_spaced = [can_measure and word[0] == " " and not word[-1].isspace() for word in words]
+        spaced = self._in_calls(list(compress(words, is_spaced)), self._as_one_text)
+        others = self._in_calls(list(compress(words, map(not_, is_spaced))), self._as_separate_words)
+        return (next(spaced if flag else others) for flag in is_spaced)
+
+    def _in_calls(self, words: list[str], encode: Callable[[list[str]], tuple]) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            yield from packed_runs(np.array(encoding.ids, f"<u{self.id_bytes}"), np.array(encoding.word_ids), len(some))
+            ids, owners = encode(some)
+            yield from packed_runs(ids.astype(f"<u{self.id_bytes}"), owners, len(some))
+
+    def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids)
+        word_ends = np.cumsum(list(map(len, map(str.encode, words))))
+        return ids, np.searchsorted(word_ends, np.cumsum(self._token_lengths[ids]))
+
+    def _as_separate_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids), np.array(encoding.word_ids)
 
 
 def _file_system(qualified_path: str) -> tuple[FileSystem, str]:
