@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from civicprep.operators.encoding import Codes
 from civicprep.operators.line_profile import date_report, null_report
 from civicprep.operators.numbering import number_lines, prefix_numbers, recover_numbers
-from civicprep.operators.projection import select_once
+from civicprep.operators.ragged import with_placeholder_index
 from civicprep.plans.codes import SEVERITY_CODES
-from civicprep.plans.exports import CLEANED_HOUSING_SCHEMA, RAW_SHOOTING, SHOOTING_PROFILER, housing_recipe
+from civicprep.plans.exports import CLEANED_HOUSING_SCHEMA, SHOOTING_PROFILER, housing_recipe
 from civicprep.plans.prepare.cleaned import raw_housing_values
 from civicprep.plans.prepare.staging import shooting_data_lines
 from civicprep.sources.folders import literal_path, materialize
@@ -133,8 +133,8 @@ def start_profile_shooting(
         table.publish(nulls.union(dates).toDF("report", "item", "value"), batch_id)
 
     lines = shooting_data_lines(read_line_inbox(spark, inbox, as_text, max_batch_bytes))
-    # A stand-in for the row number gives each field the position that it has in a numbered line.
-    cut = select_once(lines, fields=F.array_prepend(RAW_SHOOTING.cut("line"), "0"))
+    # The stand-in row number goes on before the cut: after it, an odd number of quotes protects its comma too.
+    cut = SHOOTING_PROFILER.cut(with_placeholder_index(lines))
     writer = each_batch(SHOOTING_PROFILER.summarize(cut), refresh).outputMode("complete")
     with partitions_at_most(spark, _PROFILE_PARTITIONS):
         return start(writer, output, follow)

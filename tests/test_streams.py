@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicprep.cli import main
-from civicprep.operators.numbering import recover_numbers
-from civicprep.plans.exports import SHOOTING_HEADER
+from civicprep.operators.numbering import number_lines, recover_numbers
+from civicprep.plans.exports import SHOOTING_HEADER, SHOOTING_PROFILER
 from civicprep.sources.lines import read_lines
 from civicprep.sources.tables import read_table
 from civicprep.statements import statement
 from civicprep.streaming import changes, preparation, shooting_runs
-from tests.building import arrow_table, housing_line, table
+from tests.building import arrow_table, delivered, housing_line, table
 from tests.comparing import assert_matches_sql, assert_rows
 
 # For each stream: the table that feeds it, how it starts, and how its output is read.
@@ -132,3 +132,14 @@ def test_a_stream_command_starts_from_a_snapshot(spark, odd_tables, tmp_path):
     main(["stream-open-violations", f"{tmp_path}/inbox", f"{tmp_path}/out", "--violations", snapshot], spark)
     counts = changes.read_open_counts(spark, f"{tmp_path}/out")
     assert_matches_sql(counts, statement("stream_open_violations"), odd_tables)
+
+
+def test_a_line_with_a_stray_quote_is_profiled_as_it_is_once_numbered(spark, tmp_path):
+    # The lines are made up. No comma before the stray quote is cut, so the second date is the one in its place.
+    lines = table(spark, "shooting_raw", delivered(['7,01/01/2001,a"b,,03/03/2003', "8,02/02/2002"]))
+    lines.write.parquet(f"{tmp_path}/inbox")
+    preparation.start_profile_shooting(spark, f"{tmp_path}/inbox", f"{tmp_path}/out").awaitTermination()
+    counts = SHOOTING_PROFILER.null_counts(number_lines(lines)).collect()
+    nulls = [("nulls", name, str(count)) for name, count in counts]
+    dates = [("dates", "FirstDate", "02/02/2002"), ("dates", "LastDate", "03/03/2003")]
+    assert_rows(preparation.read_shooting_reports(spark, f"{tmp_path}/out"), nulls + dates)
