@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,7 @@ _OPTIONS = {
     "as_text": ("--text", {"action": "store_true", "dest": "as_text", "help": "the files are text, not Parquet"}),
     "max_batch_bytes": ("--max-batch-bytes", {"type": int, "help": "take in about this much per batch at most"}),
     "max_share": ("--max-share", {"type": float, "help": "the largest share of missing values in a column kept"}),
+    "as_of": ("--as-of", {"type": date.fromisoformat, "help": "a day of the last month to report, as YYYY-MM-DD"}),
     "violations": ("--violations", {"required": True, "help": "the Parquet snapshot that the feed changes"}),
 }
 
@@ -122,7 +124,7 @@ def _run_stream(start: Callable, spark: SparkSession, arguments: Namespace) -> N
 
 
 def _run_query(query: Callable, spark: SparkSession, arguments: Namespace) -> None:
-    result = query(spark, arguments.tables, **_options(arguments, "output", "max_share"))
+    result = query(spark, arguments.tables, **_options(arguments, "output", "max_share", "as_of"))
     if arguments.result:
         write_table(result, arguments.result)
     else:

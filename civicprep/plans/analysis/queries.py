@@ -1,8 +1,10 @@
 """The analyses as queries over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from civicprep.plans.analysis import alignment, areas, maps, summaries, surroundings
+from civicprep.plans.analysis import alignment, areas, backlog, maps, summaries, surroundings
 from civicprep.plans.codes import stored_severities
 from civicprep.sources.tables import read_table, read_tables
 
@@ -65,6 +67,11 @@ def monthly_borough_trends(spark: SparkSession, tables: str) -> DataFrame:
     return summaries.monthly_trends(*read_tables(spark, tables, *_FIELDED))
 
 
+def monthly_open_backlog(spark: SparkSession, tables: str, as_of: date = backlog.SNAPSHOT_DAY) -> DataFrame:
+    """The violations unresolved at every past month's end and their median age, per borough and class."""
+    return backlog.monthly_backlog(read_table(spark, tables, "violations"), as_of)
+
+
 def worst_streets(spark: SparkSession, tables: str) -> DataFrame:
     """Each borough's twenty worst streets by the total severity of their open violations."""
     return summaries.worst_streets(read_table(spark, tables, "violations"), stored_severities(spark, tables))
