@@ -15,6 +15,8 @@ from civicprep.sources.folders import materialize
 
 MAX_AGREEING_DISTANCE_M = 50
 
+_STREET = ("street_name", "postcode")
+
 
 def _first_place(candidates: Mapping[str, str]) -> list[Column]:
     """``source``, ``latitude`` and ``longitude`` from the first of the named place columns that is filled."""
@@ -23,24 +25,28 @@ def _first_place(candidates: Mapping[str, str]) -> list[Column]:
     return [source.alias("source"), place["latitude"].alias("latitude"), place["longitude"].alias("longitude")]
 
 
-def fill_violation_places(violations: DataFrame) -> DataFrame:
-    """Place each violation by its own coordinates, else its building's usual ones, else its street's mean.
+def fill_places(rows: DataFrame, lenders: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each row, placed by itself or by the ``lenders`` in its building or street.
 
-    Only violations without a place of their own go through the joins.
+    Both have one row per violation, with ``building_id``, ``place`` and the labels of street and postcode.
+    Only rows without a place of their own go through the joins.
     """
-    street = ["street_name", "postcode"]
-    labels = {name: label(name) for name in street}
-    facts = materialize(each_violation(violations, "building_id", place=to_place(), **labels))
-    located, unlocated = facts.where(F.isnotnull("place")), facts.where(F.isnull("place"))
-
+    located, unlocated = lenders.where(F.isnotnull("place")), rows.where(F.isnull("place"))
     buildings = most_frequent(located.dropna(subset="building_id"), ["building_id"], "place")
     mean_place = make_place(F.avg("place.latitude"), F.avg("place.longitude"))
-    streets = located.dropna(subset=street).groupBy(*street).agg(mean_place.alias("street_place"))
+    streets = located.dropna(subset=_STREET).groupBy(*_STREET).agg(mean_place.alias("street_place"))
     offered = lookup(unlocated, buildings.withColumnRenamed("place", "building_place"), ["building_id"])
-    offered = lookup(offered, streets, street, sized_by=unlocated)
+    offered = lookup(offered, streets, _STREET, sized_by=unlocated)
 
-    borrowed = offered.select("violation_id", *_first_place({"building": "building_place", "street": "street_place"}))
-    return located.select("violation_id", *_first_place({"own": "place"})).union(borrowed)
+    borrowed = offered.select(*kept, *_first_place({"building": "building_place", "street": "street_place"}))
+    return rows.where(F.isnotnull("place")).select(*kept, *_first_place({"own": "place"})).union(borrowed)
+
+
+def fill_violation_places(violations: DataFrame) -> DataFrame:
+    """Place each violation by its own coordinates, else its building's usual ones, else its street's mean."""
+    labels = {name: label(name) for name in _STREET}
+    facts = materialize(each_violation(violations, "building_id", place=to_place(), **labels))
+    return fill_places(facts, facts, "violation_id")
 
 
 def reconcile_victim_places(shootings: DataFrame) -> DataFrame:

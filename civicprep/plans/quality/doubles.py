@@ -1,6 +1,6 @@
 """Finding one defect, or one building, that is recorded under several ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicprep.functions.dates import to_date
@@ -13,48 +13,57 @@ from civicprep.sources.folders import materialize
 
 MAX_DAYS_BETWEEN_ENTRIES = 14
 
+_DEFECT = ("building_id", "apartment", "wording")
+ENTRY_KEY = (*_DEFECT, "inspection_date")
+_NEEDED_TO_LINK = ("building_id", "wording", "inspection_date")
 
-def double_entries(violations: DataFrame, max_days: int = MAX_DAYS_BETWEEN_ENTRIES) -> DataFrame:
-    """The violations that share building, apartment and description with another inspected within ``max_days``.
 
-    Such links chain into groups. No pairs are formed: a defect's entries are reduced to one row per
-    day, and the days are chained. A SHA-256 digest of the whole description is shuffled in its place.
+def defect_columns() -> dict[str, Column]:
+    """What tells a building's defects apart. A SHA-256 digest of the whole description is shuffled in its place."""
+    return {"apartment": label("apartment"), "wording": F.unhex(F.sha2(label("description"), 256))}
+
+
+def mark_columns() -> dict[str, Column]:
+    """The labels by which a building is recognised under another id."""
+    return {name: label(name) for name in (*ADDRESS_COLUMNS, "structure_number")}
+
+
+def entry_groups(facts: DataFrame, max_days: int = MAX_DAYS_BETWEEN_ENTRIES) -> DataFrame:
+    """``first_violation_id`` and ``group_size`` for each ``ENTRY_KEY`` in a group, from one row per violation.
+
+    No pairs are formed: a defect's entries are reduced to one row per day, and the days are chained.
     """
-    defect = ["building_id", "apartment", "wording"]
-    entries = each_violation(
-        violations.where(F.isnotnull("building_id")),
-        "building_id",
-        apartment=label("apartment"),
-        wording=F.unhex(F.sha2(label("description"), 256)),
-        day=to_date("inspection_date"),
-    )
-    entries = materialize(entries.dropna(subset=["wording", "day"]))
-
-    days = entries.groupBy(*defect, "day").agg(F.min("violation_id").alias("first_id"), F.count("*").alias("entries"))
-    run = Window.partitionBy(*defect, "run_start")
-    groups = with_run_start(days, defect, "day", max_days).select(
-        *defect,
-        "day",
-        F.min_by("first_id", "day").over(run).alias("first_violation_id"),
+    entries = facts.dropna(subset=_NEEDED_TO_LINK)
+    days = entries.groupBy(*ENTRY_KEY).agg(F.min("violation_id").alias("first_id"), F.count("*").alias("entries"))
+    run = Window.partitionBy(*_DEFECT, "run_start")
+    groups = with_run_start(days, _DEFECT, "inspection_date", max_days).select(
+        *ENTRY_KEY,
+        F.min_by("first_id", "inspection_date").over(run).alias("first_violation_id"),
         F.sum("entries").over(run).alias("group_size"),
     )
-    doubled = lookup(entries, groups.where(F.col("group_size") > 1), [*defect, "day"], "inner")
+    return groups.where(F.col("group_size") > 1)
+
+
+def double_entries(violations: DataFrame, max_days: int = MAX_DAYS_BETWEEN_ENTRIES) -> DataFrame:
+    """The violations that share building, apartment and description with another inspected within ``max_days``.
+
+    Such links chain into groups.
+    """
+    known = violations.where(F.isnotnull("building_id"))
+    entries = each_violation(known, "building_id", inspection_date=to_date("inspection_date"), **defect_columns())
+    entries = materialize(entries.dropna(subset=_NEEDED_TO_LINK))
+    doubled = lookup(entries, entry_groups(entries, max_days), ENTRY_KEY, "inner")
     return doubled.select("violation_id", "first_violation_id", "group_size")
 
 
-def building_groups(violations: DataFrame) -> DataFrame:
-    """Group the building ids that are connected by shared addresses or structure numbers.
+def buildings_among(facts: DataFrame) -> DataFrame:
+    """Each ``building_id`` with its ``violations`` and ``group_id``, from one row per violation with its marks.
 
-    Ids that share such a mark are each linked to the smallest of them, not to each other, so a
-    placeholder address used by a million ids makes a million links.
+    Ids that share an address or a structure number are each linked to the smallest of them, not to
+    each other, so a placeholder address used by a million ids makes a million links.
     """
-    marked = each_violation(
-        violations.where(F.isnotnull("building_id")),
-        "building_id",
-        address=F.array(*map(label, ADDRESS_COLUMNS)),
-        structure=F.array(label("structure_number")),
-    )
-    tally = materialize(marked.groupBy("building_id", "address", "structure").count())
+    address, structure = F.array(*ADDRESS_COLUMNS).alias("address"), F.array("structure_number").alias("structure")
+    tally = materialize(facts.dropna(subset="building_id").groupBy("building_id", address, structure).count())
 
     marks = tally.select("building_id", F.explode(F.array("address", "structure")).alias("mark"))
     marks = marks.where(F.forall("mark", F.isnotnull))
@@ -63,7 +72,13 @@ def building_groups(violations: DataFrame) -> DataFrame:
     links = lookup(marks, shared, ["mark"], "inner").select("building_id", "smallest")
 
     buildings = tally.groupBy("building_id").agg(F.sum("count").alias("violations"))
-    grouped = with_component(buildings, "building_id", links, "group_id")
+    return with_component(buildings, "building_id", links, "group_id")
+
+
+def building_groups(violations: DataFrame) -> DataFrame:
+    """Group the building ids that are connected by shared addresses or structure numbers."""
+    known = violations.where(F.isnotnull("building_id"))
+    grouped = buildings_among(each_violation(known, "building_id", **mark_columns()))
     totals = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("violations").alias("group_violations")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicprep.plans.codes import stored_severities
-from civicprep.plans.quality import coordinates, doubles, extract, postcodes, streets, typed, validation
+from civicprep.plans.quality import coordinates, curated, doubles, extract, postcodes, streets, typed, validation
 from civicprep.sources.folders import scratch_prefix
 from civicprep.sources.tables import read_table, read_tables
 
@@ -59,6 +59,13 @@ def building_identity_groups(spark: SparkSession, tables: str) -> DataFrame:
     return doubles.building_groups(read_table(spark, tables, "violations"))
 
 
+def publish_curated_violations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One current, typed and repaired row per real defect, published by year at ``output``."""
+    violations, updates = read_tables(spark, tables, "violations", "violation_updates")
+    path = output or scratch_prefix(spark, "curated")
+    return curated.publish_curated(violations, updates, stored_severities(spark, tables), path).drop("inspection_year")
+
+
 def review_sample(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A repeatable one-in-fifty sample of each borough and class; its whole rows are written to ``output``."""
     drawn = extract.publish_extract(read_table(spark, tables, "violations"), output or scratch_prefix(spark, "extract"))

@@ -24,12 +24,17 @@ def normal_form(street: Value) -> Column:
 
 
 def standard_names(violations: DataFrame) -> DataFrame:
-    """Each borough's street labels with their number of violations and their ``standard_name``.
+    """Each borough's street labels with their number of violations and their ``standard_name``."""
+    return standard_names_among(each_violation(violations, borough=label("borough"), street_name=label("street_name")))
 
-    That is the nearest far commoner spelling in the borough, or the label's own normal form. The
-    digits must agree, because "upper 14 street" is no misspelling of "upper 15 street".
+
+def standard_names_among(facts: DataFrame) -> DataFrame:
+    """The same from one row per violation, whose ``borough`` and ``street_name`` are labels.
+
+    The standard is the nearest far commoner spelling in the borough, or the label's own normal form.
+    The digits must agree, because "upper 14 street" is no misspelling of "upper 15 street".
     """
-    named = each_violation(violations, borough=label("borough"), street_name=label("street_name")).dropna()
+    named = facts.select("borough", "street_name").dropna()
     streets = named.groupBy("borough", "street_name").agg(F.count("*").alias("violations"))
     streets = materialize(streets.withColumn("form", normal_form("street_name")))
 

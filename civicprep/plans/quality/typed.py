@@ -1,6 +1,6 @@
 """Analysis tables with real dates, numbers and codes, which keep each record's identity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicprep.functions.dates import to_date
@@ -14,32 +14,40 @@ from civicprep.plans.records import class_code, each_violation, murder_code, ope
 from civicprep.sources.folders import replacing
 
 
+def typed_columns() -> dict[str, Column]:
+    """The typed values of a row that has its ``severity``. One that cannot be read is null or its default code."""
+    return {
+        "borough": label("borough"),
+        "street_name": label("street_name"),
+        "postcode": label("postcode"),
+        "inspection_date": to_date("inspection_date"),
+        "status_date": to_date("current_status_date"),
+        "class_code": class_code(),
+        "severity": F.col("severity"),
+        "open_code": open_code(),
+        "rent_code": FLAG_CODES.code("rent_impairing"),
+        "place": to_place(),
+    }
+
+
 def type_violations(violations: DataFrame, severities: Codes) -> DataFrame:
-    """One typed row per violation. A value that cannot be read becomes null or its default code."""
-    typed = each_violation(
-        with_severity(violations, severities),
-        "building_id",
-        borough=label("borough"),
-        street_name=label("street_name"),
-        postcode=label("postcode"),
-        inspection_date=to_date("inspection_date"),
-        status_date=to_date("current_status_date"),
-        class_code=class_code(),
-        severity=F.col("severity"),
-        open_code=open_code(),
-        rent_code=FLAG_CODES.code("rent_impairing"),
-        place=to_place(),
-    )
+    """One typed row per violation."""
+    typed = each_violation(with_severity(violations, severities), "building_id", **typed_columns())
     return typed.select("*", "place.*").drop("place")
 
 
-def publish_typed(violations: DataFrame, severities: Codes, path: str) -> DataFrame:
-    """Write or replace the typed table at ``path``, plain Parquet partitioned by inspection year, and return it."""
-    typed = type_violations(violations, severities).withColumn("inspection_year", F.year("inspection_date"))
-    with replacing(typed.sparkSession, path, mark="_TYPED_VIOLATIONS") as draft:
+def publish_by_year(rows: DataFrame, path: str, mark: str) -> DataFrame:
+    """Write or replace the table with this ``mark`` at ``path``, plain Parquet by inspection year, and return it."""
+    dated = rows.withColumn("inspection_year", F.year("inspection_date"))
+    with replacing(dated.sparkSession, path, mark) as draft:
         # Ranges spread a large year over many tasks, and keep a stray year from becoming a tiny file per task.
-        typed.repartitionByRange("inspection_year", "violation_id").write.parquet(draft, partitionBy="inspection_year")
-    return typed.sparkSession.read.schema(typed.schema).parquet(path)
+        dated.repartitionByRange("inspection_year", "violation_id").write.parquet(draft, partitionBy="inspection_year")
+    return dated.sparkSession.read.schema(dated.schema).parquet(path)
+
+
+def publish_typed(violations: DataFrame, severities: Codes, path: str) -> DataFrame:
+    """Write or replace the typed table at ``path``, and return it."""
+    return publish_by_year(type_violations(violations, severities), path, "_TYPED_VIOLATIONS")
 
 
 def fold_incidents(shootings: DataFrame) -> DataFrame:

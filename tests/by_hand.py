@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from datetime import date, timedelta
 
 
@@ -60,3 +61,26 @@ def edit_distance(first: str, second: str) -> int:
         for column, other in enumerate(second):
             row.append(min(above[column] + (char != other), above[column + 1] + 1, row[column] + 1))
     return row[-1]
+
+
+def standard_names(rows) -> list[tuple]:
+    """Borough, street, count and standard name, from rows of violation id, borough and street."""
+
+    def form_of(street: str) -> str:
+        *words, last = re.sub(" +", " ", street).split(" ")
+        return " ".join([*words, {"st": "street", "ave": "avenue", "rd": "road"}.get(last, last) if words else last])
+
+    labels = ((label(borough), label(street)) for _, borough, street in set(rows))
+    streets = Counter(pair for pair in labels if all(pair))
+    forms = Counter((borough, form_of(street)) for borough, street in streets.elements())
+
+    def standard(borough: str, form: str) -> str:
+        rivals = [
+            (edit_distance(form, other), -count, other)
+            for (where, other), count in forms.items()
+            if where == borough and count >= 5 * forms[borough, form]
+            if re.findall("[0-9]", other) == re.findall("[0-9]", form)
+        ]
+        return min(rivals)[2] if rivals and min(rivals)[0] <= 2 else form
+
+    return [(borough, name, count, standard(borough, form_of(name))) for (borough, name), count in streets.items()]

@@ -1,7 +1,6 @@
 """Connected components, near spellings and realignment. The misspelt and shifted text is made up."""
 
 import random
-import re
 from collections import Counter
 
 import pyarrow as pa
@@ -70,31 +69,10 @@ def test_edit_join_finds_every_pair_of_short_and_long_texts(spark, monkeypatch,
     assert_rows(result.select("text", "other", "edits"), [pair for pair in pairs if pair[2] <= 2])
 
 
-def standard_names_by_hand(rows) -> list[tuple]:
-    def form_of(street: str) -> str:
-        *words, last = re.sub(" +", " ", street).split(" ")
-        return " ".join([*words, {"st": "street", "ave": "avenue", "rd": "road"}.get(last, last) if words else last])
-
-    labels = ((by_hand.label(borough), by_hand.label(street)) for _, borough, street in set(rows))
-    streets = Counter(pair for pair in labels if all(pair))
-    forms = Counter((borough, form_of(street)) for borough, street in streets.elements())
-
-    def standard(borough: str, form: str) -> str:
-        rivals = [
-            (by_hand.edit_distance(form, other), -count, other)
-            for (where, other), count in forms.items()
-            if where == borough and count >= 5 * forms[borough, form]
-            if re.findall("[0-9]", other) == re.findall("[0-9]", form)
-        ]
-        return min(rivals)[2] if rivals and min(rivals)[0] <= 2 else form
-
-    return [(borough, name, count, standard(borough, form_of(name))) for (borough, name), count in streets.items()]
-
-
 @pytest.mark.parametrize("odd", [False, True])
 def test_street_names_are_standardized_as_by_hand(spark, data_dir, odd_tables, odd):
     violations = read_table(spark, odd_tables if odd else str(data_dir / "sf0.01"), "violations")
-    expected = standard_names_by_hand(violations.select("violation_id", "borough", "street_name").collect())
+    expected = by_hand.standard_names(violations.select("violation_id", "borough", "street_name").collect())
     assert_rows(standard_names(violations), expected)
 
 
