@@ -12,6 +12,7 @@ from civicprep.functions.text import NULL_TEXT, Value, as_column, without
 
 # Every run of quoted stretches begins and ends a field; a doubled quote is where two stretches meet.
 _WELL_FORMED = r'\A(?>[^"]*)(?>(?<![^,])(?>"[^"]*")++(?![^,])[^"]*)*+\z'
+_STRICT_FIELD = r'(?>(?>"[^"]*")++|[^",]*+)'
 
 
 def has_odd_quotes(line: Value) -> Column:
@@ -40,6 +41,11 @@ def is_well_formed(line: Value) -> Column:
     return as_column(line).rlike(_WELL_FORMED)
 
 
+def has_well_formed_fields(line: Value, count: int) -> Column:
+    """Whether the line is well formed and has exactly ``count`` fields, found without cutting it."""
+    return as_column(line).rlike(rf"\A(?>{_STRICT_FIELD},){{{count - 1}}}{_STRICT_FIELD}\z")
+
+
 def unwrap(field: Value) -> Column:
     """The text that a field wrapped in quotes stands for. Other fields are unchanged."""
     field = as_column(field)

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.functions.fields import is_well_formed, quoted_cut, unwrap
+from civicprep.functions.fields import has_well_formed_fields, is_well_formed, quoted_cut, unwrap
 from civicprep.functions.text import null_if_missing, to_id
 from civicprep.operators.projection import select_once
 from civicprep.operators.ragged import Layout, drop_header_lines
@@ -40,15 +40,19 @@ def _named_fields(names: Sequence[str], ids: Collection[str]) -> list[Column]:
 
 
 def parse_housing(delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide the non-header lines into violation rows, and rejected lines with a ``reason``."""
-    lines = with_fields(drop_header_lines(delivery, RAW_HOUSING))
-    has_no_id = to_id(unwrap(F.get("fields", 0))).isNull()
-    reason = F.coalesce(csv_fault(RAW_HOUSING), F.when(has_no_id, "bad_violation_id"))
+    """Divide the non-header lines into violation rows, and rejected lines with a ``reason``.
+
+    Lines are divided before they are cut, so each is cut only for the side that it belongs to.
+    """
+    lines = drop_header_lines(delivery, RAW_HOUSING)
+    has_id = to_id(unwrap(F.substring_index("line", ",", 1))).isNotNull()
+    is_sound = has_id & has_well_formed_fields("line", RAW_HOUSING.width)
     values = F.transform(F.transform("fields", unwrap), null_if_missing)
-    accepted = lines.where(reason.isNull()).withColumn("fields", values)
+    accepted = with_fields(lines.where(is_sound)).withColumn("fields", values)
+    reason = F.coalesce(csv_fault(RAW_HOUSING), F.lit("bad_violation_id"))
     return (
         accepted.select("line_pos", *_named_fields(VIOLATION_COLUMNS, VIOLATION_ID_COLUMNS)),
-        lines.where(reason.isNotNull()).select("file_name", "line_pos", reason.alias("reason"), "line"),
+        with_fields(lines.where(~is_sound)).select("file_name", "line_pos", reason.alias("reason"), "line"),
     )
 
 
