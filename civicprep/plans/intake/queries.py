@@ -49,6 +49,11 @@ def realign_shifted_rows(spark: SparkSession, tables: str) -> DataFrame:
     return realign(read_table(spark, tables, "housing_indexed"), NUMBERED_HOUSING)
 
 
+def realign_unquoted_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """The housing extract that lost its quotes, with the fields of its many shifted lines back under their columns."""
+    return realign(read_table(spark, tables, "housing_shifted"), NUMBERED_HOUSING)
+
+
 def clean_housing_lossless(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned raw housing export, including the valid records that the quote repair drops."""
     paths = _raw_and_scratch(spark, tables, "housing")

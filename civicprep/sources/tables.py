@@ -44,6 +44,7 @@ SCHEMAS = {
     "shooting_raw": DELIVERY_SCHEMA,
     "housing_indexed": "line_pos bigint, line string",
     "shooting_indexed": "line_pos bigint, line string",
+    "housing_shifted": "line_pos bigint, line string",
     "violations": _VIOLATION_SCHEMA,
     "violation_updates": f"{_CHANGE_SCHEMA}, {_VIOLATION_SCHEMA}",
     "shootings": f"incident_key bigint, {_declare(SHOOTING_TEXT_COLUMNS, 'string')}",

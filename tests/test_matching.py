@@ -1,7 +1,9 @@
 """Connected components, near spellings and realignment. The misspelt and shifted text is made up."""
 
 import random
+import re
 from collections import Counter
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from civicprep.operators.components import with_component
 from civicprep.operators.realignment import realign
 from civicprep.operators.similarity import LONGEST_SHORT_TEXT, join_within_edits
 from civicprep.plans.exports import NUMBERED_HOUSING
+from civicprep.plans.intake.queries import realign_unquoted_extract
 from civicprep.plans.quality.streets import standard_names
 from civicprep.session import temporary_settings
 from civicprep.sources.tables import read_table
@@ -115,6 +118,32 @@ def test_commas_put_into_good_lines_are_found_again(spark, data_dir):
     assert all(row.line == lines[position][1] for position, row in result.items() if row.outcome != "realigned")
 
 
+def test_realigned_lines_look_as_sound_as_those_that_were_never_shifted(spark, data_dir):
+    # The columns beside those that attract commas are the first to show a wrong reading.
+    shapes = {
+        "Borough": r"\D*",
+        "LowHouseNumber": r"\d*",
+        "HighHouseNumber": r"\d*",
+        "StreetName": r"(\D.*)?",
+        "StreetCode": r"\d{5}",
+        "Postcode": r"\d{5}",
+        "Story": r"\d{0,2}",
+        "Class": "[abci]",
+        "NoticeID": r"(\d{8})?",
+        "CurrentStatusID": r"\d{1,2}",
+        "RentImpairing": "[yn]",
+        "Latitude": r"(40\.\d+)?",
+        "TaxLot": r"(\d{10})?",
+    }
+    result = realign_unquoted_extract(spark, str(data_dir / "sf0.1")).collect()
+
+    def sound_shares(outcome: str) -> dict[str, float]:
+        columns = dict(zip(NUMBERED_HOUSING.columns, zip(*(r.line.split(",") for r in result if r.outcome == outcome))))
+        return {name: fmean(bool(re.fullmatch(shapes[name], value)) for value in columns[name]) for name in shapes}
+
+    assert sound_shares("realigned") == pytest.approx(sound_shares("aligned"), abs=0.02)
+
+
 def test_realigning_odd_lines_removes_nothing_but_commas(spark, odd_tables):
     staged = read_table(spark, odd_tables, "housing_indexed")
     originals = {position: line for position, line in staged.collect() if line.split(",")[0] != "INDEX"}
