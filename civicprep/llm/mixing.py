@@ -56,6 +56,7 @@ class Mix:
     _docs: DataFrame
     _queued: DataFrame
     _taken: DataFrame
+    _budget: float
 
     @classmethod
     def of(
@@ -87,7 +88,7 @@ class Mix:
         copies = queued.where(F.col("size") > 0).withColumn("epoch", epoch)
         copies = copies.select(finish, "source_rank", "epoch", "queued", "size", "digest")
         served = with_sorted_total(copies, ["finish", "source_rank", "epoch", "queued"], "served", F.col("size"))
-        return cls(docs, queued, materialize(served.where(F.col("served") <= budget)))
+        return cls(docs, queued, materialize(served.where(F.col("served") <= budget)), budget)
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``source_size``, its source's ``target``, words ``taken``, and ``source``."""
@@ -97,7 +98,15 @@ class Mix:
         return reported.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
-        """The mix in its order: a row of the input, with all its columns, for each copy taken."""
+        """The mix in its order: a row of the input, with all its columns, for each copy taken.
+
+        The words served so far name a copy's partition, so all hold about as many words and no bounds are sampled.
+        """
         packed = self._docs.select(row_digest(self._docs).alias("digest"), F.struct("*").alias("row"))
-        placed = lookup(self._taken.select("digest", "served"), packed.dropDuplicates(["digest"]), ["digest"], "inner")
-        return placed.orderBy("served").select("row.*")
+        # Equal rows must join once. The stored keys tell whether there are any, without a shuffle of the texts.
+        if not self._queued.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
+            packed = packed.dropDuplicates(["digest"])
+        placed = lookup(self._taken.select("digest", "served"), packed, ["digest"], "inner")
+        parts = int(self._docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part = ((F.col("served") - 1) / (self._budget + 1) * parts).cast("int")
+        return placed.repartitionById(parts, part).sortWithinPartitions("served").select("row.*")

@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicprep.llm.mixing import Mix
 from civicprep.session import temporary_settings
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, final_plan
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 
@@ -64,6 +65,21 @@ def test_the_mixed_rows_are_those_reported_and_every_prefix_is_in_proportion(spa
             assert prefix[source] == pytest.approx(target * prefix.total() / sizes.total(), abs=2 * LONGEST)
 
 
+def test_partitions_hold_equal_shares_of_the_words_and_keep_the_order(spark, mix, rows):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        in_one_part = mix.documents().collect()
+    spread = mix.documents().select("*", F.spark_partition_id()).collect()
+    assert [row[:-1] for row in spread] == in_one_part
+    shares = words_per_source((row.doc_id, row.text, row[-1]) for row in spread)
+    assert list(shares.values()) == pytest.approx([words_per_source(rows).total() / 8] * 8, abs=2 * LONGEST)
+
+
+def test_texts_are_not_aggregated_unless_a_row_repeats(spark):
+    mixed = Mix.of(documents(spark, [(1, "one two", "a"), (1, "three", "a")]), budget_share=2).documents()
+    assert "Aggregate" not in final_plan(mixed)
+    assert Counter(row.text for row in mixed.collect()) == {"one two": 2, "three": 2}
+
+
 def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, mix, rows):
     assert_rows(Mix.of(documents(spark, rows[::-1]).coalesce(1)).report(), mix.report().collect())
 
