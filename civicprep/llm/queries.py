@@ -62,7 +62,10 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's secrets: how many of each known format, a digest of those, and all spans as kind:start:end."""
+    """Each document's secrets: how many of each known format, a digest of those, and all spans as kind:start:end.
+
+    A known format is reported with its whole match, so an assignment starts at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -72,7 +75,7 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     known = [known_format.kind for known_format in secret_scan.KNOWN_FORMATS]
-    return secret_scan.scan(read_table(spark, tables, "documents")).select(
+    return secret_scan.scan(read_table(spark, tables, "documents"), whole_matches=True).select(
         "doc_id",
         *(_long(F.size(of_kinds(kind)), f"n_{kind}") for kind in known),
         _sha256(listed(of_kinds(*known)), "base_sha256"),

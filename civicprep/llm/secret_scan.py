@@ -117,10 +117,10 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _format_spans(text: Column, known: KnownFormat) -> Column:
+def _format_spans(text: Column, known: KnownFormat, whole_matches: bool) -> Column:
     def secret_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, known.pattern, known.group))
-        return F.when(length >= known.min_length, length)
+        return F.when(length >= known.min_length, F.length(match) if whole_matches else length)
 
     return _spans(text, known.kind, known.pattern, secret_length)
 
@@ -138,13 +138,16 @@ def secret_spans(
     formats: Sequence[KnownFormat] = KNOWN_FORMATS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """All spans of a text, by start and then by kind in the order given. Spans of different kinds may overlap.
 
     The allow-list holds patterns that excuse a candidate of the entropy scan; it never hides a known format.
+    The span of a known format is the secret alone or, with ``whole_matches``, all that its pattern matched, such
+    as an assignment from its keyword on.
     """
     text = or_empty(text)
-    by_kind = [_format_spans(text, known) for known in formats]
+    by_kind = [_format_spans(text, known, whole_matches) for known in formats]
     by_kind += [_entropy_spans(text, characters, allow_list) for characters in classes]
     keyed = F.transform(
         F.concat(*by_kind), lambda span, at: F.struct(span["start"].alias("start"), at.alias("at"), span.alias("span"))
@@ -173,9 +176,9 @@ def without_spans(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -
     return let(spans, replaced)
 
 
-def scan(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
-    """Per row: ``doc_id`` and its ``spans``."""
-    spans = secret_spans(F.col("text"), allow_list=allow_list)
+def scan(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, whole_matches: bool = False) -> DataFrame:
+    """Per row: ``doc_id`` and its ``spans``, as :func:`secret_spans` finds them."""
+    spans = secret_spans(F.col("text"), allow_list=allow_list, whole_matches=whole_matches)
     return docs.select("doc_id", F.explode(F.array(spans)).alias("spans"))
 
 

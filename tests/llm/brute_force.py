@@ -65,11 +65,11 @@ def peak_entropy(run: str, window: int) -> float:
     return max(-sum(count / window * math.log2(count / window) for count in each) for each in counts)
 
 
-def known_secrets(text: str | None) -> list[tuple]:
+def known_secrets(text: str | None, whole_matches: bool = False) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
     return [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -63,12 +64,29 @@ def test_results_equal_their_sql(spark, tables, query):
 def test_secrets_are_counted_and_digested(spark, tables, texts):
     expected = []
     for doc_id, text in texts.items():
-        spans = sorted(brute_force.known_secrets(text), key=lambda span: span[1])
+        spans = sorted(brute_force.known_secrets(text, whole_matches=True), key=lambda span: span[1])
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, sha256(",".join(":".join(map(str, span)) for span in spans))))
     assert_rows(queries.secret_findings(spark, tables).drop("spans"), expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    # These keys and passwords are made up for the test.
+    cases = [
+        ("token=hunter2", (1, 0, 0), "assign:0:13"),
+        ('😀 "PassWord" : "hunter2"', (1, 0, 0), "assign:3:23"),
+        ("api_key=AKIA" + "Z" * 16, (1, 1, 0), "assign:0:28,access:8:28"),
+        ("0" * 23 + "apikey=hunter2", (1, 0, 1), "hex:0:24,assign:23:37"),
+        ("secret=short passwd:longer", (1, 0, 0), "assign:13:26"),
+        ("token=token = hunter2", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents = pa.table({"doc_id": range(len(cases)), "text": [text for text, _, _ in cases]})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    expected = [(doc_id, *counts, sha256(spans), spans) for doc_id, (_, counts, spans) in enumerate(cases)]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_bpe_digests_are_those_of_the_library(spark, tables, texts):
     library, expected = tokenizer(queries.WORD_TOKENIZER), []
     for doc_id, text in texts.items():
