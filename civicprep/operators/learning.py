@@ -1,8 +1,8 @@
 """Fitting a model to some rows of a table and applying it to all of them.
 
-Training and scoring run on the executors; a model's size does not grow with the rows. Every operator
-also answers when there is too little to learn from. The rows are read several times, so costly ones
-should be materialized first.
+Training and scoring run on the executors; a model's size is bounded, and grows with the categories
+rather than the rows. Every operator also answers when there is too little to learn from. The rows are
+read several times, so costly ones should be materialized first.
 """
 
 import math
@@ -11,10 +11,12 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,10 @@ def with_probability(df: DataFrame, inputs: Sequence[str], taught: Column, name:
         return df.withColumn(name, F.lit(((positives or 0) + 1) / ((rows or 0) + 2)))
 
     slot_bits = int(np.clip(math.ceil(math.log2(values * _SLOTS_PER_VALUE)), *_SLOT_BITS))
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=1 << slot_bits)
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="_hashed", numFeatures=1 << slot_bits)
+    lessons = hasher.transform(cases)
+    # Every training step sends the driver one number per slot, and most slots are empty.
+    features = _in_used_slots("_hashed", lessons)
     model = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
@@ -71,8 +76,28 @@ def with_probability(df: DataFrame, inputs: Sequence[str], taught: Column, name:
         regParam=caution / rows,
         standardization=False,
         tol=1e-4,
-    ).fit(hasher.transform(cases))
-    return model.transform(hasher.transform(df)).select(*df.columns, vector_to_array("_chances")[1].alias(name))
+    ).fit(lessons.withColumn("_features", features))
+    scored = model.transform(hasher.transform(df).withColumn("_features", features))
+    return scored.select(*df.columns, vector_to_array("_chances")[1].alias(name))
+
+
+def _in_used_slots(vectors: str, lessons: DataFrame) -> Column:
+    """Sparse ``vectors`` narrowed to the slots that occur in ``lessons``; the others would get no weight anyway."""
+    sparse = F.unwrap_udt(vectors)
+    used = np.sort(lessons.select(F.explode(sparse["indices"])).distinct().toArrow()[0].to_numpy())
+
+    @F.arrow_udf(VectorUDT())
+    def narrowed(wide: pa.Array) -> pa.Array:
+        kinds, _, indices, values = wide.flatten()
+        slots, offsets = indices.flatten().to_numpy(), indices.offsets.to_numpy()
+        places = np.searchsorted(used, slots).astype(np.int32)
+        kept = used.take(places, mode="clip") == slots
+        offsets = np.append(0, kept.cumsum())[offsets - offsets[0]]
+        lists = (pa.ListArray.from_arrays(offsets, flat[kept]) for flat in (places, values.flatten().to_numpy()))
+        sizes = np.full(len(wide), len(used), np.int32)
+        return pa.StructArray.from_arrays([kinds, sizes, *lists], [field.name for field in wide.type])
+
+    return narrowed(sparse)
 
 
 def with_cluster(df: DataFrame, inputs: Sequence[str], count: int, name: str, seed: int = 0) -> DataFrame:

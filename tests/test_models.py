@@ -6,6 +6,9 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from civicprep.frames import small_table
@@ -73,6 +76,32 @@ def test_slow_closures_are_foreseen(spark, tables):
     assert area_under_roc(rows.slow, rows.slow_probability) >= 0.67
 
 
+def test_training_exchanges_at_most_one_weight_per_category(spark, monkeypatch):
+    fit, models = LogisticRegression.fit, []
+
+    def recorded_fit(estimator, lessons):
+        models.append(fit(estimator, lessons))
+        return models[-1]
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded_fit)
+    rows = spark.range(2000).withColumn("owner", (F.col("id") % 500).cast("string"))
+    assert learning.with_probability(rows, ["owner"], F.col("id") % 3 == 0, "chance", 3).dropna().count() == 2000
+    (model,) = models
+    assert 450 <= model.numFeatures <= 500
+
+
+def test_leaving_out_empty_slots_changes_no_chance(spark):
+    taught = [(f"o{n % 60}", f"k{n % 47}", n % 60 < 20 or n % 7 == 0) for n in range(60 * 47)]
+    taught += [(None, None, True), ("o1", None, False)]
+    untaught = [(f"new{n}", "k1" if n % 2 else None, None) for n in range(200)]
+    rows = small_table(spark, taught + untaught, "owner string, kind string, slow boolean")
+    hashed = FeatureHasher(inputCols=["owner", "kind"], outputCol="features", numFeatures=1024).transform(rows)
+    lessons = hashed.withColumn("label", F.col("slow").cast("double")).dropna(subset="label")
+    model = LogisticRegression(regParam=3 / len(taught), standardization=False, tol=1e-4).fit(lessons)
+    expected = model.transform(hashed).select(*rows.columns, vector_to_array("probability")[1]).collect()
+    assert_rows(learning.with_probability(rows, ["owner", "kind"], F.col("slow"), "chance", 3), expected)
+
+
 def test_fitted_places_are_close_on_held_out_rows(spark, tables):
     rows = queries.fit_plane_to_degrees(spark, tables).where("held_out AND latitude IS NOT NULL").collect()
     assert np.median([by_hand.distance_m(row[3:5], row[6:8]) for row in rows]) <= 100
