@@ -60,6 +60,19 @@ def lookup(
     return join_by_key(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def thin_out_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies among the rows of hot keys, which a shuffle by ``keys`` would all send to one task.
+
+    Other rows are neither shuffled nor dropped. Hot keys are found in a sample, which is drawn at once.
+    """
+    hot_keys = _hot_keys(rows, keys)
+    if hot_keys is None:
+        return rows
+    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+    hot, others = (rows.join(F.broadcast(hot_keys), is_hot, how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(hot.distinct())
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hash of each hot key with its number of salts; None if no key is hot."""
     sampled_per_salt = ROWS_PER_SALT * _SAMPLE_FRACTION

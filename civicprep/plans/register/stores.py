@@ -18,7 +18,7 @@ from civicprep.plans.exports import CLEANED_HOUSING_COLUMNS, CLEANED_HOUSING_SCH
 from civicprep.plans.prepare.cleaned import raw_housing_values
 from civicprep.plans.records import UPDATE_ORDER, as_first_versions, is_withdrawn
 from civicprep.sources.folders import materialize, publishing, scratch_scope
-from civicprep.sources.stored import BATCH, BatchTable, newest_by_key
+from civicprep.sources.stored import BATCH, BatchTable, BucketedBatchTable
 from civicprep.sources.tables import SCHEMAS, VIOLATION_COLUMNS
 
 
@@ -65,11 +65,12 @@ class ViolationRegister:
     _VERSION_SCHEMA = "update_id bigint, changed_at timestamp_ntz, withdrawn boolean"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, f"{SCHEMAS['violations']}, {self._VERSION_SCHEMA}")
+        schema = f"{SCHEMAS['violations']}, {self._VERSION_SCHEMA}"
+        self._table = BucketedBatchTable(spark, path, schema, key="violation_id")
 
     def start(self, violations: DataFrame) -> None:
         """Store one row per violation of a snapshot, unless the register has been started."""
-        self._table.publish(as_first_versions(violations.distinct()), 0)
+        self._table.start(as_first_versions(violations))
 
     def merge(self, updates: DataFrame) -> None:
         """Store each violation's last update if it is newer than what is stored. Repeating a batch adds nothing."""
@@ -90,11 +91,11 @@ class ViolationRegister:
     def compact(self, path: str) -> ViolationRegister:
         """Copy the register to a new path without its replaced versions, as one base that a plain scan reads."""
         with publishing(self._table.spark, path) as draft:
-            replace(self._table, path=draft).publish(self._versions(), 0)
+            replace(self._table, path=draft).start(self._versions())
         return ViolationRegister(self._table.spark, path)
 
     def _versions(self) -> DataFrame:
         _require_start(self._table)
         if self._table.numbers() == [0]:
             return self._table.read_one(0)
-        return newest_by_key(self._table.read(), ["violation_id"])
+        return self._table.read_newest()

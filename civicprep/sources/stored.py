@@ -4,7 +4,9 @@ A change publishes one new folder and touches no other, so readers never see hal
 change that is repeated under its number after a stop is skipped. Each table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count, pairwise
@@ -14,7 +16,9 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicprep.operators.joins import lookup
+from civicprep.frames import source_bytes
+from civicprep.operators.joins import lookup, thin_out_hot_keys
+from civicprep.operators.keyed import top_per_group
 from civicprep.sources import folders
 
 BATCH = "batch"
@@ -22,6 +26,8 @@ BATCH = "batch"
 MAX_RANGES = 64
 _MAX_CLUSTERS = 4096
 
+_MIN_BUCKET_BYTES = 512 << 10
+
 
 @dataclass(frozen=True)
 class _NumberedFolders:
@@ -127,6 +133,76 @@ def _within_ranges(keys: DataFrame, name: str) -> Column:
     return reduce(or_, tests, F.isnull(name) if len(spans) < len(clusters) else F.lit(False))
 
 
+@dataclass(frozen=True)
+class BucketedBatchTable(BatchTable):
+    """A batch table of upserts by ``key``, whose base, batch 0, is stored in buckets of that key.
+
+    A reader sends the changed keys to the buckets, so the base is shuffled once, when it is written.
+    """
+
+    key: str = field(kw_only=True)
+
+    def start(self, rows: DataFrame) -> None:
+        """Publish the distinct rows as the base, unless there is one."""
+        if self.holds(0):
+            return
+        buckets = _bucket_count(rows)
+        in_buckets = thin_out_hot_keys(rows, [self.key]).repartition(buckets, self.key)
+        # After a shuffle, distinct() would build two hash tables of the rows in each task; this needs one sort.
+        distinct = top_per_group(in_buckets, rows.columns, [self.key], 1, "_copy").drop("_copy")
+        writer = distinct.write.bucketBy(buckets, self.key).sortBy(self.key)
+        with folders.publishing(self.spark, self._folder(0)) as draft, _passing_table_name(self.spark) as name:
+            writer.saveAsTable(name, self.file_format, path=draft)
+            folders.write_note(self.spark, f"{draft}/_buckets", str(buckets))
+
+    def read_newest(self) -> DataFrame:
+        """Each key's rows from the newest batch that mentions it."""
+        batches, base = self.read(), self._read_base()
+        if source_bytes(batches) > 2 * source_bytes(base):
+            # Later batches that have outgrown the base would crowd its buckets.
+            return newest_by_key(batches, [self.key])
+        later = batches.where(F.col(BATCH) > 0)
+        # The changed keys grow with the table, and Spark's estimate of them is low enough to invite a broadcast.
+        untouched = base.where(F.isnotnull(self.key)).join(later.select(self.key).hint("merge"), self.key, "left_anti")
+        # A join by buckets cannot match null keys.
+        keyless = batches.where((F.col(BATCH) == 0) & F.isnull(self.key))
+        return newest_by_key(later.unionByName(keyless), [self.key]).unionByName(untouched)
+
+    def _read_base(self) -> DataFrame:
+        """The base, with its buckets made known to Spark if it was written with any."""
+        folder = folders.qualified(self.spark, self._folder(0))
+        if not folders.exists(self.spark, f"{folder}/_buckets"):
+            return self.read_one(0)
+        buckets = int(folders.read_note(self.spark, f"{folder}/_buckets"))
+        layout = f"USING {self.file_format} CLUSTERED BY ({self.key}) INTO {buckets} BUCKETS"
+        with _passing_table_name(self.spark) as name:
+            self.spark.sql(f"CREATE TABLE {name} ({self.schema}) {layout} LOCATION :folder", {"folder": folder})
+            return self.spark.table(name)
+
+
+def _bucket_count(rows: DataFrame) -> int:
+    """Two buckets per shuffle partition, because writing a bucket takes two sorts; fewer for a small table."""
+    settings = rows.sparkSession.conf
+    return min(
+        2 * int(settings.get("spark.sql.shuffle.partitions")),
+        int(settings.get("spark.sql.sources.bucketing.maxBuckets")),
+        1 + source_bytes(rows) // _MIN_BUCKET_BYTES,
+    )
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Yield a new name for an external table, and drop it afterwards. Its files and DataFrames stay usable.
+
+    Spark writes and reads buckets only through its catalog.
+    """
+    name = f"civicprep_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def newest_by_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Read batches as upserts: each key keeps the rows of the newest batch that mentions it.
 

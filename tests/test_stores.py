@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from civicprep.operators import joins
 from civicprep.plans.quality.queries import typed_violations
 from civicprep.plans.register.stores import CleanedHousingStore, ViolationRegister
 from civicprep.session import temporary_settings
-from civicprep.sources.stored import SortedBatchTable
+from civicprep.sources.stored import BatchTable, BucketedBatchTable, SortedBatchTable, newest_by_key
 from civicprep.sources.tables import read_tables
 from civicprep.statements import statement
 from tests.building import table
@@ -47,6 +48,38 @@ def test_a_compacted_register_is_read_by_a_plain_scan(spark, odd_tables, tmp_pat
     assert_matches_sql(compacted, statement("merge_violation_updates"), odd_tables)
 
 
+def test_reading_a_changed_register_does_not_shuffle_its_starting_table(spark, odd_tables, tmp_path):
+    (violations,) = read_tables(spark, odd_tables, "violations")
+    register = ViolationRegister(spark, f"{tmp_path}/it's 100% new")
+    register.start(violations)
+    register.merge(updates(spark, (10, 1, 5, False)))
+    plan = final_plan(register.read())
+    assert re.search(r"SortMergeJoin .*LeftAnti\n((?!.*Exchange).*\n)*.*FileScan .*Bucketed: true", plan)
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+@pytest.mark.parametrize("base", ["bucketed", "plain", "empty"])
+def test_upserts_keep_null_and_repeated_keys_whatever_the_base(spark, tmp_path, base):
+    schema = "id bigint, value string"
+    odd = [(None, "a"), (None, "a"), (None, None), (-1, "b"), (-1, "b"), (-2, "c"), (-2, None), (-3, "d"), (-3, "e")]
+    rows = [] if base == "empty" else odd + [(number, str(number)) for number in range(2000)]
+    stored = BucketedBatchTable(spark, str(tmp_path), schema, key="id")
+    if base == "plain":
+        BatchTable(spark, str(tmp_path), schema).publish(spark.createDataFrame(rows, schema).distinct(), 0)
+    stored.start(spark.createDataFrame(rows, schema))
+    assert_rows(stored.read_newest(), set(rows))
+    for change in ([(-3, "f"), (7, "g"), (-9, "h")], [(None, "i"), (7, "j")]):
+        stored.publish(spark.createDataFrame(change, schema).coalesce(1))
+        assert_rows(stored.read_newest(), newest_by_key(stored.read(), ["id"]).collect())
+
+
+def test_only_the_copies_of_hot_keys_are_dropped_ahead_of_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id DIV 3) AS key", "id = 0 AS value")
+    thinned = joins.thin_out_hot_keys(rows, ["key"])
+    assert_rows(thinned.groupBy(F.isnull("key")).count(), [(True, 2), (False, 6000)])
+
+
 def test_a_few_keys_are_found_without_scanning_the_whole_history(spark, tmp_path):
     history = SortedBatchTable(spark, str(tmp_path), "id bigint", order=["id"])
     history.publish(spark.range(0, 1_000_000, numPartitions=2))
