Seek only earlier tallies in each batch of stream_shooting_runs

Symptom: For 7 times the input bytes, stream_shooting_runs shuffled 9.4 times as much (3.1 to 29.6 MB), and its broadcast grew from 2.4 to 8.4 MB.
Evidence: To look up its incidents, a batch regrouped its keys in more passes the more keys it had, broadcast them all to find its own tallies again, and then shuffled those twice.
Fix: The lookup picks its key ranges from one estimate and searches earlier batches only, for keys that they can hold; the batch's own tallies are added directly and compared in one window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 495 -> 377 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 120 -> 107 MB; at 6 GB of input CPU 966 -> 632 s, shuffle 1.68 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.03 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 454 -> 359 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 120 -> 107 MB.

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import count, pairwise
+from itertools import pairwise
 from operator import or_
 from typing import ClassVar
 
@@ -114,16 +114,25 @@ class SortedBatchTable(BatchTable):
         """Publish the rows in order."""
         super().publish(df.orderBy(*self.order), number, note)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all its columns."""
-        near = self.read().where(_within_ranges(keys, self.order[0]))
+    def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns, of all batches or those ``before`` one."""
+        name = self.order[0]
+        near = self.read().where(_within_ranges(keys, name))
+        if before is not None:
+            near = near.where(F.col(BATCH) < before)
+            # Keys beyond all that are stored match nothing, and need not be shuffled or broadcast.
+            lowest, highest = near.agg(F.min(name), F.max(name)).first()
+            keys = keys.where(F.col(name).between(lowest, highest) | F.isnull(name))
         return lookup(near, keys.distinct(), keys.columns, "left_semi")
 
 
 def _within_ranges(keys: DataFrame, name: str) -> Column:
     """A test of at most ``MAX_RANGES`` ranges that every value of the integer column ``name`` passes."""
-    for bits in count(0, 8):
-        by_cluster = keys.groupBy(F.shiftright(F.col(name).cast("bigint"), bits)).agg(F.min(name), F.max(name))
+    fine_to_coarse = [F.shiftright(F.col(name).cast("bigint"), bits) for bits in range(0, 64, 8)]
+    # Trying out a clustering that is too fine would shuffle all the keys; an estimate rules it out without that.
+    sizes = keys.agg(*(F.approx_count_distinct(cluster, rsd=0.15) for cluster in fine_to_coarse)).first()
+    for cluster in (cluster for cluster, size in zip(fine_to_coarse, sizes) if size < _MAX_CLUSTERS):
+        by_cluster = keys.groupBy(cluster).agg(F.min(name), F.max(name))
         if len(clusters := by_cluster.orderBy(1).take(_MAX_CLUSTERS)) < _MAX_CLUSTERS:
             break
     spans = [(low, high) for _, low, high in clusters if low is not None]

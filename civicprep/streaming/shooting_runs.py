@@ -34,6 +34,19 @@ def tally_reports(shootings: DataFrame) -> DataFrame:
     return in_cells.groupBy(*_SIGHTING).agg(F.count("*").alias("victims"), F.count_if("died").alias("deaths"))
 
 
+def _compared(tallies: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A batch's tallies with the ``sightings`` that they add, and the earlier sightings, whose ``victims`` are null.
+
+    ``recurs`` marks the incidents that have several days in a cell. The calendar bounds these windows.
+    """
+    rows = tallies.unionByName(earlier.select(*_SIGHTING).distinct(), allowMissingColumns=True)
+    in_order = Window.partitionBy("incident_key", *CELL).orderBy("day", F.asc_nulls_first("victims"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first_sighting = ~F.lag("day").over(in_order).eqNullSafe(F.col("day")) & F.isnotnull("incident_key")
+    recurs = F.min("day").over(whole) < F.max("day").over(whole)
+    return rows.withColumns({"sightings": is_first_sighting.cast("bigint"), "recurs": recurs})
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _TOTALS]
 
@@ -78,12 +91,10 @@ def start_shooting_runs(
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         tallies.publish(tally_reports(batch), batch_id)
-        of_its_incidents = tallies.read_matching(tallies.read_one(batch_id).select("incident_key", *CELL))
-        is_first_sighting = (F.min(BATCH) == batch_id) & F.isnotnull("incident_key")
-        added = (F.sum(F.when(F.col(BATCH) == batch_id, F.col(name))).alias(name) for name in ("victims", "deaths"))
-        seen = of_its_incidents.groupBy(*_SIGHTING).agg(is_first_sighting.cast("bigint").alias("sightings"), *added)
-        seen = materialize(seen.withColumn("days", F.count("*").over(Window.partitionBy("incident_key", *CELL))))
-        recurring.publish(seen.where(F.col("days") > 1).select(*_SIGHTING).dropna(), batch_id)
+        own = tallies.read_one(batch_id)
+        earlier = tallies.read_matching(own.select("incident_key", *CELL).dropna(), before=batch_id)
+        seen = materialize(_compared(own, earlier))
+        recurring.publish(seen.where("recurs").select(*_SIGHTING).dropna(), batch_id)
         runs.publish(_merged_into(runs.read(), seen.where(F.isnotnull("victims"))), batch_id)
 
     return start(each_batch(read_inbox(spark, inbox, "shootings", max_batch_bytes), extend), output, follow)

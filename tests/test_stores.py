@@ -92,6 +92,35 @@ def test_a_few_keys_are_found_without_scanning_the_whole_history(spark, tmp_path
     assert history.read_matching(spark.range(0, 1_000_000, 100)).count() == 10_000
 
 
+def test_many_keys_are_sought_in_no_more_passes_than_a_few(spark, tmp_path):
+    history = SortedBatchTable(spark, str(tmp_path), "id bigint", order=["id"])
+    history.publish(spark.range(20_000).select(F.xxhash64("id").alias("id")))
+
+    def jobs_to_seek(keys, group: str) -> int:
+        context = spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            history.read_matching(keys)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    keys = history.read_one(0)
+    assert 0 < jobs_to_seek(keys, "many keys") <= jobs_to_seek(keys.where("id % 1000 = 0"), "few keys")
+
+
+def test_keys_beyond_the_earlier_batches_are_not_sought_there(spark, tmp_path):
+    history = SortedBatchTable(spark, str(tmp_path), "id bigint", order=["id"])
+    keyless = spark.sql("SELECT CAST(NULL AS bigint) AS id")
+    history.publish(spark.range(100).union(keyless))
+    history.publish(spark.range(98, 9000).union(keyless))
+    found = history.read_matching(history.read_one(1), before=1)
+    assert_rows(found, [(98, 0), (99, 0), (None, 0)])
+    assert re.search(r"Filter .*id#\d+L <= 99\)", final_plan(found))
+    assert history.read_matching(history.read_one(0), before=0).isEmpty()
+
+
 def test_the_feed_may_be_merged_in_any_batches_and_again(spark, odd_tables, tmp_path):
     violations, feed = read_tables(spark, odd_tables, "violations", "violation_updates")
     for remainder in (2, 0, 2, 1, 0):

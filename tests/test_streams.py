@@ -108,6 +108,24 @@ def test_a_late_report_rewrites_only_the_runs_that_it_joins(spark, tmp_path):
     assert_rows(shooting_runs.read_shooting_runs(spark, f"{tmp_path}/out").select("incidents"), [(4,)] + [(2,)] * 98)
 
 
+def test_an_incident_counts_once_per_run_however_it_is_reported(spark, tmp_path):
+    # Each pair is an incident key and a day in January. The second delivery has no usable report.
+    deliveries = [
+        [(1, 1), (1, 1), (2, 2), (2, 3), (None, 3), (5, 25), (None, 26)],
+        [(9, None)],
+        [(1, 1), (2, 4), (None, 3), (None, 5), (5, 25), (5, 6)],
+        [(1, 27), (1, 27)],
+    ]
+    place = {"latitude": "40.7", "longitude": "-73.9"}
+    for number, reports in enumerate(deliveries):
+        victims = ({"incident_key": key, "occur_date": day and f"1/{day}/2020", **place} for key, day in reports)
+        table(spark, "shootings", victims).write.parquet(f"{tmp_path}/inbox/{number}")
+        shooting_runs.start_shooting_runs(spark, f"{tmp_path}/inbox", f"{tmp_path}/out").awaitTermination()
+    runs = shooting_runs.read_shooting_runs(spark, f"{tmp_path}/out")
+    counted = runs.select(F.day("first_date"), F.day("last_date"), "incidents", "victims")
+    assert_rows(counted, [(1, 6, 3, 10), (25, 27, 2, 5)])
+
+
 def test_text_deliveries_are_numbered_on_from_the_last_number(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     deliveries = [{"b [1] %.csv": "3,c", "a.csv": f"{SHOOTING_HEADER}\n1,a\n\n"}, {"c.csv": ""}, {"d.csv": "4,d"}]
