@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from civicprep.functions.text import Value, named
 
+# Left alone, the JSON parser turns a text of more than 20 million characters into null.
+_PARSE_EXACTLY = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+
 
 def select_once(df: DataFrame, *kept: Value, **computed: Column) -> DataFrame:
     """Select columns, and have later filters test the computed values rather than compute them again.
@@ -20,6 +23,22 @@ def select_once(df: DataFrame, *kept: Value, **computed: Column) -> DataFrame:
     return selected.select(F.inline(F.array(F.struct("*"))))
 
 
+def distinct_text_rows(df: DataFrame) -> DataFrame:
+    """What ``distinct()`` returns, with a smaller shuffle and hash table where rows have many short texts.
+
+    Spark gives every text in a row eight bytes of bookkeeping and pads it to eight more, so the texts
+    travel as one JSON array. JSON would alter bytes that are no UTF-8; such a row's texts travel as they are.
+    """
+    names = [name for name, data_type in df.dtypes if data_type == "string"]
+    texts = F.array(*map(named, names))
+    is_utf8 = F.is_valid_utf8(F.concat_ws(" ", texts))
+    sent = df.withColumns({"_json": F.when(is_utf8, F.to_json(texts)), "_texts": F.when(~is_utf8, texts)})
+    restored = F.coalesce("_texts", F.from_json("_json", "array<string>", _PARSE_EXACTLY))
+    rows = sent.drop(*names).distinct().withColumn("_texts", restored)
+    rows = rows.withColumns({name: F.get("_texts", at) for at, name in enumerate(names)})
+    return rows.select(*map(named, df.columns))
+
+
 def apply_to_each(df: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column]) -> DataFrame:
     """Replace many text columns by what one rule makes of them.
 

@@ -8,7 +8,7 @@ from civicprep.functions.geo import to_place
 from civicprep.functions.text import is_missing, label
 from civicprep.operators.encoding import Codes
 from civicprep.operators.joins import lookup
-from civicprep.operators.projection import select_once
+from civicprep.operators.projection import distinct_text_rows, select_once
 from civicprep.plans.codes import CLOSED, OPEN
 from civicprep.plans.records import open_code, with_severity
 from civicprep.sources.folders import publishing
@@ -18,6 +18,8 @@ VALID, QUARANTINED = "valid", "quarantined"
 # Severities up to this one, closed and dismissed, end a violation.
 _LAST_ENDING_SEVERITY = 1
 
+_AREA_RULES = ("unknown_postcode", "wrong_borough")
+
 
 def _rules() -> dict[str, Column]:
     """When each rule is broken. A null, from comparing with something absent, breaks nothing."""
@@ -41,11 +43,13 @@ def _rules() -> dict[str, Column]:
 def with_broken_rules(violations: DataFrame, areas: DataFrame, severities: Codes) -> DataFrame:
     """One row per violation, with the names of the rules it breaks in ``broken_rules``."""
     areas = areas.select("postcode", "postcode", label("borough")).toDF("area", "area_postcode", "area_borough")
-    rows = with_severity(violations.distinct(), severities)
+    rules = _rules()
+    # The rules that parse texts are cheaper in the scan than after the shuffle.
+    own = {name: is_broken for name, is_broken in rules.items() if name not in _AREA_RULES}
+    rows = distinct_text_rows(select_once(with_severity(violations, severities), *violations.columns, **own))
     rows = lookup(rows.withColumn("area", label("postcode")), areas, ["area"])
-    verdicts = F.array(*(F.when(is_broken, name) for name, is_broken in _rules().items()))
-    checked = select_once(rows, *violations.columns, broken_rules=verdicts)
-    return checked.withColumn("broken_rules", F.array_compact("broken_rules"))
+    verdicts = F.array(*(F.when(F.col(name) if name in own else rules[name], name) for name in rules))
+    return rows.select(*violations.columns, F.array_compact(verdicts).alias("broken_rules"))
 
 
 def publish_validated(violations: DataFrame, areas: DataFrame, severities: Codes, path: str) -> DataFrame:
